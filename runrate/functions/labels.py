@@ -1,0 +1,20 @@
+"""Text literals, and labelling rows with every condition that they meet."""
+
+from collections.abc import Iterable, Mapping
+
+
+def text_literal(value: str) -> str:
+    """A Python string as a SQL literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def text_list(values: Iterable[str]) -> str:
+    """Strings as comma-separated SQL literals."""
+    return ", ".join(map(text_literal, values))
+
+
+def labels_met(conditions: Mapping[str, str]) -> str:
+    """An array of the labels whose condition is true, in the order of the mapping."""
+    labels = (f"if({met}, {text_literal(label)}, NULL)" for label, met in conditions.items())
+    return f"array_compact(array({', '.join(labels)}))"
