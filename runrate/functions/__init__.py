@@ -1,4 +1,5 @@
-"""Row-level business definitions, as Spark SQL expressions.
+"""Row-level definitions that all jobs share, as column expressions."""
 
-They are text so that the same definition serves ``where``, ``selectExpr`` and ``spark.sql``.
-"""
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

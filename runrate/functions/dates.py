@@ -1,38 +1,64 @@
-"""Calendar arithmetic. Months are numbered consecutively, so that they add and compare as ints."""
+"""Calendar arithmetic.
 
-from datetime import date
+Months and days are numbered from January 1970, so that they add, compare and group as integers.
+"""
 
+from datetime import date, timedelta
 
-def date_literal(day: date) -> str:
-    """A Python date as a SQL literal."""
-    return f"DATE'{day.isoformat()}'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from runrate.functions import ColumnOrName
 
-def month_number(day: str) -> str:
-    """The number of the month that holds ``day``; a multiple of 12 is a January."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+_EPOCH = date(1970, 1, 1)
+_EPOCH_MONTHS = _EPOCH.year * 12 + _EPOCH.month
 
 
-def first_open_month(day: str) -> str:
+def month_number(day: ColumnOrName) -> Column:
+    """The number of the month that holds ``day``. Every multiple of 12 is a January."""
+    return F.year(day) * 12 + F.month(day) - _EPOCH_MONTHS
+
+
+def month_number_of(day: date) -> int:
+    """``month_number`` for a Python date."""
+    return day.year * 12 + day.month - _EPOCH_MONTHS
+
+
+def first_open_month(day: ColumnOrName) -> Column:
     """The number of the first month whose last day comes after ``day``."""
-    return month_number(f"date_add({day}, 1)")
+    return month_number(F.date_add(day, 1))
 
 
-def month_start(number: str) -> str:
+def month_start(number: ColumnOrName) -> Column:
     """The first day of a numbered month."""
-    return f"add_months(DATE'0000-01-01', {number})"
+    return F.add_months(F.lit(_EPOCH), number)
+
 
+def date_month(number: ColumnOrName = "period") -> Column:
+    """A numbered month as reports show it: its first day, in a column ``date_month``."""
+    return month_start(number).alias("date_month")
 
-def runs_on(day: str) -> str:
+
+def runs_on(day: Column | date) -> Column:
     """Whether a subscription's term, both ends included, holds ``day``."""
-    return f"(start_date <= {day} AND end_date >= {day})"
+    return F.lit(day).between(F.col("start_date"), F.col("end_date"))
 
 
-def utc_date(instant: str) -> str:
-    """The UTC day of a timestamp, whatever the session's time zone."""
-    return f"date_from_unix_date(int({time_slot(instant, 24 * 3600)}))"
+def interval(length: timedelta) -> Column:
+    """A whole number of seconds, to add to or take from a timestamp in any time zone."""
+    return F.make_interval(secs=F.lit(int(length.total_seconds())))
 
 
-def time_slot(instant: str, seconds: int) -> str:
+def time_slot(instant: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that holds a timestamp, when time is cut into equal slots."""
-    return f"floor(unix_seconds({instant}) / {seconds})"
+    return F.floor(F.unix_seconds(instant) / length.total_seconds())
+
+
+def utc_day_number(instant: ColumnOrName) -> Column:
+    """The number of a timestamp's day in UTC, whatever the session's time zone."""
+    return time_slot(instant, timedelta(days=1)).cast("int")
+
+
+def utc_date(instant: ColumnOrName) -> Column:
+    """A timestamp's day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(utc_day_number(instant))

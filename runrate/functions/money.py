@@ -1,39 +1,75 @@
-"""Exact amounts.
+"""Amounts of money that add up to the same total in any order.
 
 A sum of doubles depends on the order of its terms, which on a cluster differs from run to run.
 One stray bit would turn an unchanged account into an upgrade, or leave a departed one with a
-remainder. Amounts that are compared or cancelled are therefore added as decimals.
+remainder. So amounts are added as whole millionths of a dollar.
+
+One ``bigint`` of millionths overflows at nine trillion dollars, and Spark aggregates wider
+decimals through byte arrays, which is markedly slower. An amount is therefore cut into ``bigint``
+*parts*, the way a price is cut into dollars and cents. The parts are summed separately and only
+then put together again. Beyond about 9e18 dollars a job fails with an overflow error.
 """
 
-# The billing system marks free subscriptions with a tiny positive ARR below this amount.
-FREE_BELOW = "0.001D"
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runrate.functions import ColumnOrName
+
+MICROS_PER_DOLLAR = 10**6
+
+# A unit of one part is this many units of the next. Doubles scale exactly by a power of two.
+_PART_RATIO = 2**20
+
+
+@dataclass(frozen=True, eq=False)
+class Exact:
+    """A column of amounts, cut into parts by ``rounded`` or ``unrounded``."""
+
+    parts: Sequence[Column]
 
+    def __mul__(self, count: Column) -> "Exact":
+        return Exact([part * count for part in self.parts])
 
-def rounded(amount: str) -> str:
-    """An amount at six decimals, the precision at which account ARR is kept."""
-    return f"CAST({amount} AS DECIMAL(38, 6))"
+    def __sub__(self, other: "Exact") -> "Exact":
+        return Exact([own - theirs for own, theirs in zip(self.parts, other.parts, strict=True)])
 
+    def sum(self) -> Column:
+        """Aggregate the amounts into their total in dollars."""
+        return from_parts([F.sum(part) for part in self.parts])
 
-def unrounded(amount: str) -> str:
-    """An amount as a decimal that keeps the digits of the double it came from."""
-    return f"CAST({amount} AS DECIMAL(38, 15))"
+    def sum_in_micros(self) -> Column:
+        """Aggregate ``rounded`` amounts into a decimal count of millionths, which stays exact."""
+        high, low = self.parts
+        return F.sum(high).cast("decimal(19, 0)") * _PART_RATIO + F.sum(low)
 
 
-def without_free_marker(amount: str) -> str:
-    """A valid ARR with the marker of free subscriptions turned into zero."""
-    return f"if({amount} < {FREE_BELOW}, 0D, {amount})"
+def rounded(amount: ColumnOrName) -> Exact:
+    """Dollars rounded half up to six decimals, the precision at which account ARR is kept."""
+    return _cut(amount, parts=2)
 
 
-def is_finite(amount: str) -> str:
-    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
-    return f"(abs({amount}) < double('infinity'))"
+def unrounded(amount: ColumnOrName) -> Exact:
+    """Dollars to twelve decimals, for totals of the amounts as they were delivered."""
+    return _cut(amount, parts=3)
 
 
-def ratio(part: str, whole: str) -> str:
-    """``part / whole`` as a double, and null where ``whole`` is zero."""
-    return f"try_divide(double({part}), double({whole}))"
+def from_parts(parts: Sequence[Column]) -> Column:
+    """The dollars, as a double, that the parts of an amount or their sums stand for."""
+    high, low, *fraction = parts
+    micros = high * float(_PART_RATIO) + low
+    if fraction:
+        micros += fraction[0] / _PART_RATIO
+    return micros / MICROS_PER_DOLLAR
 
 
-def as_doubles(*columns: str) -> list[str]:
-    """Select items that hand exact columns out as doubles under their own names."""
-    return [f"double({column}) AS {column}" for column in columns]
+def _cut(amount: ColumnOrName, parts: int) -> Exact:
+    dollars = F.col(amount) if isinstance(amount, str) else amount
+    rest = dollars * (MICROS_PER_DOLLAR / _PART_RATIO)
+    leading = []
+    for _ in range(parts - 1):
+        leading.append(rest.cast("bigint"))
+        rest = (rest - leading[-1]) * _PART_RATIO
+    return Exact([*leading, F.floor(rest + 0.5)])

@@ -1,15 +1,25 @@
 """Names for the ways in which an account's ARR moves from one period to the next."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def change_category(current: str, previous: str, is_first: str) -> str:
-    """Classify the move between two non-negative amounts.
+
+def change_category(is_first: Column) -> Column:
+    """Classify the ``arr_change`` that leads from ``previous_arr`` to ``arr``.
 
     A rise from zero is ``new`` only where ``is_first`` holds. The monthly fact passes the first
     live month, so an account that starts on a free plan counts as a ``reactivation`` when it pays.
     """
-    return f"""CASE
-        WHEN {current} = {previous} THEN 'no_change'
-        WHEN {previous} = 0 THEN if({is_first}, 'new', 'reactivation')
-        WHEN {current} = 0 THEN 'churn'
-        ELSE if({current} > {previous}, 'upgrade', 'downgrade')
-    END"""
+    change = F.col("arr_change")
+    return (
+        F.when(change == 0, "no_change")
+        .when(F.col("previous_arr") == 0, F.when(is_first, "new").otherwise("reactivation"))
+        .when(F.col("arr") == 0, "churn")
+        .when(change > 0, "upgrade")
+        .otherwise("downgrade")
+    )
+
+
+def customer_change() -> Column:
+    """1 where an account goes from no ``previous_arr`` to some ``arr``, -1 the other way, or 0."""
+    return F.signum("arr") - F.signum("previous_arr")

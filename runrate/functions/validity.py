@@ -1,19 +1,45 @@
-"""What makes a subscription row usable, over the staged column names.
+"""What makes a subscription row usable, stated over the staged column names.
 
 A null in a compared column makes a condition null. Such a row is not clean and breaks no rule
 either, which is how rows come to be neither staged nor quarantined.
 """
 
-from runrate.functions.money import FREE_BELOW, is_finite
+import math
 
-INVERTED_DATES = "(start_date > end_date)"
-NEGATIVE_ARR = "(arr_usd < 0)"
-CLOSED_LATE = "(deal_close_date > start_date)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-BREAKS_RULE = f"({INVERTED_DATES} OR {NEGATIVE_ARR})"
-CLEAN = f"(start_date <= end_date AND arr_usd >= 0 AND {is_finite('arr_usd')})"
-PAID = f"({CLEAN} AND arr_usd >= {FREE_BELOW})"
+from runrate.functions import ColumnOrName
 
-DESTINATION = (
-    f"CASE WHEN {CLEAN} THEN 'staged' WHEN {BREAKS_RULE} THEN 'quarantine' ELSE 'unaccounted' END"
-)
+# The billing system marks free subscriptions with a tiny positive ARR below this amount.
+FREE_BELOW = 0.001
+
+# The faults that source rules look for. They are SQL so that rules can be declared as constants.
+INVERTED_DATES = "start_date > end_date"
+NEGATIVE_ARR = "arr_usd < 0"
+CLOSED_LATE = "deal_close_date > start_date"
+
+
+def is_finite(amount: ColumnOrName) -> Column:
+    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(amount) < math.inf
+
+
+def is_clean() -> Column:
+    """Whether revenue can be built on a row: its dates are in order and its ARR is an amount."""
+    return F.expr("start_date <= end_date AND arr_usd >= 0") & is_finite("arr_usd")
+
+
+def is_paid() -> Column:
+    """Whether a row is clean and not a free subscription."""
+    return is_clean() & (F.col("arr_usd") >= FREE_BELOW)
+
+
+def breaks_rule() -> Column:
+    """Whether a row has one of the two faults that put it in quarantine by default."""
+    return F.expr(INVERTED_DATES) | F.expr(NEGATIVE_ARR)
+
+
+def destination() -> Column:
+    """Where a row ends up: ``staged``, ``quarantine`` or ``unaccounted``."""
+    return F.when(is_clean(), "staged").when(breaks_rule(), "quarantine").otherwise("unaccounted")

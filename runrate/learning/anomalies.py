@@ -1,13 +1,12 @@
 """ARR movements that are out of the ordinary, for someone to look at."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import month_start
-from runrate.functions.labels import text_list
-from runrate.functions.money import as_doubles
+from runrate.functions.dates import date_month
+from runrate.learning.snapshots import tidy_segment
 from runrate.models.monthly import account_steps
-from runrate.operators.relational import assign, lookup, over, summarize
-from runrate.schemas import SEGMENTS
+from runrate.operators.relational import lookup
 from runrate.sources.scratch import materialize
 
 # Added to both amounts before their ratio is taken, so that moves from or to zero have a size.
@@ -19,6 +18,11 @@ MIN_SPREAD = 0.25
 # An account's own habits count as much as its peers' once it has this many other movements.
 PRIOR_MOVES = 4
 
+# The middle 90% of a normal distribution are this many standard deviations wide.
+_MIDDLE_90_PERCENT = 3.29
+
+_PEERS = ("segment", "category")
+
 
 def score_movements(staged: DataFrame, accounts: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score every account month in which the fact's ARR changes; steady months need no score.
@@ -29,48 +33,50 @@ def score_movements(staged: DataFrame, accounts: DataFrame, threshold: float = 3
     peers stand in for while there are few. ``anomaly_score``, their geometric mean, is high only
     if the movement is unusual on both counts.
     """
-    spelt, own = "lower(trim(segment))", over(["account_id", "category"])
-    steps = account_steps(staged).where("until IS NOT NULL AND arr_change != 0")
-    sized = steps.join(accounts, "account_id", "left").selectExpr(
+    moves = materialize(_sized_movements(staged, accounts))
+    size, usual, spread = F.col("size"), F.col("usual"), F.col("spread")
+    weight = F.col("others") + PRIOR_MOVES
+    own_mean = (F.col("others_sum") + usual * PRIOR_MOVES) / weight
+    own_square = (F.col("others_squares") + (usual**2 + spread**2) * PRIOR_MOVES) / weight
+    own_spread = F.sqrt(F.greatest(own_square - own_mean**2, F.lit(MIN_SPREAD**2)))
+
+    peer_score, own_score = F.abs(size - usual) / spread, F.abs(size - own_mean) / own_spread
+    anomaly_score = F.sqrt(peer_score * own_score)
+    return lookup(moves, materialize(_peer_norms(moves)), _PEERS).select(
         "account_id",
-        "since",
-        "category",
-        f"if({spelt} IN ({text_list(SEGMENTS)}), {spelt}, 'other') AS segment",
-        *as_doubles("previous_arr", "arr"),
-        f"ln(double(arr + {SOFTENING_USD}) / double(previous_arr + {SOFTENING_USD})) AS size",
+        date_month("since"),
+        "segment",
+        F.col("category").alias("change_category"),
+        F.col("previous_arr").alias("previous_month_arr"),
+        F.col("arr").alias("monthly_arr"),
+        peer_score.alias("peer_score"),
+        own_score.alias("own_score"),
+        anomaly_score.alias("anomaly_score"),
+        (anomaly_score >= threshold).alias("needs_review"),
     )
-    moves = materialize(
-        assign(
-            sized,
-            others=f"count(*) {own} - 1",
-            others_sum=f"sum(size) {own} - size",
-            others_squares=f"sum(size * size) {own} - size * size",
+
+
+def _sized_movements(staged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each movement's ``size``, beside the moments of the account's others of that category."""
+    ratio = (F.col("arr") + SOFTENING_USD) / (F.col("previous_arr") + SOFTENING_USD)
+    size, own = F.col("size"), Window.partitionBy("account_id", "category")
+    return (
+        account_steps(staged)
+        .where("until IS NOT NULL AND arr_change != 0")
+        .join(accounts, "account_id", "left")
+        .withColumns({"size": F.log(ratio), "segment": tidy_segment()})
+        .select(
+            "account_id",
+            "since",
+            *_PEERS,
+            "previous_arr",
+            "arr",
+            size,
+            (F.count("*").over(own) - 1).alias("others"),
+            (F.sum(size).over(own) - size).alias("others_sum"),
+            (F.sum(size * size).over(own) - size * size).alias("others_squares"),
         )
     )
-    weight = f"(others + {PRIOR_MOVES})"
-    blended = assign(
-        lookup(moves, _peer_norms(moves), ["segment", "category"]),
-        own_mean=f"(others_sum + {PRIOR_MOVES} * usual) / {weight}",
-        own_square=f"(others_squares + {PRIOR_MOVES} * (usual * usual + spread * spread)) / {weight}",
-    )
-    own_spread = f"sqrt(greatest(own_square - own_mean * own_mean, {MIN_SPREAD**2}D))"
-    scored = assign(
-        blended,
-        peer_score="abs(size - usual) / spread",
-        own_score=f"abs(size - own_mean) / {own_spread}",
-    )
-    return assign(scored, anomaly_score="sqrt(peer_score * own_score)").selectExpr(
-        "account_id",
-        f"{month_start('since')} AS date_month",
-        "segment",
-        "category AS change_category",
-        "previous_arr AS previous_month_arr",
-        "arr AS monthly_arr",
-        "peer_score",
-        "own_score",
-        "anomaly_score",
-        f"anomaly_score >= {threshold}D AS needs_review",
-    )
 
 
 def _peer_norms(moves: DataFrame) -> DataFrame:
@@ -78,8 +84,8 @@ def _peer_norms(moves: DataFrame) -> DataFrame:
 
     Sizes are taken to two decimals, which bounds the distinct values that a percentile holds.
     """
-    quantiles = summarize(
-        moves, ["segment", "category"], "percentile(round(size, 2), array(0.05, 0.5, 0.95)) AS q"
+    quantiles = F.percentile(F.rint(F.col("size") * 100) / 100, [0.05, 0.5, 0.95])
+    spread = (quantiles[2] - quantiles[0]) / _MIDDLE_90_PERCENT
+    return moves.groupBy(*_PEERS).agg(
+        quantiles[1].alias("usual"), F.greatest(spread, F.lit(MIN_SPREAD)).alias("spread")
     )
-    norms = assign(quantiles, usual="q[1]", spread=f"greatest((q[2] - q[0]) / 3.29, {MIN_SPREAD}D)")
-    return materialize(norms.drop("q"))

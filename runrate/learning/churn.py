@@ -7,12 +7,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, runs_on
+from runrate.functions.dates import runs_on
 from runrate.learning.snapshots import yearly_snapshots
 from runrate.models.staging import paid
-from runrate.operators.relational import assign, summarize
 from runrate.schemas import SEGMENTS
 
+# What the model sees of a snapshot.
 FEATURES = (
     "ln(arr)",
     "ln(running_terms)",
@@ -26,8 +26,8 @@ FEATURES = (
     "longest_term_days < 100",
     "arr_a_year_ago = 0",
     "arr < 0.999 * arr_a_year_ago",
-    "is_owned IS TRUE",
-    *(f"lower(trim(segment)) <=> '{segment}'" for segment in SEGMENTS),
+    "is_owned",
+    *(f"segment = '{segment}'" for segment in SEGMENTS),
 )
 
 # With fewer examples of either outcome than this, the plain churn rate is the better estimate.
@@ -40,33 +40,36 @@ def with_churn_probability(snapshots: DataFrame) -> DataFrame:
     An account with a term that runs through the whole next year cannot churn. It scores zero and
     is left out of the fit.
     """
-    examples = snapshots.where("years_back > 0 AND committed_arr = 0")
-    probability = f"if(committed_arr > 0, 0D, round({_fit(examples)}, 6))"
-    return assign(snapshots.where("years_back = 0"), churn_probability=probability)
+    features = array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in FEATURES)))
+    described = snapshots.withColumns(
+        {"features": features, "label": F.expr("double(arr_in_1_year = 0)")}
+    )
+    scored = _fit_and_predict(
+        examples=described.where("years_back > 0 AND committed_arr = 0"),
+        cases=described.where("years_back = 0"),
+    )
+    # The last digits depend on the order in which Spark added up the examples.
+    probability = F.when(F.col("committed_arr") > 0, 0).otherwise(F.round("prediction", 6))
+    return scored.select(*snapshots.columns, probability.alias("churn_probability"))
 
 
 def churn_backtest(staged: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Score the accounts that pay on ``as_of``, and set beside that whether they did churn."""
     scored = with_churn_probability(yearly_snapshots(staged, accounts, as_of))
-    year_later = paid(staged).where(runs_on(f"add_months({date_literal(as_of)}, 12)"))
-    stayers = summarize(year_later, ["account_id"], "count(*) AS later_terms")
-    return scored.join(stayers, "account_id", "left").selectExpr(
-        "account_id", "arr AS current_arr", "later_terms IS NULL AS churned", "churn_probability"
+    year_later = paid(staged).where(runs_on(F.add_months(F.lit(as_of), 12)))
+    stayers = year_later.groupBy("account_id").agg(F.count("*").alias("later_terms"))
+    return scored.join(stayers, "account_id", "left").select(
+        "account_id",
+        F.col("arr").alias("current_arr"),
+        F.isnull("later_terms").alias("churned"),
+        "churn_probability",
     )
 
 
-def _fit(examples: DataFrame) -> str:
-    """Fit the model and return it as an expression, so that scoring is a plain projection."""
-    total, churned = examples.selectExpr("count(*)", "count_if(arr_in_1_year = 0)").first()
+def _fit_and_predict(examples: DataFrame, cases: DataFrame) -> DataFrame:
+    total, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if min(churned, total - churned) < MIN_EXAMPLES:
-        return f"{(churned + 1) / (total + 2)}D"
-
-    features = [f"double({feature})" for feature in FEATURES]
-    training = examples.select(
-        F.expr("double(arr_in_1_year = 0) AS label"),
-        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
-    )
+        return cases.withColumn("prediction", F.lit((churned + 1) / (total + 2)))
     # Reweighted least squares needs a handful of passes over the data where L-BFGS needs dozens.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
-    terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, features))
-    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
+    return regression.fit(examples).transform(cases)

@@ -2,52 +2,50 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, runs_on
+from runrate.functions.dates import runs_on
 from runrate.functions.money import unrounded
-from runrate.models.monthly import ACCOUNT, ACCOUNT_LINE
 from runrate.models.staging import paid
-from runrate.operators.relational import assign, summarize
+from runrate.schemas import ACCOUNT
 from runrate.sources.scratch import materialize
 
-TRAITS = ("log_arr", "product_lines", "tenure_days")
+TRAITS = ["log_arr", "product_lines", "tenure_days"]
 
 
 def customer_traits(staged: DataFrame, as_of: date) -> DataFrame:
     """The log of ARR, the number of product lines and the tenure of accounts paying on a day."""
-    today = date_literal(as_of)
-    lines = summarize(
-        paid(staged).where(f"start_date <= {today}"),
-        ACCOUNT_LINE,
-        f"sum({unrounded('arr_usd')}) FILTER (WHERE {runs_on(today)}) AS arr",
-        "min(start_date) AS first_start",
+    runs = runs_on(as_of)
+    arr = unrounded(F.when(runs, F.col("arr_usd"))).sum()
+    product_lines = F.count_distinct(F.when(runs, F.col("product_line")))
+    return (
+        paid(staged)
+        .where(F.col("start_date") <= as_of)
+        .groupBy(*ACCOUNT)
+        .agg(
+            F.log(arr).alias("log_arr"),
+            product_lines.cast("int").alias("product_lines"),
+            F.datediff(F.lit(as_of), F.min("start_date")).alias("tenure_days"),
+        )
+        .where("log_arr IS NOT NULL")
     )
-    return summarize(
-        lines,
-        ACCOUNT,
-        "ln(sum(arr)) AS log_arr",
-        "int(count_if(arr > 0 AND product_line IS NOT NULL)) AS product_lines",
-        f"datediff({today}, min(first_start)) AS tenure_days",
-    ).where("log_arr IS NOT NULL")
 
 
-def cluster_customers(staged: DataFrame, as_of: date, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_customers(
+    staged: DataFrame, as_of: date, clusters: int = 5, seed: int = 0
+) -> DataFrame:
     """Give each paying account a ``cluster_no`` by k-means over its standardised traits."""
     customers = materialize(customer_traits(staged, as_of))
-    count, *moments = customers.selectExpr(
-        "count(*)", *(f"struct(avg({trait}), stddev_pop({trait}))" for trait in TRAITS)
-    ).first()
-    if not count:
-        return assign(customers, cluster_no="0")
-
-    scaled = (
-        f"({trait} - ({mean}D)) / {spread}D" if spread else "0D"
-        for trait, (mean, spread) in zip(TRAITS, moments)
-    )
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    if customers.isEmpty():
+        return customers.withColumn("cluster_no", F.lit(0))
+    stages = [
+        VectorAssembler(inputCols=TRAITS, outputCol="traits"),
+        StandardScaler(inputCol="traits", outputCol="features", withMean=True),
+        KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_no"),
+    ]
+    model = Pipeline(stages=stages).fit(customers)
+    return model.transform(customers).select(*customers.columns, "cluster_no")

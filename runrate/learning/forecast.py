@@ -1,18 +1,20 @@
 """Month-end ARR per product line, forecast as what is booked plus what usually gets added."""
 
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, month_number
-from runrate.functions.labels import text_list
+from runrate.functions.dates import date_month, month_number, month_number_of
 from runrate.functions.money import unrounded
-from runrate.models.calendar import DATE_MONTH, month_spans
+from runrate.models.calendar import month_spans
 from runrate.models.staging import paid
-from runrate.operators.intervals import each_period, period_totals
-from runrate.operators.relational import assign, over, summarize
+from runrate.operators.intervals import clip, each_period, period_totals
+from runrate.operators.relational import in_order
 from runrate.schemas import PRODUCT_LINES
 from runrate.sources.scratch import materialize
+from runrate.sources.tables import literal_table
 
 TREND_MONTHS = 24
 BACKTEST_MONTHS = 36
@@ -21,7 +23,7 @@ COVERAGE = 0.8
 # The relative error that is assumed while there are no past forecasts to measure it on.
 UNTESTED_ERROR = 0.5
 
-_SERIES = ["product_line", "ahead"]
+_SERIES = ("product_line", "ahead")
 
 
 def forecast_arr(staged: DataFrame, as_of: date, months: int = 12) -> DataFrame:
@@ -32,78 +34,79 @@ def forecast_arr(staged: DataFrame, as_of: date, months: int = 12) -> DataFrame:
     gives the next one. The same is done from each past month, and the bounds are as wide as 80% of
     the errors that this made. ``actual_arr`` comes from all rows, for comparison.
     """
-    now = month_number(date_literal(as_of))
-    spans = month_spans(paid(staged).where(f"product_line IN ({text_list(PRODUCT_LINES)})"))
-    known = spans.where(f"deal_close_date <= {date_literal(as_of)}")
-    forecasts = _rolling_forecasts(_booking_history(known, now, months))
-    latest = summarize(
-        forecasts.where(f"origin + ahead > {now} - {BACKTEST_MONTHS}"),
-        ["product_line", f"{now} + ahead AS period"],
-        f"max(if(origin = {now}, forecast, 0)) AS forecast",
-        f"percentile(abs(try_divide(outcome, forecast) - 1), {COVERAGE}) AS error",
+    now, origin, ahead = month_number_of(as_of), F.col("origin"), F.col("ahead")
+    listed = paid(staged).where(F.col("product_line").isin(*PRODUCT_LINES))
+    spans = clip(month_spans(listed), F.lit(now + months + 1))
+    history = _booking_history(spans.where(F.col("deal_close_date") <= as_of), now, months)
+
+    past_error = F.abs(F.try_divide("outcome", "forecast") - 1)
+    latest = (
+        _rolling_forecasts(history)
+        .where(origin + ahead > now - BACKTEST_MONTHS)
+        .groupBy("product_line", (ahead + now).alias("period"))
+        .agg(
+            F.max(F.when(origin == now, F.col("forecast"))).alias("forecast_arr"),
+            F.percentile(past_error, COVERAGE).alias("error"),
+        )
     )
-    actuals = period_totals(spans, ["product_line"], actual=unrounded("arr_usd"))
-    wanted = staged.sparkSession.sql(
-        f"SELECT explode(array({text_list(PRODUCT_LINES)})) AS product_line"
-    ).selectExpr("*", f"explode(sequence({now} + 1, {now} + {months})) AS period")
-
-    cell = ["product_line", "period"]
-    filled = assign(
-        wanted.join(actuals, cell, "left").join(latest, cell, "left"),
-        forecast="coalesce(forecast, 0)",
-        error=f"coalesce(error, {UNTESTED_ERROR}D)",
+    actuals = period_totals(spans, ["product_line"], actual_arr=unrounded("arr_usd"))
+    cells = literal_table(
+        staged.sparkSession,
+        "product_line string, period int",
+        product(PRODUCT_LINES, range(now + 1, now + months + 1)),
     )
-    return filled.selectExpr(
-        "product_line",
-        DATE_MONTH,
-        "double(coalesce(actual, 0)) AS actual_arr",
-        "forecast AS forecast_arr",
-        "forecast * greatest(1 - error, 0) AS lower_arr",
-        "forecast * (1 + error) AS upper_arr",
+    return (
+        cells.join(actuals, cells.columns, "left")
+        .join(latest, cells.columns, "left")
+        .fillna({"actual_arr": 0, "forecast_arr": 0, "error": UNTESTED_ERROR})
+        .select(
+            "product_line",
+            date_month(),
+            "actual_arr",
+            "forecast_arr",
+            F.expr("forecast_arr * greatest(1 - error, 0) AS lower_arr"),
+            F.expr("forecast_arr * (1 + error) AS upper_arr"),
+        )
     )
 
 
-def _booking_history(known: DataFrame, now: str, months: int) -> DataFrame:
-    """Per recent ``origin`` month and distance ``ahead``: the ARR ``booked`` by then for that later
-    month, and its ``outcome`` where the month is over. Its size depends on the calendar alone."""
-    first_origin = f"{now} - {TREND_MONTHS + BACKTEST_MONTHS + 2 * months}"
+def _booking_history(known: DataFrame, now: int, months: int) -> DataFrame:
+    """Per recent ``origin`` month, the ARR ``booked`` by then for each month ``ahead``.
+
+    Where that month is over, ``outcome`` is its final ARR. The size depends on the calendar alone.
+    """
+    first_origin = F.lit(now - TREND_MONTHS - BACKTEST_MONTHS - 2 * months)
+    closed = F.greatest(month_number("deal_close_date"), first_origin)
     vintages = period_totals(
-        assign(
-            known,
-            closed=f"greatest({month_number('deal_close_date')}, {first_origin})",
-            until=f"least(until, {now} + {months + 1})",
-        ),
-        ["product_line", "closed"],
-        arr=unrounded("arr_usd"),
-    )
-    by_origin = each_period(
-        assign(
-            vintages.withColumnRenamed("period", "target"),
-            since=f"greatest(target - {months}, {first_origin})",
-            until=f"least(target, {now} + 1)",
+        known.withColumn("closed", closed), ["product_line", "closed"], arr=unrounded("arr_usd")
+    ).withColumnRenamed("period", "target")
+
+    target = F.col("target")
+    origins = {
+        "since": F.greatest(target - months, first_origin),
+        "until": F.least(target, F.lit(now + 1)),
+    }
+    return materialize(
+        each_period(vintages.withColumns(origins))
+        .groupBy("product_line", F.expr("period AS origin"), F.expr("target - period AS ahead"))
+        .agg(
+            unrounded(F.expr("if(closed <= period, arr, 0)")).sum().alias("booked"),
+            unrounded(F.when(target <= now, F.col("arr"))).sum().alias("outcome"),
         )
     )
-    history = summarize(
-        by_origin,
-        ["product_line", "period AS origin", "target - period AS ahead"],
-        "double(sum(if(closed <= period, arr, 0))) AS booked",
-        f"double(sum(if(target <= {now}, arr, NULL))) AS outcome",
-    )
-    return materialize(history)
 
 
 def _rolling_forecasts(history: DataFrame) -> DataFrame:
     """The ``forecast`` from every origin, using only pickups that were complete by then."""
-    recent = over(_SERIES, "origin", f"RANGE {TREND_MONTHS - 1} PRECEDING")
-    slope = f"coalesce(regr_slope(outcome - booked, origin) {recent}, 0)"
-    distance = f"(origin + ahead - avg(origin) {recent})"
+    recent = in_order(_SERIES, "origin").rangeBetween(1 - TREND_MONTHS, Window.currentRow)
+    pickup = F.expr("outcome - booked")
     # A pickup is complete ``ahead`` months after its origin, so that is the origin which it serves.
-    trends = history.where("outcome IS NOT NULL").selectExpr(
-        *_SERIES,
-        "origin + ahead AS origin",
-        f"avg(outcome - booked) {recent} + {slope} * {distance} AS pickup",
+    served = F.expr("origin + ahead")
+    slope = F.coalesce(F.regr_slope(pickup, "origin").over(recent), F.lit(0))
+    expected = F.avg(pickup).over(recent) + slope * (served - F.avg("origin").over(recent))
+    trends = history.where("outcome IS NOT NULL").select(
+        *_SERIES, served.alias("origin"), expected.alias("expected_pickup")
     )
-    return assign(
-        history.join(trends, [*_SERIES, "origin"], "full"),
-        forecast="coalesce(booked, 0) + greatest(pickup, 0)",
+    return history.join(trends, [*_SERIES, "origin"], "full").withColumn(
+        "forecast", F.expr("coalesce(booked, 0) + greatest(expected_pickup, 0)")
     )

@@ -1,14 +1,14 @@
 """The revenue that each paying account can still be expected to bring."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from runrate.functions.labels import text_list
 from runrate.learning.churn import with_churn_probability
 from runrate.learning.snapshots import yearly_snapshots
-from runrate.operators.relational import assign, lookup, over, summarize
-from runrate.schemas import SEGMENTS
+from runrate.operators.relational import lookup
 from runrate.sources.scratch import materialize
 
 # A year's ARR counts as at most this multiple of the year before, so typing errors teach little.
@@ -17,19 +17,19 @@ MAX_MULTIPLE = 4
 # Every segment's rates lean on the overall ones as if it had this many more examples of them.
 PRIOR_EXAMPLES = 30
 
-# Each yearly rate: the snapshots that show it, its value there, and its value without any.
+
+class _Rate(NamedTuple):
+    """A yearly rate: the snapshots that show it, its value there, and its value without any."""
+
+    shown_by: str
+    value: str
+    default: float
+
+
 _RATES = {
-    "later_churn": ("years_back > 0 AND tenure_days >= 365", "int(arr_in_1_year = 0)", 0.5),
-    "expansion": (
-        "years_back > 0 AND arr_in_1_year > 0",
-        f"least(arr_in_1_year / arr, {MAX_MULTIPLE})",
-        1.0,
-    ),
-    "return_rate": (
-        "years_back > 1 AND arr_in_1_year = 0",
-        f"least(arr_in_2_years / arr, {MAX_MULTIPLE})",
-        0.0,
-    ),
+    "later_churn": _Rate("years_back > 0 AND tenure_days >= 365", "int(arr_in_1_year = 0)", 0.5),
+    "expansion": _Rate("years_back > 0 AND arr_in_1_year > 0", "arr_in_1_year / arr", 1.0),
+    "return_rate": _Rate("years_back > 1 AND arr_in_1_year = 0", "arr_in_2_years / arr", 0.0),
 }
 
 
@@ -43,49 +43,54 @@ def lifetime_value(
     probability, and all other rates are learned per segment. A year's revenue is the mean of its
     opening and closing ARR, and in the first year no less than is already under contract.
     """
-    spelt = "lower(trim(segment))"
-    snapshots = assign(
-        yearly_snapshots(staged, accounts, as_of),
-        segment=f"if({spelt} IN ({text_list(SEGMENTS)}), {spelt}, 'other')",
+    snapshots = yearly_snapshots(staged, accounts, as_of)
+    customers = (
+        lookup(with_churn_probability(snapshots), _segment_rates(snapshots), ["segment"])
+        .withColumn("expected_arr", F.expr("arr * (1 - churn_probability) * expansion"))
+        .withColumn("revenue", F.expr("greatest(committed_revenue, (arr + expected_arr) / 2)"))
     )
-    customers = lookup(with_churn_probability(snapshots), _segment_rates(snapshots), ["segment"])
-    first_year = assign(customers, expected_arr="arr * (1 - churn_probability) * expansion")
-    first_year = assign(first_year, revenue="greatest(committed_revenue, (arr + expected_arr) / 2)")
-
-    closing = "(state.paying * (1 - later_churn) * expansion + state.lapsed * return_rate)"
-    projection = f"""aggregate(
-        slice(sequence(1, {years}), 2, {years}),
-        named_struct(
-            'paying', expected_arr,
-            'lapsed', arr * churn_probability,
-            'worth', revenue / sqrt(1 + {discount_rate}D)
-        ),
-        (state, year) -> named_struct(
-            'paying', {closing},
-            'lapsed', state.paying * later_churn,
-            'worth', state.worth
-                + (state.paying + {closing}) / 2 / pow(1 + {discount_rate}D, year - 0.5)
-        )
-    )"""
-    return first_year.selectExpr(
+    return customers.select(
         "account_id",
         "segment",
-        "arr AS current_arr",
+        F.col("arr").alias("current_arr"),
         "churn_probability",
         "expansion",
         "return_rate",
-        "expected_arr AS expected_arr_next_year",
-        "revenue AS expected_revenue_next_year",
-        f"{projection}.worth AS lifetime_value",
+        F.col("expected_arr").alias("expected_arr_next_year"),
+        F.col("revenue").alias("expected_revenue_next_year"),
+        _discounted_revenue(years, discount_rate).alias("lifetime_value"),
     )
 
 
+def _discounted_revenue(years: int, discount_rate: float) -> Column:
+    """Carry the first year's outcome through the later ones, discounting from each mid-year."""
+    first, *later = ((1 + discount_rate) ** -(year + 0.5) for year in range(years))
+
+    def standing(paying: Column, lapsed: Column, worth: Column) -> Column:
+        return F.struct(paying.alias("paying"), lapsed.alias("lapsed"), worth.alias("worth"))
+
+    def next_year(opening: Column, discount: Column) -> Column:
+        lapsed = opening.paying * F.col("later_churn")
+        returned = opening.lapsed * F.col("return_rate")
+        paying = (opening.paying - lapsed) * F.col("expansion") + returned
+        return standing(paying, lapsed, opening.worth + discount * (opening.paying + paying) / 2)
+
+    after_first_year = standing(
+        F.col("expected_arr"), F.expr("arr * churn_probability"), F.col("revenue") * first
+    )
+    return F.aggregate(F.lit(later).cast("array<double>"), after_first_year, next_year).worth
+
+
 def _segment_rates(snapshots: DataFrame) -> DataFrame:
-    evidence, rates = [], []
-    for name, (shown_by, value, default) in _RATES.items():
-        evidence.append(f"count_if({shown_by}) AS {name}_examples")
-        evidence.append(f"sum(if({shown_by}, double({value}), 0)) AS {name}_sum")
-        overall = f"try_divide(sum({name}_sum) {over([])}, sum({name}_examples) {over([])})"
-        prior = f"{PRIOR_EXAMPLES} * coalesce({overall}, {default}D)"
-        rates.append(f"({name}_sum + {prior}) / ({name}_examples + {PRIOR_EXAMPLES}) AS {name}")
-    return materialize(summarize(snapshots, ["segment"], *evidence).selectExpr("segment", *rates))
+    """One row per segment, of which there are four, with each of the rates."""
+    evidence, rates, all_segments = [], [], Window.partitionBy()
+    for name, rate in _RATES.items():
+        observed = F.when(F.expr(rate.shown_by), F.least(F.expr(rate.value), F.lit(MAX_MULTIPLE)))
+        evidence.append(F.count(observed).alias(f"{name}_examples"))
+        evidence.append(F.coalesce(F.sum(observed), F.lit(0)).alias(f"{name}_sum"))
+
+        examples, total = F.col(f"{name}_examples"), F.col(f"{name}_sum")
+        overall = F.try_divide(F.sum(total).over(all_segments), F.sum(examples).over(all_segments))
+        prior = F.coalesce(overall, F.lit(rate.default)) * PRIOR_EXAMPLES
+        rates.append(((total + prior) / (examples + PRIOR_EXAMPLES)).alias(name))
+    return materialize(snapshots.groupBy("segment").agg(*evidence).select("segment", *rates))

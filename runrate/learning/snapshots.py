@@ -2,16 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, runs_on
-from runrate.functions.labels import text_literal
+from runrate.functions.dates import runs_on
 from runrate.models.staging import paid
-from runrate.operators.relational import assign, summarize
-from runrate.schemas import PRODUCT_LINES
+from runrate.schemas import PRODUCT_LINES, SEGMENTS
 from runrate.sources.scratch import materialize
 
 
+def tidy_segment() -> Column:
+    """``segment`` without stray case and padding, or ``other`` if it is missing or unknown."""
+    segment = F.lower(F.trim("segment"))
+    return F.when(segment.isin(*SEGMENTS), segment).otherwise("other")
+
+
 def yearly_snapshots(
     staged: DataFrame, accounts: DataFrame, as_of: date, years: int = 4
 ) -> DataFrame:
@@ -21,38 +26,44 @@ def yearly_snapshots(
     of the future leaks in. A snapshot's traits come from those that had started by its own day.
     ``arr_in_1_year`` and ``arr_in_2_years`` are outcomes where that time has passed by ``as_of``.
     """
-    today = date_literal(as_of)
-    known = paid(staged).where(f"start_date <= {today}")
-    dated = assign(
-        known.selectExpr("*", f"explode(sequence(0, {years})) AS years_back"),
-        day=f"add_months({today}, -12 * years_back)",
+    rows = (
+        paid(staged)
+        .where(F.col("start_date") <= as_of)
+        .withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(years))))
+        .withColumn("day", F.add_months(F.lit(as_of), F.col("years_back") * -12))
+        .where("start_date <= add_months(day, 24)")
     )
-    rows = assign(
-        dated.where("start_date <= add_months(day, 24)"),
-        runs=runs_on("day"),
-        days_left="datediff(end_date, day)",
+    runs, arr = runs_on(F.col("day")), F.col("arr_usd")
+    age, days_left = F.datediff("day", "start_date"), F.datediff("end_date", "day")
+    lines_held = (F.bool_or(runs & F.col("product_line").eqNullSafe(p)) for p in PRODUCT_LINES)
+
+    def runs_after(months: int) -> Column:
+        return runs_on(F.add_months("day", months))
+
+    def total(amount: Column, condition: Column) -> Column:
+        return F.sum(F.when(condition, amount).otherwise(0))
+
+    snapshots = rows.groupBy("account_id", "years_back").agg(
+        total(arr, runs).alias("arr"),
+        total(arr, runs & runs_after(12)).alias("committed_arr"),
+        total(arr * F.least(days_left / 365, F.lit(1)), runs).alias("committed_revenue"),
+        F.count_if(runs).alias("running_terms"),
+        F.count_if(days_left < 0).alias("ended_terms"),
+        sum(held.cast("int") for held in lines_held).alias("product_lines"),
+        F.max(age).alias("tenure_days"),
+        F.min(F.when(runs, age)).alias("days_since_purchase"),
+        F.max(F.when(runs, days_left)).alias("days_covered"),
+        F.max(F.when(runs, age + days_left)).alias("longest_term_days"),
+        total(arr, runs_after(-12)).alias("arr_a_year_ago"),
+        total(arr, runs_after(12)).alias("arr_in_1_year"),
+        total(arr, runs_after(24)).alias("arr_in_2_years"),
     )
-    lines = (f"int(bool_or(runs AND product_line <=> {text_literal(p)}))" for p in PRODUCT_LINES)
-
-    def arr_after(months: int) -> str:
-        return f"sum(if({runs_on(f'add_months(day, {months})')}, arr_usd, 0))"
-
-    snapshots = summarize(
-        rows,
-        ["account_id", "years_back"],
-        "sum(if(runs, arr_usd, 0)) AS arr",
-        "sum(if(runs AND end_date >= add_months(day, 12), arr_usd, 0)) AS committed_arr",
-        "sum(if(runs, arr_usd * least(days_left, 365) / 365, 0)) AS committed_revenue",
-        "count_if(runs) AS running_terms",
-        "count_if(days_left < 0) AS ended_terms",
-        f"{' + '.join(lines)} AS product_lines",
-        "max(datediff(day, start_date)) AS tenure_days",
-        "min(if(runs, datediff(day, start_date), NULL)) AS days_since_purchase",
-        "max(if(runs, days_left, NULL)) AS days_covered",
-        "max(if(runs, datediff(end_date, start_date), NULL)) AS longest_term_days",
-        f"{arr_after(-12)} AS arr_a_year_ago",
-        f"{arr_after(12)} AS arr_in_1_year",
-        f"{arr_after(24)} AS arr_in_2_years",
+    return materialize(
+        snapshots.where("running_terms > 0")
+        .join(accounts, "account_id", "left")
+        .select(
+            *snapshots.columns,
+            tidy_segment().alias("segment"),
+            F.isnotnull("parent_account_id").alias("is_owned"),
+        )
     )
-    traits = accounts.selectExpr("account_id", "segment", "parent_account_id IS NOT NULL AS is_owned")
-    return materialize(snapshots.where("running_terms > 0").join(traits, "account_id", "left"))

@@ -1,64 +1,81 @@
-"""Each account's own story: lifetime, coverage, seats, earned revenue and ownership."""
+"""Figures per account: lifetime, coverage, seats, earned revenue and ownership."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, month_number, month_start, runs_on
+from runrate.functions.dates import date_month, month_number, month_start, runs_on
 from runrate.functions.money import unrounded
-from runrate.models.calendar import DATE_MONTH, day_spans
-from runrate.models.monthly import ACCOUNT, ACCOUNT_LINE, account_steps
+from runrate.models.calendar import day_spans
+from runrate.models.monthly import account_steps
 from runrate.models.staging import paid
 from runrate.operators.forest import trace_roots
 from runrate.operators.intervals import accumulate, each_period, to_steps
-from runrate.operators.relational import assign, before, lookup, over, so_far, summarize
+from runrate.operators.relational import before, lookup, so_far
+from runrate.schemas import ACCOUNT, ACCOUNT_LINE
 from runrate.sources.scratch import materialize
 
+DAYS_PER_YEAR = 365
+
 
 def lifetime_summary(staged: DataFrame) -> DataFrame:
     """One row per account that was ever live: its span, paying spells, peak and total revenue."""
     steps = account_steps(staged).where("until IS NOT NULL")
-    return summarize(
-        assign(steps, peak=f"max(arr) {over(ACCOUNT)}"),
-        ACCOUNT,
-        f"{month_start('min(since)')} AS first_active_month",
-        f"{month_start('max(until) - 1')} AS last_active_month",
-        f"{month_start('min(first_paid)')} AS first_paid_month",
-        "int(sum(if(arr > 0, until - since, 0))) AS paid_months",
-        "int(count_if(arr > 0 AND previous_arr = 0)) AS paid_spells",
-        "double(max(arr)) AS peak_arr",
-        f"{month_start('min(if(arr = peak, since, NULL))')} AS peak_month",
-        "double(sum(arr * (until - since))) / 12 AS lifetime_revenue",
+    arr, since, months = F.col("arr"), F.col("since"), F.expr("until - since")
+    pays = arr > 0
+    return (
+        steps.withColumn("at_peak", arr == F.max(arr).over(Window.partitionBy(*ACCOUNT)))
+        .groupBy(*ACCOUNT)
+        .agg(
+            month_start(F.min(since)).alias("first_active_month"),
+            month_start(F.max("until") - 1).alias("last_active_month"),
+            month_start(F.min(F.when(pays, since))).alias("first_paid_month"),
+            F.sum(F.when(pays, months).otherwise(0)).cast("int").alias("paid_months"),
+            F.count_if(pays & (F.col("previous_arr") == 0)).cast("int").alias("paid_spells"),
+            F.max(arr).alias("peak_arr"),
+            month_start(F.min(F.when(F.col("at_peak"), since))).alias("peak_month"),
+            (F.sum(arr * months) / 12).alias("lifetime_revenue"),
+        )
     )
 
 
 def coverage_periods(staged: DataFrame) -> DataFrame:
     """Merge an account's paid terms that overlap or touch, and measure the gaps in between."""
-    starts = summarize(
-        paid(staged), [*ACCOUNT, "start_date"], "max(end_date) AS end_date", "count(*) AS terms"
+    # One row per start date, so that an account's window is bounded by the calendar.
+    starts = (
+        paid(staged)
+        .groupBy(*ACCOUNT, "start_date")
+        .agg(F.max("end_date").alias("end_date"), F.count("*").alias("terms"))
+    )
+    covered_to = F.max("end_date").over(before(ACCOUNT, "start_date"))
+    gap = F.col("gap")
+    return (
+        starts.withColumn("gap", F.datediff("start_date", covered_to) - 1)
+        .withColumn("period_no", F.count_if(gap > 0).over(so_far(ACCOUNT, "start_date")))
+        .groupBy(*ACCOUNT, "period_no")
+        .agg(
+            F.min("start_date").alias("period_start"),
+            F.max("end_date").alias("period_end"),
+            F.sum("terms").alias("subscriptions"),
+            F.max(F.when(gap > 0, gap)).alias("gap_days"),
+        )
+        .drop("period_no")
     )
-    covered_to = f"max(end_date) {before(ACCOUNT, 'start_date')}"
-    gaps = assign(starts, gap=f"datediff(start_date, {covered_to}) - 1")
-    return summarize(
-        assign(gaps, period_no=f"count_if(gap > 0) {so_far(ACCOUNT, 'start_date')}"),
-        [*ACCOUNT, "period_no"],
-        "min(start_date) AS period_start",
-        "max(end_date) AS period_end",
-        "sum(terms) AS subscriptions",
-        "max(if(gap > 0, gap, NULL)) AS gap_days",
-    ).drop("period_no")
 
 
 def peak_seats(staged: DataFrame) -> DataFrame:
     """The most seats that each account held on one day in each product line, and for how long."""
     seated = day_spans(staged.where("account_id IS NOT NULL AND subscription_quantity > 0"))
-    steps = to_steps(seated, ACCOUNT_LINE, seats="subscription_quantity")
-    return summarize(
-        assign(steps, peak=f"max(seats) {over(ACCOUNT_LINE)}").where("seats = peak"),
-        ACCOUNT_LINE,
-        "max(seats) AS peak_seats",
-        "date_from_unix_date(min(since)) AS peak_date",
-        "int(sum(until - since)) AS days_at_peak",
+    return (
+        to_steps(seated, ACCOUNT_LINE, seats=F.col("subscription_quantity"))
+        .withColumn("peak_seats", F.max("seats").over(Window.partitionBy(*ACCOUNT_LINE)))
+        .where("seats = peak_seats")
+        .groupBy(*ACCOUNT_LINE, "peak_seats")
+        .agg(
+            F.date_from_unix_date(F.min("since")).alias("peak_date"),
+            F.sum(F.expr("until - since")).cast("int").alias("days_at_peak"),
+        )
     )
 
 
@@ -68,30 +85,28 @@ def earned_revenue(staged: DataFrame) -> DataFrame:
     A month earns its closing ARR on all days, less each change of ARR within it for the days
     before that change. So the daily allocation needs no more than one row per month.
     """
-    edges = assign(paid(staged), amount=unrounded("arr_usd")).selectExpr(
-        "account_id", "stack(2, start_date, amount, date_add(end_date, 1), -amount) AS (edge, amount)"
+    edges = paid(staged).selectExpr(
+        "*", "stack(2, start_date, 1, date_add(end_date, 1), -1) AS (edge, sign)"
     )
-    changes = summarize(
-        edges,
-        [*ACCOUNT, f"{month_number('edge')} AS since"],
-        "sum(amount) AS arr_change",
-        f"sum(amount * {_day_count('day(edge) - 1')}) AS premature",
-    )
-    steps = assign(
-        accumulate(changes, ACCOUNT, ["arr"]),
-        until="if(arr > 0, until, since + 1)",
-        first_month=f"double(arr * {_day_count(_days_in_month('since'))} - premature)",
-        arr="double(arr)",
-    )
-    months = assign(
-        each_period(steps),
-        revenue=f"if(period = since, first_month, arr * {_days_in_month('period')}) / 365",
+    change = unrounded("arr_usd") * F.col("sign")
+    steps = accumulate(
+        edges.withColumn("since", month_number("edge")),
+        ACCOUNT,
+        arr=change,
+        premature=change * (F.dayofmonth("edge") - 1),
     )
-    return months.where("revenue > 0").selectExpr(
-        "account_id",
-        DATE_MONTH,
-        "revenue",
-        f"sum(revenue) {so_far(ACCOUNT, 'period')} AS cumulative_revenue",
+    months = each_period(steps.withColumn("until", F.expr("if(arr > 0, until, since + 1)")))
+    premature = F.expr("if(period = since, premature_change, 0)")
+    revenue = (F.col("arr") * _days_in_month("period") - premature) / DAYS_PER_YEAR
+    return (
+        months.withColumn("revenue", revenue)
+        .where("revenue > 0")
+        .select(
+            "account_id",
+            date_month(),
+            "revenue",
+            F.sum("revenue").over(so_far(ACCOUNT, "period")).alias("cumulative_revenue"),
+        )
     )
 
 
@@ -101,24 +116,26 @@ def family_arr(staged: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame
     An account whose parent is missing, unlisted or itself owns itself. Accounts in or below an
     ownership cycle have no owner, depth or subtree ARR.
     """
-    running = paid(staged).where(runs_on(date_literal(as_of)))
+    running = paid(staged).where(runs_on(as_of))
+    own_arr = running.groupBy(*ACCOUNT).agg(F.sum("arr_usd").alias("arr"))
     listed = accounts.selectExpr("account_id AS parent_account_id", "account_id AS owner")
-    members = materialize(
+    members = (
         lookup(accounts, listed, ["parent_account_id"], "left")
-        .join(summarize(running, ACCOUNT, "sum(arr_usd) AS arr"), "account_id", "left")
-        .selectExpr(
-            "account_id AS node", "nullif(owner, account_id) AS parent", "coalesce(arr, 0) AS own_arr"
+        .join(own_arr, "account_id", "left")
+        .select(
+            F.col("account_id").alias("node"),
+            F.nullif("owner", "account_id").alias("parent"),
+            F.coalesce("arr", F.lit(0)).alias("weight"),
         )
     )
-    return members.join(trace_roots(members, weight="own_arr"), "node", "left").selectExpr(
-        "node AS account_id", "root AS root_account_id", "depth", "own_arr", "subtree AS subtree_arr"
+    return trace_roots(materialize(members)).selectExpr(
+        "node AS account_id",
+        "root AS root_account_id",
+        "depth",
+        "weight AS own_arr",
+        "subtree AS subtree_arr",
     )
 
 
-def _days_in_month(number: str) -> str:
-    return f"day(last_day({month_start(number)}))"
-
-
-def _day_count(days: str) -> str:
-    """Days within a month as a two-digit decimal, so that a product keeps its fine scale."""
-    return f"CAST({days} AS DECIMAL(2))"
+def _days_in_month(number: str) -> Column:
+    return F.dayofmonth(F.last_day(month_start(number)))

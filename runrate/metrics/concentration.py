@@ -1,94 +1,109 @@
 """Who the large customers are and how much depends on them, without sorting a month's accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.money import ratio
-from runrate.models.calendar import DATE_MONTH, live_spans
-from runrate.models.monthly import arr_steps
-from runrate.models.staging import paid
+from runrate.functions.dates import date_month
+from runrate.functions.money import MICROS_PER_DOLLAR, rounded
+from runrate.models.monthly import paying_steps
 from runrate.operators.intervals import each_period, period_totals
 from runrate.operators.order_statistics import cutoffs
-from runrate.operators.relational import assign, lookup, over, summarize, top_rows
+from runrate.operators.relational import in_order, lookup, top_rows
+from runrate.schemas import ACCOUNT
 from runrate.sources.scratch import materialize
 
 
-def paying_steps(staged: DataFrame) -> DataFrame:
-    """The spans of months over which an account pays an unchanged, positive ``arr``."""
-    steps = arr_steps(paid(live_spans(staged)))
-    return steps.where("arr > 0").selectExpr("account_id", "since", "until", "arr")
-
-
 def top_accounts(staged: DataFrame, accounts: DataFrame, count: int = 10) -> DataFrame:
     """Each month's largest customers, with their share of ARR and their rank a month earlier."""
-    paying, by_size = materialize(paying_steps(staged)), "arr DESC, account_id"
-    # A step that trails ``count`` others over the very same months can't lead in any of them.
-    contenders = top_rows(paying, ["since", "until"], by_size, count).drop("place")
-    in_time = over(["account_id"], "period")
-    leaders = materialize(
-        top_rows(each_period(contenders), ["period"], by_size, count).selectExpr(
-            "account_id",
-            "period",
-            "place",
-            "arr",
-            f"if(lag(period) {in_time} = period - 1, lag(place) {in_time}, NULL) AS place_before",
-        )
-    )
-    newcomers = leaders.where("place_before IS NULL").selectExpr("account_id", "period - 1 AS period")
-    climbed_from = assign(_ranks_of(newcomers, paying), period="period + 1")
-    totals = period_totals(paying, [], total="arr").selectExpr("period", "total")
+    paying = materialize(paying_steps(staged).where("arr > 0").drop("arr_change"))
+    leaders = materialize(_monthly_leaders(paying, count))
+    totals = period_totals(paying, [], total=rounded("arr")).select("period", "total")
     names = accounts.join(leaders, "account_id", "left_semi")
     return (
         leaders.join(totals, "period")
-        .join(climbed_from, ["account_id", "period"], "left")
+        .join(_previous_ranks(leaders, paying), ["account_id", "period"], "left")
         .join(names, "account_id", "left")
-        .selectExpr(
-            DATE_MONTH,
+        .select(
+            date_month(),
             "place",
             "account_id",
             "account_name",
-            "double(arr) AS monthly_arr",
-            f"{ratio('arr', 'total')} AS arr_share",
-            "coalesce(place_before, rank) AS previous_place",
+            F.col("arr").alias("monthly_arr"),
+            F.try_divide("arr", "total").alias("arr_share"),
+            F.coalesce("place_before", "rank_before").alias("previous_place"),
         )
     )
 
 
 def concentration(staged: DataFrame) -> DataFrame:
-    """Per month: the share of the largest account and of the top 1%, how many accounts hold 80%
-    of ARR, and the Herfindahl index."""
-    paying = materialize(paying_steps(staged).drop("account_id"))
-    goals = {"top": "100 * rows_so_far >= group_rows", "most": "5 * sum_so_far >= 4 * group_sum"}
-    # Of the accounts tied at the cut-off, take as many as the goal still needs.
-    top_sum = "sum_above + value * ((group_rows + 99) div 100 - rows_above)"
-    shortfall, each_adds = "(4 * group_sum - 5 * sum_above)", "(5 * value)"
-    needed = f"rows_above + {shortfall} div {each_adds} + int({shortfall} % {each_adds} > 0)"
-    marks = summarize(
-        cutoffs(each_period(paying), ["period"], "arr", goals),
-        ["period", "group_rows AS paying_accounts", "double(group_sum) AS total"],
-        f"double(max(if(goal = 'top', {top_sum}, NULL))) AS top_sum",
-        f"max(if(goal = 'most', {needed}, NULL)) AS accounts_for_80_percent",
+    """How unevenly each month's ARR is spread over the paying accounts.
+
+    The measures are the share of the largest account and of the top 1%, the number of accounts
+    that hold 80% of ARR, and the Herfindahl index.
+    """
+    paying = paying_steps(staged).where("arr > 0").select("since", "until", "arr")
+    account_months = each_period(materialize(paying))
+    goals = {
+        "top": F.expr("100 * rows_so_far >= group_rows"),
+        "most": F.expr("5 * weight_so_far >= 4 * group_weight"),
+    }
+    found = cutoffs(account_months, ["period"], "arr", goals, rounded("arr").sum_in_micros())
+
+    # Of the accounts tied at a cut-off, take as many as the goal still needs.
+    rows_above, weight_above = F.col("rows_above"), F.col("weight_above")
+    each = F.try_divide("band_weight", "band_rows").cast("decimal(27, 0)")
+    top_weight = weight_above + each * (_divide_up(F.col("group_rows"), F.lit(100)) - rows_above)
+    most_rows = rows_above + _divide_up(F.col("group_weight") * 4 - weight_above * 5, each * 5)
+    marks = found.groupBy("period", "group_rows", "group_weight").agg(
+        F.max(F.when(F.col("goal") == "top", top_weight)).alias("top_weight"),
+        F.max(F.when(F.col("goal") == "most", most_rows)).alias("most_rows"),
     )
-    sizes = summarize(
-        each_period(assign(paying, arr="double(arr)")),
-        ["period"],
-        "max(arr) AS largest",
-        "sum(arr * arr) AS squares",
+
+    sizes = account_months.groupBy("period").agg(
+        F.max("arr").alias("largest"), F.sum(F.expr("arr * arr")).alias("squares")
     )
-    return marks.join(sizes, "period").selectExpr(
-        DATE_MONTH,
-        "paying_accounts",
-        "largest / total AS largest_share",
-        "top_sum / total AS top_percent_share",
-        "accounts_for_80_percent",
-        "squares / (total * total) AS herfindahl",
+    total_micros = F.col("group_weight").cast("double")
+    total = total_micros / MICROS_PER_DOLLAR
+    return marks.join(sizes, "period").select(
+        date_month(),
+        F.col("group_rows").alias("paying_accounts"),
+        (F.col("largest") / total).alias("largest_share"),
+        (F.col("top_weight") / total_micros).alias("top_percent_share"),
+        F.col("most_rows").alias("accounts_for_80_percent"),
+        (F.col("squares") / (total * total)).alias("herfindahl"),
     )
 
 
-def _ranks_of(wanted: DataFrame, paying: DataFrame) -> DataFrame:
-    """The ``rank`` of a few accounts per period, found by counting the accounts not behind them."""
-    own = wanted.join(paying, "account_id").where("since <= period AND period < until")
-    marks = own.selectExpr("period", "account_id AS ranked_account", "arr AS ranked_arr")
-    not_behind = lookup(each_period(paying), materialize(marks), ["period"]).where(
-        "arr > ranked_arr OR (arr = ranked_arr AND account_id <= ranked_account)"
+def _divide_up(dividend: Column, divisor: Column) -> Column:
+    """Divide positive whole numbers exactly, rounding up."""
+    return F.call_function("div", dividend + divisor - 1, divisor)
+
+
+def _monthly_leaders(paying: DataFrame, count: int) -> DataFrame:
+    """The largest accounts per period, with their ``place_before`` if they led a month earlier."""
+    by_size, in_time = [F.desc("arr"), "account_id"], in_order(ACCOUNT, "period")
+    # A step that trails ``count`` others over the very same months can't lead in any of them.
+    contenders = top_rows(paying, ["since", "until"], by_size, count)
+    led_before = F.lag("period").over(in_time) == F.col("period") - 1
+    return top_rows(each_period(contenders), ["period"], by_size, count).select(
+        "account_id",
+        "period",
+        "place",
+        "arr",
+        F.expr("if(period = since, previous_arr, arr) AS arr_before"),
+        F.when(led_before, F.lag("place").over(in_time)).alias("place_before"),
+    )
+
+
+def _previous_ranks(leaders: DataFrame, paying: DataFrame) -> DataFrame:
+    """Rank the few leaders who climbed from further down, by counting who wasn't behind them."""
+    climbers = leaders.where("place_before IS NULL AND arr_before > 0").selectExpr(
+        "period - 1 AS period", "account_id AS climber", "arr_before"
+    )
+    return (
+        lookup(each_period(paying), climbers, ["period"])
+        .where("arr > arr_before OR (arr = arr_before AND account_id <= climber)")
+        .groupBy("climber", "period")
+        .count()
+        .selectExpr("climber AS account_id", "period + 1 AS period", "count AS rank_before")
     )
-    return summarize(not_behind, ["ranked_account AS account_id", "period"], "count(*) AS rank")

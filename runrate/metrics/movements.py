@@ -1,13 +1,13 @@
 """Why ARR changed: movements by kind, period, product, price and account."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import month_start
-from runrate.functions.money import as_doubles, unrounded
-from runrate.functions.movements import change_category
-from runrate.models.calendar import DATE_MONTH, horizon_of, live_spans
-from runrate.models.monthly import ACCOUNT, ACCOUNT_LINE, account_steps, arr_steps
+from runrate.functions.dates import date_month, month_start
+from runrate.functions.money import rounded, unrounded
+from runrate.functions.movements import change_category, customer_change
+from runrate.models.calendar import horizon_of, live_spans
+from runrate.models.monthly import account_steps, paying_steps, with_first_paid
 from runrate.models.staging import paid
 from runrate.operators.intervals import (
     against_prior_period,
@@ -16,11 +16,14 @@ from runrate.operators.intervals import (
     roll_forward,
     to_steps,
 )
-from runrate.operators.relational import assign, over, summarize, top_rows
+from runrate.operators.relational import in_order, top_rows
+from runrate.schemas import ACCOUNT, ACCOUNT_LINE
 
-# The ARR at which the size bands 2, 3 and 4 begin.
+# The ARR at which the size bands 2, 3 and 4 begin. Band 0 is no ARR, and band 1 any below these.
 BAND_FLOORS = (1_000, 10_000, 100_000)
 
+BRIDGE_MOVEMENTS = ("new", "reactivation", "upgrade", "downgrade", "churn", "lapsed")
+
 
 def arr_bridge(staged: DataFrame) -> DataFrame:
     """Lead from each month's opening ARR to its closing ARR by movement.
@@ -28,79 +31,83 @@ def arr_bridge(staged: DataFrame) -> DataFrame:
     ``lapsed_arr`` holds the final departures, which the fact doesn't show; without them the
     bridge would not close.
     """
-    moves = assign(account_steps(staged), movement="if(until IS NULL, 'lapsed', category)")
-    kinds = ("new", "reactivation", "upgrade", "downgrade", "churn", "lapsed")
-    flows = {f"{kind}_arr": f"if(movement = '{kind}', amount, 0)" for kind in kinds}
-    months = roll_forward(
-        summarize(moves, ["since", "movement"], "sum(arr_change) AS amount"),
-        flows={**flows, "net_change": "amount"},
-        balances={"closing_arr": "amount"},
-    )
-    return months.selectExpr(
-        DATE_MONTH,
-        "double(closing_arr - net_change) AS opening_arr",
-        *as_doubles(*flows, "closing_arr"),
+    moves = account_steps(staged).withColumn(
+        "movement", F.expr("if(until IS NULL, 'lapsed', category)")
     )
+    change = rounded("arr") - rounded("previous_arr")
+    flows = {
+        f"{movement}_arr": change * (F.col("movement") == movement).cast("int")
+        for movement in BRIDGE_MOVEMENTS
+    }
+    months = roll_forward(moves, flows, balances={"closing_arr": change})
+    opening = F.lag("closing_arr", default=0.0).over(in_order([], "period"))
+    return months.select(date_month(), opening.alias("opening_arr"), *flows, "closing_arr")
 
 
 def churn_with_grace(staged: DataFrame, grace_months: int = 2) -> DataFrame:
     """Every drop to zero ARR, judged by whether and how soon the account pays again."""
-    horizon, in_time = horizon_of(staged), over(ACCOUNT, "since")
-    flips = assign(
-        account_steps(staged, horizon).where("(arr > 0) != (previous_arr > 0)"),
-        back_in=f"lead(since) {in_time}",
-        return_arr=f"lead(arr) {in_time}",
-    )
-    drops = flips.where("arr = 0").where(F.col("since") < horizon)
-    return drops.selectExpr(
-        "account_id",
-        f"{month_start('since')} AS date_month",
-        "double(previous_arr) AS lost_arr",
-        f"{month_start('back_in')} AS return_month",
-        *as_doubles("return_arr"),
-        f"""CASE
-            WHEN back_in IS NULL THEN 'lost'
-            WHEN back_in - since <= {grace_months} THEN 'late_renewal'
-            ELSE 'won_back'
-        END AS verdict""",
+    horizon, months_away = horizon_of(staged), F.expr("until - since")
+    verdict = (
+        F.when(months_away <= grace_months, "late_renewal")
+        .when(months_away > grace_months, "won_back")
+        .otherwise("lost")
+    )
+    return (
+        paying_steps(staged, horizon)
+        .withColumn("return_arr", F.lead("arr").over(in_order(ACCOUNT, "since")))
+        .where((F.col("arr") == 0) & (F.col("since") < horizon))
+        .select(
+            "account_id",
+            date_month("since"),
+            F.col("previous_arr").alias("lost_arr"),
+            month_start("until").alias("return_month"),
+            "return_arr",
+            verdict.alias("verdict"),
+        )
     )
 
 
 def quarterly_movements(staged: DataFrame) -> DataFrame:
     """Accounts and ARR by movement from quarter-end to quarter-end; dips in between don't show."""
-    movement = change_category("arr", "previous_arr", "since = first_paid")
+    moves = (
+        _period_end_pairs(staged, months=3)
+        .withColumn("arr_change", F.expr("arr - previous_arr"))
+        .withColumn("movement", change_category(is_first=F.expr("since = first_paid")))
+    )
+    closing = rounded("arr")
     quarters = period_totals(
-        assign(_period_end_pairs(staged, months=3), movement=movement),
+        moves,
         ["movement"],
-        accounts="1",
-        opening="previous_arr",
-        closing="arr",
+        accounts=F.lit(1),
+        difference=closing - rounded("previous_arr"),
+        closing_arr=closing,
     )
-    return quarters.where("accounts > 0").selectExpr(
-        f"{month_start('period * 3')} AS quarter_start",
+    return quarters.where("accounts > 0").select(
+        month_start(F.col("period") * 3).alias("quarter_start"),
         "movement",
         "accounts",
-        "double(closing - opening) AS arr_change",
-        "double(closing) AS closing_arr",
+        F.col("difference").alias("arr_change"),
+        "closing_arr",
     )
 
 
 def band_migration(staged: DataFrame) -> DataFrame:
     """How accounts move between ARR size bands from one December to the next."""
 
-    def band(arr: str) -> str:
-        return " + ".join([f"int({arr} > 0)", *(f"int({arr} >= {low})" for low in BAND_FLOORS)])
+    def band(arr: Column) -> Column:
+        return sum(((arr >= floor).cast("int") for floor in BAND_FLOORS), (arr > 0).cast("int"))
 
-    pairs = _period_end_pairs(staged, months=12)
+    bands = {"from_band": band(F.col("previous_arr")), "to_band": band(F.col("arr"))}
     years = period_totals(
-        assign(pairs, from_band=band("previous_arr"), to_band=band("arr")),
-        ["from_band", "to_band"],
-        accounts="1",
-        from_arr="previous_arr",
-        to_arr="arr",
+        _period_end_pairs(staged, months=12).withColumns(bands),
+        list(bands),
+        accounts=F.lit(1),
+        from_arr=rounded("previous_arr"),
+        to_arr=rounded("arr"),
     )
-    return years.where("accounts > 0").selectExpr(
-        "period AS arr_year", "from_band", "to_band", "accounts", *as_doubles("from_arr", "to_arr")
+    year = F.year(month_start(F.col("period") * 12))
+    return years.where("accounts > 0").select(
+        year.alias("arr_year"), *bands, "accounts", "from_arr", "to_arr"
     )
 
 
@@ -110,73 +117,76 @@ def seat_price_decomposition(staged: DataFrame) -> DataFrame:
     ``arr_at_old_prices`` values this month's seats at each account's price of the month before:
     the way to it from ``previous_arr`` is due to seats, and on to ``current_arr`` due to prices.
     """
-    seated = paid(live_spans(staged)).where("subscription_quantity > 0")
-    steps = to_steps(seated, ACCOUNT_LINE, arr=unrounded("arr_usd"), seats="subscription_quantity")
+    steps = to_steps(
+        paid(live_spans(staged)).where("subscription_quantity > 0"),
+        ACCOUNT_LINE,
+        arr=unrounded("arr_usd"),
+        seats=F.col("subscription_quantity"),
+    )
     months = period_totals(
         against_prior_period(steps, "arr", "seats").where("seats > 0 AND previous_seats > 0"),
         ["product_line"],
-        accounts="1",
-        previous_seats="previous_seats",
-        current_seats="seats",
-        previous_arr="previous_arr",
-        arr_at_old_prices=f"""CASE
-            WHEN seats = previous_seats THEN previous_arr
-            ELSE {unrounded('double(previous_arr) * seats / previous_seats')}
-        END""",
-        current_arr="arr",
-    )
-    return months.where("accounts > 0").selectExpr(
-        DATE_MONTH,
+        accounts=F.lit(1),
+        old_seats=F.col("previous_seats"),
+        current_seats=F.col("seats"),
+        old_arr=unrounded("previous_arr"),
+        arr_at_old_prices=unrounded(F.expr("previous_arr * (seats / previous_seats)")),
+        current_arr=unrounded("arr"),
+    )
+    return months.where("accounts > 0").select(
+        date_month(),
         "product_line",
         "accounts",
-        "previous_seats",
+        F.col("old_seats").alias("previous_seats"),
         "current_seats",
-        *as_doubles("previous_arr", "arr_at_old_prices", "current_arr"),
+        F.col("old_arr").alias("previous_arr"),
+        "arr_at_old_prices",
+        "current_arr",
     )
 
 
 def cross_sell_movements(staged: DataFrame) -> DataFrame:
     """Product-level movements of accounts that pay in both months, so that swaps show too."""
-    lines = arr_steps(paid(live_spans(staged)), ACCOUNT_LINE).where("arr_change != 0")
-    earlier = over(ACCOUNT, "since", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    moves = assign(
-        lines,
-        account_before=f"sum(arr_change) {earlier}",
-        account_after=f"sum(arr_change) {over(ACCOUNT, 'since')}",
-        movement="""CASE
-            WHEN previous_arr = 0 THEN 'cross_sell'
-            WHEN arr = 0 THEN 'dropped'
-            ELSE if(arr_change > 0, 'upsell', 'downsell')
-        END""",
-    )
-    return summarize(
-        moves.where("account_before > 0 AND account_after > 0"),
-        [f"{month_start('since')} AS date_month", "product_line", "movement"],
-        "count(*) AS accounts",
-        "double(sum(arr_change)) AS arr_change",
+    through_month = in_order(ACCOUNT, "since")
+    before_month = through_month.rangeBetween(Window.unboundedPreceding, -1)
+    paid_lines = F.sum(customer_change())
+    movement = (
+        F.when(F.col("previous_arr") == 0, "cross_sell")
+        .when(F.col("arr") == 0, "dropped")
+        .when(F.col("arr_change") > 0, "upsell")
+        .otherwise("downsell")
+    )
+    return (
+        paying_steps(staged, keys=ACCOUNT_LINE)
+        .withColumn("lines_before", paid_lines.over(before_month))
+        .withColumn("lines_after", paid_lines.over(through_month))
+        .where("lines_before > 0 AND lines_after > 0")
+        .groupBy("since", "product_line", movement.alias("movement"))
+        .agg(F.count("*").alias("accounts"), rounded("arr_change").sum().alias("arr_change"))
+        .select(date_month("since"), "product_line", "movement", "accounts", "arr_change")
     )
 
 
 def category_transitions(staged: DataFrame) -> DataFrame:
     """Which of the fact's movements follows which within an account, how often and how soon."""
-    in_time = over(ACCOUNT, "since")
+    in_time = in_order(ACCOUNT, "since")
     moves = account_steps(staged).where("until IS NOT NULL AND arr_change != 0")
-    pairs = moves.selectExpr(
-        "category AS from_category",
-        f"lead(category) {in_time} AS to_category",
-        f"lead(since) {in_time} - since AS months_apart",
-    )
-    counts = summarize(
-        pairs.where("to_category IS NOT NULL"),
-        ["from_category", "to_category"],
-        "count(*) AS transitions",
-        "avg(months_apart) AS mean_months",
-    )
-    return counts.selectExpr(
+    pairs = moves.select(
+        F.col("category").alias("from_category"),
+        F.lead("category").over(in_time).alias("to_category"),
+        (F.lead("since").over(in_time) - F.col("since")).alias("months_apart"),
+    )
+    counts = (
+        pairs.where("to_category IS NOT NULL")
+        .groupBy("from_category", "to_category")
+        .agg(F.count("*").alias("transitions"), F.avg("months_apart").alias("mean_months"))
+    )
+    from_same_category = F.sum("transitions").over(Window.partitionBy("from_category"))
+    return counts.select(
         "from_category",
         "to_category",
         "transitions",
-        f"transitions / sum(transitions) {over(['from_category'])} AS transition_share",
+        (F.col("transitions") / from_same_category).alias("transition_share"),
         "mean_months",
     )
 
@@ -184,20 +194,19 @@ def category_transitions(staged: DataFrame) -> DataFrame:
 def top_movers(staged: DataFrame, count: int = 10) -> DataFrame:
     """Each month's largest gains and largest losses, arrivals and departures included."""
     horizon = horizon_of(staged)
-    moves = account_steps(staged, horizon).where("arr_change != 0").where(F.col("since") < horizon)
-    leaders = top_rows(
-        assign(moves, direction="if(arr_change > 0, 'gain', 'loss')"),
-        ["since", "direction"],
-        "abs(arr_change) DESC, account_id",
-        count,
-    )
-    return leaders.selectExpr(
-        f"{month_start('since')} AS date_month",
+    moves = (
+        paying_steps(staged, horizon)
+        .where(F.col("since") < horizon)
+        .withColumn("direction", F.expr("if(arr_change > 0, 'gain', 'loss')"))
+    )
+    by_size = [F.abs("arr_change").desc(), "account_id"]
+    return top_rows(moves, ["since", "direction"], by_size, count).select(
+        date_month("since"),
         "direction",
         "place",
         "account_id",
-        "double(arr) AS monthly_arr",
-        *as_doubles("arr_change"),
+        F.col("arr").alias("monthly_arr"),
+        "arr_change",
     )
 
 
@@ -207,11 +216,14 @@ def _period_end_pairs(staged: DataFrame, months: int) -> DataFrame:
     A span of months holds the last month of exactly the periods that its bounds fall in, the upper
     one excluded, so dividing the bounds is all it takes to change the grain.
     """
+
+    def period_of(month: Column) -> Column:
+        return F.floor(month / months).cast("int")
+
     horizon = horizon_of(staged)
-    spans = assign(
-        live_spans(paid(staged), horizon),
-        since=f"int(since div {months})",
-        until=f"int(until div {months})",
+    spans = live_spans(paid(staged), horizon).withColumns(
+        {"since": period_of(F.col("since")), "until": period_of(F.col("until"))}
     )
-    pairs = against_prior_period(arr_steps(spans), "arr").where("arr > 0 OR previous_arr > 0")
-    return clip(pairs, F.floor(horizon / months).cast("int"))
+    steps = with_first_paid(to_steps(spans, ACCOUNT, arr=rounded("arr_usd")))
+    pairs = against_prior_period(steps, "arr").where("arr > 0 OR previous_arr > 0")
+    return clip(pairs, period_of(horizon))

@@ -1,18 +1,18 @@
 """The business as a whole over time: growth, breakdowns, daily figures and bookings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import month_number
-from runrate.functions.labels import text_list, text_literal
-from runrate.functions.money import as_doubles, ratio, rounded, unrounded
+from runrate.functions.dates import date_month, month_number
+from runrate.functions.money import rounded, unrounded
+from runrate.functions.movements import customer_change
 from runrate.metrics.accounts import coverage_periods
-from runrate.models.calendar import DATE_MONTH, day_spans, live_spans
-from runrate.models.monthly import ACCOUNT, account_steps
+from runrate.models.calendar import day_spans, live_spans
+from runrate.models.monthly import account_steps
 from runrate.models.staging import paid
 from runrate.operators.intervals import period_totals, roll_forward, to_steps
-from runrate.operators.relational import assign, over, summarize, union_all
-from runrate.schemas import PRODUCT_LINES
+from runrate.operators.relational import in_order, union_all
+from runrate.schemas import ACCOUNT, PRODUCT_LINES
 
 
 def growth_trend(staged: DataFrame) -> DataFrame:
@@ -20,17 +20,24 @@ def growth_trend(staged: DataFrame) -> DataFrame:
     months = roll_forward(
         account_steps(staged),
         flows={},
-        balances={"arr": "arr_change", "customers": "int(arr > 0) - int(previous_arr > 0)"},
+        balances={
+            "total_arr": rounded("arr") - rounded("previous_arr"),
+            "customers": customer_change(),
+        },
     )
-    in_time = over([], "period")
-    return assign(months, total_arr="double(arr)").selectExpr(
-        DATE_MONTH,
-        "total_arr",
-        "total_arr / 12 AS mrr",
-        f"{ratio('total_arr', 'customers')} AS arr_per_customer",
-        f"try_divide(total_arr, lag(total_arr, 1) {in_time}) - 1 AS month_growth",
-        f"try_divide(total_arr, lag(total_arr, 12) {in_time}) - 1 AS year_growth",
-        f"avg(total_arr) {over([], 'period', 'ROWS 11 PRECEDING')} AS trailing_mean_arr",
+    total, in_time = F.col("total_arr"), in_order([], "period")
+
+    def growth_over(months_back: int) -> Column:
+        return F.try_divide(total, F.lag(total, months_back).over(in_time)) - 1
+
+    return months.select(
+        date_month(),
+        total,
+        (total / 12).alias("mrr"),
+        F.try_divide(total, "customers").alias("arr_per_customer"),
+        growth_over(1).alias("month_growth"),
+        growth_over(12).alias("year_growth"),
+        F.avg(total).over(in_time.rowsBetween(-11, Window.currentRow)).alias("trailing_mean_arr"),
     )
 
 
@@ -41,29 +48,30 @@ def segment_rollup(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     total over product lines has to be followed on its own, and no distinct count is needed.
     ``grouping_level`` adds 4, 2 and 1 where product line, segment and region are totalled.
     """
-    scoped = assign(
-        paid(live_spans(staged)).selectExpr("*", "explode(array(false, true)) AS all_lines"),
-        product_line="if(all_lines, NULL, product_line)",
-    )
     scope = ["all_lines", "product_line"]
+    scoped = (
+        paid(live_spans(staged))
+        .withColumn("all_lines", F.explode(F.lit([False, True])))
+        .withColumn("product_line", F.expr("if(all_lines, NULL, product_line)"))
+    )
     paying = to_steps(scoped, [*ACCOUNT, *scope], arr=unrounded("arr_usd")).where("arr > 0")
     cells = period_totals(
         paying.join(accounts, "account_id", "left"),
         [*scope, "segment", "sales_region"],
-        arr="arr",
-        accounts="1",
+        arr=unrounded("arr"),
+        accounts=F.lit(1),
     ).where("accounts > 0")
 
     always = ["period", *scope]
     subsets = (["segment", "sales_region"], ["segment"], ["sales_region"], [])
     totals = cells.groupingSets([always + subset for subset in subsets], *always, *subsets[0]).agg(
-        F.expr("2 * grouping(segment) + grouping(sales_region) AS account_level"),
-        F.expr("double(sum(arr)) AS total_arr"),
-        F.expr("sum(accounts) AS paying_accounts"),
+        (F.grouping("segment") * 2 + F.grouping("sales_region")).alias("account_level"),
+        unrounded("arr").sum().alias("total_arr"),
+        F.sum("accounts").alias("paying_accounts"),
     )
-    return totals.selectExpr(
-        DATE_MONTH,
-        "4 * int(all_lines) + account_level AS grouping_level",
+    return totals.select(
+        date_month(),
+        F.expr("4 * int(all_lines) + account_level AS grouping_level"),
         "product_line",
         "segment",
         "sales_region",
@@ -74,20 +82,18 @@ def segment_rollup(staged: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def product_mix(staged: DataFrame) -> DataFrame:
     """Per month, the accounts and ARR behind each combination of product lines."""
-    lines = {line: f"product_line <=> {text_literal(line)}" for line in PRODUCT_LINES}
-    lines["other"] = f"(product_line IN ({text_list(PRODUCT_LINES)})) IS NOT TRUE"
-    counters = {f"line_{i}": f"int({is_line})" for i, is_line in enumerate(lines.values())}
+    listed = F.col("product_line").isin(*PRODUCT_LINES)
+    line = F.when(listed, F.col("product_line")).otherwise("other")
+    names = (*PRODUCT_LINES, "other")
+    counters = {f"line_{position}": line == name for position, name in enumerate(names)}
     steps = to_steps(paid(live_spans(staged)), ACCOUNT, arr=unrounded("arr_usd"), **counters)
 
-    held = (f"if(line_{i} > 0, {text_literal(line)}, NULL)" for i, line in enumerate(lines))
-    mixes = assign(steps.where("arr > 0"), mix=f"concat_ws('+', {', '.join(held)})")
-    months = period_totals(mixes, ["mix"], accounts="1", total_arr="arr").where("accounts > 0")
-    return months.selectExpr(
-        DATE_MONTH,
-        "mix",
-        "accounts",
-        *as_doubles("total_arr"),
-        f"accounts / sum(accounts) {over(['period'])} AS account_share",
+    held = (F.when(F.col(counter) > 0, name) for counter, name in zip(counters, names))
+    mixes = steps.where("arr > 0").withColumn("mix", F.concat_ws("+", *held))
+    months = period_totals(mixes, ["mix"], accounts=F.lit(1), total_arr=unrounded("arr"))
+    share = F.col("accounts") / F.sum("accounts").over(Window.partitionBy("period"))
+    return months.where("accounts > 0").select(
+        date_month(), "mix", "accounts", "total_arr", share.alias("account_share")
     )
 
 
@@ -96,55 +102,45 @@ def daily_arr(staged: DataFrame) -> DataFrame:
 
     An account's coverage periods never overlap, so counting those counts distinct accounts.
     """
-    subscriptions = staged.where("account_id IS NOT NULL").selectExpr(
-        "start_date", "end_date", "arr_usd", "false AS is_account"
-    )
+    subscriptions = staged.where("account_id IS NOT NULL")
     customers = coverage_periods(staged).selectExpr(
-        "period_start AS start_date", "period_end AS end_date", "0D AS arr_usd", "true AS is_account"
+        "period_start AS start_date", "period_end AS end_date", "true AS is_customer"
     )
     days = period_totals(
-        day_spans(subscriptions.unionByName(customers)),
+        day_spans(union_all([subscriptions, customers])),
         [],
         total_arr=rounded("arr_usd"),
-        subscriptions="int(NOT is_account)",
-        paying_accounts="int(is_account)",
+        subscriptions=F.isnull("is_customer"),
+        paying_accounts=F.col("is_customer"),
     )
-    return days.selectExpr(
-        "date_from_unix_date(period) AS arr_date",
-        *as_doubles("total_arr"),
+    return days.select(
+        F.date_from_unix_date("period").alias("arr_date"),
+        "total_arr",
         "subscriptions",
         "paying_accounts",
-        "if(period = since, double(total_arr_change), 0D) AS arr_change",
+        F.expr("if(period = since, total_arr_change, 0) AS arr_change"),
     )
 
 
 def bookings_and_backlog(staged: DataFrame) -> DataFrame:
     """ARR by the month of its deal, and the ARR signed but not yet started at each month's end."""
-    rows = assign(
-        paid(staged).where("deal_close_date IS NOT NULL"),
-        closed=month_number("deal_close_date"),
-        started=month_number("greatest(start_date, deal_close_date)"),
-        is_backdated="deal_close_date > start_date",
-    )
-    deals = summarize(
-        rows, ["closed AS since"], "count(DISTINCT account_id, deal_close_date) AS deals"
-    )
-    amounts = summarize(
-        rows, ["closed", "started", "is_backdated"], f"sum({unrounded('arr_usd')}) AS arr"
-    )
-    signings_and_starts = amounts.selectExpr(
-        "is_backdated", "stack(2, closed, arr, started, -arr) AS (since, amount)"
-    )
+    signed = paid(staged).where("deal_close_date IS NOT NULL")
+    deals = signed.select("account_id", F.col("deal_close_date").alias("day")).distinct()
+    # A row enters the backlog when it is signed, and leaves it once it has also started.
+    moves = signed.selectExpr(
+        "arr_usd",
+        "deal_close_date > start_date AS is_backdated",
+        "stack(2, deal_close_date, 1, greatest(start_date, deal_close_date), -1) AS (day, sign)",
+    )
+    amount = unrounded("arr_usd")
     months = roll_forward(
-        union_all([deals, signings_and_starts]),
+        union_all([deals, moves]).withColumn("since", month_number("day")),
         flows={
-            "deals": "coalesce(deals, 0)",
-            "booked_arr": "if(amount > 0, amount, 0)",
-            "backdated_arr": "if(amount > 0 AND is_backdated, amount, 0)",
+            "deals": F.isnotnull("account_id"),
+            "booked_arr": amount * F.expr("int(sign = 1)"),
+            "backdated_arr": amount * F.expr("int(sign = 1 AND is_backdated)"),
         },
-        balances={"backlog_arr": "coalesce(amount, 0)"},
+        balances={"backlog_arr": amount * F.col("sign")},
         keep_last=True,
     )
-    return months.selectExpr(
-        DATE_MONTH, "deals", *as_doubles("booked_arr", "backdated_arr", "backlog_arr")
-    )
+    return months.select(date_month(), "deals", "booked_arr", "backdated_arr", "backlog_arr")

@@ -20,158 +20,215 @@ from runrate.sources.warehouse import Warehouse
 
 
 def arr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in total ARR by movement, final departures included."""
+    """The ARR waterfall: how each month gets from its opening to its closing total.
+
+    Every account's change is filed as new, reactivation, upgrade, downgrade, churn or lapsed. An
+    account churns if it is live again later or stays on a free plan, and lapses if it is gone.
+    """
     return movements.arr_bridge(read_staged(spark, data_dir))
 
 
 def churn_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drop to zero ARR, as a late renewal, a won-back or a lost customer."""
+    """Every month in which an account stops paying, and whether that was really a loss.
+
+    Paying again within two months makes it a late renewal, and later a won-back customer.
+    """
     return movements.churn_with_grace(read_staged(spark, data_dir))
 
 
 def quarterly_arr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARR movements from quarter-end to quarter-end."""
+    """Accounts and ARR per quarter and movement, comparing only the ends of quarters.
+
+    A renewal that is a few weeks late within a quarter therefore isn't a churn.
+    """
     return movements.quarterly_movements(read_staged(spark, data_dir))
 
 
 def arr_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How accounts move between ARR size bands from year-end to year-end."""
+    """Whether customers grow: accounts and ARR by their size band in consecutive Decembers.
+
+    Band 0 is no ARR; bands 1 to 4 are separated at 1,000, 10,000 and 100,000 dollars.
+    """
     return movements.band_migration(read_staged(spark, data_dir))
 
 
 def seat_price_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuing customers' monthly ARR change, split into seats and prices."""
+    """Whether continuing customers' ARR moves because of seats or because of prices.
+
+    Per month and product line: seats and ARR now and a month earlier, and what today's seats would
+    bring at last month's prices.
+    """
     return movements.seat_price_decomposition(read_staged(spark, data_dir))
 
 
 def cross_sell_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuing customers' cross-sells, upsells, downsells and dropped products."""
+    """What continuing customers add, enlarge, shrink and drop, per month and product line."""
     return movements.cross_sell_movements(read_staged(spark, data_dir))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ARR movement tends to follow which, and after how long."""
+    """What an account does next after each kind of movement, such as churn after a downgrade.
+
+    Months without change are skipped. Each pair of categories has its count, its share among the
+    sequels of the first category, and the mean number of months in between.
+    """
     return movements.category_transitions(read_staged(spark, data_dir))
 
 
 def top_arr_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest ARR gains and losses of each month."""
+    """The accounts that explain each month: its ten largest ARR gains and ten largest losses."""
     return movements.top_movers(read_staged(spark, data_dir))
 
 
 def revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve-month net, gross and customer retention for every month."""
+    """Net, gross and customer retention of the accounts that paid a year before each month.
+
+    Net retention includes their growth; gross retention caps each account at its earlier ARR.
+    """
     return retention.revenue_retention(read_staged(spark, data_dir))
 
 
 def customer_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paying customers rolled forward month by month, with the churn rate."""
+    """The waterfall in customers: opening, first-time, returned, lost and closing per month.
+
+    A customer is an account that pays. The churn rate is the lost share of the opening customers.
+    """
     return retention.customer_churn_rates(read_staged(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monthly cohort of new paying customers over time, in accounts and in ARR."""
+    """The cohort triangle: paying accounts and ARR by first paying month and months since.
+
+    ``arr_ratio`` sets a cohort's ARR against what it began with.
+    """
     return retention.cohort_retention(read_staged(spark, data_dir))
 
 
 def survival_curve(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Per segment, how long customers keep paying before their first churn."""
+    """Per segment, the share of customers that pay without a break for each number of months.
+
+    Customers that have not yet churned count for as long as they could be observed.
+    """
     customers = read_table(spark, data_dir, "accounts")
     return retention.survival_curve(read_staged(spark, data_dir), customers, as_of)
 
 
 def free_to_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many accounts that start free go on to pay, and how fast."""
+    """How well free plans sell: per month of entry, the accounts that go on to pay and how soon."""
     return retention.free_to_paid_conversion(read_staged(spark, data_dir))
 
 
 def renewal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much expiring ARR was renewed, per month and product line."""
+    """The share of expiring ARR that was renewed, per month and product line.
+
+    An expiry is renewed by a paid term of the same account and product line that outlasts it and
+    starts between 30 days before and 60 days after it.
+    """
     return renewals.renewal_rates(read_staged(spark, data_dir))
 
 
 def renewals_at_risk(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """ARR that expires within 90 days and has no renewal booked."""
+    """The account managers' call list: what expires within 90 days without a booked renewal.
+
+    Each row has the days left and how much of its account's ARR is at stake.
+    """
     return renewals.renewals_at_risk(read_staged(spark, data_dir), as_of)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term traced back through its renewals to the original one."""
+    """Each paid term with the original term that it descends from by renewals.
+
+    ``renewals`` is the length of that chain, and ``arr_ratio`` how much ARR has grown along it.
+    """
     return renewals.renewal_chains(read_staged(spark, data_dir))
 
 
 def arr_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total ARR per month with MRR, ARR per customer, growth rates and a trailing mean."""
+    """Total ARR per month with MRR, ARR per customer, growth rates and a twelve-month mean."""
     return portfolio.growth_trend(read_staged(spark, data_dir))
 
 
 def arr_by_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly ARR and paying accounts by product line, segment and region, with subtotals."""
+    """A cube of monthly ARR and distinct paying accounts by product line, segment and region.
+
+    ``grouping_level`` tells a subtotal from a missing value: it adds 4, 2 and 1 for each of the
+    three columns that is totalled.
+    """
     customers = read_table(spark, data_dir, "accounts")
     return portfolio.segment_rollup(read_staged(spark, data_dir), customers)
 
 
 def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of product lines that customers pay for each month."""
+    """Which products sell together: accounts and ARR per month and mix, such as ``Desktop+Web``."""
     return portfolio.product_mix(read_staged(spark, data_dir))
 
 
 def daily_arr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARR, subscriptions and paying accounts for every day."""
+    """Total ARR, running subscriptions and paying accounts per day, to see within the months."""
     return portfolio.daily_arr(read_staged(spark, data_dir))
 
 
 def bookings_and_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARR by the month in which it was signed, and ARR signed but not yet started."""
+    """The sales view: deals and ARR by the month of signing instead of the month of running.
+
+    ``backdated_arr`` was signed after its start; ``backlog_arr`` is signed and still to start.
+    """
     return portfolio.bookings_and_backlog(read_staged(spark, data_dir))
 
 
 def account_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's active span, paying spells, peak ARR and revenue."""
+    """One line per account: its first and last months, paying spells, peak ARR and revenue."""
     return accounts.lifetime_summary(read_staged(spark, data_dir))
 
 
 def coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's unbroken periods of paid coverage, and the gaps in days."""
+    """Each account's unbroken periods under a paid contract, with the gap before each in days.
+
+    This shows lapses that are too short to reach a month-end.
+    """
     return accounts.coverage_periods(read_staged(spark, data_dir))
 
 
 def peak_seats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most seats that each account ever held at once in each product line."""
+    """The high-water mark of seats per account and product line, its first day and its duration."""
     return accounts.peak_seats(read_staged(spark, data_dir))
 
 
 def earned_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per account, allocated to calendar months by the day."""
+    """Revenue as it is earned, day by day, totalled per account and month and cumulated."""
     return accounts.earned_revenue(read_staged(spark, data_dir))
 
 
 def account_family_arr(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each account's ultimate owner, with current ARR rolled up the ownership tree."""
+    """ARR by corporate family: each account's top owner, its own ARR and that of all it owns."""
     customers = read_table(spark, data_dir, "accounts")
     return accounts.family_arr(read_staged(spark, data_dir), customers, as_of)
 
 
 def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest customers of each month, with their share and their previous rank."""
+    """The ten largest customers of each month, with their share of ARR and their previous rank."""
     customers = read_table(spark, data_dir, "accounts")
     return concentration.top_accounts(read_staged(spark, data_dir), customers)
 
 
 def arr_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each month's ARR depends on a few large customers."""
+    """The risk from large customers: how much of each month's ARR rests on how few accounts."""
     return concentration.concentration(read_staged(spark, data_dir))
 
 
 def approx_paying_accounts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of paying accounts, and estimate months, quarters and years."""
+    """Distinct paying accounts per product line and month, quarter or year, to about 1%.
+
+    Distinct counts don't add up over months, but sketches do. The monthly ones are stored in
+    ``paying_account_sketches``, and every estimate is made from them alone.
+    """
     monthly = sketches.monthly_account_sketches(read_staged(spark, data_dir))
     stored = Warehouse(spark, warehouse_dir).table(sketches.SKETCH_TABLE).replace(monthly)
     return sketches.paying_accounts_by_period(stored)
 
 
 def approx_arr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's estimated distribution of ARR per paying account."""
+    """How large customers are each month: the 25th, 50th, 75th, 90th and 99th ARR percentile."""
     return sketches.arr_quantiles(read_staged(spark, data_dir))

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, runs_on
-from runrate.functions.money import ratio, unrounded
-from runrate.models.monthly import ACCOUNT, ACCOUNT_LINE
+from runrate.functions.dates import runs_on
+from runrate.functions.money import unrounded
 from runrate.models.staging import paid
-from runrate.operators.forest import trace_roots
-from runrate.operators.relational import assign, lookup, so_far, summarize
+from runrate.operators.forest import trace_roots_per_key
+from runrate.operators.relational import lookup, so_far
+from runrate.schemas import ACCOUNT, ACCOUNT_LINE
 from runrate.sources.scratch import materialize
 
 # A renewal starts at most this many days before, or after, the end of the term that it renews.
@@ -18,108 +19,130 @@ EARLY_DAYS, LATE_DAYS = 30, 60
 
 def renewal_rates(staged: DataFrame) -> DataFrame:
     """Per month and product line, how many expiries and how much of their ARR were renewed."""
-    months = summarize(
-        _expiries(_renewable(staged)),
-        ["trunc(end_date, 'month') AS end_month", "product_line"],
-        "count(*) AS expiries",
-        "count_if(is_renewed) AS renewed",
-        "sum(arr) AS arr_due",
-        "sum(if(is_renewed, arr, 0)) AS arr_renewed",
+    return (
+        _expiries(_renewable(staged), is_due=F.lit(True))
+        .groupBy(F.trunc("end_date", "month").alias("end_month"), "product_line")
+        .agg(
+            F.count("*").alias("expiries"),
+            F.count_if("is_renewed").alias("renewed"),
+            F.sum("arr").alias("arr_due"),
+            F.sum(F.expr("if(is_renewed, arr, 0)")).alias("arr_renewed"),
+        )
+        .withColumn("renewal_rate", F.try_divide("arr_renewed", "arr_due"))
     )
-    return assign(months, renewal_rate="arr_renewed / arr_due")
 
 
 def renewals_at_risk(staged: DataFrame, as_of: date, within_days: int = 90) -> DataFrame:
     """ARR that runs on ``as_of``, ends within the given days after it and has no renewal booked."""
-    today, rows = date_literal(as_of), _renewable(staged)
-    due = f"start_date <= {today} AND datediff(end_date, {today}) BETWEEN 1 AND {within_days}"
-    unrenewed = _expiries(rows.where(f"end_date > {today}"), due).where("NOT is_renewed")
-    running = summarize(rows.where(runs_on(today)), ACCOUNT, "sum(arr_usd) AS account_arr")
-    return unrenewed.join(running, "account_id").selectExpr(
+    rows, days_left = _renewable(staged), F.datediff("end_date", F.lit(as_of))
+    is_due = runs_on(as_of) & (days_left <= within_days)
+    unrenewed = _expiries(rows.where(F.col("end_date") > as_of), is_due).where("NOT is_renewed")
+    running = rows.where(runs_on(as_of)).groupBy(*ACCOUNT).agg(F.sum("arr_usd").alias("all_arr"))
+    return unrenewed.join(running, "account_id").select(
         *ACCOUNT_LINE,
         "end_date",
         "subscriptions",
-        "arr AS expiring_arr",
-        f"datediff(end_date, {today}) AS days_left",
-        "arr / account_arr AS share_of_account",
+        F.col("arr").alias("expiring_arr"),
+        days_left.alias("days_left"),
+        F.try_divide("arr", "all_arr").alias("share_of_account"),
     )
 
 
 def renewal_chains(staged: DataFrame) -> DataFrame:
-    """Trace every term back through its renewals to the term that began the chain."""
-    links = linked_terms(staged).selectExpr(*ACCOUNT_LINE, "term AS node", "predecessor AS parent")
-    return trace_roots(links, ACCOUNT_LINE).selectExpr(
+    """Trace every term back through its renewals to the term that began the chain.
+
+    A term is the rows of an account's product line that share start and end. Of the terms that end
+    on one day, only the longest, that day's *ending*, can be a predecessor. Chains are followed
+    among the endings alone, of which an account has no more than the calendar has days.
+    """
+    terms = materialize(_with_predecessor(materialize(_terms(staged))))
+    endings = _endings(terms, "predecessor_end").selectExpr(
+        *ACCOUNT_LINE, "end_date AS node", "ending.predecessor_end AS parent", "ending AS value"
+    )
+    chains = trace_roots_per_key(endings, ACCOUNT_LINE).selectExpr(
+        *ACCOUNT_LINE, "node AS predecessor_end", "depth + 1 AS renewals", "root_value AS origin"
+    )
+    return lookup(terms, chains, [*ACCOUNT_LINE, "predecessor_end"], "left").select(
         *ACCOUNT_LINE,
-        "node.start_date",
-        "node.end_date",
-        "node.arr AS term_arr",
-        "root.start_date AS origin_start",
-        "root.end_date AS origin_end",
-        "depth AS renewals",
-        f"{ratio('node.arr', 'root.arr')} AS arr_ratio",
+        "start_date",
+        "end_date",
+        "term_arr",
+        F.coalesce("origin.start_date", "start_date").alias("origin_start"),
+        F.coalesce("origin.end_date", "end_date").alias("origin_end"),
+        F.coalesce("renewals", F.lit(0)).alias("renewals"),
+        F.try_divide("term_arr", F.coalesce("origin.term_arr", "term_arr")).alias("arr_ratio"),
     )
 
 
-def linked_terms(staged: DataFrame) -> DataFrame:
-    """Each ``term`` of an account's product line with the ``predecessor`` that it renews, if any.
+def _renewable(staged: DataFrame) -> DataFrame:
+    return paid(staged).where("product_line IS NOT NULL")
+
 
-    A term is the rows that share start and end. Its predecessor starts and ends earlier and ends
-    near its start; of several, the one that ends last and then starts first. So only one term per
-    end date can be a predecessor. These are filed under the stretches of days in which a renewal
-    could start, and a term picks from the one short list of its stretch.
+def _expiries(rows: DataFrame, is_due: Column) -> DataFrame:
+    """Group the due rows by account, product line and end, and tell if any row renews them.
+
+    A row renews the end dates from ``LATE_DAYS`` before its start up to its *reach*. On a timeline
+    with one entry per day, an expiry is renewed if the farthest reach so far has got to it.
     """
-    terms = materialize(
-        summarize(
-            _renewable(staged),
-            [*ACCOUNT_LINE, "start_date", "end_date"],
-            f"double(sum({unrounded('arr_usd')})) AS arr",
+    expires = F.col("expires")
+    day = F.when(expires, F.col("end_date")).otherwise(F.date_sub("start_date", LATE_DAYS))
+    reach = F.least(F.date_add("start_date", EARLY_DAYS), F.date_sub("end_date", 1))
+    timeline = (
+        rows.withColumn("expires", F.explode(F.lit([True, False])))
+        .where(~expires | is_due)
+        .groupBy(*ACCOUNT_LINE, day.alias("day"))
+        .agg(
+            F.count_if(expires).alias("subscriptions"),
+            F.sum(F.when(expires, F.col("arr_usd"))).alias("arr"),
+            F.max(F.when(~expires, reach)).alias("reach"),
         )
     )
-    endings = summarize(
-        terms,
-        [*ACCOUNT_LINE, "end_date"],
-        "struct(end_date, min(start_date) AS start_date, min_by(arr, start_date) AS arr) AS term",
-    )
-    reach = f"sequence({_stretch('end_date', -EARLY_DAYS)}, {_stretch('end_date', LATE_DAYS)})"
-    shortlists = summarize(
-        endings.selectExpr("*", f"explode({reach}) AS stretch"),
-        [*ACCOUNT_LINE, "stretch"],
-        "collect_list(term) AS shortlist",
-    )
-    placed = assign(terms, stretch=_stretch("start_date"))
-    return lookup(placed, shortlists, [*ACCOUNT_LINE, "stretch"], "left").selectExpr(
-        *ACCOUNT_LINE,
-        "struct(end_date, start_date, arr) AS term",
-        f"""array_max(filter(shortlist, old ->
-            old.start_date < start_date
-            AND old.end_date < end_date
-            AND datediff(start_date, old.end_date) BETWEEN -{EARLY_DAYS} AND {LATE_DAYS}
-        )) AS predecessor""",
+    is_reached = F.max("reach").over(so_far(ACCOUNT_LINE, "day")) >= F.col("day")
+    return (
+        timeline.withColumn("is_renewed", is_reached.eqNullSafe(True))
+        .where("subscriptions > 0")
+        .withColumnRenamed("day", "end_date")
     )
 
 
-def _stretch(day: str, shift: int = 0) -> str:
-    return f"floor((unix_date({day}) + {shift}) / {EARLY_DAYS + LATE_DAYS + 1})"
+def _terms(staged: DataFrame) -> DataFrame:
+    same_term = _renewable(staged).groupBy(*ACCOUNT_LINE, "start_date", "end_date")
+    return same_term.agg(unrounded("arr_usd").sum().alias("term_arr"))
 
 
-def _renewable(staged: DataFrame) -> DataFrame:
-    return paid(staged).where("product_line IS NOT NULL")
+def _endings(terms: DataFrame, *carried: str) -> DataFrame:
+    """The longest term of each end date, as a struct ``ending``."""
+    longest = F.min(F.struct("start_date", "end_date", "term_arr", *carried))
+    return terms.groupBy(*ACCOUNT_LINE, "end_date").agg(longest.alias("ending"))
 
 
-def _expiries(rows: DataFrame, due: str = "true") -> DataFrame:
-    """Group the ``due`` rows by account, product line and end, and tell if any row renews them.
+def _with_predecessor(terms: DataFrame) -> DataFrame:
+    """Add ``predecessor_end``: the last end, near a term's start, of a term that lies before it.
 
-    A row renews the end dates from ``LATE_DAYS`` before its start up to its *reach*. On a timeline
-    with one entry per day, an expiry is renewed if the farthest reach so far has got to it.
+    Each ending is filed under the two stretches of days in which its renewal could start. A term
+    then picks from the list of its own stretch, which has at most one entry per nearby day.
     """
-    marks = rows.selectExpr("*", "explode(array(true, false)) AS expires")
-    reach = f"least(date_add(start_date, {EARLY_DAYS}), date_sub(end_date, 1))"
-    days = summarize(
-        marks.where(f"NOT expires OR ({due})"),
-        [*ACCOUNT_LINE, f"if(expires, end_date, date_sub(start_date, {LATE_DAYS})) AS end_date"],
-        "count_if(expires) AS subscriptions",
-        "sum(if(expires, arr_usd, 0)) AS arr",
-        f"max(if(expires, NULL, {reach})) AS reach",
+
+    def stretch(day: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_date(day) + shift) / (EARLY_DAYS + LATE_DAYS + 1))
+
+    def precedes(old: Column) -> Column:
+        return (
+            (old.start_date < F.col("start_date"))
+            & (old.end_date < F.col("end_date"))
+            & F.datediff("start_date", old.end_date).between(-EARLY_DAYS, LATE_DAYS)
+        )
+
+    reach = F.sequence(stretch("end_date", -EARLY_DAYS), stretch("end_date", LATE_DAYS))
+    shortlists = (
+        terms.groupBy(*ACCOUNT_LINE, "end_date")
+        .agg(F.min("start_date").alias("start_date"))
+        .withColumn("stretch", F.explode(reach))
+        .groupBy(*ACCOUNT_LINE, "stretch")
+        .agg(F.collect_list(F.struct("start_date", "end_date")).alias("shortlist"))
+    )
+    placed = terms.withColumn("stretch", stretch("start_date"))
+    return lookup(placed, shortlists, [*ACCOUNT_LINE, "stretch"], "left").select(
+        *terms.columns,
+        F.array_max(F.filter("shortlist", precedes).end_date).alias("predecessor_end"),
     )
-    farthest = f"max(reach) {so_far(ACCOUNT_LINE, 'end_date')}"
-    return assign(days, is_renewed=f"({farthest} >= end_date) IS TRUE").where("subscriptions > 0")

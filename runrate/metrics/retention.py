@@ -4,97 +4,99 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from runrate.functions.dates import date_literal, month_number, month_start
-from runrate.functions.money import as_doubles, ratio, rounded
-from runrate.models.calendar import DATE_MONTH, horizon_of, live_spans
-from runrate.models.monthly import ACCOUNT, account_steps
+from runrate.functions.dates import date_month, month_number_of, month_start
+from runrate.functions.money import rounded
+from runrate.functions.movements import customer_change
+from runrate.models.calendar import horizon_of, live_spans
+from runrate.models.monthly import paying_steps, with_first_paid
 from runrate.models.staging import paid
-from runrate.operators.intervals import clip, period_totals, roll_forward, to_steps
-from runrate.operators.relational import assign, so_far, summarize
-
-_CUSTOMER_CHANGE = "int(arr > 0) - int(previous_arr > 0)"
+from runrate.operators.intervals import (
+    accumulate,
+    clip,
+    each_period,
+    period_totals,
+    roll_forward,
+    to_steps,
+)
+from runrate.operators.relational import so_far
+from runrate.schemas import ACCOUNT
 
 
 def revenue_retention(staged: DataFrame, months: int = 12) -> DataFrame:
     """What became, by each month, of the accounts that paid ``months`` earlier.
 
     Every subscription is laid on the calendar twice, once shifted, so that an account's steps
-    carry its ARR of now and of then without a join.
+    carry its ``arr`` of now and its ``base`` of then without a join.
     """
-    horizon = horizon_of(staged)
-    twice = live_spans(paid(staged), horizon).selectExpr(
-        "*", f"{rounded('arr_usd')} AS amount", f"explode(array(0, {months})) AS shift"
-    )
-    steps = to_steps(
-        assign(twice, since="since + shift", until="until + shift"),
-        ACCOUNT,
-        arr="if(shift = 0, amount, 0)",
-        base="if(shift = 0, 0, amount)",
+    horizon, amount, shifted = horizon_of(staged), rounded("arr_usd"), F.col("shifted")
+    twice = (
+        live_spans(paid(staged), horizon)
+        .withColumn("shifted", F.explode(F.lit([0, 1])))
+        .withColumns({edge: F.col(edge) + shifted * months for edge in ("since", "until")})
     )
+    steps = to_steps(twice, ACCOUNT, arr=amount * (1 - shifted), base=amount * shifted)
     totals = period_totals(
         clip(steps.where("base > 0"), horizon),
         [],
-        base_accounts="1",
-        base_arr="base",
-        net_arr="arr",
-        gross_arr="least(arr, base)",
-        stayers="int(arr > 0)",
+        base_accounts=F.lit(1),
+        base_arr=rounded("base"),
+        net_arr=rounded("arr"),
+        gross_arr=rounded(F.least("arr", "base")),
+        stayers=F.col("arr") > 0,
     )
-    return totals.where("base_accounts > 0").selectExpr(
-        DATE_MONTH,
+    return totals.where("base_accounts > 0").select(
+        date_month(),
         "base_accounts",
-        *as_doubles("base_arr"),
-        f"{ratio('net_arr', 'base_arr')} AS net_retention",
-        f"{ratio('gross_arr', 'base_arr')} AS gross_retention",
-        f"{ratio('stayers', 'base_accounts')} AS customer_retention",
+        "base_arr",
+        F.try_divide("net_arr", "base_arr").alias("net_retention"),
+        F.try_divide("gross_arr", "base_arr").alias("gross_retention"),
+        F.try_divide("stayers", "base_accounts").alias("customer_retention"),
     )
 
 
 def customer_churn_rates(staged: DataFrame) -> DataFrame:
     """Roll the number of paying accounts forward month by month."""
     months = roll_forward(
-        account_steps(staged).where(f"{_CUSTOMER_CHANGE} != 0"),
+        with_first_paid(paying_steps(staged)).where("arr = 0 OR previous_arr = 0"),
         flows={
-            "first_time": "int(since = first_paid)",
-            "returned": "int(arr > 0 AND since > first_paid)",
-            "lost": "int(arr = 0)",
+            "first_time": F.expr("since = first_paid"),
+            "returned": F.expr("arr > 0 AND since > first_paid"),
+            "lost": F.expr("arr = 0"),
         },
-        balances={"closing_customers": _CUSTOMER_CHANGE},
+        balances={"closing_customers": customer_change()},
     )
-    opened = assign(months, opening_customers="closing_customers - first_time - returned + lost")
-    return opened.selectExpr(
-        DATE_MONTH,
-        "opening_customers",
+    opening = F.expr("closing_customers - first_time - returned + lost")
+    return months.select(
+        date_month(),
+        opening.alias("opening_customers"),
         "first_time",
         "returned",
         "lost",
         "closing_customers",
-        f"{ratio('lost', 'opening_customers')} AS churn_rate",
+        F.try_divide("lost", opening).alias("churn_rate"),
     )
 
 
 def cohort_retention(staged: DataFrame) -> DataFrame:
     """Follow the accounts that first paid in the same month to the end of the calendar."""
-    horizon = horizon_of(staged)
-    # A change, once made, stays in its cohort's totals for good.
-    changes = account_steps(staged, horizon).where("arr_change != 0").withColumn("until", horizon)
-    cohorts = period_totals(
-        changes,
+    horizon, joins = horizon_of(staged), F.expr("int(since = first_paid)")
+    change = rounded("arr") - rounded("previous_arr")
+    cohorts = accumulate(
+        with_first_paid(paying_steps(staged, horizon)),
         ["first_paid"],
-        cohort_accounts="int(since = first_paid)",
-        initial_arr="if(since = first_paid, arr, 0)",
-        paying_accounts=_CUSTOMER_CHANGE,
-        cohort_arr="arr_change",
+        cohort_accounts=joins,
+        initial_arr=change * joins,
+        paying_accounts=customer_change(),
+        cohort_arr=change,
     )
-    return cohorts.selectExpr(
-        f"{month_start('first_paid')} AS cohort_month",
-        "period - first_paid AS age_months",
+    return each_period(clip(cohorts, horizon)).select(
+        month_start("first_paid").alias("cohort_month"),
+        F.expr("period - first_paid AS age_months"),
         "cohort_accounts",
         "paying_accounts",
-        *as_doubles("cohort_arr"),
-        f"{ratio('cohort_arr', 'initial_arr')} AS arr_ratio",
+        "cohort_arr",
+        F.try_divide("cohort_arr", "initial_arr").alias("arr_ratio"),
     )
 
 
@@ -103,45 +105,44 @@ def survival_curve(staged: DataFrame, accounts: DataFrame, as_of: date) -> DataF
 
     Accounts that still pay in the month of ``as_of`` are censored there.
     """
-    last_month = month_number(date_literal(as_of))
-    first_spells = summarize(
-        account_steps(staged).where(f"first_paid IS NOT NULL AND since <= {last_month}"),
-        ACCOUNT,
-        "min(first_paid) AS began",
-        "min(if(arr = 0, since, NULL)) AS ended",
+    last_month = F.lit(month_number_of(as_of))
+    first_spells = (
+        paying_steps(staged)
+        .where(F.col("since") <= last_month)
+        .groupBy(*ACCOUNT)
+        .agg(F.min("since").alias("began"), F.expr("min(if(arr = 0, since, NULL)) AS ended"))
     )
-    exits = summarize(
-        first_spells.join(accounts, "account_id", "left"),
-        ["segment", f"coalesce(ended, {last_month}) - began AS duration_months"],
-        "count(ended) AS churned",
-        "count_if(ended IS NULL) AS censored",
+    duration = F.coalesce("ended", last_month) - F.col("began")
+    exits = (
+        first_spells.join(accounts, "account_id", "left")
+        .groupBy("segment", duration.alias("duration_months"))
+        .agg(F.count("ended").alias("churned"), F.count_if(F.isnull("ended")).alias("censored"))
     )
-    table = exits.selectExpr(
+    this_or_longer = so_far(["segment"], F.desc("duration_months"))
+    this_or_shorter = so_far(["segment"], "duration_months")
+    return exits.select(
         "segment",
         "duration_months",
-        f"sum(churned + censored) {so_far(['segment'], 'duration_months DESC')} AS at_risk",
+        F.sum(F.expr("churned + censored")).over(this_or_longer).alias("at_risk"),
         "churned",
         "censored",
-    )
-    by_duration = Window.partitionBy("segment").orderBy("duration_months")
-    return table.withColumn("survival", F.product(F.expr("1 - churned / at_risk")).over(by_duration))
+    ).withColumn("survival", F.product(F.expr("1 - churned / at_risk")).over(this_or_shorter))
 
 
 def free_to_paid_conversion(staged: DataFrame) -> DataFrame:
     """Of the accounts that enter on a free plan each month, how many go on to pay and how fast."""
-    entries = summarize(
-        staged.where("account_id IS NOT NULL"),
-        ACCOUNT,
-        "min(start_date) AS entered",
-        "datediff(min(if(arr_usd > 0, start_date, NULL)), min(start_date)) AS days_to_pay",
+    entered, first_paid = F.min("start_date"), F.expr("min(if(arr_usd > 0, start_date, NULL))")
+    trials = (
+        staged.where("account_id IS NOT NULL")
+        .groupBy(*ACCOUNT)
+        .agg(entered.alias("entered"), F.datediff(first_paid, entered).alias("days_to_pay"))
+        .where("days_to_pay IS NULL OR days_to_pay > 0")
     )
     # The median keeps one counter per distinct number of days, however many accounts there are.
-    return summarize(
-        entries.where("days_to_pay IS NULL OR days_to_pay > 0"),
-        ["trunc(entered, 'month') AS trial_month"],
-        "count(*) AS accounts",
-        "count(days_to_pay) AS converted",
-        "count_if(days_to_pay <= 90) AS converted_in_90_days",
-        "count(days_to_pay) / count(*) AS conversion_rate",
-        "median(days_to_pay) AS median_days",
+    return trials.groupBy(F.trunc("entered", "month").alias("trial_month")).agg(
+        F.count("*").alias("accounts"),
+        F.count("days_to_pay").alias("converted"),
+        F.count_if(F.col("days_to_pay") <= 90).alias("converted_in_90_days"),
+        (F.count("days_to_pay") / F.count("*")).alias("conversion_rate"),
+        F.median("days_to_pay").alias("median_days"),
     )

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.metrics.concentration import paying_steps
-from runrate.models.calendar import DATE_MONTH, live_spans
+from runrate.functions.dates import date_month
+from runrate.models.calendar import live_spans
+from runrate.models.monthly import paying_steps
 from runrate.models.staging import paid
 from runrate.operators.intervals import each_period
-from runrate.operators.relational import assign, summarize
 
 SKETCH_TABLE = "paying_account_sketches"
 
@@ -22,41 +23,42 @@ def monthly_account_sketches(staged: DataFrame) -> DataFrame:
     Subscriptions that are live in the same months are sketched together, and only these sketches
     are repeated for each month.
     """
-    spans = summarize(
-        paid(live_spans(staged)),
-        ["product_line", "since", "until"],
-        f"hll_sketch_agg(account_id, {REGISTER_BITS}) AS sketch",
+    spans = (
+        paid(live_spans(staged))
+        .groupBy("since", "until", "product_line")
+        .agg(F.hll_sketch_agg("account_id", REGISTER_BITS).alias("sketch"))
     )
-    return summarize(
-        each_period(spans), [DATE_MONTH, "product_line"], "hll_union_agg(sketch) AS sketch"
+    return (
+        each_period(spans)
+        .groupBy(date_month(), "product_line")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
 def paying_accounts_by_period(sketches: DataFrame) -> DataFrame:
     """Estimate distinct paying accounts by month, quarter and year from the monthly sketches."""
-    periods = summarize(
-        sketches.selectExpr("*", "explode(array('month', 'quarter', 'year')) AS grain"),
-        ["grain", "trunc(date_month, grain) AS period_start", "product_line"],
-        "hll_union_agg(sketch) AS sketch",
-    )
+    merged = F.hll_union_agg("sketch")
     # A sketch may refine its estimate by the order in which values came. Merging it with itself
     # drops that refinement, so that equal sets always give equal estimates.
-    estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
-    return assign(periods, accounts=estimate).drop("sketch")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return (
+        sketches.withColumn("grain", F.explode(F.lit(["month", "quarter", "year"])))
+        .groupBy("grain", F.expr("trunc(date_month, grain) AS period_start"), "product_line")
+        .agg(estimate.alias("accounts"))
+    )
 
 
 def arr_quantiles(
     staged: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Each month's quantiles of ARR per paying account, off by at most 1 / ``accuracy`` in rank."""
-    fractions = ", ".join(str(percent / 100) for percent in percents)
-    months = summarize(
-        each_period(assign(paying_steps(staged), arr="double(arr)")),
-        ["period"],
-        "count(*) AS paying_accounts",
-        f"percentile_approx(arr, array({fractions}), {accuracy}) AS quantiles",
+    quantiles = F.percentile_approx("arr", [percent / 100 for percent in percents], accuracy)
+    months = (
+        each_period(paying_steps(staged).where("arr > 0"))
+        .groupBy("period")
+        .agg(F.count("*").alias("paying_accounts"), quantiles.alias("quantiles"))
     )
-    labelled = f"map_from_arrays(array({', '.join(map(str, percents))}), quantiles)"
-    return months.selectExpr("*", f"explode({labelled}) AS (pct, account_arr)").selectExpr(
-        DATE_MONTH, "pct", "paying_accounts", "account_arr"
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
+    return months.select("*", F.explode(by_percent).alias("pct", "account_arr")).select(
+        date_month(), "pct", "paying_accounts", "account_arr"
     )

@@ -1,22 +1,20 @@
 """The reporting calendar, and the part of it in which each subscription is live.
 
-A subscription is live in a month if its term holds the month's last day. The calendar runs from
+A subscription is *live* in a month if its term holds the month's last day. The calendar runs from
 the month of the earliest start up to, but excluding, the *horizon*: the month of the latest end.
 """
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, first_open_month, month_number, month_start
+from runrate.functions.dates import date_month, first_open_month, month_number, month_number_of
 from runrate.operators.intervals import clip, each_period
-from runrate.operators.relational import assign
 
 # The day of the billing export, which point-in-time reports use unless they are given another.
 REPORT_DATE = date(2025, 12, 31)
 
-DATE_MONTH = f"{month_start('period')} AS date_month"
-
 
 def horizon_of(
     staged: DataFrame, include_end_month: bool = False, stop_before: date | None = None
@@ -26,36 +24,46 @@ def horizon_of(
     ``include_end_month`` keeps the month of the latest end. ``stop_before`` ends the calendar
     before that date's month at the latest, for exports that give open-ended terms a far end date.
     """
-    month = f"{month_number('max(end_date)')} + {int(include_end_month)}"
+    month = month_number(F.max("end_date"))
+    if include_end_month:
+        month += 1
     if stop_before:
-        month = f"least({month}, {month_number(date_literal(stop_before))})"
-    return staged.selectExpr(month).scalar()
+        month = F.least(month, F.lit(month_number_of(stop_before)))
+    return staged.select(month).scalar()
 
 
 def month_spans(rows: DataFrame) -> DataFrame:
     """Make each row the span of the months whose last day its term holds, possibly none."""
-    return assign(rows, since=month_number("start_date"), until=first_open_month("end_date"))
+    return rows.withColumns(
+        {"since": month_number("start_date"), "until": first_open_month("end_date")}
+    )
 
 
 def day_spans(rows: DataFrame) -> DataFrame:
     """Make each row the span of the days of its term."""
-    return assign(rows, since="unix_date(start_date)", until="unix_date(end_date) + 1")
+    return rows.withColumns(
+        {"since": F.unix_date("start_date"), "until": F.unix_date("end_date") + 1}
+    )
 
 
 def live_spans(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
-    """Make each staged row the span of its live months within the calendar."""
+    """Make each row the span of its live months. The horizon is by default that of these rows."""
     return clip(month_spans(staged), horizon_of(staged) if horizon is None else horizon)
 
 
 def month_spine(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
     """One row per month of the calendar, including months in which nothing runs."""
-    start = staged.selectExpr(f"{month_number('min(start_date)')} AS since")
-    whole = start.withColumn("until", horizon_of(staged) if horizon is None else horizon)
-    return each_period(whole).selectExpr(DATE_MONTH)
+    whole = staged.select(
+        month_number(F.min("start_date")).alias("since"),
+        month_number(F.max("end_date")).alias("until"),
+    )
+    if horizon is not None:
+        whole = whole.withColumn("until", horizon)
+    return each_period(whole).select(date_month())
 
 
 def subscription_months(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
     """One row per staged row and live month, with the row's whole ARR."""
-    return each_period(live_spans(staged, horizon)).selectExpr(
-        "account_id", "subscription_id", "product_line", "arr_usd", DATE_MONTH
+    return each_period(live_spans(staged, horizon)).select(
+        "account_id", "subscription_id", "product_line", "arr_usd", date_month()
     )

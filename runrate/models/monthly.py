@@ -8,52 +8,76 @@ account months, which are only spelt out at the very end, after the last shuffle
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runrate.functions.dates import month_start
-from runrate.functions.money import as_doubles, rounded
+from runrate.functions.money import rounded
 from runrate.functions.movements import change_category
-from runrate.models.calendar import DATE_MONTH, horizon_of, live_spans
-from runrate.operators.intervals import clip, each_period, to_steps
-from runrate.operators.relational import assign, so_far
+from runrate.models.calendar import horizon_of, live_spans
+from runrate.models.staging import paid
+from runrate.operators.intervals import clip, each_period, to_steps, with_closing_period
+from runrate.operators.relational import so_far
+from runrate.schemas import ACCOUNT, ACCOUNT_LINE
 
 FACT_TABLE = "fct_monthly_arr"
 
-ACCOUNT = ("account_id",)
-ACCOUNT_LINE = ("account_id", "product_line")
-
-
-def arr_steps(spans: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Sum spans of subscriptions into steps; rows without an account are dropped.
+SERIES_COLUMNS = (
+    "account_id",
+    "date_month",
+    "monthly_arr",
+    "first_active_month",
+    "previous_month_arr",
+)
+FACT_COLUMNS = (
+    "account_id",
+    "date_month",
+    "monthly_arr",
+    "previous_month_arr",
+    "arr_change",
+    "is_active",
+    "change_category",
+)
+
+_MOVEMENT = ("date_month", "monthly_arr", "previous_month_arr", "change_category")
+
+
+def account_steps(
+    staged: DataFrame, horizon: Column | None = None, keys: Sequence[str] = ACCOUNT
+) -> DataFrame:
+    """The monthly steps of every account; rows without an account are dropped.
 
     A step has its ``arr``, the ``previous_arr``, their ``arr_change`` and its ``category``, and
-    the key's ``first_live`` and ``first_paid`` period as far as they have come. Free subscriptions
-    count as live, so they extend an account's steps.
+    the account's ``first_live`` month. Free subscriptions count as live, so they extend the steps.
     """
-    steps = to_steps(spans.where("account_id IS NOT NULL"), keys, arr=rounded("arr_usd"), live="1")
-    dated = assign(
-        steps,
-        previous_arr="arr - arr_change",
-        first_live=f"min(since) {so_far(keys, 'since')}",
-        first_paid=f"min(if(arr_change > 0, since, NULL)) {so_far(keys, 'since')}",
+    spans = live_spans(staged, horizon).where("account_id IS NOT NULL")
+    return (
+        to_steps(spans, keys, arr=rounded("arr_usd"), live=F.lit(1))
+        .select(*keys, "since", "until", "arr", "previous_arr", "arr_change")
+        .withColumn("first_live", F.min("since").over(so_far(keys, "since")))
+        .withColumn("category", change_category(is_first=F.expr("since = first_live")))
     )
-    return assign(dated, category=change_category("arr", "previous_arr", "since = first_live"))
 
 
-def account_steps(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
-    """The monthly steps of every account."""
-    return arr_steps(live_spans(staged, horizon))
+def paying_steps(
+    staged: DataFrame, horizon: Column | None = None, keys: Sequence[str] = ACCOUNT
+) -> DataFrame:
+    """The steps of every account's ``arr`` alone, for the metrics that ignore free plans."""
+    return to_steps(paid(live_spans(staged, horizon)), keys, arr=rounded("arr_usd"))
+
+
+def with_first_paid(steps: DataFrame) -> DataFrame:
+    """Give steps of paid subscriptions the period in which their account ``first_paid``."""
+    return steps.withColumn("first_paid", F.min("since").over(so_far(ACCOUNT, "since")))
 
 
 def series_from_steps(steps: DataFrame) -> DataFrame:
     """Each account's ARR from its first to its last live month, zero in the gaps."""
-    return _month_rows(steps, ACCOUNT).selectExpr(
-        "account_id", "date_month", "monthly_arr", "first_active_month", "previous_month_arr"
-    )
+    return _month_rows(steps).select(*SERIES_COLUMNS)
 
 
-def fact_from_steps(steps: DataFrame) -> DataFrame:
-    """The account series with each month's change and its category."""
-    return _month_rows(steps, ACCOUNT).drop("first_active_month")
+def fact_from_steps(steps: DataFrame, *carried: str) -> DataFrame:
+    """The account series with each month's change and category, and any ``carried`` columns."""
+    return _month_rows(steps).select(*FACT_COLUMNS, *carried)
 
 
 def monthly_fact(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
@@ -64,40 +88,30 @@ def monthly_fact(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
 def fact_with_final_churn(staged: DataFrame) -> DataFrame:
     """The fact with a closing churn month for customers who leave before the calendar ends."""
     horizon = horizon_of(staged)
-    steps = account_steps(staged, horizon).where("until IS NOT NULL OR previous_arr > 0")
-    closed = assign(steps, is_synthetic="until IS NULL", until="coalesce(until, since + 1)")
-    return _month_rows(clip(closed, horizon), [*ACCOUNT, "is_synthetic"]).selectExpr(
-        "account_id",
-        "date_month",
-        "monthly_arr",
-        "previous_month_arr",
-        "change_category",
-        "is_synthetic",
+    steps = (
+        account_steps(staged, horizon)
+        .withColumn("is_synthetic", F.isnull("until"))
+        .where("NOT is_synthetic OR previous_arr > 0")
     )
+    months = _month_rows(clip(with_closing_period(steps), horizon))
+    return months.select(*ACCOUNT, *_MOVEMENT, "is_synthetic")
 
 
 def product_line_fact(staged: DataFrame) -> DataFrame:
     """The fact with a series of its own for each of an account's product lines."""
-    months = _month_rows(arr_steps(live_spans(staged), ACCOUNT_LINE), ACCOUNT_LINE)
-    return months.drop("first_active_month", "arr_change", "is_active")
-
-
-def _month_rows(steps: DataFrame, carried: Sequence[str]) -> DataFrame:
-    ready = steps.selectExpr(
-        *carried,
-        "since",
-        "until",
-        "category",
-        f"{month_start('first_live')} AS first_active_month",
-        *as_doubles("arr", "previous_arr", "arr_change"),
-    )
-    return each_period(ready).selectExpr(
-        *carried,
-        DATE_MONTH,
-        "arr AS monthly_arr",
-        "first_active_month",
-        "if(period = since, previous_arr, arr) AS previous_month_arr",
-        "if(period = since, arr_change, 0D) AS arr_change",
-        "arr > 0 AS is_active",
-        "if(period = since, category, 'no_change') AS change_category",
+    return _month_rows(account_steps(staged, keys=ACCOUNT_LINE)).select(*ACCOUNT_LINE, *_MOVEMENT)
+
+
+def _month_rows(steps: DataFrame) -> DataFrame:
+    """Spell out steps by month. Only the first month of a step sees a change."""
+    months = each_period(steps.withColumn("first_active_month", month_start("first_live")))
+    return months.withColumns(
+        {
+            "date_month": month_start("period"),
+            "monthly_arr": F.col("arr"),
+            "previous_month_arr": F.expr("if(period = since, previous_arr, arr)"),
+            "arr_change": F.expr("if(period = since, arr_change, 0)"),
+            "is_active": F.expr("arr > 0"),
+            "change_category": F.expr("if(period = since, category, 'no_change')"),
+        }
     )

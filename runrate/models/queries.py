@@ -8,63 +8,98 @@ from runrate.sources.warehouse import Warehouse
 
 
 def staged_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid subscriptions under their staged names, also published as a view for later jobs."""
+    """The subscriptions that revenue is built on, under short column names.
+
+    Rows with missing or inverted dates, or whose ARR is missing, negative or not finite, are left
+    out, and free plans get an ARR of zero. Later jobs and SQL find the result in the session's
+    view ``stg_subscriptions``.
+    """
     read_staged(spark, data_dir).createOrReplaceTempView(STAGED_TABLE)
     return spark.table(STAGED_TABLE)
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly calendar that spans the valid subscriptions."""
+    """The reporting calendar, which grows with the data.
+
+    One row per month, from that of the earliest staged start to the one before that of the latest
+    staged end.
+    """
     return calendar.month_spine(read_staged(spark, data_dir))
 
 
 def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid subscription in every month at whose end it is live."""
+    """Each staged subscription in every month at whose end it runs.
+
+    This is the grain for drilling down from an account's month to its contracts. ARR is repeated
+    in full, neither prorated nor multiplied by seats.
+    """
     return calendar.subscription_months(read_staged(spark, data_dir))
 
 
 def account_monthly_arr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARR per account and month without gaps, beside the previous month's."""
+    """Each account's ARR as an unbroken monthly series.
+
+    The series runs from the account's first to its last live month with zero in the gaps, so that
+    ``previous_month_arr`` always belongs to the calendar month before.
+    """
     return monthly.series_from_steps(monthly.account_steps(read_staged(spark, data_dir)))
 
 
 def monthly_arr_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARR per account and month with its change and category, straight from the raw table."""
+    """The monthly ARR fact, straight from the export and without storing anything.
+
+    One row per account and month with its ARR, the change since the month before, and a category:
+    new, upgrade, downgrade, churn, reactivation or no_change.
+    """
     return monthly.monthly_fact(read_staged(spark, data_dir))
 
 
 def fact_with_final_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly fact with a closing churn row for customers who leave for good."""
+    """The monthly fact, extended so that leaving for good shows as churn.
+
+    The plain fact just stops after an account's last live month. Here an account that still paid
+    then gets one more month at zero, marked ``is_synthetic``, if the calendar has room for it.
+    """
     return monthly.fact_with_final_churn(read_staged(spark, data_dir))
 
 
 def product_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly fact per account and product line."""
+    """The monthly fact per account and product line.
+
+    Every product line of an account is a series with its own categories, which shows movements
+    that cancel out in the account's total.
+    """
     return monthly.product_line_fact(read_staged(spark, data_dir))
 
 
 def bi_monthly_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The stored fact's months, ARR and categories in time order."""
+    """The month, ARR and category of every row of the stored fact, oldest first."""
     return reports.monthly_report(_stored_fact(spark, data_dir, warehouse_dir))
 
 
 def dashboard_kpis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """ARR and paying customers in the stored fact's latest month."""
+    """The dashboard's headline: total ARR and paying customers in the stored fact's last month.
+
+    That month follows from the longest contract, so it usually lies in the future.
+    """
     return reports.headline_figures(_stored_fact(spark, data_dir, warehouse_dir))
 
 
 def dashboard_arr_series(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The stored fact's total ARR per month, ready to chart."""
+    """The dashboard's chart: total ARR and accounts per month of the stored fact.
+
+    Months without any account are filled with zeros, so that a line chart doesn't bridge them.
+    """
     return reports.arr_series(_stored_fact(spark, data_dir, warehouse_dir))
 
 
 def _stored_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     """The warehouse's fact as it is; one is built only if the warehouse has none."""
-    fact = Warehouse(spark, warehouse_dir).table(monthly.FACT_TABLE, monthly.ACCOUNT)
+    fact = Warehouse(spark, warehouse_dir).table(monthly.FACT_TABLE)
     return fact.read() if fact.exists() else fact.replace(monthly_arr_fact(spark, data_dir))

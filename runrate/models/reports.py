@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import month_number
+from runrate.functions.dates import date_month, month_number
 from runrate.functions.money import rounded
-from runrate.models.calendar import DATE_MONTH
 from runrate.operators.intervals import roll_forward
-from runrate.operators.relational import summarize
 
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     """The number of quarantined records per reason, largest first."""
-    counts = summarize(quarantine, ["quarantine_reason"], "count(*) AS records")
+    counts = quarantine.groupBy("quarantine_reason").agg(F.count("*").alias("records"))
     return counts.orderBy(F.desc("records"), "quarantine_reason")
 
 
@@ -22,27 +20,24 @@ def monthly_report(fact: DataFrame) -> DataFrame:
     Sorting by account within the month lets a month's rows spread over many partitions.
     """
     ordered = fact.orderBy("date_month", "account_id")
-    return ordered.selectExpr("date_month", "monthly_arr", "change_category")
+    return ordered.select("date_month", "monthly_arr", "change_category")
 
 
 def headline_figures(fact: DataFrame) -> DataFrame:
     """Total ARR and paying customers in the fact's latest month; no row if the fact is empty."""
-    latest = fact.where(F.col("date_month") == fact.selectExpr("max(date_month)").scalar())
-    return summarize(
-        latest,
-        ["date_month AS latest_month"],
-        f"double(sum({rounded('monthly_arr')})) AS current_arr",
-        "count_if(is_active) AS current_customers",
+    months = fact.groupBy(F.col("date_month").alias("latest_month")).agg(
+        rounded("monthly_arr").sum().alias("current_arr"),
+        F.count_if("is_active").alias("current_customers"),
     )
+    return months.orderBy(F.desc("latest_month")).limit(1)
 
 
 def arr_series(fact: DataFrame) -> DataFrame:
     """Total ARR and fact rows per month in time order, zero in months that the fact lacks."""
-    totals = summarize(fact, ["date_month"], "sum(monthly_arr) AS arr", "count(*) AS accounts")
     months = roll_forward(
-        totals.selectExpr("*", f"{month_number('date_month')} AS since"),
-        flows={"monthly_arr": "arr", "accounts": "accounts"},
+        fact.withColumn("since", month_number("date_month")),
+        flows={"monthly_arr": rounded("monthly_arr"), "accounts": F.lit(1)},
         balances={},
         keep_last=True,
     )
-    return months.selectExpr(DATE_MONTH, "monthly_arr", "accounts").orderBy("date_month")
+    return months.select(date_month(), "monthly_arr", "accounts").orderBy("date_month")

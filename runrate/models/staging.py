@@ -1,13 +1,13 @@
 """Staging: the raw export under short names, reduced to the rows that revenue can be built on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runrate.functions.money import FREE_BELOW, without_free_marker
-from runrate.functions.validity import CLEAN
-from runrate.operators.relational import assign
+from runrate.functions.validity import FREE_BELOW, is_clean
 from runrate.schemas import RAW_COLUMNS, STAGED_FROM_RAW
 from runrate.sources.tables import read_table
 
+RAW_TABLE = "raw_subscriptions"
 STAGED_TABLE = "stg_subscriptions"
 
 
@@ -20,19 +20,25 @@ def with_staged_names(raw: DataFrame) -> DataFrame:
 
 def keep_clean(rows: DataFrame) -> DataFrame:
     """Of rows under their staged names, keep the valid ones and give free ones an ARR of zero."""
-    return assign(rows.where(CLEAN), arr_usd=without_free_marker("arr_usd"))
+    arr = F.col("arr_usd")
+    return rows.where(is_clean()).withColumn("arr_usd", F.when(arr < FREE_BELOW, 0).otherwise(arr))
 
 
 def stage(raw: DataFrame) -> DataFrame:
-    """Stage raw subscriptions. Repeated rows, and nulls outside dates and ARR, are left to checks."""
+    """Stage raw subscriptions. Repeats, and nulls outside dates and ARR, are left to the checks."""
     return keep_clean(with_staged_names(raw))
 
 
 def paid(staged: DataFrame) -> DataFrame:
     """The staged rows that bring revenue from a named account."""
-    return staged.where(f"account_id IS NOT NULL AND arr_usd >= {FREE_BELOW}")
+    return staged.where("account_id IS NOT NULL AND arr_usd > 0")
+
+
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing export of a data folder."""
+    return read_table(spark, data_dir, RAW_TABLE)
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the ``raw_subscriptions`` table of a data folder."""
-    return stage(read_table(spark, data_dir, "raw_subscriptions"))
+    """The billing export of a data folder, staged."""
+    return stage(read_raw(spark, data_dir))

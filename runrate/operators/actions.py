@@ -1,6 +1,6 @@
 """Helpers for jobs that write several outputs."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -9,8 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions side by side and return their results in order.
+
+    If one fails, the others are waited for before its error is raised.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
@@ -19,9 +22,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for a block. The lineage stays, so a lost executor only costs time."""
-    rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()

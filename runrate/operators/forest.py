@@ -1,69 +1,111 @@
-"""Roots, depths and subtree totals of a forest that is given by parent links."""
+"""Following parent links to their roots.
+
+Both operators use pointer jumping: every pass replaces a node's ancestor by that ancestor's
+ancestor, so a chain of n links takes log2(n) passes.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.operators.relational import lookup, summarize, union_all
+from runrate.operators.relational import lookup, union_all
 from runrate.sources.scratch import materialize
 
 
-def trace_roots(nodes: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Follow ``parent`` links from every ``node`` to its ``root``, counting the ``depth``.
-
-    ``keys`` separate independent forests. A parent is another node of the forest, or null for a
-    root. If ``weight`` is given, ``subtree`` adds it up over each node and its descendants. Nodes
-    in or below a cycle reach no root and have no row.
+def trace_roots(nodes: DataFrame) -> DataFrame:
+    """Find the ``root`` and ``depth`` of every node of a forest of any size and shape.
 
-    Every pass replaces a node's ancestor by that ancestor's ancestor, so a chain of n links takes
-    log2(n) passes, and only nodes that are still climbing are rewritten. A pass in which none of
-    them arrives proves that the rest never will.
+    The input has a unique ``node``, its ``weight`` and its ``parent``: another node, or null for a
+    root. ``subtree`` adds up the weights of a node and its descendants. Nodes in or below a cycle
+    reach no root, and have null in all three. The input is read twice.
     """
-    identity = [*keys, "node"]
-    carried = [f"{weight} AS subtree"] if weight else []
     links = materialize(
-        nodes.selectExpr(
-            *identity,
-            "coalesce(parent, node) AS ancestor",
-            "int(parent IS NOT NULL) AS depth",
-            "parent IS NULL AS arrived",
-            *carried,
+        nodes.where("parent IS NOT NULL").selectExpr(
+            "node",
+            "weight",
+            "weight AS subtree",
+            "parent AS ancestor",
+            "1 AS depth",
+            "false AS arrived",
         )
     )
-    shares = [links.select(*identity, "subtree")] if weight else []
-    links = links.drop("subtree")
-    arrived, climbing = [links.where("arrived")], links.where("NOT arrived")
-    remaining = climbing.count()
-
-    while remaining:
-        if weight:
-            shares.append(materialize(_passed_up(union_all(shares), climbing, keys)))
-        links = materialize(_jump(climbing, union_all([*arrived, climbing]), keys))
-        arrived.append(links.where("arrived"))
-        climbing = links.where("NOT arrived")
-        earlier, remaining = remaining, climbing.count()
-        if remaining == earlier:
-            break
-
-    rooted = union_all(arrived).selectExpr(*identity, "ancestor AS root", "depth")
-    if not weight:
-        return rooted
-    subtrees = summarize(union_all(shares), identity, "sum(subtree) AS subtree")
-    return lookup(rooted, subtrees, identity)
-
-
-def _jump(climbing: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    onward = links.selectExpr(*keys, "node AS ancestor", "struct(ancestor, depth, arrived) AS next")
-    return lookup(climbing, onward, [*keys, "ancestor"]).selectExpr(
-        *keys, "node", "next.ancestor", "depth + next.depth AS depth", "next.arrived"
+    earlier, climbing = None, links.count()
+    # A pass in which no node arrives proves that the rest never will.
+    while climbing not in (0, earlier):
+        links = materialize(_jump(links))
+        earlier, climbing = climbing, links.where("NOT arrived").count()
+
+    descendants = links.where("arrived").selectExpr(
+        "node", "weight", "ancestor AS root", "depth", "subtree"
+    )
+    trees = descendants.groupBy(F.col("root").alias("node")).agg(F.sum("weight").alias("below"))
+    roots = (
+        nodes.where("parent IS NULL")
+        .join(trees, "node", "left")
+        .selectExpr(
+            "node", "weight", "node AS root", "0 AS depth", "weight + coalesce(below, 0) AS subtree"
+        )
+    )
+    return union_all([roots, descendants, links.where("NOT arrived").select("node", "weight")])
+
+
+def trace_roots_per_key(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the ``depth`` and ``root_value`` of every node of many small forests, in one shuffle.
+
+    Each key has a forest without cycles, of rows with a ``node``, its ``parent`` (null for a root)
+    and a ``value``. A forest is resolved within one array, so its size must be bounded, for
+    example because its nodes are calendar days.
+    """
+    members = F.col("members")
+    forests = nodes.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("node", "parent", "value"))).alias("members"),
+        F.sort_array(F.collect_list("node")).alias("nodes"),
     )
 
+    def link(member: Column) -> Column:
+        position = F.array_position("nodes", F.coalesce(member.parent, member.node)) - 1
+        depth = member.parent.isNotNull().cast("int")
+        return F.struct(position.cast("int").alias("ancestor"), depth.alias("depth"))
+
+    def jump(links: Column, _: Column) -> Column:
+        def onward(own: Column) -> Column:
+            return links[own.ancestor].withField("depth", own.depth + links[own.ancestor].depth)
+
+        return F.transform(links, onward)
+
+    def traced(member: Column, own: Column) -> Column:
+        root_value = members[own.ancestor].value.alias("root_value")
+        return F.struct(member.node.alias("node"), own.depth.alias("depth"), root_value)
+
+    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(members))).cast("int"))
+    links = F.aggregate(passes, F.transform(members, link), jump)
+    return forests.select(*keys, F.inline(F.zip_with(members, links, traced)))
 
-def _passed_up(shares: DataFrame, climbing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hand each climbing node's total to its ancestor.
 
-    When ancestors are n links away, a node's shares cover the descendants fewer than n links below
-    it. Receiving them extends the ancestor's reach to 2n, without counting anything twice.
+def _jump(links: DataFrame) -> DataFrame:
+    """Double the reach of every node that is still climbing.
+
+    While ancestors are n links away, ``subtree`` covers the descendants fewer than n links below a
+    node. Handing it to the ancestor extends that one's cover to 2n and counts nothing twice.
     """
-    handed = lookup(shares, climbing, [*keys, "node"])
-    return summarize(handed, [*keys, "ancestor AS node"], "sum(subtree) AS subtree")
+    climbing = links.where("NOT arrived")
+    onward = links.selectExpr("node AS ancestor", "struct(ancestor, depth, arrived) AS next")
+    # Roots have no link, so an ancestor that isn't found is the root.
+    jumped = lookup(climbing, onward, ["ancestor"], "left").selectExpr(
+        "node",
+        "weight",
+        "subtree",
+        "coalesce(next.ancestor, ancestor) AS ancestor",
+        "depth + coalesce(next.depth, 0) AS depth",
+        "coalesce(next.arrived, true) AS arrived",
+    )
+    handed_up = climbing.groupBy(F.col("ancestor").alias("node")).agg(
+        F.sum("subtree").alias("received")
+    )
+    return (
+        jumped.unionByName(links.where("arrived"))
+        .join(handed_up, "node", "left")
+        .withColumn("subtree", F.expr("subtree + coalesce(received, 0)"))
+        .drop("received")
+    )

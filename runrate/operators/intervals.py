@@ -6,46 +6,56 @@ a span adds its measures where it opens and takes them back where it closes. The
 summed per key and period before anything is shuffled, so the work doesn't depend on the length of
 the spans, and no window sees more rows of one key than the calendar has periods.
 
-The running totals are *steps*: spans again, over which every measure of a key stays level.
-Measures must be integers or decimals, which cancel exactly.
+The running totals are *steps*: spans again, over which every measure of a key stays level::
+
+    spans                      steps
+    since until  arr           since until  arr  previous_arr  arr_change
+        1     5  100               1     3  100             0         100
+        3     9   20               3     5  120           100          20
+                                   5     9   20           120        -100
+                                   9  null    0            20         -20
+
+A *measure* is an ``Exact`` amount, whose totals come out in dollars, or a column of whole numbers
+or booleans to count. Both cancel without a remainder. Null counts as zero.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.operators.relational import assign, over, so_far, summarize
+from runrate.functions.money import Exact, from_parts
+from runrate.operators.relational import in_order
+
+Measure = Exact | Column
 
 
-def to_steps(spans: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+def to_steps(spans: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """Add up overlapping spans into one row per key and period at which a total changes.
 
-    Each measure ``m`` gives the columns ``m`` and ``m_change``. A key's last step is its *closing
-    step*: every total is back at zero and ``until`` is null.
+    Each measure ``m`` gives the columns ``m``, ``previous_m`` and ``m_change``. A key's last step
+    is its *closing step*: every total is back at zero and ``until`` is null.
     """
-    amounts = (f"{amount} AS {name}" for name, amount in measures.items())
-    edges = (
-        spans.where("since < until")
-        .selectExpr(*keys, "since", "until", *amounts)
-        .selectExpr("*", "explode(array(true, false)) AS opens")
+    counters = _counters(measures)
+    edges = spans.withColumns(counters).selectExpr("*", "explode(array(1, -1)) AS sign")
+    # A span that covers nothing closes where it opens, and so cancels itself.
+    period = F.expr("if(sign > 0, since, greatest(since, until)) AS since")
+    changes = edges.groupBy(*keys, period).agg(
+        *(F.expr(f"sum(sign * {counter}) AS {counter}") for counter in counters)
     )
-    changes = summarize(
-        edges,
-        [*keys, "if(opens, since, until) AS since"],
-        *(f"sum(if(opens, {name}, -{name})) AS {name}_change" for name in measures),
-    )
-    moved = " OR ".join(f"{name}_change != 0" for name in measures)
-    return accumulate(changes.where(moved), keys, measures)
+    moves = (_reading(m, _counter_names(name, m)) != 0 for name, m in measures.items())
+    return _running_totals(changes.where(reduce(or_, moves)), keys, measures)
 
 
-def accumulate(changes: DataFrame, keys: Sequence[str], measures: Iterable[str]) -> DataFrame:
-    """Make steps of ``m_change`` columns that are already summed per key and ``since``."""
-    return changes.selectExpr(
-        "*",
-        f"lead(since) {over(keys, 'since')} AS until",
-        *(f"sum({name}_change) {so_far(keys, 'since')} AS {name}" for name in measures),
+def accumulate(events: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
+    """Like ``to_steps``, for events that add their measures at ``since`` for good."""
+    counters = _counters(measures)
+    changes = events.groupBy(*keys, "since").agg(
+        *(F.sum(value).alias(counter) for counter, value in counters.items())
     )
+    return _running_totals(changes, keys, measures)
 
 
 def each_period(spans: DataFrame) -> DataFrame:
@@ -54,35 +64,15 @@ def each_period(spans: DataFrame) -> DataFrame:
     return covering.selectExpr("*", "explode(sequence(since, until - 1)) AS period")
 
 
-def period_totals(spans: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+def period_totals(spans: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """Each key's totals in every ``period`` from its first to its last, zero in the gaps."""
     return each_period(to_steps(spans, keys, **measures))
 
 
-def clip(spans: DataFrame, limit: Column) -> DataFrame:
-    """Cut off the period ``limit`` and all later ones."""
-    return spans.withColumn("until", F.least(F.expr("until"), limit))
-
-
-def against_prior_period(steps: DataFrame, *measures: str) -> DataFrame:
-    """Give spans over which both a measure ``m`` and ``previous_m``, a period before, are level.
-
-    A step is split into its first period, which sees the change, and the quiet remainder.
-    """
-    parts = steps.selectExpr("*", "explode(array(true, false)) AS is_head")
-    previous = {f"previous_{m}": f"if(is_head, {m} - {m}_change, {m})" for m in measures}
-    return assign(
-        parts,
-        since="if(is_head, since, since + 1)",
-        until="if(is_head, since + 1, until)",
-        **previous,
-    ).where("since < until")
-
-
 def roll_forward(
     events: DataFrame,
-    flows: Mapping[str, str],
-    balances: Mapping[str, str],
+    flows: Mapping[str, Measure],
+    balances: Mapping[str, Measure],
     keep_last: bool = False,
 ) -> DataFrame:
     """Summarise events, dated by ``since``, into one row per ``period`` with none missing.
@@ -90,15 +80,73 @@ def roll_forward(
     A flow is summed within its period; a balance is summed from the beginning. The period of the
     last events is left out unless ``keep_last`` is set, since for steps it holds only the closing.
     """
-    changes = summarize(
-        events,
-        ["since"],
-        *(f"sum({amount}) AS {name}" for name, amount in flows.items()),
-        *(f"sum({amount}) AS {name}_change" for name, amount in balances.items()),
-    )
-    steps = accumulate(changes, [], balances)
+    steps = accumulate(events, [], **flows, **balances)
     if keep_last:
-        steps = assign(steps, until="coalesce(until, since + 1)")
+        steps = with_closing_period(steps)
     return each_period(steps).selectExpr(
-        "period", *(f"if(period = since, {name}, 0) AS {name}" for name in flows), *balances
+        "period", *(f"if(period = since, {flow}_change, 0) AS {flow}" for flow in flows), *balances
     )
+
+
+def with_closing_period(steps: DataFrame) -> DataFrame:
+    """Let each closing step cover one period instead of none."""
+    return steps.withColumn("until", F.expr("coalesce(until, since + 1)"))
+
+
+def clip(spans: DataFrame, limit: Column) -> DataFrame:
+    """Cut off the period ``limit`` and all later ones."""
+    return spans.withColumn("until", F.least("until", limit))
+
+
+def against_prior_period(steps: DataFrame, *measures: str) -> DataFrame:
+    """Recut steps so that in every period, ``previous_m`` is the ``m`` of the period before.
+
+    A step is split into its first period, which sees the change, and the quiet remainder.
+    """
+    halves = steps.selectExpr("*", "explode(array(true, false)) AS is_head")
+    return halves.withColumns(
+        {
+            "since": F.expr("if(is_head, since, since + 1)"),
+            "until": F.expr("if(is_head, since + 1, until)"),
+            **{f"previous_{m}": F.expr(f"if(is_head, previous_{m}, {m})") for m in measures},
+        }
+    ).where("since < until")
+
+
+def _counter_names(name: str, measure: Measure) -> list[str]:
+    count = len(measure.parts) if isinstance(measure, Exact) else 1
+    return [f"_{name}_{position}" for position in range(count)]
+
+
+def _counters(measures: Mapping[str, Measure]) -> dict[str, Column]:
+    """The integer columns in which the measures are added up, by name."""
+    zero, counters = F.lit(0), {}
+    for name, measure in measures.items():
+        values = measure.parts if isinstance(measure, Exact) else [measure.cast("bigint")]
+        for counter, value in zip(_counter_names(name, measure), values):
+            counters[counter] = F.coalesce(value, zero)
+    return counters
+
+
+def _reading(measure: Measure, counts: Sequence[str]) -> Column:
+    """A measure in its own unit, given one SQL expression for each of its counters."""
+    values = [F.expr(count) for count in counts]
+    return from_parts(values) if isinstance(measure, Exact) else values[0]
+
+
+def _running_totals(
+    changes: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Make steps of counters that are already summed per key and ``since``."""
+    timeline = in_order(keys, "since")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed, shown = {"until": F.lead("since").over(timeline)}, {}
+    for name, measure in measures.items():
+        counters = _counter_names(name, measure)
+        windowed |= {f"{counter}_total": F.sum(counter).over(so_far) for counter in counters}
+        shown |= {
+            name: _reading(measure, [f"{counter}_total" for counter in counters]),
+            f"previous_{name}": _reading(measure, [f"{c}_total - {c}" for c in counters]),
+            f"{name}_change": _reading(measure, counters),
+        }
+    return changes.withColumns(windowed).withColumns(shown).select(*keys, "since", "until", *shown)

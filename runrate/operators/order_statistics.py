@@ -7,77 +7,105 @@ value by value. Every pass is an aggregation, so no group is ever brought togeth
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from runrate.functions.labels import text_list, text_literal
-from runrate.operators.relational import assign, best_row, lookup, over, so_far, summarize
+from runrate.operators.relational import best_row, lookup, so_far
 from runrate.sources.scratch import materialize
 
-# Ever narrower bands; the last holds no more than a few thousand different doubles.
-_BANDS = tuple(f"floor(log2(value) * {2**bits}D)" for bits in (4, 16, 28, 40))
-_POSITION = ("goal", "rows_above", "sum_above", "group_rows", "group_sum")
-_BAND_TOTALS = ("count(*) AS band_rows", "sum(value) AS band_sum")
+MAX_BAND_ROWS = 1_000_000
+
+# Bands per doubling of the value. At the finest, a band holds a few thousand different doubles.
+_RESOLUTIONS = (2.0**6, 2.0**18, 2.0**29, 2.0**40)
+
+_POSITION = ("goal", "rows_above", "weight_above", "group_rows", "group_weight")
 
 
 def cutoffs(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    goals: Mapping[str, str],
-    max_band_rows: int = 1_000_000,
+    goals: Mapping[str, Column],
+    weight: Column | None = None,
+    max_band_rows: int = MAX_BAND_ROWS,
 ) -> DataFrame:
     """Go down each group's positive values and find the one at which each goal is first met.
 
-    A goal is a condition on ``rows_so_far``, ``sum_so_far``, ``group_rows`` and ``group_sum`` that
-    stays true once it is. The result has, per group and ``goal``, that ``value``, the group's
-    totals, and ``rows_above`` and ``sum_above`` for the values that are strictly larger.
+    ``weight`` is an aggregate that adds up exactly, by default the number of rows. A goal is a
+    condition on ``rows_so_far``, ``weight_so_far``, ``group_rows`` and ``group_weight`` that stays
+    true once it is. The result has one row per group and ``goal`` with
+
+    - ``value``, and ``band_rows`` and ``band_weight`` of the rows that have exactly this value,
+    - ``rows_above`` and ``weight_above`` of the rows with a larger one,
+    - ``group_rows`` and ``group_weight`` of all rows.
+
+    No task sorts more than ``max_band_rows`` values of one group. The input is read repeatedly.
     """
-    values = rows.selectExpr(*keys, f"{value} AS value")
-    band, *narrower = _BANDS
-    bands = assign(
-        summarize(values, [*keys, f"{band} AS band"], *_BAND_TOTALS),
-        rows_above="0",
-        sum_above="0",
-        group_rows=f"sum(band_rows) {over(keys)}",
-        group_sum=f"sum(band_sum) {over(keys)}",
-    ).selectExpr("*", f"explode(array({text_list(goals)})) AS goal")
-    found = materialize(_deciding_band(bands, keys, goals))
+    totals = (
+        F.count("*").alias("band_rows"),
+        (F.count("*") if weight is None else weight).alias("band_weight"),
+    )
 
-    for next_band in narrower:
-        if found.where(f"band_rows > {max_band_rows}").isEmpty():
+    def band_at(resolution: float) -> Column:
+        return F.floor(F.log2(value) * resolution)
+
+    def narrow_down(found: DataFrame, band: Column, finer: Column) -> DataFrame:
+        inside = lookup(rows.withColumn("band", band), found, [*keys, "band"])
+        bands = inside.groupBy(*keys, *_POSITION, finer.alias("band")).agg(*totals)
+        return _deciding_band(bands, keys, goals)
+
+    band, group = band_at(_RESOLUTIONS[0]), Window.partitionBy(*keys)
+    bands = (
+        rows.groupBy(*keys, band.alias("band"))
+        .agg(*totals)
+        .withColumns(
+            {
+                "rows_above": F.lit(0),
+                "weight_above": F.lit(0),
+                "group_rows": F.sum("band_rows").over(group),
+                "group_weight": F.sum("band_weight").over(group),
+            }
+        )
+        .withColumn("goal", F.explode(F.lit(list(goals))))
+    )
+    found = materialize(_deciding_band(bands, keys, goals))
+    for finer in map(band_at, _RESOLUTIONS[1:]):
+        if found.where(F.col("band_rows") > max_band_rows).isEmpty():
             break
-        bands = _subdivide(values, found, keys, band, next_band)
-        found, band = materialize(_deciding_band(bands, keys, goals)), next_band
-
-    exact = _deciding_band(_subdivide(values, found, keys, band, "value"), keys, goals)
-    return exact.selectExpr(*keys, "band AS value", *_POSITION)
+        found, band = materialize(narrow_down(found, band, finer)), finer
+    return narrow_down(found, band, F.col(value)).withColumnRenamed("band", "value")
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, max_band_rows: int = 1_000_000
+    rows: DataFrame, keys: Sequence[str], value: str, max_band_rows: int = MAX_BAND_ROWS
 ) -> DataFrame:
     """Each group's ``median`` of a positive value; the mean of the middle two for an even count."""
-    middle = {"upper": "2 * rows_so_far >= group_rows", "lower": "2 * rows_so_far > group_rows"}
-    return summarize(cutoffs(rows, keys, value, middle, max_band_rows), keys, "avg(value) AS median")
+    middle = {
+        "upper": F.expr("2 * rows_so_far >= group_rows"),
+        "lower": F.expr("2 * rows_so_far > group_rows"),
+    }
+    found = cutoffs(rows, keys, value, middle, max_band_rows=max_band_rows)
+    return found.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
-def _deciding_band(bands: DataFrame, keys: Sequence[str], goals: Mapping[str, str]) -> DataFrame:
+def _deciding_band(bands: DataFrame, keys: Sequence[str], goals: Mapping[str, Column]) -> DataFrame:
+    """Keep the highest band by the end of which each goal is met, and count what lies above it."""
     search = [*keys, "goal"]
-    running = assign(
-        bands,
-        rows_so_far=f"rows_above + sum(band_rows) {so_far(search, 'band DESC')}",
-        sum_so_far=f"sum_above + sum(band_sum) {so_far(search, 'band DESC')}",
+    downward = so_far(search, F.desc("band"))
+    running = bands.withColumns(
+        {
+            "rows_so_far": F.col("rows_above") + F.sum("band_rows").over(downward),
+            "weight_so_far": F.col("weight_above") + F.sum("band_weight").over(downward),
+        }
+    )
+    met = F.coalesce(*(F.when(F.col("goal") == name, goal) for name, goal in goals.items()))
+    return best_row(running.where(met), search, [F.desc("band")]).selectExpr(
+        *search,
+        "band",
+        "band_rows",
+        "band_weight",
+        "rows_so_far - band_rows AS rows_above",
+        "weight_so_far - band_weight AS weight_above",
+        "group_rows",
+        "group_weight",
     )
-    met = " OR ".join(f"(goal = {text_literal(name)} AND {goal})" for name, goal in goals.items())
-    return assign(
-        best_row(running.where(met), search, "band DESC"),
-        rows_above="rows_so_far - band_rows",
-        sum_above="sum_so_far - band_sum",
-    ).selectExpr(*keys, "band", "band_rows", *_POSITION)
-
-
-def _subdivide(
-    values: DataFrame, found: DataFrame, keys: Sequence[str], band: str, next_band: str
-) -> DataFrame:
-    inside = lookup(assign(values, band=band), found, [*keys, "band"])
-    return summarize(inside, [*keys, *_POSITION, f"{next_band} AS band"], *_BAND_TOTALS)

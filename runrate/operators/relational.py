@@ -1,44 +1,19 @@
-"""Grouping, joining and ranking, with keys and measures given as SQL expressions."""
+"""Stacking, joining, ranking and window frames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-
-def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group by ``keys`` and compute ``aggregates``; both may carry an ``AS`` name."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
-
-
-def assign(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add or replace columns, all computed from the row as it was."""
-    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+from runrate.functions import ColumnOrName
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that one of them lacks is null there."""
+    """Stack frames by column name. A column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
-    """A window clause."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    ordering = f"ORDER BY {order}" if order else ""
-    return f"OVER ({partition} {ordering} {frame})"
-
-
-def so_far(keys: Sequence[str], order: str) -> str:
-    """A window clause over the group's rows up to and including the current one."""
-    return over(keys, order, "ROWS UNBOUNDED PRECEDING")
-
-
-def before(keys: Sequence[str], order: str) -> str:
-    """A window clause over the group's rows that precede the current one."""
-    return over(keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
@@ -48,20 +23,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     keys are hashed differently from grouping keys, so this join always has that shape.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
-    return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    same_keys = [F.equal_null(key, twin) for key, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in a ``place`` column.
 
-    Spark applies a limit on a rank in every input partition before it shuffles, so a large group
-    only sends its local leaders.
+    For counts of up to 1000, Spark applies the limit in every input partition before it shuffles,
+    so a large group only sends its local leaders.
     """
-    ranked = rows.selectExpr("*", f"row_number() {over(keys, order)} AS place")
-    return ranked.where(f"place <= {count}")
+    place = F.row_number().over(in_order(keys, *order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def best_row(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def best_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row of each group that comes first in ``order``."""
     return top_rows(rows, keys, order, 1).drop("place")
+
+
+def in_order(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
+    """A window over each group of ``keys``, sorted."""
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def so_far(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
+    """A window over the group's rows up to and including the current one."""
+    return in_order(keys, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before(keys: Sequence[str], *order: ColumnOrName) -> WindowSpec:
+    """A window over the group's rows that precede the current one."""
+    return in_order(keys, *order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,13 +5,15 @@ between them, so what one task sees of a key is one slot, or a row or two per sl
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import time_slot
-from runrate.operators.relational import assign, before, lookup, over, so_far, summarize, union_all
+from runrate.functions.dates import interval, time_slot
+from runrate.operators.relational import before, in_order, lookup, so_far, union_all
 
-SLOT_SECONDS = 600
+SLOT = timedelta(minutes=1)
 
 
 def with_previous(
@@ -19,76 +21,103 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row, null for its first.
 
-    Rows are ordered by the timestamp ``instant`` and then by ``tie_breaker``, a unique integer.
+    Rows are ordered by the timestamp ``instant`` and then by ``tie_breaker``, which is unique.
     """
-    order, values = f"{instant}, {tie_breaker}", f"struct({', '.join(columns)})"
-    in_slot = over([*keys, "slot"], order)
-    local = assign(
-        assign(rows, slot=time_slot(instant, SLOT_SECONDS)),
-        previous=f"lag({values}) {in_slot}",
-        ends_slot=f"lead({tie_breaker}) {in_slot} IS NULL",
+    values = F.struct(*columns)
+    in_slot = in_order([*keys, "slot"], instant, tie_breaker)
+    local = rows.withColumn("slot", time_slot(instant, SLOT)).withColumns(
+        {
+            "previous": F.lag(values).over(in_slot),
+            "ends_slot": F.lead(tie_breaker).over(in_slot).isNull(),
+        }
     )
     # The first and last rows of all slots meet in one window; the rest stay with their slot.
-    across_slots = over([*keys, "if(previous IS NULL OR ends_slot, NULL, slot)"], order)
-    linked = assign(local, previous=f"coalesce(previous, lag({values}) {across_slots})")
-    return linked.drop("slot", "ends_slot")
+    inner_slot = F.expr("if(previous IS NULL OR ends_slot, NULL, slot)")
+    across_slots = in_order([*keys, inner_slot], instant, tie_breaker)
+    previous = F.coalesce("previous", F.lag(values).over(across_slots))
+    return local.withColumn("previous", previous).drop("slot", "ends_slot")
+
+
+def with_session(rows: DataFrame, keys: Sequence[str], instant: str, gap: timedelta) -> DataFrame:
+    """Add ``session_no``, which rises within a key after every pause of more than ``gap``.
+
+    No session can end inside a slot that is as long as ``gap``, so only slots are put in order.
+    """
+    slotted = rows.withColumn("slot", time_slot(instant, gap))
+    slots = slotted.groupBy(*keys, "slot").agg(
+        F.min(instant).alias("first_at"), F.max(instant).alias("last_at")
+    )
+    open_until = F.lag("last_at").over(in_order(keys, "slot")) + interval(gap)
+    numbered = slots.withColumn("after_pause", F.col("first_at") > open_until).select(
+        *keys, "slot", F.count_if("after_pause").over(so_far(keys, "slot")).alias("session_no")
+    )
+    return lookup(slotted, numbered, [*keys, "slot"]).drop("slot")
 
 
 def next_higher(probes: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each probe, find the first offer of its key that is no earlier and has a higher level.
 
     Both inputs have ``keys``, a timestamp ``at`` and a ``level`` from a limited range, such as a
-    date; probes also have a unique ``probe_id``. The result holds ``probe_id`` and ``found_at``
-    for the probes that have such an offer. No probe is ever paired with the offers of its key:
-    the condition on levels becomes equality on a few ranges, each searched in order of time.
+    date. The probes come back with that offer's time as ``found_at``, null if there is none.
+
+    No probe is paired with the offers of its key. "Higher level" is turned into equality on a few
+    ranges of levels, and each range is searched in order of time.
     """
+    point = [*keys, "level", "at"]
     events = union_all(
-        [probes.selectExpr(*keys, "level", "at", "probe_id"), offers.selectExpr(*keys, "level", "at")]
-    )
-    ranges = _level_ranges(events, keys)
-    filed = lookup(events, ranges, [*keys, "level"]).selectExpr(
-        *keys, "at", "probe_id", "explode(if(probe_id IS NULL, within, above)) AS level_range"
+        [
+            probes.select(*point, F.lit(True).alias("is_probe")),
+            offers.select(*point, F.lit(False).alias("is_probe")),
+        ]
+    ).distinct()
+    filed = lookup(events, _level_ranges(events, keys), [*keys, "level"]).selectExpr(
+        *point, "is_probe", "explode(if(is_probe, above, within)) AS level_range"
     )
     answers = _next_offer(filed, [*keys, "level_range"]).where("found_at IS NOT NULL")
-    return summarize(answers, ["probe_id"], "min(found_at) AS found_at")
+    earliest = answers.groupBy(*point).agg(F.min("found_at").alias("found_at"))
+    return lookup(probes, earliest, point, "left")
 
 
 def _level_ranges(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List for each level the ranges that it lies ``within`` and those that cover all ``above``.
 
-    Levels are ranked by the number of probed levels below them. One rank exceeds another exactly
-    when, at the highest bit in which they differ, it has the 1. The ranks that share the bits down
-    to such a 1 form a range, which is named by its lowest rank.
+    Levels are ranked by the number of probed levels below them. The ranges are those of a binary
+    indexed tree, each named by its lowest rank: 4 stands for ranks 4-7, 6 for 6-7 and 7 for itself.
+    With a top rank of 7, rank 6 lies within 4 and 6, and everything above rank 2 is in 3 and 4.
     """
-    levels = summarize(events, [*keys, "level"], "bool_or(probe_id IS NOT NULL) AS probed")
-    ranked = assign(
-        levels,
-        rank=f"count_if(probed) {before(keys, 'level')}",
-        top=f"count_if(probed) {over(keys)}",
+    levels = events.groupBy(*keys, "level").agg(F.bool_or("is_probe").alias("probed"))
+    ranked = levels.withColumns(
+        {
+            "rank": F.count_if("probed").over(before(keys, "level")),
+            "top": F.count_if("probed").over(Window.partitionBy(*keys)),
+        }
     ).where("top > 0")
-    bits = "sequence(0, length(bin(top)) - 1)"
-    ranges = f"transform({bits}, bit -> shiftleft(shiftright(rank, bit) | 1, bit))"
-    return ranked.selectExpr(
+    ranges = F.expr(
+        "transform(sequence(0, length(bin(top)) - 1), bit -> ((rank >> bit) | 1) << bit)"
+    )
+    rank, top = F.col("rank"), F.col("top")
+    return ranked.select(
         *keys,
         "level",
-        f"filter({ranges}, lowest -> lowest <= rank) AS within",
-        f"filter({ranges}, lowest -> lowest > rank AND lowest <= top) AS above",
+        F.filter(ranges, lambda lowest: lowest <= rank).alias("within"),
+        F.filter(ranges, lambda lowest: lowest.between(rank + 1, top)).alias("above"),
     )
 
 
 def _next_offer(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    slotted = assign(
-        events, slot=time_slot("at", SLOT_SECONDS), offered_at="if(probe_id IS NULL, at, NULL)"
+    """The probes among the events, each with the first offer that is no earlier as ``found_at``."""
+    slotted = events.withColumns(
+        {"slot": time_slot("at", SLOT), "offered_at": F.expr("if(is_probe, NULL, at)")}
     )
-    slots = summarize(
-        slotted, [*keys, "slot"], "min(offered_at) AS earliest", "count(probe_id) AS probes"
+    slots = slotted.groupBy(*keys, "slot").agg(
+        F.min("offered_at").alias("earliest"), F.bool_or("is_probe").alias("probed")
     )
     # Each probed slot gets a copy of the first offer after it, so that it can be searched alone.
     beyond = (
-        assign(slots, at=f"min(earliest) {before(keys, 'slot DESC')}")
-        .where("probes > 0 AND at IS NOT NULL")
-        .selectExpr(*keys, "slot", "at", "at AS offered_at")
+        slots.withColumn("at", F.min("earliest").over(before(keys, F.desc("slot"))))
+        .where("probed AND at IS NOT NULL")
+        .selectExpr(*keys, "slot", "at", "at AS offered_at", "false AS is_probe")
     )
-    latest_first = so_far([*keys, "slot"], "at DESC, probe_id NULLS FIRST")
-    searched = assign(union_all([slotted, beyond]), found_at=f"min(offered_at) {latest_first}")
-    return searched.where("probe_id IS NOT NULL")
+    latest_first = so_far([*keys, "slot"], F.desc("at"), "is_probe")
+    searched = union_all([slotted, beyond])
+    return searched.withColumn("found_at", F.min("offered_at").over(latest_first)).where("is_probe")

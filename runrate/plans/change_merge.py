@@ -6,22 +6,26 @@ all rows of that id, or removes them if it is a delete.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, month_number, utc_date
-from runrate.functions.labels import text_literal
-from runrate.models.calendar import month_spans
-from runrate.models.monthly import ACCOUNT, FACT_TABLE, monthly_fact
+from runrate.functions.dates import first_open_month, month_number, utc_date
+from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
-from runrate.operators.relational import best_row, lookup, summarize, union_all
-from runrate.schemas import RAW_COLUMNS
+from runrate.operators.relational import best_row, lookup
+from runrate.schemas import ACCOUNT, RAW_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 
 CURRENT_TABLE = "current_subscriptions"
+FIRST_STATE = "export"
 
-_ID = ["subscription_id"]
+BATCH_PERIODS = ("week", "month", "quarter", "year")
+
+
+def newest_first() -> list[Column]:
+    """The order in which a subscription's changes outrank each other."""
+    return [F.desc("changed_at"), F.desc("change_id")]
 
 
 class SubscriptionStore:
@@ -32,7 +36,7 @@ class SubscriptionStore:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = CURRENT_TABLE):
-        self._table = warehouse.table(name, _ID)
+        self._table = warehouse.table(name)
 
     def start_from(self, raw: DataFrame) -> None:
         """Load a full export as the first state, unless there is one."""
@@ -42,41 +46,43 @@ class SubscriptionStore:
             "bigint(NULL) AS last_change_id",
             "false AS is_deleted",
         )
-        self._table.replace(unchanged, "export")
+        self._table.replace(unchanged, FIRST_STATE)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Write those of the changes that are newer than what is stored for their id."""
-        newest = best_row(changes, _ID, "changed_at DESC, change_id DESC")
         stored = (
             self._table.read()
             .where("last_change_id IS NOT NULL")
-            .selectExpr(*_ID, "last_changed_at", "last_change_id")
+            .select(*SUBSCRIPTION, "last_changed_at", "last_change_id")
         )
-        winners = newest.join(stored, _ID, "left").where(
-            """last_change_id IS NULL
-            OR changed_at > last_changed_at
-            OR (changed_at = last_changed_at AND change_id > last_change_id)"""
+        winners = (
+            best_row(changes, SUBSCRIPTION, newest_first())
+            .join(stored, "subscription_id", "left")
+            .where(
+                """last_change_id IS NULL
+                OR changed_at > last_changed_at
+                OR (changed_at = last_changed_at AND change_id > last_change_id)"""
+            )
+            .selectExpr(
+                *RAW_COLUMNS,
+                "changed_at AS last_changed_at",
+                "change_id AS last_change_id",
+                "op = 'delete' AS is_deleted",
+            )
         )
-        rows = winners.selectExpr(
-            *RAW_COLUMNS,
-            "changed_at AS last_changed_at",
-            "change_id AS last_change_id",
-            "op = 'delete' AS is_deleted",
-        )
-        self._table.patch(rows, label)
+        self._table.patch(winners, SUBSCRIPTION, label)
 
     def states(self) -> list[str]:
         """The labels of all states so far; the last is the current one."""
         return self._table.labels()
 
-    def read(self, state: str | None = None) -> DataFrame:
-        """The raw rows, now or in an earlier state, with the ``last_change_id`` of each."""
-        return _existing(self._table.read(through=state))
+    def read(self) -> DataFrame:
+        """The current raw rows, with the ``last_change_id`` of each."""
+        return _existing(self._table.read())
 
-    def changed_since(self, state: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that have gone since an earlier state, and the rows that have come."""
-        gone, come = self._table.patched_since(state)
-        return _existing(gone), _existing(come)
+    def compare_with(self, state: str) -> DataFrame:
+        """The rows of an earlier state and of the current one; see ``Table.compare_with``."""
+        return _existing(self._table.compare_with(state))
 
 
 def arrival_batches(changes: DataFrame, period: str = "month") -> Iterator[tuple[str, DataFrame]]:
@@ -85,17 +91,16 @@ def arrival_batches(changes: DataFrame, period: str = "month") -> Iterator[tuple
     A label includes a digest of the batch, so a period that has grown since it was merged is
     merged again instead of being taken for finished.
     """
-    first_day = f"trunc({utc_date('received_at')}, {text_literal(period)})"
-    batches = summarize(
-        changes,
-        [f"{first_day} AS first_day"],
-        "min(unix_micros(received_at))",
-        "max(unix_micros(received_at))",
-        "hex(xxhash64(count(*), bit_xor(xxhash64(change_id))))",
+    if period not in BATCH_PERIODS:
+        raise ValueError(f"period is one of {', '.join(BATCH_PERIODS)}, not {period!r}")
+    batches = changes.groupBy(F.trunc(utc_date("received_at"), period)).agg(
+        F.unix_micros(F.min("received_at")),
+        F.unix_micros(F.max("received_at")),
+        F.hex(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("change_id")))),
     )
-    for day, first, last, digest in sorted(batches.collect()):
-        received = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        yield f"{day.isoformat()}.{digest}", changes.where(received)
+    for first_day, first, last, digest in sorted(batches.collect()):
+        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        yield f"{first_day}.{digest}", changes.where(F.col("received_at").between(*bounds))
 
 
 def merge_change_log(store: SubscriptionStore, changes: DataFrame, period: str = "month") -> None:
@@ -112,25 +117,32 @@ def refresh_fact(warehouse: Warehouse, store: SubscriptionStore) -> DataFrame:
     The first call builds the whole fact. Later ones rebuild only the accounts that gained or lost
     a row, and those whose months reach into the part of the calendar that was added or cut off.
     """
-    fact, states = warehouse.table(FACT_TABLE, ACCOUNT), store.states()
-    staged, reflected = stage(store.read()), fact.last_label()
+    fact, states = warehouse.table(FACT_TABLE), store.states()
+    reflected, current = fact.last_label(), states[-1]
     if reflected not in states:
-        return fact.replace(monthly_fact(staged), states[-1])
-
-    if reflected != states[-1]:
-        touched = [stage(rows) for rows in store.changed_since(reflected)]
-        old_horizon, horizon = _horizon(stage(store.read(reflected))), _horizon(staged)
-        if horizon != old_horizon:
-            touched.append(month_spans(staged).where(f"until > {min(horizon, old_horizon)}"))
-        accounts = materialize(union_all(touched).select(*ACCOUNT).distinct())
-        theirs = lookup(staged, accounts, ACCOUNT, "left_semi")
-        fact.patch(monthly_fact(theirs, F.lit(horizon)), states[-1], vacate=accounts)
+        return fact.replace(monthly_fact(stage(store.read())), current)
+    if reflected != current:
+        accounts, rebuilt = _rebuild_affected(stage(store.compare_with(reflected)))
+        fact.patch(rebuilt, ACCOUNT, current, vacate=accounts)
     return fact.read()
 
 
-def _existing(stored: DataFrame) -> DataFrame:
-    return stored.where("NOT is_deleted").drop("last_changed_at", "is_deleted")
+def _rebuild_affected(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts whose fact differs between two compared states, and their new fact rows."""
+    rows = materialize(compared.select(*ACCOUNT, "start_date", "end_date", "arr_usd", "delta"))
+    was_there, is_there = F.col("delta") <= 0, F.col("delta") >= 0
+
+    def horizon_where(present: Column) -> Column:
+        return F.coalesce(month_number(F.max(F.when(present, F.col("end_date")))), F.lit(0))
+
+    old_horizon, horizon = rows.select(horizon_where(was_there), horizon_where(is_there)).first()
+    affects = was_there != is_there
+    if horizon != old_horizon:
+        affects |= first_open_month("end_date") > min(horizon, old_horizon)
+    accounts = materialize(rows.where(affects).select(*ACCOUNT).distinct())
+    theirs = lookup(rows.where(is_there), accounts, ACCOUNT, "left_semi")
+    return accounts, monthly_fact(theirs, F.lit(horizon))
 
 
-def _horizon(staged: DataFrame) -> int:
-    return staged.selectExpr(f"coalesce({month_number('max(end_date)')}, 0)").first()[0]
+def _existing(stored: DataFrame) -> DataFrame:
+    return stored.where("NOT is_deleted").drop("last_changed_at", "is_deleted")

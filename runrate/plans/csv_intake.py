@@ -1,10 +1,13 @@
 """Loading delivered CSV lines, strictly by the file or leniently by the line."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.operators.actions import cached, concurrently
-from runrate.operators.relational import lookup, summarize
-from runrate.plans.full_build import RAW_TABLE
+from runrate.models.staging import RAW_TABLE
+from runrate.operators.actions import cached
+from runrate.operators.relational import lookup
 from runrate.sources.deliveries import malformed, parse_lines, well_formed
 from runrate.sources.warehouse import Warehouse
 
@@ -12,33 +15,36 @@ REFUSED_FILES_TABLE = "refused_files"
 REJECTED_LINES_TABLE = "rejected_lines"
 
 
-def load_whole_files(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+class Load(NamedTuple):
+    """The stored raw table after a load, and the stored report of what was turned away."""
+
+    accepted: DataFrame
+    turned_away: DataFrame
+
+
+def load_whole_files(warehouse: Warehouse, lines: DataFrame) -> Load:
     """Replace the raw table with the rows of the files that have no malformed line.
 
-    Returns those rows and the stored report of refused files, which points to each one's first
-    fault.
+    The report lists each refused file with its number of malformed lines and the first of them.
     """
     with cached(parse_lines(lines)) as parsed:
-        faults = summarize(
-            malformed(parsed),
-            ["file_name"],
-            "count(*) AS malformed_lines",
-            "min(line_no) AS first_line_no",
-            "min(struct(line_no, reason)).reason AS first_reason",
+        faults = (
+            malformed(parsed)
+            .groupBy("file_name")
+            .agg(
+                F.count("*").alias("malformed_lines"),
+                F.min("line_no").alias("first_line_no"),
+                F.min_by("reason", "line_no").alias("first_reason"),
+            )
         )
         refused = warehouse.table(REFUSED_FILES_TABLE).replace(faults)
         accepted = lookup(well_formed(parsed), refused, ["file_name"], "left_anti")
-        return warehouse.table(RAW_TABLE).replace(accepted), refused
+        return Load(warehouse.table(RAW_TABLE).replace(accepted.drop("line_no")), refused)
 
 
-def load_good_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace the raw table with all well-formed lines, and the reject table with the others."""
+def load_good_lines(warehouse: Warehouse, lines: DataFrame) -> Load:
+    """Replace the raw table with all well-formed lines. The report holds the others."""
     with cached(parse_lines(lines)) as parsed:
-        accepted, rejected = concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.table(RAW_TABLE).replace(well_formed(parsed)),
-                lambda: warehouse.table(REJECTED_LINES_TABLE).replace(malformed(parsed)),
-            ],
-        )
-    return accepted, rejected
+        rejected = warehouse.table(REJECTED_LINES_TABLE).replace(malformed(parsed))
+        accepted = well_formed(parsed).drop("line_no")
+        return Load(warehouse.table(RAW_TABLE).replace(accepted), rejected)

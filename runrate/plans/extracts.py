@@ -5,18 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, first_open_month
-from runrate.functions.labels import labels_met
-from runrate.functions.money import as_doubles, rounded
-from runrate.models.calendar import DATE_MONTH, month_spans
+from runrate.functions.dates import date_month, first_open_month
+from runrate.functions.money import rounded
+from runrate.models.calendar import month_spans
 from runrate.models.staging import paid, stage
-from runrate.operators.intervals import each_period, to_steps
-from runrate.operators.relational import assign, over, summarize
-from runrate.schemas import RAW_COLUMNS
+from runrate.operators.intervals import clip, each_period, to_steps
+from runrate.operators.relational import in_order
+from runrate.schemas import RAW_COLUMNS, SUBSCRIPTION
 from runrate.sources.warehouse import Table
 
 VALUE_COLUMNS = tuple(name for name in RAW_COLUMNS if name != "subscription_id")
-CONTENT = f"struct({', '.join(VALUE_COLUMNS)})"
 
 
 def pending_extracts(extracts: DataFrame, table: Table) -> list[date]:
@@ -32,76 +30,93 @@ def pending_extracts(extracts: DataFrame, table: Table) -> list[date]:
     return pending
 
 
-def extract_of(extracts: DataFrame, day: date) -> DataFrame:
-    """The rows of one extract."""
-    return extracts.where(f"extract_date = {date_literal(day)}")
+def extract_of(extracts: DataFrame, *days: date) -> DataFrame:
+    """The rows of the extracts of the given days."""
+    return extracts.where(F.col("extract_date").isin(*days))
 
 
-def unambiguous_rows(extracts: DataFrame) -> DataFrame:
-    """One row per extract and id, its other values in a ``content`` struct.
+def unambiguous_rows(extracts: DataFrame, *scope: str) -> DataFrame:
+    """One row per id and ``scope``, its other values in a ``content`` struct.
 
     Identical rows count once. An id whose rows disagree is left out, as is a null id.
     """
-    versions = summarize(
-        extracts.where("subscription_id IS NOT NULL"),
-        ["extract_date", "subscription_id"],
-        f"min({CONTENT}) AS content",
-        f"min({CONTENT}) = max({CONTENT}) AS agreed",
+    content = F.struct(*VALUE_COLUMNS)
+    return (
+        extracts.where("subscription_id IS NOT NULL")
+        .groupBy(*SUBSCRIPTION, *scope)
+        .agg(F.min(content).alias("content"), F.max(content).alias("rival"))
+        .where("content = rival")
+        .drop("rival")
     )
-    return versions.where("agreed").drop("agreed")
 
 
 def extract_diff(extracts: DataFrame) -> DataFrame:
     """The subscriptions that each extract added, removed or changed, and in which columns."""
-    pairs = summarize(
-        _on_both_sides(unambiguous_rows(extracts), extracts),
-        ["later_date AS extract_date", "subscription_id"],
-        "max(if(is_new, NULL, content)) AS old",
-        "max(if(is_new, content, NULL)) AS new",
+    # An id has at most one row per extract here, however often it was delivered.
+    sightings = in_order(SUBSCRIPTION, "extract_date")
+    was_there = F.lag("extract_date").over(sightings) == F.col("previous_date")
+    stays = F.lead("extract_date").over(sightings).eqNullSafe(F.col("next_date"))
+    # Each sighting speaks for its own extract and, if it is missing from the next, for that too.
+    comparisons = (
+        _with_neighbours(unambiguous_rows(extracts, "extract_date"), extracts)
+        .withColumns(
+            {"before": F.when(was_there, F.lag("content").over(sightings)), "stays": stays}
+        )
+        .withColumn("differs", F.expr("previous_date IS NOT NULL AND NOT before <=> content"))
+        .where("differs OR NOT stays")
+        .selectExpr(
+            "subscription_id",
+            """stack(2,
+                differs, extract_date, before, content,
+                NOT stays, next_date, content, NULL
+            ) AS (is_difference, extract_date, old, new)""",
+        )
+        .where("is_difference")
     )
-    differences = assign(
-        pairs.where("NOT old <=> new"),
-        change_type="""CASE
-            WHEN old IS NULL THEN 'added'
-            WHEN new IS NULL THEN 'removed'
-            ELSE 'changed'
-        END""",
-    )
-    changed = labels_met({name: f"NOT old.{name} <=> new.{name}" for name in VALUE_COLUMNS})
-    return differences.selectExpr(
+
+    old, new = F.col("old"), F.col("new")
+    change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    changed = (F.when(~old[name].eqNullSafe(new[name]), name) for name in VALUE_COLUMNS)
+    return comparisons.select(
         "extract_date",
         "subscription_id",
-        "change_type",
-        f"if(change_type = 'changed', array_join({changed}, ','), NULL) AS changed_columns",
-        "old.subscription_arr_usd AS old_arr",
-        "new.subscription_arr_usd AS new_arr",
+        change_type.alias("change_type"),
+        F.when(change_type == "changed", F.concat_ws(",", *changed)).alias("changed_columns"),
+        old.subscription_arr_usd.alias("old_arr"),
+        new.subscription_arr_usd.alias("new_arr"),
     )
 
 
 def restatements(extracts: DataFrame) -> DataFrame:
     """Account months that were over by one extract and have another ARR in the next."""
-    spans = assign(
-        _on_both_sides(month_spans(paid(stage(extracts))), extracts),
-        until=f"least(until, {first_open_month('earlier_date')})",
-        amount=rounded("arr_usd"),
+    sides = _with_neighbours(month_spans(paid(stage(extracts))), extracts).selectExpr(
+        "*",
+        """stack(2,
+            true, previous_date, extract_date,
+            false, extract_date, next_date
+        ) AS (is_new, earlier_date, later_date)""",
     )
+    compared = sides.where("earlier_date IS NOT NULL AND later_date IS NOT NULL")
+    is_new, amount = F.col("is_new"), F.col("arr_usd")
     steps = to_steps(
-        spans,
-        ["later_date", "account_id"],
-        old_arr="if(is_new, 0, amount)",
-        new_arr="if(is_new, amount, 0)",
+        clip(compared, first_open_month("earlier_date")),
+        ["account_id", "later_date"],
+        old_arr=rounded(F.when(~is_new, amount)),
+        new_arr=rounded(F.when(is_new, amount)),
     )
-    return each_period(steps.where("old_arr != new_arr")).selectExpr(
-        "later_date AS extract_date", "account_id", DATE_MONTH, *as_doubles("old_arr", "new_arr")
+    return each_period(steps.where("old_arr != new_arr")).select(
+        F.col("later_date").alias("extract_date"), "account_id", date_month(), "old_arr", "new_arr"
     )
 
 
-def _on_both_sides(rows: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Put each row into the comparisons with the previous and with the next extract."""
-    dates = extracts.selectExpr("extract_date AS later_date").distinct()
-    pairs = assign(dates, earlier_date=f"lag(later_date) {over([], 'later_date')}")
-    sides = pairs.where("earlier_date IS NOT NULL").selectExpr(
-        "*", "stack(2, later_date, true, earlier_date, false) AS (extract_date, is_new)"
+def _with_neighbours(rows: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Add the ``previous_date`` and ``next_date`` of each row's extract, null at either end."""
+    by_date = in_order([], "extract_date")
+    dates = (
+        extracts.select("extract_date")
+        .distinct()
+        .withColumn("previous_date", F.lag("extract_date").over(by_date))
+        .withColumn("next_date", F.lead("extract_date").over(by_date))
     )
-    # There are at most two of these small rows per calendar day.
-    return rows.join(F.broadcast(sides), "extract_date")
+    # At most one row per calendar day.
+    return rows.join(F.broadcast(dates), "extract_date")

@@ -7,17 +7,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.models.calendar import horizon_of
-from runrate.models.monthly import ACCOUNT, FACT_TABLE
-from runrate.models.staging import STAGED_TABLE, stage
+from runrate.models.monthly import FACT_TABLE
+from runrate.models.staging import RAW_TABLE, STAGED_TABLE, stage
 from runrate.operators.actions import concurrently
 from runrate.operators.relational import union_all
-from runrate.quality.checks import Check
-from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, read_quarantine
+from runrate.quality.checks import Check, enforce
+from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, combine_audits
 from runrate.quality.suites import audit_models, audit_source, monthly_models
 from runrate.sources.deliveries import read_csv
 from runrate.sources.warehouse import Warehouse
 
-RAW_TABLE = "raw_subscriptions"
+
+@dataclass(frozen=True)
+class BuildOptions:
+    """What may differ between builds.
+
+    Attributes:
+        rules: The source rules whose failures make up the quarantine.
+        include_end_month: Keep the month of the latest end date in the calendar.
+        stop_before: End the calendar before this date's month at the latest.
+        stop_on_error: Raise ``ChecksFailed``, and leave the stored fact as it is, if an error-level
+            staging check fails. Otherwise failures are recorded and block nothing.
+    """
+
+    rules: Sequence[Check] = SOURCE_RULES
+    include_end_month: bool = False
+    stop_before: date | None = None
+    stop_on_error: bool = False
 
 
 @dataclass(frozen=True)
@@ -31,54 +47,64 @@ class Build:
 
 
 def build_from_csv(
-    spark: SparkSession, input_dir: str, output_dir: str, *, multi_line: bool = False, **options
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    options: BuildOptions = BuildOptions(),
+    multi_line: bool = False,
 ) -> Build:
-    """Load the header CSV files of ``input_dir`` and build every table in ``output_dir``.
-
-    ``options`` are those of ``build``.
-    """
+    """Load the header CSV files of ``input_dir`` and build every table in ``output_dir``."""
     warehouse = Warehouse(spark, output_dir)
     raw = warehouse.table(RAW_TABLE).replace(read_csv(spark, input_dir, multi_line))
-    return build(warehouse, raw, **options)
+    return build(warehouse, raw, options)
 
 
-def build(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    *,
-    rules: Sequence[Check] = SOURCE_RULES,
-    include_end_month: bool = False,
-    stop_before: date | None = None,
-) -> Build:
+def build(warehouse: Warehouse, raw: DataFrame, options: BuildOptions = BuildOptions()) -> Build:
     """Replace the staged subscriptions, the quarantine, the audit tables and the fact.
 
-    Failed checks are recorded and block nothing; hand ``check_results`` to ``enforce`` to act on
-    them. The last two options move the end of the calendar, as described for ``horizon_of``.
+    Every table is derived from ``raw`` alone, so a build that was stopped is simply run again.
     """
+    if options.stop_on_error:
+        staging_results = _build_staging(warehouse, raw, options)
+        enforce(staging_results)
+        model_results = _build_models(warehouse, raw, options)
+    else:
+        staging_results, model_results = concurrently(
+            warehouse.spark,
+            lambda: _build_staging(warehouse, raw, options),
+            lambda: _build_models(warehouse, raw, options),
+        )
+    return Build(
+        staged=warehouse.table(STAGED_TABLE).read(),
+        quarantine=warehouse.table(QUARANTINE_TABLE).read(),
+        fact=warehouse.table(FACT_TABLE).read(),
+        check_results=union_all([staging_results, model_results]),
+    )
+
+
+def _build_staging(warehouse: Warehouse, raw: DataFrame, options: BuildOptions) -> DataFrame:
+    """Publish the staged subscriptions and the quarantine, and return their checks' results."""
 
-    def build_quarantine() -> tuple[DataFrame, DataFrame]:
-        results = audit_source(warehouse, raw, rules)
-        return warehouse.table(QUARANTINE_TABLE).replace(read_quarantine(warehouse, rules)), results
+    def publish_quarantine() -> DataFrame:
+        results = audit_source(warehouse, raw, options.rules)
+        warehouse.table(QUARANTINE_TABLE).replace(combine_audits(warehouse, options.rules))
+        return results
 
-    def build_models() -> tuple[DataFrame, DataFrame, DataFrame]:
+    def publish_staged() -> DataFrame:
         staged = warehouse.table(STAGED_TABLE).replace(stage(raw))
-        models = monthly_models(staged, horizon_of(staged, include_end_month, stop_before))
-        fact, results = concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.table(FACT_TABLE).replace(models["fact"]),
-                lambda: audit_models(warehouse, {"staging": staged, **models}),
-            ],
-        )
-        return staged, fact, results
+        return audit_models(warehouse, {"staging": staged})
 
-    (quarantine, rule_results), (staged, fact, model_results) = concurrently(
-        warehouse.spark, [build_quarantine, build_models]
-    )
-    return Build(staged, quarantine, fact, union_all([rule_results, model_results]))
+    return union_all(concurrently(warehouse.spark, publish_quarantine, publish_staged))
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make a built warehouse's published tables available to ``spark.sql`` under their names."""
-    for name, key in ((STAGED_TABLE, ()), (QUARANTINE_TABLE, ()), (FACT_TABLE, ACCOUNT)):
-        warehouse.table(name, key).read().createOrReplaceTempView(name)
+def _build_models(warehouse: Warehouse, raw: DataFrame, options: BuildOptions) -> DataFrame:
+    """Publish the fact, and return the results of the monthly models' checks."""
+    staged = stage(raw)
+    horizon = horizon_of(staged, options.include_end_month, options.stop_before)
+    models = monthly_models(staged, horizon)
+    _fact, results = concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(FACT_TABLE).replace(models["fact"]),
+        lambda: audit_models(warehouse, models),
+    )
+    return results

@@ -1,22 +1,28 @@
 """Publishing the fact extract by extract, but only from extracts that pass their checks."""
 
+import logging
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal
-from runrate.models.monthly import FACT_TABLE, monthly_fact
+from runrate.functions.dates import month_number
+from runrate.models.monthly import FACT_TABLE, account_steps, fact_from_steps
 from runrate.models.staging import stage, with_staged_names
-from runrate.operators.relational import so_far, summarize, union_all
+from runrate.operators.relational import so_far, union_all
 from runrate.plans.extracts import extract_of, pending_extracts
 from runrate.quality.checks import ERROR, failing_rows
-from runrate.quality.quarantine import SOURCE_RULES
+from runrate.quality.quarantine import SOURCE_RULES, audit_table
 from runrate.quality.suites import SUITES
+from runrate.sources.scratch import materialize
+from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BUILD_LOG_TABLE = "build_log"
-EXTRACT_AUDIT_TABLE = "audit/extracts"
 
 _LOG_SCHEMA = "extract_date date, warn_rows bigint, failed_checks int, fact_rows bigint"
 _EXTRACT = ["extract_date"]
@@ -27,64 +33,72 @@ def build_new_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
 
     Warnings never block. A blocked extract leaves the served fact as it is. An extract is
     finished once it is in the build log, which is written last and returned.
+
+    A backlog of several extracts shares its scans and shuffles, but each is judged and built alone.
     """
-    log = warehouse.table(BUILD_LOG_TABLE)
-    if pending := pending_extracts(extracts, log):
-        unfinished = extracts.where(f"extract_date >= {date_literal(pending[0])}")
-        warn_rows, failed_checks = _audit(warehouse, unfinished)
-        for day in pending:
-            verdict = (
-                f"{date_literal(day)} AS extract_date",
-                f"bigint({warn_rows[day]}) AS warn_rows",
-                f"int({failed_checks[day]}) AS failed_checks",
-            )
-            if failed_checks[day]:
-                entry = warehouse.spark.sql(f"SELECT {', '.join(verdict)}, bigint(NULL) AS fact_rows")
-            else:
-                fact = monthly_fact(stage(extract_of(extracts, day)))
-                served = warehouse.table(FACT_TABLE).replace(fact)
-                entry = served.selectExpr(*verdict, "count(*) AS fact_rows")
-            log.append(entry, day.isoformat())
+    build_log = warehouse.table(BUILD_LOG_TABLE)
+    pending = pending_extracts(extracts, build_log)
+    if not pending:
+        return read_build_log(warehouse)
+
+    warn_rows, failed_checks = _audit(warehouse, extracts, pending)
+    facts = _facts(extract_of(extracts, *(day for day in pending if not failed_checks[day])))
+    for day in pending:
+        fact_rows = None
+        if failed_checks[day]:
+            log.warning("extract %s is blocked by %d failed checks", day, failed_checks[day])
+        else:
+            fact = extract_of(facts, day).drop(*_EXTRACT)
+            fact_rows = warehouse.table(FACT_TABLE).replace(fact).count()
+        entry = (day, warn_rows[day], failed_checks[day], fact_rows)
+        build_log.append(literal_table(warehouse.spark, _LOG_SCHEMA, [entry]), day.isoformat())
     return read_build_log(warehouse)
 
 
 def read_build_log(warehouse: Warehouse) -> DataFrame:
     """Every finished extract's outcome, and the extract that was being served after it."""
-    published = "if(failed_checks = 0, extract_date, NULL)"
-    return (
-        warehouse.table(BUILD_LOG_TABLE)
-        .read_or_empty(_LOG_SCHEMA)
-        .selectExpr(
-            "extract_date",
-            "warn_rows",
-            "failed_checks",
-            "failed_checks = 0 AS published",
-            f"max({published}) {so_far([], 'extract_date')} AS serving_extract",
-            "fact_rows",
-        )
+    entries = warehouse.table(BUILD_LOG_TABLE).read_or_empty(_LOG_SCHEMA)
+    published = F.col("failed_checks") == 0
+    serving = F.max(F.when(published, F.col("extract_date"))).over(so_far([], "extract_date"))
+    return entries.select(
+        "extract_date",
+        "warn_rows",
+        "failed_checks",
+        published.alias("published"),
+        serving.alias("serving_extract"),
+        "fact_rows",
     )
 
 
-def _audit(warehouse: Warehouse, extracts: DataFrame) -> tuple[Counter[date], Counter[date]]:
-    """Store the extracts' failing rows, and count each one's warned rows and failed checks.
-
-    The extracts share their scans, but each is judged alone.
-    """
-    checks = SUITES["staging"]
+def _audit(
+    warehouse: Warehouse, extracts: DataFrame, days: Sequence[date]
+) -> tuple[Counter[date], Counter[date]]:
+    """Store the failing rows of some extracts; count each one's warned rows and failed checks."""
+    checks, rows = SUITES["staging"], extract_of(extracts, *days)
     failures = union_all(
         [
-            failing_rows(with_staged_names(extracts), SOURCE_RULES, _EXTRACT),
-            failing_rows(stage(extracts), checks, _EXTRACT),
+            failing_rows(with_staged_names(rows), SOURCE_RULES, _EXTRACT),
+            failing_rows(stage(rows), checks, _EXTRACT),
         ]
     )
-    audit = warehouse.table(EXTRACT_AUDIT_TABLE, _EXTRACT)
-    stored = audit.patch(failures, vacate=extracts.select(*_EXTRACT).distinct())
+    audited = literal_table(warehouse.spark, "extract_date date", zip(days)).coalesce(1)
+    stored = audit_table(warehouse, "extracts").patch(failures, _EXTRACT, vacate=audited)
 
     blocking = {check.name for check in checks if check.severity == ERROR}
     warn_rows, failed_checks = Counter(), Counter()
-    for day, check_name, rows in summarize(stored, [*_EXTRACT, "check_name"], "count(*)").collect():
+    for day, check_name, count in stored.groupBy(*_EXTRACT, "check_name").count().collect():
         if check_name in blocking:
             failed_checks[day] += 1
         else:
-            warn_rows[day] += rows
+            warn_rows[day] += count
     return warn_rows, failed_checks
+
+
+def _facts(extracts: DataFrame) -> DataFrame:
+    """The fact of each extract, on that extract's own calendar."""
+    staged = stage(extracts)
+    horizons = staged.groupBy(*_EXTRACT).agg(month_number(F.max("end_date")).alias("horizon"))
+    # At most one horizon per calendar day.
+    dated = staged.join(F.broadcast(horizons), _EXTRACT)
+    steps = account_steps(dated, F.col("horizon"), keys=["account_id", *_EXTRACT])
+    return fact_from_steps(materialize(steps, partition_by=_EXTRACT), *_EXTRACT)

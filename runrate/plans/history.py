@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import date_literal, runs_on
-from runrate.functions.money import as_doubles, rounded
+from runrate.functions.dates import runs_on
+from runrate.functions.money import rounded
 from runrate.functions.movements import change_category
 from runrate.models.staging import paid, stage
-from runrate.operators.relational import assign, summarize, union_all
-from runrate.plans.extracts import CONTENT, extract_of, pending_extracts, unambiguous_rows
+from runrate.operators.relational import union_all
+from runrate.plans.extracts import VALUE_COLUMNS, extract_of, pending_extracts, unambiguous_rows
 from runrate.schemas import RAW_COLUMNS, RAW_SCHEMA
 from runrate.sources.warehouse import Warehouse
 
@@ -18,8 +19,7 @@ LEDGER_TABLE = "closed_month_ledger"
 
 _HISTORY_SCHEMA = f"{RAW_SCHEMA}, version_no int, valid_from date, valid_to date, is_latest boolean"
 _LEDGER_SCHEMA = (
-    "extract_date date, account_id bigint, closed_arr decimal(38, 6), previous_arr decimal(38, 6), "
-    "movement string"
+    "extract_date date, account_id bigint, closed_arr double, previous_arr double, movement string"
 )
 
 
@@ -32,7 +32,7 @@ def update_history(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     history = table.read_or_empty(_HISTORY_SCHEMA)
     for day in pending_extracts(extracts, table):
         history = table.replace(_merge(history, extract_of(extracts, day), day), day.isoformat())
-    return history.selectExpr(*RAW_COLUMNS, "version_no", "valid_from", "valid_to")
+    return history.select(*RAW_COLUMNS, "version_no", "valid_from", "valid_to")
 
 
 def close_months(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
@@ -42,58 +42,56 @@ def close_months(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     correcting those afterwards changes nothing.
     """
     ledger = warehouse.table(LEDGER_TABLE)
+    running = paid(stage(extracts)).where(runs_on(F.col("extract_date")))
     last_closed = max(map(date.fromisoformat, ledger.labels()), default=None)
     for day in pending_extracts(extracts, ledger):
         earlier = ledger.read_or_empty(_LEDGER_SCHEMA)
-        ledger.append(_entries(extract_of(extracts, day), day, earlier, last_closed), day.isoformat())
+        entries = _ledger_entries(extract_of(running, day), earlier, last_closed)
+        ledger.append(entries.select(F.lit(day).alias("extract_date"), "*"), day.isoformat())
         last_closed = day
-    return ledger.read_or_empty(_LEDGER_SCHEMA).selectExpr(
-        "extract_date", "account_id", *as_doubles("closed_arr", "previous_arr"), "movement"
-    )
+    return ledger.read_or_empty(_LEDGER_SCHEMA)
 
 
 def _merge(history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
     """Compare each id's latest version with the extract; older versions pass through unshuffled."""
-    today = date_literal(day)
-    latest = history.where("is_latest").selectExpr(
-        "subscription_id", f"{CONTENT} AS known", "version_no", "valid_from", "valid_to"
-    )
-    compared = assign(
-        latest.join(unambiguous_rows(extract), "subscription_id", "full"),
-        goes_on="valid_to IS NULL AND known <=> content",
+    latest = history.where("is_latest").withColumn("known", F.struct(*VALUE_COLUMNS))
+    compared = latest.join(unambiguous_rows(extract), "subscription_id", "full").withColumns(
+        {"today": F.lit(day), "goes_on": F.expr("valid_to IS NULL AND known <=> content")}
     )
+    # The known version, closed unless it goes on; and the version that succeeds it, if any.
     versions = compared.selectExpr(
         "subscription_id",
-        f"""stack(2,
+        """stack(2,
             known, version_no, valid_from,
-                if(goes_on, NULL, coalesce(valid_to, {today})), goes_on OR content IS NULL,
-            if(goes_on, NULL, content), coalesce(version_no, 0) + 1, {today},
+                if(goes_on, NULL, coalesce(valid_to, today)), goes_on OR content IS NULL,
+            if(goes_on, NULL, content), coalesce(version_no, 0) + 1, today,
                 NULL, true
         ) AS (content, version_no, valid_from, valid_to, is_latest)""",
     ).where("content IS NOT NULL")
-    flat = versions.selectExpr("*", "content.*").drop("content")
+    flat = versions.select("*", "content.*").drop("content")
     return history.where("NOT is_latest").unionByName(flat)
 
 
-def _entries(extract: DataFrame, day: date, ledger: DataFrame, last_closed: date | None) -> DataFrame:
-    running = paid(stage(extract)).where(runs_on("extract_date"))
-    amounts = [
-        running.selectExpr("account_id", f"{rounded('arr_usd')} AS arr"),
-        ledger.selectExpr("account_id", "closed_arr", "extract_date"),
-    ]
-    in_last_close = f"extract_date = {date_literal(last_closed)}" if last_closed else "false"
-    accounts = summarize(
-        union_all(amounts),
-        ["account_id"],
-        "coalesce(sum(arr), 0) AS closed_arr",
-        f"sum(if({in_last_close}, closed_arr, 0)) AS previous_arr",
-        "count(closed_arr) = 0 AS is_first",
+def _ledger_entries(running: DataFrame, ledger: DataFrame, last_closed: date | None) -> DataFrame:
+    """Set each account's running ARR against the last close. Its first entry shows it isn't new."""
+    in_last_close = F.col("extract_date") == F.lit(last_closed)
+    known = ledger.where(in_last_close | F.col("movement").isin("opening", "new"))
+    last_arr = F.when(in_last_close, F.col("closed_arr")).alias("last_arr")
+    amounts = union_all(
+        [running.select("account_id", "arr_usd"), known.select("account_id", "movement", last_arr)]
+    )
+    accounts = (
+        amounts.groupBy("account_id")
+        .agg(
+            rounded("arr_usd").sum().alias("arr"),
+            F.max("last_arr").alias("previous_arr"),
+            F.count("movement").alias("earlier_entries"),
+        )
+        .where("arr > 0 OR previous_arr > 0")
+        .fillna(0, ["arr", "previous_arr"])
+        .withColumn("arr_change", F.expr("arr - previous_arr"))
     )
-    movement = change_category("closed_arr", "previous_arr", "is_first")
-    return accounts.where("closed_arr > 0 OR previous_arr > 0").selectExpr(
-        f"{date_literal(day)} AS extract_date",
-        "account_id",
-        "closed_arr",
-        "previous_arr",
-        f"{movement} AS movement" if last_closed else "'opening' AS movement",
+    movement = change_category(F.expr("earlier_entries = 0")) if last_closed else F.lit("opening")
+    return accounts.select(
+        "account_id", F.col("arr").alias("closed_arr"), "previous_arr", movement.alias("movement")
     )

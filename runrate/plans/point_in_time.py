@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import utc_date
+from runrate.functions.dates import utc_day_number
 from runrate.functions.money import unrounded
-from runrate.functions.validity import PAID
+from runrate.functions.validity import is_paid
 from runrate.models.calendar import day_spans
 from runrate.models.staging import with_staged_names
 from runrate.operators.intervals import clip, period_totals
-from runrate.operators.relational import assign, before, best_row, lookup, summarize, union_all
+from runrate.operators.relational import before, best_row, lookup, union_all
+from runrate.plans.change_merge import newest_first
+from runrate.schemas import SUBSCRIPTION
 
-# Each view of the past applies a change from the day of another timestamp.
+# The two views of the past, each with the timestamp from whose day on it applies a change.
 _VIEWS = {"arr_as_known": "received_at", "arr_in_hindsight": "changed_at"}
 
 
@@ -21,49 +23,57 @@ def daily_arr_as_known(raw: DataFrame, changes: DataFrame) -> DataFrame:
     No day's state is ever built. Each version of a subscription counts for the days on which it
     is both in force and within its term, and these spans are added up in one pass.
     """
-    first_day = changes.selectExpr(f"min({_day('changed_at')})").scalar()
-    end_day = changes.selectExpr(f"max({_day('changed_at')}) + 1").scalar()
-    whole_range = changes.selectExpr(
-        f"min({_day('changed_at')}) AS since", f"max({_day('changed_at')}) + 1 AS until"
+    logged_days = changes.select(
+        utc_day_number(F.min("changed_at")).alias("since"),
+        (utc_day_number(F.max("changed_at")) + 1).alias("until"),
     )
-    exported = day_spans(with_staged_names(raw).where(PAID)).where(F.col("until") > first_day)
-    spans = union_all([whole_range, _until_first_change(exported, changes), _in_force(changes)])
+    first_day, end_day = (logged_days.select(edge).scalar() for edge in logged_days.columns)
+    dated = with_staged_names(changes).withColumns(
+        {view: utc_day_number(instant) for view, instant in _VIEWS.items()}
+    )
+    exported = day_spans(with_staged_names(raw).where(is_paid()))
+    spans = union_all(
+        [
+            logged_days,
+            _until_first_change(exported.where(F.col("until") > first_day), dated),
+            _while_in_force(dated),
+        ]
+    )
+    view, arr = F.col("view"), F.col("arr_usd")
     days = period_totals(
         clip(spans.withColumn("since", F.greatest("since", first_day)), end_day),
         [],
-        in_range="int(view IS NULL)",
-        **{view: f"if(view = '{view}', {unrounded('arr_usd')}, 0)" for view in _VIEWS},
+        # Counting the logged days themselves keeps those without any ARR in the result.
+        logged=view.isNull(),
+        **{name: unrounded(F.when(view == number, arr)) for number, name in enumerate(_VIEWS)},
     )
-    return days.selectExpr(
-        "date_from_unix_date(period) AS arr_date", *(f"double({view}) AS {view}" for view in _VIEWS)
+    return days.where("logged > 0").select(
+        F.date_from_unix_date("period").alias("arr_date"), *_VIEWS
     )
 
 
-def _day(instant: str) -> str:
-    return f"unix_date({utc_date(instant)})"
+def _per_view(rows: DataFrame) -> DataFrame:
+    """Turn the views' columns into rows, each with the number of a ``view`` and its ``day``."""
+    return rows.select("*", F.posexplode(F.array(*_VIEWS)).alias("view", "day"))
 
 
 def _until_first_change(exported: DataFrame, changes: DataFrame) -> DataFrame:
-    first_changes = summarize(
-        changes,
-        ["subscription_id"],
-        *(f"min({_day(instant)}) AS {view}" for view, instant in _VIEWS.items()),
-    )
-    ends = ", ".join(f"'{view}', least(until, {view})" for view in _VIEWS)
-    return lookup(exported, first_changes, ["subscription_id"], "left").selectExpr(
-        "arr_usd", "since", f"stack({len(_VIEWS)}, {ends}) AS (view, until)"
+    """Per ``view``, an exported row counts until the first change of its id."""
+    first_changes = changes.groupBy(*SUBSCRIPTION).agg(*(F.min(v).alias(v) for v in _VIEWS))
+    return (
+        lookup(exported, first_changes, SUBSCRIPTION, "left")
+        .transform(_per_view)
+        .selectExpr("view", "arr_usd", "since", "least(until, day) AS until")
     )
 
 
-def _in_force(changes: DataFrame) -> DataFrame:
-    """A change is in force from its day until the first day of any change that outranks it."""
-    days = ", ".join(f"'{view}', {_day(instant)}" for view, instant in _VIEWS.items())
-    seen = with_staged_names(changes).selectExpr("*", f"stack({len(_VIEWS)}, {days}) AS (view, day)")
-    subscription, newest_first = ["subscription_id", "view"], "changed_at DESC, change_id DESC"
-    versions = assign(
-        best_row(seen, [*subscription, "day"], newest_first),
-        outranked=f"min(day) {before(subscription, newest_first)}",
+def _while_in_force(changes: DataFrame) -> DataFrame:
+    """Per ``view``, a change counts from its day until the first day of any that outranks it."""
+    timeline = [*SUBSCRIPTION, "view"]
+    # Only a day's last change can count, so the window sees one row per day of an id.
+    versions = best_row(_per_view(changes), [*timeline, "day"], newest_first()).withColumn(
+        "outranked", F.min("day").over(before(timeline, *newest_first()))
     )
-    return day_spans(versions.where(f"op != 'delete' AND {PAID}")).selectExpr(
+    return day_spans(versions.where("op != 'delete'").where(is_paid())).selectExpr(
         "view", "arr_usd", "greatest(since, day) AS since", "least(until, outranked) AS until"
     )

@@ -1,7 +1,11 @@
-"""The loading, merging and closing jobs, run over a folder of input tables."""
+"""The loading, merging and closing jobs, run over a folder of input tables.
+
+Given the same ``warehouse_dir`` again, a job goes on where it stopped and repeats nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.models.staging import read_raw
 from runrate.plans import change_merge, csv_intake, extracts, history, point_in_time
 from runrate.plans.gated_build import build_new_extracts
 from runrate.sources.tables import read_table
@@ -9,79 +13,118 @@ from runrate.sources.warehouse import Warehouse
 
 
 def csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load delivered CSV files into the raw table, refusing any file with a malformed line."""
-    lines = read_table(spark, data_dir, "subscription_csv_lines")
-    accepted, _refused = csv_intake.load_whole_files(Warehouse(spark, warehouse_dir), lines)
-    return accepted
+    """Load delivered CSV files all or nothing, and return the new raw table.
+
+    One malformed line refuses its whole file, which is then listed in ``refused_files``. Values
+    that fit their types are loaded as they are; judging them is left to staging.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    return csv_intake.load_whole_files(warehouse, _lines(spark, data_dir)).accepted
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the well-formed lines of delivered CSV files, and list the others with their reason."""
-    lines = read_table(spark, data_dir, "subscription_csv_lines")
-    _accepted, rejected = csv_intake.load_good_lines(Warehouse(spark, warehouse_dir), lines)
-    return rejected
+    """Load every well-formed line of the delivered CSV files, and return the others.
+
+    The good lines replace the raw table. The rest go to ``rejected_lines`` as they were delivered,
+    with the reason: ``structure``, or the first column whose value doesn't fit its type.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    return csv_intake.load_good_lines(warehouse, _lines(spark, data_dir)).turned_away
 
 
 def gated_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the fact of each new extract that passes its checks, and show the build log."""
+    """Publish the fact of each new extract that passes the staging checks, and show the log.
+
+    Reports keep reading the last good fact while an extract is blocked. The log has one row per
+    extract: its warnings and failed checks, the extract being served, and the size of its fact.
+    """
     return build_new_extracts(Warehouse(spark, warehouse_dir), _extracts(spark, data_dir))
 
 
 def subscription_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep a versioned history of every subscription from successive full extracts."""
+    """Keep every version that a subscription has had in the extracts, to look up past states.
+
+    Any changed value starts a new version, and so does coming back after an absence. ``valid_to``
+    is the first extract without the version, and null for one that is current.
+    """
     return history.update_history(Warehouse(spark, warehouse_dir), _extracts(spark, data_dir))
 
 
 def closed_month_ledger(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append each month-end's account ARR to a ledger that corrections never rewrite."""
+    """Record each account's ARR as every month-end extract showed it, never to be restated.
+
+    An entry has the closing ARR, that of the close before, and the movement between them.
+    """
     return history.close_months(Warehouse(spark, warehouse_dir), _extracts(spark, data_dir))
 
 
 def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each extract added, removed or changed compared with the one before."""
+    """A change log for a billing system that only delivers full extracts.
+
+    One row per extract and subscription that was added, removed or changed since the extract
+    before, with the changed columns and the ARR on both sides.
+    """
     return extracts.extract_diff(_extracts(spark, data_dir))
 
 
 def arr_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past months whose account ARR a newer extract has silently changed."""
+    """Reported figures that no longer hold: finished months whose ARR the next extract changed.
+
+    One row per extract, account and month, with the ARR before and after.
+    """
     return extracts.restatements(_extracts(spark, data_dir))
 
 
 def subscription_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the change log, batch by batch, into the stored raw subscriptions."""
+    """Merge the change log, a month of arrivals at a time, into a stored copy of the export.
+
+    A batch writes only the ids that it changes. The result is the current raw table, each row with
+    the change that produced it.
+    """
     store = change_merge.SubscriptionStore(Warehouse(spark, warehouse_dir))
-    store.start_from(read_table(spark, data_dir, "raw_subscriptions"))
-    change_merge.merge_change_log(store, read_table(spark, data_dir, "subscription_changes"))
+    store.start_from(read_raw(spark, data_dir))
+    change_merge.merge_change_log(store, _changes(spark, data_dir))
     return store.read()
 
 
 def incremental_fact_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the export's fact, merge the change log, and rebuild only the affected accounts."""
+    """Apply the change log to the stored fact by rebuilding only the accounts that it affects.
+
+    A warehouse without a fact first gets that of the export. The result equals a full rebuild.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     store = change_merge.SubscriptionStore(warehouse)
-    store.start_from(read_table(spark, data_dir, "raw_subscriptions"))
+    store.start_from(read_raw(spark, data_dir))
     change_merge.refresh_fact(warehouse, store)
-    changes = read_table(spark, data_dir, "subscription_changes")
-    change_merge.merge_change_log(store, changes, period="year")
+    change_merge.merge_change_log(store, _changes(spark, data_dir), period="year")
     fact = change_merge.refresh_fact(warehouse, store)
-    return fact.selectExpr("account_id", "date_month", "monthly_arr", "change_category")
+    return fact.select("account_id", "date_month", "monthly_arr", "change_category")
 
 
 def arr_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ARR as known that evening, beside its value once late changes had arrived."""
-    return point_in_time.daily_arr_as_known(
-        read_table(spark, data_dir, "raw_subscriptions"),
-        read_table(spark, data_dir, "subscription_changes"),
-    )
+    """How far late changes made each day's ARR report wrong.
+
+    For every day of the change log, ``arr_as_known`` applies the changes that had been received by
+    that evening, and ``arr_in_hindsight`` all that had been made by then.
+    """
+    return point_in_time.daily_arr_as_known(read_raw(spark, data_dir), _changes(spark, data_dir))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscription_csv_lines")
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscription_extracts")
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscription_changes")

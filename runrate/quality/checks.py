@@ -1,27 +1,30 @@
-"""Declarative checks. Each one yields its failing rows, and passes if there are none."""
+"""Declarative checks. Each one yields its failing rows, and passes if there are none.
 
-from collections.abc import Iterable, Sequence
+Conditions are SQL text, so that suites can be declared as constants or read from configuration.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.labels import labels_met, text_list, text_literal
-from runrate.operators.relational import summarize, union_all
+from runrate.operators.relational import union_all
+from runrate.sources.tables import literal_table
 
-WARN, ERROR = "warn", "error"
+PASS, WARN, ERROR = "pass", "warn", "error"
 
 
 class ChecksFailed(Exception):
     """At least one error-level check has failing rows."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Check:
-    """A condition that no row should meet. A failed ``error`` check should stop a release."""
+    """Something that should hold for a table. A failed ``error`` check should stop a release."""
 
     name: str
     kind: str
-    fails_when: str = "true"
     severity: str = ERROR
 
     def __post_init__(self) -> None:
@@ -30,106 +33,151 @@ class Check:
 
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The failing rows. Rows that differ in ``scope`` are checked apart from each other."""
+        raise NotImplementedError
+
+
+@dataclass(frozen=True, kw_only=True)
+class RowCheck(Check):
+    """Fails for every row that meets the condition ``fails_when``."""
+
+    fails_when: str
+
+    def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         return rows.where(self.fails_when)
 
 
-@dataclass(frozen=True)
-class ValueCheck(Check):
-    """A check that fails once per value of ``columns`` held by more than ``allowed_rows`` rows."""
+@dataclass(frozen=True, kw_only=True)
+class AcceptedValues(Check):
+    """Fails once per non-null value of ``column`` outside ``values``, with its ``n_records``."""
+
+    column: str
+    values: tuple[str, ...]
+
+    def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        outside = rows.where(~F.col(self.column).isin(*self.values))
+        return outside.groupBy(*scope, self.column).agg(F.count("*").alias("n_records"))
+
+
+@dataclass(frozen=True, kw_only=True)
+class Unique(Check):
+    """Fails once per repeated combination of ``columns``, with its ``n_records``."""
 
-    columns: tuple[str, ...] = ()
-    allowed_rows: int = 0
+    columns: tuple[str, ...]
+    ignore_nulls: bool = False
 
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """The offending values, with their number of rows as ``n_records``."""
-        counts = self._count(rows.where(self.fails_when), [*scope, *self.columns])
-        return counts.where(f"n_records > {self.allowed_rows}")
+        if self.ignore_nulls:
+            rows = rows.dropna(subset=self.columns)
+        counts = rows.groupBy(*scope, *self.columns).agg(F.count("*").alias("n_records"))
+        return counts.where("n_records > 1")
+
 
-    def _count(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        return summarize(rows, keys, "count(*) AS n_records")
+@dataclass(frozen=True, kw_only=True)
+class UniquePerMonth(Check):
+    """``Unique`` for ``column`` and the calendar month of the date ``month``, made cheaper.
 
+    A year's twelve months are counted side by side, so one row is shuffled for all of them.
+    """
 
-class _MonthlyValueCheck(ValueCheck):
-    """Counts a year's twelve months side by side, so that one row is shuffled for all of them."""
+    column: str
+    month: str
 
-    def _count(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        *owner, month = keys
-        dated = rows.selectExpr(*owner, f"year({month}) AS year_no", f"month({month}) AS month_no")
-        counters = ", ".join(f"count_if(month_no = {number})" for number in range(1, 13))
-        years = summarize(dated, [*owner, "year_no"], f"array({counters}) AS counts")
+    def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        owner = [*scope, self.column]
+        dated = rows.select(
+            *owner, F.year(self.month).alias("year_no"), F.month(self.month).alias("month_no")
+        )
+        counts = (F.expr(f"count_if(month_no = {number})") for number in range(1, 13))
+        years = dated.groupBy(*owner, "year_no").agg(F.array(*counts).alias("counts"))
         return (
-            years.where(f"array_max(counts) > {self.allowed_rows}")
+            years.where("array_max(counts) > 1")
             .selectExpr("*", "posexplode(counts) AS (position, n_records)")
-            .selectExpr(*owner, f"make_date(year_no, position + 1, 1) AS {month}", "n_records")
+            .where("n_records > 1")
+            .withColumn(self.month, F.expr("make_date(year_no, position + 1, 1)"))
+            .select(*owner, self.month, "n_records")
         )
 
 
-def not_null(column: str) -> Check:
+def not_null(column: str, severity: str = ERROR) -> RowCheck:
     """Every row has a value in ``column``."""
-    return Check(f"not_null_{column}", "not_null", f"{column} IS NULL")
+    name, missing = f"not_null_{column}", f"{column} IS NULL"
+    return RowCheck(name=name, kind="not_null", severity=severity, fails_when=missing)
 
 
-def holds(name: str, condition: str, severity: str = ERROR) -> Check:
-    """No row makes ``condition`` false; a null outcome passes."""
-    return Check(name, "expression", f"NOT ({condition})", severity)
+def non_negative(column: str, severity: str = ERROR) -> RowCheck:
+    """No value of ``column`` is below zero."""
+    name, negative = f"non_negative_{column}", f"{column} < 0"
+    return RowCheck(name=name, kind="non_negative", severity=severity, fails_when=negative)
 
 
-def non_negative(column: str) -> Check:
-    """No value of ``column`` is below zero."""
-    return Check(f"non_negative_{column}", "non_negative", f"{column} < 0")
+def holds(name: str, condition: str, severity: str = ERROR) -> RowCheck:
+    """No row makes the SQL ``condition`` false; a null outcome passes."""
+    broken = f"NOT ({condition})"
+    return RowCheck(name=name, kind="expression", severity=severity, fails_when=broken)
 
 
-def accepted_values(column: str, values: Iterable[str]) -> ValueCheck:
+def accepted_values(column: str, values: Iterable[str], severity: str = ERROR) -> AcceptedValues:
     """Every non-null value of ``column`` is exactly one of ``values``."""
-    outside = f"{column} NOT IN ({text_list(values)})"
-    return ValueCheck(f"accepted_values_{column}", "accepted_values", outside, columns=(column,))
+    return AcceptedValues(
+        name=f"accepted_values_{column}",
+        kind="accepted_values",
+        severity=severity,
+        column=column,
+        values=tuple(values),
+    )
 
 
-def unique(column: str) -> ValueCheck:
+def unique(column: str, severity: str = ERROR) -> Unique:
     """No non-null value of ``column`` occurs twice."""
-    present = f"{column} IS NOT NULL"
-    return ValueCheck(f"unique_{column}", "unique", present, columns=(column,), allowed_rows=1)
+    name = f"unique_{column}"
+    return Unique(name=name, kind="unique", severity=severity, columns=(column,), ignore_nulls=True)
 
 
-def unique_combination(*columns: str) -> ValueCheck:
+def unique_combination(*columns: str, severity: str = ERROR) -> Unique:
     """No combination of ``columns`` occurs twice, nulls being equal."""
-    return ValueCheck(f"unique_{'_'.join(columns)}", "unique", columns=columns, allowed_rows=1)
+    name = f"unique_{'_'.join(columns)}"
+    return Unique(name=name, kind="unique", severity=severity, columns=columns)
 
 
-def unique_per_month(column: str, month: str = "date_month") -> ValueCheck:
-    """No value of ``column``, null included, occurs twice in the calendar month of ``month``."""
+def unique_per_month(column: str, month: str = "date_month", severity: str = ERROR) -> Check:
+    """No value of ``column``, null included, occurs twice in a calendar month."""
     name = f"unique_{column}_{month}"
-    return _MonthlyValueCheck(name, "unique", columns=(column, month), allowed_rows=1)
+    return UniquePerMonth(name=name, kind="unique", severity=severity, column=column, month=month)
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()) -> DataFrame:
     """The failures of all checks under their ``check_name``. Row-level checks share one scan."""
-    parts = [
-        check.failures(rows, scope).selectExpr(f"{text_literal(check.name)} AS check_name", "*")
-        for check in checks
-        if isinstance(check, ValueCheck)
-    ]
-    conditions = {c.name: f"({c.fails_when})" for c in checks if not isinstance(c, ValueCheck)}
-    if conditions:
-        failed = rows.where(" OR ".join(conditions.values()))
-        parts.insert(0, failed.selectExpr(f"explode({labels_met(conditions)}) AS check_name", "*"))
+    parts = []
+    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
+        failed = rows.where(" OR ".join(f"({check.fails_when})" for check in row_checks))
+        names = F.array(*(F.when(F.expr(check.fails_when), check.name) for check in row_checks))
+        parts.append(failed.select(F.explode(F.array_compact(names)).alias("check_name"), "*"))
+    for check in checks:
+        if not isinstance(check, RowCheck):
+            name = F.lit(check.name).alias("check_name")
+            parts.append(check.failures(rows, scope).select(name, "*"))
     return union_all(parts)
 
 
-def check_results(failures: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of failures and its status: ``pass`` or its severity."""
-    listed = ", ".join(f"({text_list([c.name, c.kind, c.severity])})" for c in checks)
-    declared = failures.sparkSession.sql(f"VALUES {listed} AS (check_name, check_kind, severity)")
-    counts = summarize(failures, ["check_name"], "count(*) AS failures")
-    return declared.join(counts, "check_name", "left").selectExpr(
-        *declared.columns,
-        "coalesce(failures, 0) AS failures",
-        "if(failures IS NULL, 'pass', severity) AS status",
+def check_results(failures: DataFrame, suites: Mapping[str, Sequence[Check]]) -> DataFrame:
+    """One row per check with its number of failures and its status: ``pass`` or its severity.
+
+    ``suites`` lists the checks by model. Each failure has a ``model_name`` and a ``check_name``.
+    """
+    declared = literal_table(
+        failures.sparkSession,
+        "model_name string, check_name string, check_kind string, severity string",
+        ((model, c.name, c.kind, c.severity) for model, checks in suites.items() for c in checks),
     )
+    check = ["model_name", "check_name"]
+    counts = failures.groupBy(*check).agg(F.count("*").alias("failures"))
+    status = F.when(F.col("failures") > 0, F.col("severity")).otherwise(PASS)
+    return declared.join(counts, check, "left").fillna({"failures": 0}).withColumn("status", status)
 
 
 def enforce(results: DataFrame) -> None:
     """Raise ``ChecksFailed`` if any of the results has the status ``error``; warnings pass."""
-    failed = results.where(f"status = '{ERROR}'").collect()
+    failed = results.where(F.col("status") == ERROR).collect()
     if failed:
-        raise ChecksFailed("; ".join(f"{row.check_name}: {row.failures}" for row in failed))
+        findings = (f"{row.model_name}.{row.check_name}: {row.failures}" for row in failed)
+        raise ChecksFailed("; ".join(sorted(findings)))

@@ -1,67 +1,62 @@
 """Subscriptions that are in an export more than once, openly or behind a damaged id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from runrate.functions.dates import date_month
 from runrate.functions.money import unrounded
-from runrate.models.calendar import DATE_MONTH, horizon_of, live_spans
+from runrate.models.calendar import horizon_of, live_spans
 from runrate.operators.intervals import each_period, to_steps
-from runrate.operators.relational import assign, lookup, summarize
-from runrate.schemas import STAGED_COLUMNS
+from runrate.operators.relational import lookup
+from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 
-KEPT_TABLE = "deduplicated_subscriptions"
 DISCARDED_TABLE = "discarded_subscriptions"
 
-_ID = ["subscription_id"]
-_WHOLE_ROW = f"struct({', '.join(STAGED_COLUMNS)})"
-
 # An intact id is 32 hex digits, of which masking replaces at most three. Of its four blocks of
 # eight, one therefore always survives.
 _ID_LENGTH, _MAX_MASKED, _BLOCK_LENGTH = 32, 3, 8
+_NOT_HEX = "[^0-9a-f]"
 
 
 def repeated_months(staged: DataFrame) -> DataFrame:
     """Ids, null being one, and months in which more than one of their rows is live."""
-    counts = summarize(staged, _ID, "count(*) AS copies")
-    suspects = lookup(staged, counts.where("copies > 1"), _ID, "left_semi")
+    suspects = lookup(staged, _repeated_ids(staged), SUBSCRIPTION, "left_semi")
     spans = live_spans(suspects, horizon_of(staged))
-    steps = to_steps(spans, _ID, n_records="1", arr=unrounded("arr_usd"))
-    return each_period(steps.where("n_records > 1")).selectExpr(
-        "subscription_id", DATE_MONTH, "n_records", "double(arr) AS total_arr"
+    steps = to_steps(spans, SUBSCRIPTION, n_records=F.lit(1), total_arr=unrounded("arr_usd"))
+    return each_period(steps.where("n_records > 1")).select(
+        "subscription_id", date_month(), "n_records", "total_arr"
     )
 
 
-def latest_per_id(staged: DataFrame) -> DataFrame:
-    """The most recently closed row of each id, and its number of ``copies``.
+def deduplicate(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Return the most recently closed row of each id with the id's number of ``copies``.
 
-    The other values break ties, so the choice doesn't depend on the order of the rows.
+    The other values break ties, so the choice doesn't depend on the order of the rows. Rows that
+    lose, or have no id, are stored for review: identical ones once, with their ``copies``.
     """
-    winners = summarize(
-        staged.where("subscription_id IS NOT NULL"),
-        _ID,
-        f"max(struct(deal_close_date, {_WHOLE_ROW} AS whole)).whole AS kept",
-        "count(*) AS copies",
+    whole_row = F.struct(*STAGED_COLUMNS)
+    repeated = _repeated_ids(staged)
+    contested = materialize(lookup(staged, repeated, SUBSCRIPTION, "left_semi"))
+    winners = (
+        contested.where("subscription_id IS NOT NULL")
+        .groupBy(*SUBSCRIPTION)
+        .agg(
+            F.max_by(whole_row, F.struct("deal_close_date", whole_row)).alias("kept"),
+            F.count("*").alias("copies"),
+        )
     )
-    return winners.selectExpr("kept.*", "copies")
-
-
-def discarded_rows(staged: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows that lost to a kept one or have no id, each with the ``copies`` set aside."""
-    contested = kept.where("copies > 1").selectExpr(*_ID, f"{_WHOLE_ROW} AS kept")
-    rivals = lookup(staged, contested, _ID, "left")
-    return summarize(
-        rivals.where("kept IS NOT NULL OR subscription_id IS NULL"),
-        list(STAGED_COLUMNS),
-        f"count(*) - int(bool_or({_WHOLE_ROW} <=> kept)) AS copies",
-    ).where("copies > 0")
-
+    was_kept = F.bool_or(whole_row.eqNullSafe(F.col("kept"))).cast("int")
+    discarded = (
+        lookup(contested, winners.drop("copies"), SUBSCRIPTION, "left")
+        .groupBy(*STAGED_COLUMNS)
+        .agg((F.count("*") - was_kept).alias("copies"))
+    )
+    warehouse.table(DISCARDED_TABLE).replace(discarded.where("copies > 0"))
 
-def deduplicate(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Store one row per id, and beside it everything else for review. Returns the kept rows."""
-    kept = warehouse.table(KEPT_TABLE).replace(latest_per_id(staged))
-    warehouse.table(DISCARDED_TABLE).replace(discarded_rows(staged, kept))
-    return kept
+    single = lookup(staged, repeated, SUBSCRIPTION, "left_anti").withColumn("copies", F.lit(1))
+    return single.unionByName(winners.select("kept.*", "copies"))
 
 
 def masked_id_matches(raw: DataFrame) -> DataFrame:
@@ -70,41 +65,43 @@ def masked_id_matches(raw: DataFrame) -> DataFrame:
     Ids are never compared pairwise. A surviving block tells an intact id which patterns of damage
     are worth trying; it is blanked in those places and then matched by plain equality.
     """
-    ids = raw.where(f"account_id IS NOT NULL AND length(subscription_id) = {_ID_LENGTH}")
-    is_damaged = "subscription_id RLIKE '[^0-9a-f]'"
+    own_id = F.col("subscription_id")
+    ids = raw.where(F.isnotnull("account_id") & (F.length(own_id) == _ID_LENGTH))
     masked = materialize(
-        ids.where(is_damaged)
-        .selectExpr(
+        ids.where(own_id.rlike(_NOT_HEX))
+        .select(
             "account_id",
-            "subscription_id AS masked_id",
-            "regexp_replace(subscription_id, '[^0-9a-f]', '?') AS blanked",
-            "regexp_count(subscription_id, '[^0-9a-f]') AS masked_chars",
+            own_id.alias("masked_id"),
+            F.regexp_replace(own_id, _NOT_HEX, "?").alias("blanked"),
+            F.regexp_count(own_id, F.lit(_NOT_HEX)).alias("masked_chars"),
         )
-        .where(f"masked_chars <= {_MAX_MASKED}")
+        .where(F.col("masked_chars") <= _MAX_MASKED)
         .distinct()
     )
-    patterns = masked.selectExpr(
+
+    blanked, places = F.col("blanked"), F.sequence(F.lit(1), F.lit(_ID_LENGTH))
+    patterns = masked.select(
         "account_id",
-        f"filter({_blocks('blanked')}, block -> NOT contains(block, '?'))[0] AS block",
-        f"filter(sequence(1, {_ID_LENGTH}), i -> substr(blanked, i, 1) = '?') AS places",
+        F.get(F.filter(_blocks(blanked), lambda block: ~block.contains("?")), 0).alias("block"),
+        F.filter(places, lambda place: F.substring(blanked, place, 1) == "?").alias("places"),
     ).distinct()
-    intact = ids.where(f"NOT {is_damaged}").selectExpr(
-        "account_id",
-        "subscription_id AS candidate_id",
-        f"explode({_blocks('subscription_id')}) AS block",
+    intact = ids.where(~own_id.rlike(_NOT_HEX)).withColumn("block", F.explode(_blocks(own_id)))
+    same_damage = F.aggregate("places", own_id, lambda text, at: F.overlay(text, F.lit("?"), at))
+    candidates = lookup(intact, patterns, ["account_id", "block"]).select(
+        "account_id", own_id.alias("candidate_id"), same_damage.alias("blanked")
     )
-    candidates = lookup(intact, patterns, ["account_id", "block"]).selectExpr(
-        "account_id",
-        "candidate_id",
-        "aggregate(places, candidate_id, (id, i) -> overlay(id PLACING '?' FROM i)) AS blanked",
-    )
-    return lookup(masked, candidates.distinct(), ["account_id", "blanked"], "left").selectExpr(
+    return lookup(masked, candidates.distinct(), ["account_id", "blanked"], "left").select(
         "account_id", "masked_id", "candidate_id", "masked_chars"
     )
 
 
-def _blocks(text: str) -> str:
+def _repeated_ids(staged: DataFrame) -> DataFrame:
+    """The ids that don't name exactly one row: those that occur again, and null."""
+    counts = staged.groupBy(*SUBSCRIPTION).count()
+    return materialize(counts.where("count > 1 OR subscription_id IS NULL").drop("count"))
+
+
+def _blocks(text: Column) -> Column:
     """An array of an id's blocks, each prefixed with its number."""
     starts = enumerate(range(1, _ID_LENGTH, _BLOCK_LENGTH))
-    blocks = (f"'{number}' || substr({text}, {start}, {_BLOCK_LENGTH})" for number, start in starts)
-    return f"array({', '.join(blocks)})"
+    return F.array(*(F.concat(F.lit(str(no)), text.substr(at, _BLOCK_LENGTH)) for no, at in starts))

@@ -1,46 +1,35 @@
 """Getting to know an export: column profiles, implausible prices and samples for auditors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.labels import text_list
 from runrate.operators.order_statistics import exact_median
-from runrate.operators.relational import assign, lookup, so_far, summarize, top_rows, union_all
+from runrate.operators.relational import lookup, so_far, top_rows, union_all
 from runrate.sources.scratch import materialize
 
-_PEERS = ["product_line", "start_year"]
+_PEERS = ("product_line", "start_year")
+_SAMPLED = ("account_id", "subscription_id", "start_date", "end_date", "arr_usd")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values, the commonest value's count and the longest text.
 
-    One scan counts the values of all columns, as one grouping set each.
+    Each column is counted on its own, so a columnar table is still read only once in all.
     """
-    columns = [f"`{name}`" for name in table.columns]
-    texts = [f"`{name}`" for name, data_type in table.dtypes if data_type == "string"]
-    position = " ".join(f"WHEN grouping({name}) = 0 THEN {i}" for i, name in enumerate(columns))
-    values = table.groupingSets([[F.expr(name)] for name in columns], *map(F.expr, columns)).agg(
-        F.expr(f"CASE {position} END AS column_no"), F.expr("count(*) AS occurrences")
-    )
-    # Within a grouping set, all columns but the counted one are null.
-    counted = values.selectExpr(
-        "column_no",
-        "occurrences",
-        f"{' AND '.join(f'{name} IS NULL' for name in columns)} AS is_null",
-        f"length(coalesce({', '.join([*texts, 'string(NULL)'])})) AS text_length",
-    )
-    every_column = table.sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id) AS column_no", "0L AS occurrences", "true AS is_null"
-    )
-    return summarize(
-        union_all([counted, every_column]),
-        [f"array({text_list(table.columns)})[column_no] AS column_name"],
-        "sum(occurrences) AS row_count",
-        "sum(if(is_null, occurrences, 0)) AS null_count",
-        "count_if(NOT is_null) AS distinct_count",
-        "max(if(is_null, 0, occurrences)) AS top_count",
-        "max(text_length) AS max_length",
-    )
+
+    def profile(name: str, data_type: str) -> DataFrame:
+        counts = table.groupBy(table[name].alias("value")).agg(F.count("*").alias("n"))
+        text = F.col("value") if data_type == "string" else F.lit(None).cast("string")
+        return counts.select(
+            F.lit(name).alias("column_name"),
+            F.expr("coalesce(sum(n), 0) AS row_count"),
+            F.expr("coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("coalesce(max(n) FILTER (WHERE value IS NOT NULL), 0) AS top_count"),
+            F.max(F.length(text)).alias("max_length"),
+        )
+
+    return union_all(profile(name, data_type) for name, data_type in table.dtypes)
 
 
 def seat_price_outliers(staged: DataFrame, factor: float = 10) -> DataFrame:
@@ -48,19 +37,20 @@ def seat_price_outliers(staged: DataFrame, factor: float = 10) -> DataFrame:
 
     Peers are the paid subscriptions of the same product line that start in the same year.
     """
-    prices = staged.where("arr_usd > 0 AND subscription_quantity > 0").selectExpr(
+    prices = staged.where("arr_usd > 0 AND subscription_quantity > 0").select(
         "account_id",
         "subscription_id",
         "product_line",
-        "year(start_date) AS start_year",
-        "try_divide(arr_usd, subscription_quantity) AS seat_price",
+        F.year("start_date").alias("start_year"),
+        F.try_divide("arr_usd", "subscription_quantity").alias("seat_price"),
     )
     medians = materialize(exact_median(prices, _PEERS, "seat_price"))
+    price, median = F.col("seat_price"), F.col("peer_median")
+    direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        lookup(prices, medians, _PEERS)
-        .where(f"seat_price > median * {factor}D OR seat_price < median / {factor}D")
-        .withColumnRenamed("median", "peer_median")
-        .selectExpr("*", "if(seat_price > peer_median, 'high', 'low') AS direction")
+        lookup(prices, medians.withColumnRenamed("median", "peer_median"), _PEERS)
+        .withColumn("direction", direction)
+        .where("direction IS NOT NULL")
     )
 
 
@@ -72,25 +62,26 @@ def audit_sample(staged: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     with n copies left, the next one comes n times as fast. This gives each copy the same chance as
     any other row, whatever the order of the input.
     """
-    shown = ["account_id", "subscription_id", "start_date", "end_date", "arr_usd"]
-    identity = [*_PEERS, *shown]
-
-    def wait(copy_no: str) -> str:
-        bits = f"shiftrightunsigned(xxhash64({seed}, {copy_no}, {', '.join(identity)}), 12)"
-        return f"-ln((double({bits}) + 0.5) / {2**52}) / (copies - {copy_no} + 1)"
-
-    rows = assign(staged, start_year="year(start_date)")
-    groups = assign(summarize(rows, identity, "count(*) AS copies"), arrival=wait("1L"))
-    in_order = ", ".join(["arrival", *shown])
-    contenders = top_rows(groups, _PEERS, in_order, size).selectExpr(
-        *identity, "copies", f"explode(sequence(1L, least(copies, {size}))) AS copy_no"
+    identity, first_come = [*_PEERS, *_SAMPLED], ["arrival", *_SAMPLED]
+
+    def wait_for(copy_no: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy_no, *identity), 12)
+        uniform = (bits + 0.5) / 2.0**52
+        return -F.log(uniform) / (F.col("copies") - copy_no + 1)
+
+    rows = staged.withColumn("start_year", F.year("start_date"))
+    groups = rows.groupBy(*identity).agg(F.count("*").alias("copies"))
+    leaders = top_rows(groups.withColumn("arrival", wait_for(F.lit(1))), _PEERS, first_come, size)
+
+    copy_numbers = F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int"))
+    arrivals = leaders.withColumn("copy_no", F.explode(copy_numbers)).withColumn(
+        "arrival", F.sum(wait_for(F.col("copy_no"))).over(so_far(identity, "copy_no"))
     )
-    arrivals = assign(contenders, arrival=f"sum({wait('copy_no')}) {so_far(identity, 'copy_no')}")
-    strata = summarize(rows, _PEERS, "count(*) AS stratum_rows")
-    return lookup(top_rows(arrivals, _PEERS, in_order, size), strata, _PEERS).selectExpr(
+    strata = rows.groupBy(*_PEERS).agg(F.count("*").alias("stratum_rows"))
+    return lookup(top_rows(arrivals, _PEERS, first_come, size), strata, _PEERS).select(
         *_PEERS,
-        "place AS draw_no",
+        F.col("place").alias("draw_no"),
         "stratum_rows",
-        f"stratum_rows / least(stratum_rows, {size}) AS weight",
-        *shown,
+        (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight"),
+        *_SAMPLED,
     )

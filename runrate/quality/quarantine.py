@@ -9,26 +9,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.labels import text_literal
+from runrate.functions.dates import date_month
 from runrate.functions.money import unrounded
-from runrate.functions.validity import CLOSED_LATE, INVERTED_DATES, NEGATIVE_ARR, PAID
-from runrate.models.calendar import DATE_MONTH, month_spans
+from runrate.functions.validity import CLOSED_LATE, INVERTED_DATES, NEGATIVE_ARR, is_paid
+from runrate.models.calendar import month_spans
 from runrate.models.staging import with_staged_names
 from runrate.operators.actions import concurrently
 from runrate.operators.intervals import period_totals, to_steps
-from runrate.operators.relational import assign, summarize, union_all
-from runrate.quality.checks import WARN, Check, failing_rows
-from runrate.schemas import STAGED_SCHEMA
-from runrate.sources.tables import empty_table
+from runrate.operators.relational import union_all
+from runrate.quality.checks import WARN, Check, RowCheck, failing_rows
+from runrate.schemas import ACCOUNT, STAGED_SCHEMA
+from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Table, Warehouse
 
 QUARANTINE_TABLE = "stg_subscriptions_quarantine"
 QUARANTINE_SCHEMA = f"quarantine_reason string, {STAGED_SCHEMA}"
 
 
-def source_rule(name: str, broken_when: str) -> Check:
-    """A rule for raw rows, stated over the staged column names."""
-    return Check(name, "source_rule", broken_when, WARN)
+def source_rule(name: str, broken_when: str) -> RowCheck:
+    """A rule for raw rows. ``broken_when`` is SQL over the staged column names."""
+    return RowCheck(name=name, kind="source_rule", severity=WARN, fails_when=broken_when)
 
 
 DATE_RULE = source_rule("assert_valid_subscription_dates", INVERTED_DATES)
@@ -40,28 +40,37 @@ SOURCE_RULES = (DATE_RULE, ARR_RULE)
 ALL_RULES = (*SOURCE_RULES, LATE_CLOSE_RULE)
 
 
+def quarantined(rows: DataFrame, rules: Sequence[Check] = SOURCE_RULES) -> DataFrame:
+    """Rows under their staged names, once for each rule that they break as ``quarantine_reason``."""
+    return failing_rows(rows, rules).withColumnRenamed("check_name", "quarantine_reason")
+
+
 def audit_table(warehouse: Warehouse, name: str) -> Table:
     """Where the failing rows of a rule, or of a model's checks, are stored."""
     return warehouse.table(f"audit/{name}")
 
 
-def audit_rules(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES) -> None:
-    """Replace each rule's audit table with the raw rows that break it, their ARR as delivered."""
+def audit_rules(
+    warehouse: Warehouse, raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES
+) -> DataFrame:
+    """Replace each rule's audit table with the raw rows that break it, and return them all."""
     rows = with_staged_names(raw)
-    concurrently(
-        warehouse.spark,
-        (partial(audit_table(warehouse, rule.name).replace, rule.failures(rows)) for rule in rules),
-    )
+
+    def audit(rule: Check) -> None:
+        audit_table(warehouse, rule.name).replace(rule.failures(rows))
+
+    concurrently(warehouse.spark, *(partial(audit, rule) for rule in rules))
+    return combine_audits(warehouse, rules)
 
 
-def read_quarantine(warehouse: Warehouse, rules: Sequence[Check] = ALL_RULES) -> DataFrame:
-    """The stored audit tables side by side; a row that breaks two rules appears twice."""
+def combine_audits(warehouse: Warehouse, rules: Sequence[Check] = ALL_RULES) -> DataFrame:
+    """Stack the audit tables of those rules that have one. A row appears once per broken rule."""
     audits = [
-        table.read().selectExpr(f"{text_literal(rule.name)} AS quarantine_reason", "*")
+        table.read().select(F.lit(rule.name).alias("quarantine_reason"), "*")
         for rule in rules
         if (table := audit_table(warehouse, rule.name)).exists()
     ]
-    return union_all(audits) if audits else empty_table(warehouse.spark, QUARANTINE_SCHEMA)
+    return union_all(audits) if audits else literal_table(warehouse.spark, QUARANTINE_SCHEMA)
 
 
 def hidden_arr(raw: DataFrame) -> DataFrame:
@@ -69,29 +78,35 @@ def hidden_arr(raw: DataFrame) -> DataFrame:
 
     ``accounts_at_zero`` are those that look inactive because nothing else covers their month.
     """
-    upright = assign(
-        with_staged_names(raw),
-        is_hidden=INVERTED_DATES,
-        start_date=f"if({INVERTED_DATES}, end_date, start_date)",
-        end_date=f"if({INVERTED_DATES}, start_date, end_date)",
+    is_hidden, start, end = F.col("is_hidden"), F.col("start_date"), F.col("end_date")
+    upright = (
+        with_staged_names(raw)
+        .where("account_id IS NOT NULL")
+        .withColumn("is_hidden", F.expr(INVERTED_DATES))
+        .withColumns(
+            {
+                "start_date": F.when(is_hidden, end).otherwise(start),
+                "end_date": F.when(is_hidden, start).otherwise(end),
+            }
+        )
     )
     accounts = to_steps(
-        month_spans(upright.where(f"account_id IS NOT NULL AND {PAID}")),
-        ["account_id"],
-        hidden="int(is_hidden)",
-        visible="int(NOT is_hidden)",
-        arr=f"if(is_hidden, {unrounded('arr_usd')}, 0)",
+        month_spans(upright.where(is_paid())),
+        ACCOUNT,
+        hidden=is_hidden,
+        visible=~is_hidden,
+        arr=unrounded(F.when(is_hidden, F.col("arr_usd"))),
     )
     months = period_totals(
         accounts.where("hidden > 0"),
         [],
-        hidden_rows="hidden",
-        arr="arr",
-        accounts="1",
-        accounts_at_zero="int(visible = 0)",
+        hidden_rows=F.col("hidden"),
+        hidden_arr=unrounded("arr"),
+        accounts=F.lit(1),
+        accounts_at_zero=F.col("visible") == 0,
     )
-    return months.where("accounts > 0").selectExpr(
-        DATE_MONTH, "hidden_rows", "double(arr) AS hidden_arr", "accounts", "accounts_at_zero"
+    return months.where("accounts > 0").select(
+        date_month(), "hidden_rows", "hidden_arr", "accounts", "accounts_at_zero"
     )
 
 
@@ -100,25 +115,26 @@ def quarantine_aging(extracts: DataFrame, rules: Sequence[Check] = SOURCE_RULES)
 
     The state, as of the latest extract, is ``open``, ``repaired``, or ``gone`` if the id has left.
     """
-    latest = extracts.selectExpr("max(extract_date)").scalar()
+    latest = extracts.select(F.max("extract_date")).scalar()
     rows = with_staged_names(extracts).where("subscription_id IS NOT NULL")
-    cases = summarize(
-        failing_rows(rows, rules),
-        ["subscription_id", "check_name AS quarantine_reason"],
-        "min(extract_date) AS first_failed",
-        "max(extract_date) AS last_failed",
-        "int(count(DISTINCT extract_date)) AS extracts_failed",
+    cases = (
+        quarantined(rows, rules)
+        .groupBy("subscription_id", "quarantine_reason")
+        .agg(
+            F.min("extract_date").alias("first_failed"),
+            F.max("extract_date").alias("last_failed"),
+            F.count_distinct("extract_date").cast("int").alias("extracts_failed"),
+        )
     )
-    present = summarize(
-        rows.where(F.col("extract_date") == latest), ["subscription_id"], "count(*) AS latest_rows"
+    present = (
+        rows.where(F.col("extract_date") == latest)
+        .select("subscription_id", F.lit(True).alias("is_present"))
+        .distinct()
     )
-    followed = cases.withColumn("latest", latest).join(present, "subscription_id", "left")
-    return followed.selectExpr(
+    is_open = F.col("last_failed") == latest
+    state = F.when(is_open, "open").when(F.col("is_present"), "repaired").otherwise("gone")
+    return cases.join(present, "subscription_id", "left").select(
         *cases.columns,
-        """CASE
-            WHEN last_failed = latest THEN 'open'
-            WHEN latest_rows > 0 THEN 'repaired'
-            ELSE 'gone'
-        END AS state""",
-        "if(last_failed = latest, datediff(latest, first_failed), NULL) AS age_days",
+        state.alias("state"),
+        F.when(is_open, F.datediff("last_failed", "first_failed")).alias("age_days"),
     )

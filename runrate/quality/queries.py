@@ -1,14 +1,13 @@
 """The data quality jobs, run over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runrate.functions.labels import text_literal
-from runrate.functions.validity import CLEAN
+from runrate.functions.validity import is_clean
 from runrate.models import reports
-from runrate.models.staging import read_staged
-from runrate.operators.relational import assign, union_all
+from runrate.models.staging import read_raw, read_staged
 from runrate.quality import duplicates, profiling, quarantine, reconciliation, remediation, suites
-from runrate.quality.checks import failing_rows
+from runrate.quality.checks import enforce
 from runrate.sources.tables import read_table
 from runrate.sources.warehouse import Warehouse
 
@@ -16,156 +15,210 @@ from runrate.sources.warehouse import Warehouse
 def quarantine_records(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Audit the raw rows against the source rules, and list the failures with their reason."""
+    """The ingestion team's work list: raw rows with inverted dates or negative ARR.
+
+    Each rule's failures replace its audit table. The result stacks all audit tables in the
+    warehouse, with the rule as ``quarantine_reason`` and the values as they were delivered.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine.audit_rules(warehouse, read_table(spark, data_dir, "raw_subscriptions"))
-    return quarantine.read_quarantine(warehouse)
+    quarantine.audit_rules(warehouse, read_raw(spark, data_dir))
+    return quarantine.combine_audits(warehouse)
 
 
 def late_close_quarantine(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Add deals that were closed after their start to the quarantine, and list them."""
-    warehouse, rules = Warehouse(spark, warehouse_dir), [quarantine.LATE_CLOSE_RULE]
-    quarantine.audit_rules(warehouse, read_table(spark, data_dir, "raw_subscriptions"), rules)
-    return assign(
-        quarantine.read_quarantine(warehouse, rules),
-        days_late="datediff(deal_close_date, start_date)",
-        still_staged=f"{CLEAN} IS TRUE",
+    """Add deals that were signed after their start to the quarantine, and list them.
+
+    The rule is off by default and takes nothing out of staging. ``days_late`` says how far a deal
+    was backdated, and ``still_staged`` whether it counts as revenue all the same.
+    """
+    failures = quarantine.audit_rules(
+        Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), [quarantine.LATE_CLOSE_RULE]
+    )
+    return failures.withColumns(
+        {
+            "days_late": F.datediff("deal_close_date", "start_date"),
+            "still_staged": is_clean().eqNullSafe(True),
+        }
     )
 
 
 def bi_quarantine_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the stored quarantine's records by reason, auditing first only if there is none."""
+    """The size of the stored quarantine by reason, largest first.
+
+    The export is audited only if the warehouse has no audit table yet.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not any(quarantine.audit_table(warehouse, r.name).exists() for r in quarantine.ALL_RULES):
-        quarantine.audit_rules(warehouse, read_table(spark, data_dir, "raw_subscriptions"))
-    return reports.quarantine_counts(quarantine.read_quarantine(warehouse))
+    audits = (quarantine.audit_table(warehouse, rule.name) for rule in quarantine.ALL_RULES)
+    if not any(audit.exists() for audit in audits):
+        quarantine.audit_rules(warehouse, read_raw(spark, data_dir))
+    return reports.quarantine_counts(quarantine.combine_audits(warehouse))
 
 
 def quarantine_arr_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly ARR, and the accounts, that rows with inverted dates hide."""
-    return quarantine.hidden_arr(read_table(spark, data_dir, "raw_subscriptions"))
+    """What inverted dates cost the reports, assuming that start and end were merely swapped.
+
+    Per month: the paid rows and the ARR that are missing, their accounts, and how many of those
+    accounts have nothing else running and so look as if they had left.
+    """
+    return quarantine.hidden_arr(read_raw(spark, data_dir))
 
 
 def quarantine_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each subscription has been in quarantine across extracts, and whether it left."""
+    """How long faults stay in the billing system, followed through the extracts.
+
+    One row per subscription and rule that it ever broke, with the extracts in which it did, and
+    whether it is now open (and for how many days), repaired or gone.
+    """
     return quarantine.quarantine_aging(read_table(spark, data_dir, "subscription_extracts"))
 
 
 def quarantine_remediation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply confirmed fixes to quarantined rows, release the valid ones and list each outcome."""
-    outcomes = remediation.remediate(
-        Warehouse(spark, warehouse_dir),
-        read_table(spark, data_dir, "raw_subscriptions"),
-        read_table(spark, data_dir, "subscription_fixes"),
-    )
-    return outcomes.selectExpr(
+    """Apply the ingestion team's latest fix to each quarantined row, and list the outcomes.
+
+    Rows that are valid afterwards join the warehouse's staged table. Voided ones are dropped, and
+    those without a fix or with an insufficient one stay in its quarantine table.
+    """
+    fixes = read_table(spark, data_dir, "subscription_fixes")
+    warehouse = Warehouse(spark, warehouse_dir)
+    return remediation.remediate(warehouse, read_raw(spark, data_dir), fixes).select(
         "account_id", "subscription_id", "fix_id", "outcome", "start_date", "end_date", "arr_usd"
     )
 
 
 def staging_check_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Run the source rules and staging checks, store their failures and report each one."""
-    raw = read_table(spark, data_dir, "raw_subscriptions")
-    results = suites.audit_staging(Warehouse(spark, warehouse_dir), raw)
+    """Run the two source rules and the twelve staging checks, and report each one's failures.
+
+    The failing rows replace the warehouse's audit tables. A check's status is pass, warn or error.
+    With ``strict``, an error raises ``ChecksFailed`` once all checks have run; warnings never do.
+    """
+    results = suites.audit_staging(Warehouse(spark, warehouse_dir), read_raw(spark, data_dir))
+    if strict:
+        enforce(results)
     return results.drop("model_name", "check_kind")
 
 
 def model_check_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Check the monthly models, store their failures and report them by model and kind."""
+    """Build the four monthly models, run their 24 checks and report them by model and kind.
+
+    The checks look for nulls, repeated keys, negative ARR and unknown categories. Their failing
+    rows replace the warehouse's audit tables. With ``strict``, any failure raises ``ChecksFailed``.
+    """
     models = suites.monthly_models(read_staged(spark, data_dir))
     results = suites.audit_models(Warehouse(spark, warehouse_dir), models)
+    if strict:
+        enforce(results)
     return suites.results_by_kind(results, models)
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged rows that lack a required value, once for each such column."""
-    failures = failing_rows(read_staged(spark, data_dir), suites.REQUIRED_VALUES)
-    named = failures.selectExpr("replace(check_name, 'not_null_') AS column_name", "*")
-    return named.drop("check_name")
+    """Staged rows without an account, id, quantity, product line or status.
+
+    A row is listed once for each value that it lacks, under that ``column_name``.
+    """
+    return suites.missing_values(read_staged(spark, data_dir))
 
 
 def duplicate_subscription_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that more than one staged row holds."""
+    """Ids that more than one staged row holds, with the number of those rows."""
     return suites.UNIQUE_ID.failures(read_staged(spark, data_dir))
 
 
 def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged product lines and statuses outside their allowed lists, with their row counts."""
-    staged = read_staged(spark, data_dir)
-    return union_all(
-        check.failures(staged).selectExpr(
-            f"{text_literal(column)} AS column_name", f"{column} AS found_value", "n_records"
-        )
-        for check in suites.ALLOWED_VALUES
-        for column in check.columns
-    )
+    """Staged product lines and statuses that aren't on their lists, with their number of rows.
+
+    Text is compared as it is, so this also finds other case, padding and look-alike letters.
+    """
+    return suites.unlisted_values(read_staged(spark, data_dir))
 
 
 def duplicate_subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions that are counted more than once in a month, and the ARR involved."""
+    """The months in which one subscription id is live more than once, which inflates ARR.
+
+    Each row has the number of rows involved and their total ARR. Missing ids count as one id.
+    """
     return duplicates.repeated_months(read_staged(spark, data_dir))
 
 
 def subscription_dedup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the most recently closed row of each id, and store the others for review."""
+    """The staged subscriptions with one row per id: the one that was signed last.
+
+    The other rows, and rows without an id, are stored in ``discarded_subscriptions``.
+    """
     return duplicates.deduplicate(Warehouse(spark, warehouse_dir), read_staged(spark, data_dir))
 
 
 def masked_id_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids damaged by masking, with the intact ids of their account that they may duplicate."""
-    return duplicates.masked_id_matches(read_table(spark, data_dir, "raw_subscriptions"))
+    """Duplicates that a uniqueness check misses because masking has altered the id.
+
+    An id with up to three characters that aren't hex digits is listed with every intact id of its
+    account that agrees in all other places, or with null if there is none.
+    """
+    return duplicates.masked_id_matches(read_raw(spark, data_dir))
 
 
 def row_reconciliation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count raw rows by where they end up, and store those that end up nowhere."""
-    raw = read_table(spark, data_dir, "raw_subscriptions")
-    unaccounted = Warehouse(spark, warehouse_dir).table("unaccounted_subscriptions")
+    """Prove that no raw row is lost, by counting the rows by what became of them.
+
+    A row with a missing date or an unusable ARR is neither staged nor quarantined. Such rows are
+    stored in ``unaccounted_subscriptions``.
+    """
+    raw = read_raw(spark, data_dir)
+    unaccounted = Warehouse(spark, warehouse_dir).table(reconciliation.UNACCOUNTED_TABLE)
     unaccounted.replace(reconciliation.unaccounted_rows(raw))
     return reconciliation.fate_counts(raw)
 
 
 def uncounted_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid, valid subscriptions whose ARR never reaches the monthly fact, with the reason."""
+    """Paid, valid subscriptions that add nothing to the monthly fact, and why.
+
+    They have no account, or end before a month does, or are live only past the calendar's end.
+    """
     return reconciliation.uncounted_subscriptions(read_staged(spark, data_dir))
 
 
 def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that hold subscriptions but are missing from the customer list."""
-    return reconciliation.unknown_accounts(
-        read_table(spark, data_dir, "raw_subscriptions"), read_table(spark, data_dir, "accounts")
-    )
+    """Accounts that billing knows and the customer list doesn't, with their rows and dates."""
+    accounts = read_table(spark, data_dir, "accounts")
+    return reconciliation.unknown_accounts(read_raw(spark, data_dir), accounts)
 
 
 def status_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions whose status contradicts their end date on the day of the extract."""
+    """Subscriptions that an extract calls active after their end, or expired before it is over."""
     extracts = read_table(spark, data_dir, "subscription_extracts")
     return reconciliation.status_date_conflicts(extracts)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, skew and text length of every raw column."""
-    return profiling.column_profile(read_table(spark, data_dir, "raw_subscriptions"))
+    """A first look at an export: each column's nulls, distinct values, skew and longest text."""
+    return profiling.column_profile(read_raw(spark, data_dir))
 
 
 def seat_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions whose price per seat is over ten times, or under a tenth of, their peers'."""
+    """Likely typing errors in ARR, such as cents entered as dollars.
+
+    A subscription is listed if its price per seat is over ten times, or under a tenth of, the
+    exact median of its product line and start year.
+    """
     return profiling.seat_price_outliers(read_staged(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of staged rows from every product line and start year."""
+    """Twenty random staged rows per product line and start year, to check against the paperwork.
+
+    The same rows always give the same sample. ``weight`` is how many rows a drawn one stands for.
+    """
     return profiling.audit_sample(read_staged(spark, data_dir))

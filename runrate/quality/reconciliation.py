@@ -1,26 +1,34 @@
 """Where the rows and the revenue of an export go, and what contradicts other sources."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.validity import CLEAN, DESTINATION, INVERTED_DATES, NEGATIVE_ARR, PAID
+from runrate.functions.validity import (
+    INVERTED_DATES,
+    NEGATIVE_ARR,
+    destination,
+    is_clean,
+    is_paid,
+)
 from runrate.models.calendar import horizon_of, month_spans
 from runrate.models.staging import stage, with_staged_names
-from runrate.operators.relational import summarize
 
-_FATE = f"""CASE
-    WHEN {INVERTED_DATES} AND {NEGATIVE_ARR} THEN 'both_rules'
-    WHEN {INVERTED_DATES} THEN 'inverted_dates'
-    WHEN {NEGATIVE_ARR} THEN 'negative_arr'
-    WHEN {PAID} THEN 'paid'
-    WHEN {CLEAN} THEN 'free'
-    WHEN start_date IS NULL OR end_date IS NULL THEN 'missing_date'
-    ELSE 'unusable_arr'
-END"""
+UNACCOUNTED_TABLE = "unaccounted_subscriptions"
 
 
 def with_fate(raw: DataFrame) -> DataFrame:
     """Label each raw row with its ``destination`` and the ``fate`` that explains it."""
-    return with_staged_names(raw).selectExpr("*", f"{_FATE} AS fate", f"{DESTINATION} AS destination")
+    inverted, negative = F.expr(INVERTED_DATES), F.expr(NEGATIVE_ARR)
+    fate = (
+        F.when(inverted & negative, "both_rules")
+        .when(inverted, "inverted_dates")
+        .when(negative, "negative_arr")
+        .when(is_paid(), "paid")
+        .when(is_clean(), "free")
+        .when(F.isnull("start_date") | F.isnull("end_date"), "missing_date")
+        .otherwise("unusable_arr")
+    )
+    return with_staged_names(raw).withColumns({"fate": fate, "destination": destination()})
 
 
 def unaccounted_rows(raw: DataFrame) -> DataFrame:
@@ -30,56 +38,61 @@ def unaccounted_rows(raw: DataFrame) -> DataFrame:
 
 def fate_counts(raw: DataFrame) -> DataFrame:
     """Rows and accounts per fate; the rows add up to the whole export."""
-    return summarize(
-        with_fate(raw),
-        ["fate", "destination"],
-        "count(*) AS row_count",
-        "count(DISTINCT account_id) AS accounts",
+    return (
+        with_fate(raw)
+        .groupBy("fate", "destination")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("account_id").alias("accounts"))
     )
 
 
 def uncounted_subscriptions(staged: DataFrame) -> DataFrame:
     """Paid, valid rows whose ARR never reaches the monthly fact, with the reason."""
-    spans = month_spans(staged.where("arr_usd > 0")).withColumn("horizon", horizon_of(staged))
-    return spans.selectExpr(
-        "account_id",
-        "subscription_id",
-        "start_date",
-        "end_date",
-        "arr_usd",
-        """CASE
-            WHEN account_id IS NULL THEN 'no_account'
-            WHEN since = until THEN 'no_month_end'
-            WHEN since = horizon THEN 'last_month_only'
-        END AS reason""",
-    ).where("reason IS NOT NULL")
+    since = F.col("since")
+    reason = (
+        F.when(F.isnull("account_id"), "no_account")
+        .when(since == F.col("until"), "no_month_end")
+        .when(since == horizon_of(staged), "last_month_only")
+    )
+    return (
+        month_spans(staged.where("arr_usd > 0"))
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .select("account_id", "subscription_id", "start_date", "end_date", "arr_usd", "reason")
+    )
 
 
 def unknown_accounts(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts that hold subscriptions but are missing from the customer list."""
-    holders = summarize(
-        with_staged_names(raw).where("account_id IS NOT NULL"),
-        ["account_id"],
-        "count(*) AS raw_rows",
-        f"count_if({CLEAN}) AS clean_rows",
-        f"min(start_date) FILTER (WHERE {CLEAN}) AS first_start",
-        f"max(end_date) FILTER (WHERE {CLEAN}) AS last_end",
+    clean = is_clean()
+    holders = (
+        with_staged_names(raw)
+        .where("account_id IS NOT NULL")
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(clean).alias("clean_rows"),
+            F.min(F.when(clean, F.col("start_date"))).alias("first_start"),
+            F.max(F.when(clean, F.col("end_date"))).alias("last_end"),
+        )
     )
     return holders.join(accounts, "account_id", "left_anti")
 
 
 def status_date_conflicts(extracts: DataFrame) -> DataFrame:
     """Valid rows whose status contradicts their end date on the day of their extract."""
+    ended = F.expr("status = 'active' AND end_date < extract_date")
+    running = F.expr("status = 'expired' AND end_date >= extract_date")
+    kind = F.when(ended, "active_but_ended").otherwise("expired_but_running")
     return (
         stage(extracts)
-        .where("status = if(end_date < extract_date, 'active', 'expired')")
-        .selectExpr(
+        .where(ended | running)
+        .select(
             "extract_date",
             "account_id",
             "subscription_id",
             "end_date",
             "arr_usd",
-            "if(status = 'active', 'active_but_ended', 'expired_but_running') AS conflict_kind",
-            "abs(datediff(end_date, extract_date)) AS days_off",
+            kind.alias("conflict_kind"),
+            F.abs(F.datediff("end_date", "extract_date")).alias("days_off"),
         )
     )

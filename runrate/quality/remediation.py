@@ -1,20 +1,22 @@
 """Applying the ingestion team's fixes to quarantined rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.validity import BREAKS_RULE, CLEAN
+from runrate.functions.validity import INVERTED_DATES, NEGATIVE_ARR, breaks_rule, is_clean
 from runrate.models.staging import STAGED_TABLE, keep_clean, stage, with_staged_names
 from runrate.operators.actions import concurrently
-from runrate.operators.relational import assign, best_row, lookup
-from runrate.quality.checks import failing_rows
-from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, source_rule
-from runrate.schemas import STAGED_COLUMNS
-from runrate.sources.warehouse import Warehouse
+from runrate.operators.relational import best_row, lookup
+from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, quarantined, source_rule
+from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
+from runrate.sources.warehouse import Table, Warehouse
 
 OUTCOMES_TABLE = "remediation_outcomes"
 
 # A fix may mend the broken rule and leave a missing date or ARR. Such a row must not slip away.
-_STILL_INCOMPLETE = source_rule("incomplete_after_fix", f"{BREAKS_RULE} IS NOT TRUE")
+_STILL_INCOMPLETE = source_rule(
+    "incomplete_after_fix", f"({INVERTED_DATES} OR {NEGATIVE_ARR}) IS NOT TRUE"
+)
 
 
 def apply_fixes(raw: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -23,41 +25,48 @@ def apply_fixes(raw: DataFrame, fixes: DataFrame) -> DataFrame:
     The outcome is ``open`` without a fix, ``voided``, ``released`` if the corrected row is valid,
     or else ``still_invalid``.
     """
-    latest = best_row(fixes, ["subscription_id"], "submitted_at DESC, fix_id DESC")
-    answered = lookup(with_staged_names(raw).where(BREAKS_RULE), latest, ["subscription_id"], "left")
-    corrections = {
-        column: f"if(decision = 'void', {column}, coalesce(new_{column}, {column}))"
-        for column in ("start_date", "end_date", "arr_usd")
-    }
-    return assign(answered, **corrections).selectExpr(
-        *STAGED_COLUMNS,
-        "fix_id",
-        f"""CASE
-            WHEN fix_id IS NULL THEN 'open'
-            WHEN decision = 'void' THEN 'voided'
-            WHEN {CLEAN} THEN 'released'
-            ELSE 'still_invalid'
-        END AS outcome""",
+    is_void = F.col("decision") == "void"
+
+    def corrected(column: str) -> Column:
+        return F.when(is_void, F.col(column)).otherwise(F.coalesce(f"new_{column}", column))
+
+    latest = best_row(fixes, SUBSCRIPTION, [F.desc("submitted_at"), F.desc("fix_id")])
+    outcome = (
+        F.when(F.isnull("fix_id"), "open")
+        .when(is_void, "voided")
+        .when(is_clean(), "released")
+        .otherwise("still_invalid")
+    )
+    return (
+        lookup(with_staged_names(raw).where(breaks_rule()), latest, SUBSCRIPTION, "left")
+        .withColumns({name: corrected(name) for name in ("start_date", "end_date", "arr_usd")})
+        .select(*STAGED_COLUMNS, "fix_id", outcome.alias("outcome"))
     )
 
 
 def remediate(warehouse: Warehouse, raw: DataFrame, fixes: DataFrame) -> DataFrame:
     """Store the outcomes, stage the released rows and keep the unresolved ones in quarantine.
 
-    All three tables are derived from the export and the fixes alone, never from their own earlier
-    contents, so running again cannot release a row twice.
+    Everything written is derived from the export and the fixes alone, never from what a table held
+    before, so running again cannot release a row twice.
     """
     outcomes = warehouse.table(OUTCOMES_TABLE).replace(apply_fixes(raw, fixes))
-    released = keep_clean(outcomes.where("outcome = 'released'").selectExpr(*STAGED_COLUMNS))
-    unresolved = outcomes.where("outcome IN ('open', 'still_invalid')").selectExpr(*STAGED_COLUMNS)
-    quarantine = failing_rows(unresolved, [*SOURCE_RULES, _STILL_INCOMPLETE])
+    unresolved = outcomes.where("outcome IN ('open', 'still_invalid')").select(*STAGED_COLUMNS)
+    quarantine = quarantined(unresolved, [*SOURCE_RULES, _STILL_INCOMPLETE])
     concurrently(
         warehouse.spark,
-        [
-            lambda: warehouse.table(STAGED_TABLE).replace(stage(raw).unionByName(released)),
-            lambda: warehouse.table(QUARANTINE_TABLE).replace(
-                quarantine.withColumnRenamed("check_name", "quarantine_reason")
-            ),
-        ],
+        lambda: _release(warehouse.table(STAGED_TABLE), stage(raw), outcomes),
+        lambda: warehouse.table(QUARANTINE_TABLE).replace(quarantine),
     )
     return outcomes
+
+
+def _release(table: Table, staged: DataFrame, outcomes: DataFrame) -> None:
+    """Add the released rows to the staged table, rewriting only the ids that have a fix."""
+    released = keep_clean(outcomes.where("outcome = 'released'").select(*STAGED_COLUMNS))
+    if not table.exists():
+        table.replace(staged.unionByName(released))
+        return
+    fixed_ids = outcomes.where("fix_id IS NOT NULL").select(*SUBSCRIPTION).distinct()
+    namesakes = lookup(staged, fixed_ids, SUBSCRIPTION, "left_semi")
+    table.patch(namesakes.unionByName(released), SUBSCRIPTION, vacate=fixed_ids)

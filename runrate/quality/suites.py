@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.labels import text_literal
 from runrate.models import calendar, monthly
 from runrate.models.staging import stage
 from runrate.operators.actions import concurrently
-from runrate.operators.relational import summarize, union_all
+from runrate.operators.relational import union_all
 from runrate.quality.checks import (
+    PASS,
     Check,
     accepted_values,
     check_results,
@@ -20,17 +21,18 @@ from runrate.quality.checks import (
     unique,
     unique_per_month,
 )
-from runrate.quality.quarantine import SOURCE_RULES, audit_rules, audit_table, read_quarantine
+from runrate.quality.quarantine import SOURCE_RULES, audit_rules, audit_table
 from runrate.schemas import CHANGE_CATEGORIES, PRODUCT_LINES, STAGED_COLUMNS, STATUSES
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 
 REQUIRED_VALUES = tuple(not_null(name) for name in STAGED_COLUMNS if name != "deal_close_date")
-ALLOWED_VALUES = (accepted_values("product_line", PRODUCT_LINES), accepted_values("status", STATUSES))
+ALLOWED_VALUES = (
+    accepted_values("product_line", PRODUCT_LINES),
+    accepted_values("status", STATUSES),
+)
 UNIQUE_ID = unique("subscription_id")
 
-_SERIES_COLUMNS = ("account_id", "date_month", "monthly_arr", "previous_month_arr")
-
 SUITES: Mapping[str, Sequence[Check]] = {
     "staging": (*REQUIRED_VALUES, UNIQUE_ID, *ALLOWED_VALUES, non_negative("arr_usd")),
     "spine": (not_null("date_month"), unique("date_month")),
@@ -38,12 +40,9 @@ SUITES: Mapping[str, Sequence[Check]] = {
         *map(not_null, ("account_id", "subscription_id", "product_line", "arr_usd", "date_month")),
         unique_per_month("subscription_id"),
     ),
-    "account_months": (
-        *map(not_null, (*_SERIES_COLUMNS, "first_active_month")),
-        unique_per_month("account_id"),
-    ),
+    "account_months": (*map(not_null, monthly.SERIES_COLUMNS), unique_per_month("account_id")),
     "fact": (
-        *map(not_null, (*_SERIES_COLUMNS, "arr_change", "is_active", "change_category")),
+        *map(not_null, monthly.FACT_COLUMNS),
         unique_per_month("account_id"),
         non_negative("monthly_arr"),
         accepted_values("change_category", CHANGE_CATEGORIES),
@@ -53,7 +52,6 @@ SUITES: Mapping[str, Sequence[Check]] = {
 
 def monthly_models(staged: DataFrame, horizon: Column | None = None) -> dict[str, DataFrame]:
     """The four models after staging, by suite name. The account steps are computed only once."""
-    horizon = calendar.horizon_of(staged) if horizon is None else horizon
     steps = materialize(monthly.account_steps(staged, horizon))
     return {
         "spine": calendar.month_spine(staged, horizon),
@@ -63,51 +61,67 @@ def monthly_models(staged: DataFrame, horizon: Column | None = None) -> dict[str
     }
 
 
-def audit_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Run a model's suite, replace its audit table and return one result per check."""
-    failures = audit_table(warehouse, name).replace(failing_rows(rows, SUITES[name]))
-    return _of_model(name, check_results(failures, SUITES[name]))
+def audit_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Run each model's suite, replace its audit table and return one result per check."""
+
+    def audit(name: str) -> DataFrame:
+        stored = audit_table(warehouse, name).replace(failing_rows(models[name], SUITES[name]))
+        return stored.select(F.lit(name).alias("model_name"), "check_name")
+
+    failures = concurrently(warehouse.spark, *(partial(audit, name) for name in models))
+    return check_results(union_all(failures), {name: SUITES[name] for name in models})
 
 
 def audit_source(
     warehouse: Warehouse, raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES
 ) -> DataFrame:
     """Run the source rules, replace their audit tables and return one result per rule."""
-    audit_rules(warehouse, raw, rules)
-    failures = read_quarantine(warehouse, rules).selectExpr("quarantine_reason AS check_name")
-    return _of_model("source", check_results(failures, rules))
+    failures = audit_rules(warehouse, raw, rules).selectExpr(
+        "'source' AS model_name", "quarantine_reason AS check_name"
+    )
+    return check_results(failures, {"source": rules})
 
 
 def audit_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Run the source rules and the staging suite. Pass the results to ``enforce`` to act on them."""
-    audits = [
-        partial(audit_source, warehouse, raw),
-        partial(audit_model, warehouse, "staging", stage(raw)),
-    ]
-    return union_all(concurrently(warehouse.spark, audits))
-
-
-def audit_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Run the suites of several models side by side and return one result per check."""
-    audits = (partial(audit_model, warehouse, name, rows) for name, rows in models.items())
-    return union_all(concurrently(warehouse.spark, audits))
+    """Run the source rules and the staging suite, and return one result per check."""
+    results = concurrently(
+        warehouse.spark,
+        lambda: audit_source(warehouse, raw),
+        lambda: audit_models(warehouse, {"staging": stage(raw)}),
+    )
+    return union_all(results)
 
 
 def results_by_kind(results: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
     """Condense results to one row per model and kind of check, beside the model's size."""
     sizes = union_all(
-        _of_model(name, rows.selectExpr("count(*) AS rows_checked")) for name, rows in models.items()
+        rows.select(F.lit(name).alias("model_name"), F.count("*").alias("rows_checked"))
+        for name, rows in models.items()
     )
-    kinds = summarize(
-        results,
-        ["model_name", "check_kind"],
-        "sum(failures) AS failures",
-        "coalesce(min(nullif(status, 'pass')), 'pass') AS status",
+    # "error" sorts before "warn".
+    worst_status = F.coalesce(F.min(F.nullif("status", F.lit(PASS))), F.lit(PASS))
+    kinds = results.groupBy("model_name", "check_kind").agg(
+        F.sum("failures").alias("failures"), worst_status.alias("status")
     )
-    return kinds.join(sizes, "model_name").selectExpr(
+    return kinds.join(sizes, "model_name").select(
         "model_name", "check_kind", "rows_checked", "failures", "status"
     )
 
 
-def _of_model(name: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(f"{text_literal(name)} AS model_name", "*")
+def missing_values(staged: DataFrame) -> DataFrame:
+    """Staged rows that lack a required value, once for each such ``column_name``."""
+    failures = failing_rows(staged, REQUIRED_VALUES)
+    column = F.regexp_replace("check_name", "^not_null_", "")
+    return failures.select(column.alias("column_name"), *staged.columns)
+
+
+def unlisted_values(staged: DataFrame) -> DataFrame:
+    """Each ``found_value`` outside the allowed list of its ``column_name``, with its rows."""
+    return union_all(
+        check.failures(staged).select(
+            F.lit(check.column).alias("column_name"),
+            F.col(check.column).alias("found_value"),
+            "n_records",
+        )
+        for check in ALLOWED_VALUES
+    )

@@ -59,6 +59,11 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# The keys by which rows are most often grouped and joined.
+ACCOUNT = ("account_id",)
+ACCOUNT_LINE = ("account_id", "product_line")
+SUBSCRIPTION = ("subscription_id",)
+
 # The values that product_line, status, change_category and segment are meant to take.
 PRODUCT_LINES = ("Desktop", "Verify", "Web")
 STATUSES = ("active", "expired")

@@ -1,11 +1,16 @@
-"""The billing system's CSV deliveries: whole files, or line by line with each line's fault."""
+"""The billing system's CSV deliveries: whole files, or line by line with each line's fault.
+
+A delivery has a header line and then one subscription per line, in the nine raw columns. Fields
+may be quoted, an empty field is null, and nothing is trimmed.
+"""
 
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from runrate.operators.relational import assign, before, lookup, summarize
+from runrate.operators.relational import lookup, so_far
 from runrate.schemas import RAW_COLUMNS, RAW_SCHEMA
 from runrate.sources import filesystem
 from runrate.sources.scratch import materialize
@@ -15,7 +20,7 @@ from runrate.sources.tables import MICRO_BATCH_BYTES
 # quantifiers keep matching linear however long the line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# How a value of each type must be spelt; Spark's casts alone accept padding and other notations.
+# How a value of each type must be spelt. Spark's casts alone accept padding and other notations.
 _SPELLINGS = {
     "int": r"-?[0-9]+",
     "bigint": r"-?[0-9]+",
@@ -43,31 +48,30 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files in a folder as numbered lines, in the layout of ``subscription_csv_lines``."""
-    return number_lines(materialize(with_line_ids(_text_lines(spark, spark.read, folder))))
+    return number_lines(_text_lines(spark, spark.read, folder))
 
 
 def stream_lines(
     spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Follow a folder and give the lines of each new file, to be numbered per micro-batch."""
+    """Follow a folder and give the lines of each new file, for ``number_lines`` to number."""
     return _text_lines(spark, spark.readStream.option("maxBytesPerTrigger", batch_bytes), folder)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines a ``line_id`` that rises by one within each block of a file."""
-    return assign(lines, line_id="monotonically_increasing_id()")
-
-
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Derive ``line_no`` from the ids, which must be fixed by storing or caching them.
+    """Give lines that come straight from their files a ``line_id`` and their ``line_no``.
 
-    A large file is read in blocks by many tasks; only each block's count is brought together.
+    A large file is read in blocks by many tasks. Ids rise by one within a block, so only each
+    block's count has to be brought together. The ids are stored first, so that no retry moves them.
     """
+    stored = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
     block = ["file_name", "block_start"]
-    sizes = summarize(lines, block, "min(line_id) AS first_id", "count(*) AS block_lines")
-    earlier_lines = f"coalesce(sum(block_lines) {before(['file_name'], 'block_start')}, 0)"
-    shifts = sizes.selectExpr(*block, f"{earlier_lines} + 1 - first_id AS shift")
-    return lookup(lines, shifts, block).selectExpr(
+    sizes = stored.groupBy(*block).agg(
+        F.max("line_id").alias("last_id"), F.count("*").alias("block_lines")
+    )
+    last_line_no = F.sum("block_lines").over(so_far(["file_name"], "block_start"))
+    shifts = sizes.select(*block, (last_line_no - F.col("last_id")).alias("shift"))
+    return lookup(stored, materialize(shifts), block).selectExpr(
         "line_id", "file_name", "line_id + shift AS line_no", "line_text"
     )
 
@@ -79,33 +83,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line also has its ``line_text`` and a ``reason``: ``structure`` for wrong quoting or a wrong
     number of fields, else the leftmost column whose value doesn't fit its type.
     """
-    body = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    data = assign(lines.where(r"line_no != 1 AND line_text NOT IN ('', '\r')"), body=body)
-    split = assign(
-        data,
-        fields=f"""CASE
-            WHEN NOT contains(body, '"') THEN split(body, ',')
-            WHEN {_spelt('body', f'{_FIELD}(?:,{_FIELD})*+')}
-                THEN regexp_extract_all(body || ',', r'({_FIELD}),', 1)
-        END""",
+    data = lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
+    split = data.withColumn("body", _without_carriage_return(F.col("line_text"))).withColumn(
+        "fields", _fields(F.col("body"))
+    )
+    texts = split.withColumns(
+        {name: _unquoted(F.get("fields", position)) for position, name in enumerate(RAW_COLUMNS)}
     )
-    texts = assign(split, **{name: _field_text(i) for i, name in enumerate(RAW_COLUMNS)})
-
-    typed = {name: kind for name, kind in RAW_COLUMNS.items() if kind in _SPELLINGS}
-    values = assign(texts, **{f"{name}_value": _value(name, kind) for name, kind in typed.items()})
-    misfits = (f"WHEN {name} IS NOT NULL AND {name}_value IS NULL THEN '{name}'" for name in typed)
-    judged = assign(
-        values,
-        reason=f"""CASE
-            WHEN fields IS NULL OR size(fields) != {len(RAW_COLUMNS)} THEN 'structure'
-            {' '.join(misfits)}
-        END""",
+    typed = {name: f"{name}_value" for name, kind in RAW_COLUMNS.items() if kind in _SPELLINGS}
+    values = texts.withColumns(
+        {value: _typed(F.col(name), RAW_COLUMNS[name]) for name, value in typed.items()}
     )
-    return judged.selectExpr(
+
+    reason = F.when(~F.array_size("fields").eqNullSafe(len(RAW_COLUMNS)), "structure")
+    for name, value in typed.items():
+        reason = reason.when(F.isnotnull(name) & F.isnull(value), name)
+    return values.withColumn("reason", reason).selectExpr(
         "line_id",
         "file_name",
         "line_no",
-        *(f"{name}_value AS {name}" if name in typed else name for name in RAW_COLUMNS),
+        *(f"{typed.get(name, name)} AS {name}" for name in RAW_COLUMNS),
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
     )
@@ -113,7 +110,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The typed rows among parsed lines."""
-    return parsed.where("reason IS NULL").selectExpr("line_id", "file_name", *RAW_COLUMNS)
+    return parsed.where("reason IS NULL").drop("line_text", "reason")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
@@ -124,25 +121,38 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def _text_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
+    """Lines with the start of their block and their file's path below ``folder``."""
     root = unquote(urlsplit(filesystem.qualified_uri(spark, folder)).path).rstrip("/")
-    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
+    path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
     lines = reader.schema("line_text string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(
-        f"substr({path}, {len(root) + 2}) AS file_name",
-        "_metadata.file_block_start AS block_start",
+    return lines.select(
+        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         "line_text",
     )
 
 
-def _spelt(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _fields(body: Column) -> Column:
+    """A line's fields with their quotes, or null if its quoting is wrong."""
+    terminated = F.concat(body, F.lit(","))
+    return F.when(~body.contains('"'), F.split(body, ",")).when(
+        _matches(terminated, f"(?:{_FIELD},)++"),
+        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
+    )
 
 
-def _field_text(index: int) -> str:
-    field = f"get(fields, {index})"
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
-def _value(text: str, data_type: str) -> str:
-    return f"if({_spelt(text, _SPELLINGS[data_type])}, try_cast({text} AS {data_type}), NULL)"
+def _typed(text: Column, data_type: str) -> Column:
+    return F.when(_matches(text, _SPELLINGS[data_type]), text.try_cast(data_type))

@@ -1,5 +1,8 @@
 """The few file operations that the DataFrame API lacks, through Spark's Hadoop client."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
-def _resolve(spark: SparkSession, location: str):
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder with a random name, which is removed when the application exits."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

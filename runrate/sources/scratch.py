@@ -1,23 +1,29 @@
-"""Intermediate results that must outlive any one executor."""
+"""Intermediate results that must outlive any one executor.
+
+They go to the cluster's shared folder, ``spark.checkpoint.dir``. The library makes one folder of
+its own there per application. Results read from it lazily, so it stays until the application exits.
+"""
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runrate.sources import filesystem
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, the cluster's shared scratch space.
+_own_folders: dict[str, str] = {}
 
-    All folders of one application lie under ``runrate-<application id>``. Results read from them
-    lazily, so they can be expired once the application has ended.
-    """
-    application = spark.sparkContext.applicationId
-    return f"{_scratch_root(spark)}/runrate-{application}/{purpose}-{uuid.uuid4().hex}"
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder in scratch space."""
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = filesystem.make_temporary_folder(spark, shared, "runrate")
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
@@ -25,19 +31,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return shared.rstrip("/")
+        return shared
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _single_machine_root()
-
-
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="runrate-")
+    return tempfile.gettempdir()

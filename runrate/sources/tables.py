@@ -1,6 +1,11 @@
 """The input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from runrate.schemas import TABLE_SCHEMAS
 
@@ -15,12 +20,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Read an input table as a stream of its files, about ``batch_bytes`` of them at a time."""
+    """Follow an input table as a stream of its files, about ``batch_bytes`` of them at a time."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A stream accepts a table that is a single file only if the path is a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def literal_table(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence[object]] = ()
+) -> DataFrame:
+    """A few rows, or none, as a table whose size the optimizer knows.
+
+    Going through Arrow keeps the rows in the plan. A plain list would become a Python RDD.
+    """
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

@@ -1,28 +1,42 @@
-"""Output tables as plain Parquet folders that are safe to rerun.
+"""Output tables as plain Parquet folders that are safe to write again.
 
 Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
 marker there. Readers therefore never see half a write, a job that stops leaves the table as it
-was, and nothing is overwritten or deleted. A write may carry a label, such as a batch or an
-extract; a label is written once, so repeating a step changes nothing.
+was, and nothing is overwritten or deleted::
 
-A table is written by one job, which extends it either by appends or by patches.
+    fct_monthly_arr/
+        000000001_full_export_5d1c09e2/       the whole table
+        000000002_patch_batch-0_a7f3b810/     the rebuilt accounts of one batch
+
+A write may carry a *label*, such as a batch number or an extract's date. A label is written only
+once, so repeating a step changes nothing. Replacing a table without a label starts it afresh.
+
+A table has one writer at a time, which extends it either by appends or by patches.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runrate.operators.relational import assign, lookup, summarize, union_all
+from runrate.operators.relational import lookup, union_all
 from runrate.sources import filesystem
 from runrate.sources.scratch import scratch_folder
-from runrate.sources.tables import empty_table
+from runrate.sources.tables import literal_table
+
+log = logging.getLogger(__name__)
 
+# After this many appends or patches, a table checks whether to fold them into one write.
 COMPACTION_INTERVAL = 16
 
+_FULL, _APPEND, _PATCH = "full", "append", "patch"
+_FINISHED_WRITES = "*_*_*_*/_SUCCESS"
+
 
 class _Write(NamedTuple):
     number: int
@@ -32,12 +46,11 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A stored table. ``key`` names the columns by which patches replace its rows."""
+    """A stored table, which need not have been written yet."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.key = list(key)
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -54,55 +67,59 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write("full", rows, label)
+        return self._write(_FULL, rows, label)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        return self._write("append", rows, label)
+        return self._write(_APPEND, rows, label)
 
-    def patch(self, rows: DataFrame, label: str = "", vacate: DataFrame | None = None) -> DataFrame:
-        """Replace all stored rows of the keys that occur in ``rows`` or in ``vacate``.
+    def patch(
+        self, rows: DataFrame, key: Sequence[str], label: str = "", vacate: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace all stored rows whose ``key`` occurs in ``rows`` or in ``vacate``.
 
         Only the new rows are written, and returned; reading hides the ones that they supersede.
         """
-        entries = [assign(rows, _present="true")]
+        entries = [rows.select("*", F.lit(True).alias("_present", metadata={"key": list(key)}))]
         if vacate is not None:
-            entries.append(vacate.selectExpr(*self.key, "false AS _present"))
-        return _patched_rows(self._write("patch", union_all(entries), label))
+            entries.append(vacate.select(*key, F.lit(False).alias("_present")))
+        return _patched_rows(self._write(_PATCH, union_all(entries), label))
 
-    def read(self, through: str | None = None) -> DataFrame:
-        """The table now, or as it was after the write labelled ``through``."""
+    def read(self) -> DataFrame:
+        """The table's current rows."""
         writes = self._writes()
         if not writes:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if through is not None:
-            writes = writes[: _position(writes, through) + 1]
-        current = _since_replacement(writes)
-        plain = [write for write in current if write.kind != "patch"]
-        patches = [write for write in current if write.kind == "patch"]
-        if not patches:
-            return self._scan(plain)
-        keys, rows = self._resolve(patches)
-        if not plain:
-            return rows
-        return lookup(self._scan(plain), keys, self.key, "left_anti").unionByName(rows)
+        return self._rows_after(writes)
 
     def read_or_empty(self, schema: str) -> DataFrame:
-        """The table, or no rows of ``schema`` if it has never been written."""
-        return self.read() if self.exists() else empty_table(self.spark, schema)
+        """The table's current rows, or no rows of ``schema`` if it has never been written."""
+        writes = self._writes()
+        return self._rows_after(writes) if writes else literal_table(self.spark, schema)
 
-    def patched_since(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that the patches after ``label`` took out, and the rows that they put in."""
+    def compare_with(self, label: str) -> DataFrame:
+        """The rows of a patched table as they were after ``label`` and as they are now, together.
+
+        ``delta`` is -1 for a row that has gone since, 1 for one that has come and 0 for the rest.
+        """
         writes = self._writes()
-        later = writes[_position(writes, label) + 1 :]
-        keys, rows = self._resolve([write for write in later if write.kind == "patch"])
-        return lookup(self.read(through=label), keys, self.key, "left_semi"), rows
+        boundary = [write.label for write in writes].index(label) + 1
+        then = self._rows_after(writes[:boundary])
+        patches = [write for write in writes[boundary:] if write.kind == _PATCH]
+        if not patches:
+            return then.withColumn("delta", F.lit(0))
+        keys, come = self._resolve(patches)
+        marked = lookup(then, keys.withColumn("delta", F.lit(-1)), keys.columns, "left")
+        return marked.fillna({"delta": 0}).unionByName(come.withColumn("delta", F.lit(1)))
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in filesystem.matching_paths(self.spark, f"{self.path}/*_*_*_*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _attempt = folder.rpartition("/")[2].split("_")
+        """The finished writes since the table was last started afresh, oldest first."""
+        writes: list[_Write] = []
+        for marker in filesystem.matching_paths(self.spark, f"{self.path}/{_FINISHED_WRITES}"):
+            folder = marker.rpartition("/")[0]
+            number, kind, label, _attempt = _folder_name(folder).split("_")
+            if kind == _FULL and not label:
+                writes.clear()
             writes.append(_Write(int(number), kind, label, folder))
         return writes
 
@@ -111,64 +128,92 @@ class Table:
             raise ValueError(f"a label is made of letters, digits, dots and dashes: {label!r}")
         writes = self._writes()
         if repeated := [write for write in writes if label and write.label == label]:
+            log.info("%s already holds %s", self.path, label)
             return self._scan(repeated[:1])
 
         write = self._add_folder(writes[-1].number + 1 if writes else 1, kind, label, rows)
         if self._needs_compaction(_since_replacement([*writes, write])):
-            self._add_folder(write.number + 1, "full", label, self.read())
+            self._add_folder(write.number + 1, _FULL, label, self.read())
         return self._scan([write])
 
     def _add_folder(self, number: int, kind: str, label: str, rows: DataFrame) -> _Write:
         folder = f"{self.path}/{number:09d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
-        if kind == "patch":
-            rows = assign(rows, _write_no=str(number))
+        if kind == _PATCH:
+            rows = rows.withColumn("_write_no", F.lit(number))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schemas[kind] = rows.schema
+        log.info("wrote %s", folder)
+        self._schemas[_folder_name(folder)] = rows.schema
         return _Write(number, kind, label, folder)
 
     def _needs_compaction(self, current: list[_Write]) -> bool:
-        """Small writes are folded into one once they outweigh the base, so rewriting stays linear."""
+        """Small writes are folded in once they outweigh the base, so rewriting stays linear."""
         if len(current) % COMPACTION_INTERVAL:
             return False
         base, *later = (filesystem.size_in_bytes(self.spark, write.folder) for write in current)
         return sum(later) >= base
 
+    def _rows_after(self, writes: list[_Write]) -> DataFrame:
+        current = _since_replacement(writes)
+        plain = [write for write in current if write.kind != _PATCH]
+        patches = [write for write in current if write.kind == _PATCH]
+        if not patches:
+            return self._scan(plain)
+        keys, rows = self._resolve(patches)
+        if not plain:
+            return rows
+        return lookup(self._scan(plain), keys, keys.columns, "left_anti").unionByName(rows)
+
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        kind = writes[-1].kind
-        if kind not in self._schemas:
-            self._schemas[kind] = self.spark.read.parquet(writes[-1].folder).schema
-        return self.spark.read.schema(self._schemas[kind]).parquet(*(w.folder for w in writes))
+        # Knowing the schema saves Spark a job to read it from the files.
+        schema = self._schemas.get(_folder_name(writes[-1].folder))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*(write.folder for write in writes))
 
     def _resolve(self, patches: list[_Write]) -> tuple[DataFrame, DataFrame]:
         """The keys that the patches name, and each key's rows from its newest patch."""
         entries = self._scan(patches)
-        keys = summarize(entries, self.key, "max(_write_no) AS _write_no")
+        key = entries.schema["_present"].metadata["key"]
+        newest = entries.groupBy(*key).agg(F.max("_write_no").alias("_write_no"))
         if len(patches) > 1:
-            entries = lookup(entries, keys, [*self.key, "_write_no"], "left_semi")
-        return keys.drop("_write_no"), _patched_rows(entries)
+            entries = lookup(entries, newest, [*key, "_write_no"], "left_semi")
+        return newest.select(*key), _patched_rows(entries)
 
 
-def _patched_rows(entries: DataFrame) -> DataFrame:
-    return entries.where("_present").drop("_present", "_write_no")
+class Warehouse:
+    """A folder of stored tables. Without a ``root`` it is a temporary one in scratch space."""
 
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self._tables: dict[str, Table] = {}
 
-def _position(writes: list[_Write], label: str) -> int:
-    return [write.label for write in writes].index(label)
+    def table(self, name: str) -> Table:
+        """The table called ``name``, whether or not it has been written yet."""
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
 
+    def table_names(self) -> list[str]:
+        """The names of the stored tables, such as ``fct_monthly_arr`` or ``audit/staging``."""
+        names = set()
+        for depth in (1, 2):
+            pattern = f"{self.root}/{'*/' * depth}{_FINISHED_WRITES}"
+            for marker in filesystem.matching_paths(self.spark, pattern):
+                names.add("/".join(marker.split("/")[-2 - depth : -2]))
+        return sorted(names)
 
-def _since_replacement(writes: list[_Write]) -> list[_Write]:
-    last = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
-    return writes[last:]
+    def register_views(self) -> None:
+        """Make every stored table available to ``spark.sql``, with ``_`` for ``/`` in its name."""
+        for name in self.table_names():
+            self.table(name).read().createOrReplaceTempView(name.replace("/", "_"))
 
 
-class Warehouse:
-    """A folder of stored tables. Without a ``root`` it is a new one in scratch space."""
+def _folder_name(folder: str) -> str:
+    return folder.rpartition("/")[2]
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/") if root else scratch_folder(spark, "warehouse")
-        self._tables: dict[tuple[str, ...], Table] = {}
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        """The table called ``name``, whether or not it has been written yet."""
-        return self._tables.setdefault((name, *key), Table(self.spark, f"{self.root}/{name}", key))
+def _patched_rows(entries: DataFrame) -> DataFrame:
+    return entries.where("_present").drop("_present", "_write_no")
+
+
+def _since_replacement(writes: list[_Write]) -> list[_Write]:
+    last = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
+    return writes[last:]

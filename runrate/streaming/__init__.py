@@ -1,5 +1,8 @@
 """Structured Streaming jobs over the change log and over arriving CSV files.
 
-The change log promises no bound on lateness, so no job uses a watermark to drop rows. Results are
-corrected when late changes come, and never depend on how the input fell into micro-batches.
+The change log sets no limit on how late a change, or a second delivery of it, may come. A watermark
+would drop such rows, and without one Spark's state store would grow for ever on the executors. So
+the jobs keep their state in stored tables and work through ``foreachBatch``. Each micro-batch reads
+only the part of that state which it can affect, and corrects the results that it overturns.
+Results never depend on how the input fell into micro-batches.
 """

@@ -1,110 +1,154 @@
 """Patterns across several changes: sessions, drops in ARR and renewals of expiries.
 
-A late change can rewrite such a pattern, and one account may have more changes than fit into a
-single state entry. So each job keeps the few columns that it needs in a ``history`` table, and for
-every micro-batch redoes, as a distributed query, the results of just the keys that it touches.
+A late change can rewrite such a pattern, and one account may have more changes than one task can
+hold. So every micro-batch works out which stored results it could overturn, and redoes just those
+from the changes seen so far, as a distributed query.
 """
 
-from abc import abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.dates import time_slot
-from runrate.functions.money import FREE_BELOW, is_finite
-from runrate.functions.validity import PAID
-from runrate.models.monthly import ACCOUNT, ACCOUNT_LINE
-from runrate.operators.relational import assign, lookup, over, so_far, summarize
-from runrate.operators.sequences import next_higher, with_previous
-from runrate.streaming.job import StreamJob, first_deliveries
+from runrate.functions.dates import interval
+from runrate.functions.validity import FREE_BELOW, is_finite, is_paid
+from runrate.operators.relational import lookup, union_all
+from runrate.operators.sequences import next_higher, with_previous, with_session
+from runrate.schemas import ACCOUNT, ACCOUNT_LINE, SUBSCRIPTION
+from runrate.streaming.job import ChangeJob, earliest
 
-SESSION_GAP_SECONDS = 30 * 60
-RENEWAL_REACH_SECONDS = 30 * 24 * 3600
+SESSION_GAP = timedelta(minutes=30)
+RENEWAL_REACH = timedelta(days=30)
 
 
-class KeyedPatternJob(StreamJob):
-    """A job whose results for a ``key`` depend on all changes of that key and on no others."""
+class AccountSessions(ChangeJob):
+    """Each account's bursts of changes, which a pause of more than ``SESSION_GAP`` separates."""
 
-    key: tuple[str, ...]
+    name = "account_sessions"
 
-    @abstractmethod
-    def derive(self, changes: DataFrame) -> DataFrame:
-        """The results of some keys, given all their changes."""
+    def select(self, changes: DataFrame) -> DataFrame:
+        is_sale = (F.col("op") == "insert") & is_paid()
+        return changes.where("account_id IS NOT NULL").select(
+            "change_id",
+            "changed_at",
+            "account_id",
+            "subscription_id",
+            F.when(is_sale, F.col("arr_usd")).otherwise(0).alias("inserted_arr"),
+        )
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        history, results = self.table("history"), self.table("results", self.key)
-        arrived = history.append(batch, label)
-        if not results.exists():
-            results.replace(self.derive(arrived), label)
+    def update(self, fresh: DataFrame, label: str) -> None:
+        sessions = self.table("sessions")
+        if not sessions.exists():
+            sessions.replace(_sessions(fresh), label)
             return
-        touched = arrived.select(*self.key).distinct()
-        theirs = lookup(history.read(), touched, self.key, "left_semi")
-        results.patch(self.derive(theirs), label, vacate=touched)
+        # A session is safe if it ended more than a pause before its account's first fresh change.
+        touched = fresh.groupBy(*ACCOUNT).agg(F.min("changed_at").alias("redo_from"))
+        reopened = lookup(sessions.read(), touched, ACCOUNT).where(
+            F.col("session_end") + interval(SESSION_GAP) >= F.col("redo_from")
+        )
+        starts = (
+            union_all([touched, reopened])
+            .groupBy(*ACCOUNT)
+            .agg(F.min(F.least("redo_from", "session_start")).alias("redo_from"))
+        )
+        recent = lookup(self.seen_since(earliest(starts, "redo_from")), starts, ACCOUNT)
+        redone = _sessions(recent.where("changed_at >= redo_from"))
+        sessions.patch(redone, [*ACCOUNT, "session_start"], label, vacate=reopened)
 
     def result(self) -> DataFrame:
-        return self.table("results", self.key).read()
+        return self.table("sessions").read()
 
 
-class AccountSessions(KeyedPatternJob):
-    """Each account's bursts of changes, which a pause of more than 30 minutes separates."""
+class ArrDropAlerts(ChangeJob):
+    """Changes that delete a paid subscription or cut its ARR to half or less."""
 
-    name = "account_sessions"
-    key = ACCOUNT
+    name = "arr_drop_alerts"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(
-            stream,
+    def select(self, changes: DataFrame) -> DataFrame:
+        is_delete = F.col("op") == "delete"
+        return changes.select(
+            "change_id",
+            "changed_at",
             "account_id",
             "subscription_id",
-            "changed_at",
-            f"if(op = 'insert' AND {PAID}, arr_usd, 0D) AS inserted_arr",
-            where="account_id IS NOT NULL",
+            is_delete.alias("is_delete"),
+            F.when(~is_delete & is_finite("arr_usd"), F.col("arr_usd")).alias("arr"),
         )
 
-    def derive(self, changes: DataFrame) -> DataFrame:
-        """No session can end inside a slot as long as the pause, so only slots are put in order."""
-        slotted = assign(changes, slot=time_slot("changed_at", SESSION_GAP_SECONDS))
-        slots = summarize(
-            slotted,
-            [*ACCOUNT, "slot"],
-            "min(unix_micros(changed_at)) AS first_at",
-            "max(unix_micros(changed_at)) AS last_at",
-        )
-        pauses = assign(slots, pause=f"first_at - lag(last_at) {over(ACCOUNT, 'slot')}")
-        breaks = f"count_if(pause > {SESSION_GAP_SECONDS * 10**6}) {so_far(ACCOUNT, 'slot')}"
-        numbered = pauses.selectExpr(*ACCOUNT, "slot", f"{breaks} AS session_no")
-        return summarize(
-            lookup(slotted, numbered, [*ACCOUNT, "slot"]),
-            [*ACCOUNT, "session_no"],
-            "min(changed_at) AS session_start",
-            "max(changed_at) AS session_end",
-            "count(*) AS changes",
-            "count(DISTINCT subscription_id) AS subscriptions",
-            "sum(inserted_arr) AS inserted_arr",
-        ).drop("session_no")
-
-
-class ArrDropAlerts(KeyedPatternJob):
-    """Changes that delete a paid subscription or cut its ARR to half or less."""
+    def update(self, fresh: DataFrame, label: str) -> None:
+        alerts = self.table("alerts")
+        if not alerts.exists():
+            alerts.replace(_drops(fresh), label)
+            return
+        # The change before a fresh one may be of any age, so the touched ids are redone in full.
+        touched = fresh.select(*SUBSCRIPTION).distinct()
+        theirs = lookup(self.table("seen").read(), touched, SUBSCRIPTION, "left_semi")
+        in_doubt = lookup(alerts.read(), touched, SUBSCRIPTION, "left_semi")
+        alerts.patch(_drops(theirs), ["change_id"], label, vacate=in_doubt)
 
-    name = "arr_drop_alerts"
-    key = ("subscription_id",)
+    def result(self) -> DataFrame:
+        return self.table("alerts").read()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(
-            stream,
-            "subscription_id",
-            "account_id",
-            "changed_at",
-            "op = 'delete' AS is_delete",
-            f"if(op != 'delete' AND {is_finite('arr_usd')}, arr_usd, NULL) AS arr",
+
+class RenewalMatching(ChangeJob):
+    """Each expiry, with the first insert within ``RENEWAL_REACH`` that extends its product line."""
+
+    name = "renewal_matching"
+
+    def select(self, changes: DataFrame) -> DataFrame:
+        is_expiry = F.expr("op = 'update' AND status = 'expired'")
+        return (
+            changes.dropna(subset=[*ACCOUNT_LINE, "end_date"])
+            .where(is_expiry | (F.col("op") == "insert"))
+            .select(
+                "change_id",
+                "changed_at",
+                *ACCOUNT_LINE,
+                "subscription_id",
+                "end_date",
+                is_expiry.alias("is_expiry"),
+            )
         )
 
-    def derive(self, changes: DataFrame) -> DataFrame:
-        ordered = with_previous(changes, self.key, "changed_at", "change_id", ["account_id", "arr"])
-        drops = ordered.where(
-            f"previous.arr >= {FREE_BELOW} AND (is_delete OR arr <= previous.arr / 2)"
+    def update(self, fresh: DataFrame, label: str) -> None:
+        expiries = self.table("expiries")
+        if not expiries.exists():
+            expiries.replace(_matched_expiries(fresh), label)
+            return
+        # A fresh insert reaches back to older expiries, and these reach back as far again.
+        changed_at, reach = F.col("changed_at"), interval(RENEWAL_REACH)
+        nearby = self.seen_since(earliest(fresh, changed_at - reach - reach))
+        theirs = lookup(nearby, fresh.select(*ACCOUNT_LINE).distinct(), ACCOUNT_LINE, "left_semi")
+        in_reach = F.col("expired_at") >= earliest(fresh, changed_at - reach)
+        redone, stored = _matched_expiries(theirs).where(in_reach), expiries.read().where(in_reach)
+        news = lookup(redone, stored, ["change_id", "renewed_at"], "left_anti")
+        expiries.patch(news, ["change_id"], label)
+
+    def result(self) -> DataFrame:
+        return self.table("expiries").read()
+
+
+def _sessions(changes: DataFrame) -> DataFrame:
+    return (
+        with_session(changes, ACCOUNT, "changed_at", SESSION_GAP)
+        .groupBy(*ACCOUNT, "session_no")
+        .agg(
+            F.min("changed_at").alias("session_start"),
+            F.max("changed_at").alias("session_end"),
+            F.count("*").alias("changes"),
+            F.count_distinct("subscription_id").alias("subscriptions"),
+            F.sum("inserted_arr").alias("inserted_arr"),
         )
-        return drops.selectExpr(
+        .drop("session_no")
+    )
+
+
+def _drops(changes: DataFrame) -> DataFrame:
+    ordered = with_previous(changes, SUBSCRIPTION, "changed_at", "change_id", ["account_id", "arr"])
+    return (
+        ordered.where(F.col("previous.arr") >= FREE_BELOW)
+        .where("is_delete OR arr <= previous.arr / 2")
+        .selectExpr(
             "change_id",
             "subscription_id",
             "previous.account_id",
@@ -113,45 +157,19 @@ class ArrDropAlerts(KeyedPatternJob):
             "previous.arr AS old_arr",
             "arr AS new_arr",
         )
-
-
-class RenewalMatching(KeyedPatternJob):
-    """Each expiry, with the first insert within 30 days of it that extends its product line."""
-
-    name = "renewal_matching"
-    key = ACCOUNT_LINE
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(
-            stream,
-            *ACCOUNT_LINE,
-            "subscription_id",
-            "changed_at",
-            "end_date",
-            "op = 'update' AS is_expiry",
-            where="""account_id IS NOT NULL AND product_line IS NOT NULL AND end_date IS NOT NULL
-                AND (op = 'insert' OR (op = 'update' AND status = 'expired'))""",
-        )
-
-    def derive(self, changes: DataFrame) -> DataFrame:
-        reach = RENEWAL_REACH_SECONDS * 10**6
-        expiries = changes.where("is_expiry")
-        probes = assign(
-            expiries,
-            probe_id="change_id",
-            at=f"timestamp_micros(unix_micros(changed_at) - {reach})",
-            level="end_date",
-        )
-        inserts = assign(changes.where("NOT is_expiry"), at="changed_at", level="end_date")
-        found = next_higher(probes, inserts, self.key).withColumnRenamed("probe_id", "change_id")
-        in_reach = f"unix_micros(found_at) - unix_micros(changed_at) <= {reach}"
-        return expiries.join(found, "change_id", "left").selectExpr(
-            "change_id",
-            "subscription_id",
-            *ACCOUNT_LINE,
-            "changed_at AS expired_at",
-            f"if({in_reach}, found_at, NULL) AS renewed_at",
-        )
-
-    def result(self) -> DataFrame:
-        return super().result().drop("product_line")
+    )
+
+
+def _matched_expiries(changes: DataFrame) -> DataFrame:
+    changed_at, reach = F.col("changed_at"), interval(RENEWAL_REACH)
+    levelled = changes.withColumnRenamed("end_date", "level")
+    expiries = levelled.where("is_expiry").withColumn("at", changed_at - reach)
+    inserts = levelled.where("NOT is_expiry").withColumn("at", changed_at)
+    found_at = F.col("found_at")
+    return next_higher(expiries, inserts, ACCOUNT_LINE).select(
+        "change_id",
+        "subscription_id",
+        "account_id",
+        changed_at.alias("expired_at"),
+        F.when(found_at <= changed_at + reach, found_at).alias("renewed_at"),
+    )

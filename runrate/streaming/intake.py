@@ -1,88 +1,91 @@
 """Validating data as it arrives, and sending each row where it belongs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runrate.functions.validity import DESTINATION
+from runrate.functions.validity import destination
 from runrate.models.staging import keep_clean, with_staged_names
 from runrate.operators.actions import cached
-from runrate.operators.relational import summarize, union_all
-from runrate.quality.checks import failing_rows
-from runrate.quality.quarantine import SOURCE_RULES
-from runrate.schemas import STAGED_COLUMNS
+from runrate.operators.relational import union_all
+from runrate.quality.quarantine import quarantined
 from runrate.sources import deliveries
-from runrate.streaming.job import StreamJob, first_deliveries
+from runrate.streaming.job import ChangeJob, StreamJob
+
+# The count of a file's lines that is reported for each output.
+_LINE_COUNTS = {
+    "rejects": "malformed_lines",
+    "staged": "clean_rows",
+    "quarantine": "quarantined_rows",
+    "unaccounted": "unaccounted_rows",
+}
 
 
 def split_by_validity(rows: DataFrame) -> dict[str, DataFrame]:
     """Rows under their staged names by destination; the quarantine has one per broken rule."""
-    broken = failing_rows(rows, SOURCE_RULES)
     return {
         "staged": keep_clean(rows),
-        "quarantine": broken.withColumnRenamed("check_name", "quarantine_reason"),
-        "unaccounted": rows.where(f"{DESTINATION} = 'unaccounted'"),
+        "quarantine": quarantined(rows),
+        "unaccounted": rows.where(destination() == "unaccounted"),
     }
 
 
-class ChangeRouting(StreamJob):
+class ChangeRouting(ChangeJob):
     """Appends every insert and update to ``staged``, ``quarantine`` or ``unaccounted``."""
 
     name = "change_routing"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, "op", "changed_at", *STAGED_COLUMNS, where="op != 'delete'")
+    def select(self, changes: DataFrame) -> DataFrame:
+        return changes.where("op != 'delete'")
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.append_each(split_by_validity(batch), label)
+    def update(self, fresh: DataFrame, label: str) -> None:
+        self.append_each(split_by_validity(fresh), label)
 
     def result(self) -> DataFrame:
-        routes = {"staged": "'clean'", "quarantine": "quarantine_reason", "unaccounted": "'unaccounted'"}
-        return union_all(
-            self.table(name)
-            .read()
-            .selectExpr("change_id", f"{route} AS route", "subscription_id", "account_id", "arr_usd")
-            for name, route in routes.items()
+        routes = {
+            "staged": F.lit("clean"),
+            "quarantine": F.col("quarantine_reason"),
+            "unaccounted": F.lit("unaccounted"),
+        }
+        routed = union_all(
+            self.table(name).read().withColumn("route", route) for name, route in routes.items()
         )
+        return routed.select("change_id", "route", "subscription_id", "account_id", "arr_usd")
 
 
 class CsvIngest(StreamJob):
-    """Parses the files from ``deliveries.stream_lines`` and appends their lines by destination.
+    """Parses the numbered lines of CSV deliveries and appends them by destination.
 
-    Malformed lines go to ``rejects``, and each file's counts to ``files``, which is the result.
+    Malformed lines go to ``rejects``. The result counts each file's lines by where they went.
     """
 
     name = "csv_ingest"
 
-    _COUNTS = {
-        "malformed_lines": "rejects",
-        "clean_rows": "staged",
-        "quarantined_rows": "quarantine",
-        "unaccounted_rows": "unaccounted",
-    }
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        with cached(deliveries.parse_lines(deliveries.number_lines(batch))) as parsed:
-            # A line's id is only unique within its batch; file and line number identify it.
-            lines = with_staged_names(parsed).drop("line_id")
-            outputs = {
-                **split_by_validity(lines.where("reason IS NULL").drop("reason", "line_text")),
-                "rejects": deliveries.malformed(parsed).drop("line_id"),
-                "files": self._file_counts(batch, lines),
-            }
-            self.append_each(outputs, label)
+    def process(self, batch: DataFrame, label: str) -> None:
+        with cached(deliveries.parse_lines(batch)) as parsed:
+            self.table("files").append(_line_counts(batch, parsed), label)
+            outputs = split_by_validity(with_staged_names(deliveries.well_formed(parsed)))
+            self.append_each({**outputs, "rejects": deliveries.malformed(parsed)}, label)
 
     def result(self) -> DataFrame:
-        counts = ", ".join(f"{count} bigint" for count in self._COUNTS)
-        return self.table("files").read_or_empty(f"file_name string, {counts}")
+        files = self.table("files").read().groupBy("file_name")
+        return files.agg(*(F.sum(count).alias(count) for count in _LINE_COUNTS.values()))
 
-    def _prepare(self, batch: DataFrame) -> DataFrame:
-        return deliveries.with_line_ids(batch)
 
-    def _file_counts(self, all_lines: DataFrame, data_lines: DataFrame) -> DataFrame:
-        sent = data_lines.selectExpr(
-            "file_name", f"if(reason IS NULL, {DESTINATION}, 'rejects') AS destination"
-        )
-        return summarize(
-            union_all([sent, all_lines.select("file_name")]),
-            ["file_name"],
-            *(f"count_if(destination = '{to}') AS {count}" for count, to in self._COUNTS.items()),
-        )
+class CsvFolderIngest(CsvIngest):
+    """``CsvIngest`` for the files of a landing folder, as ``deliveries.stream_lines`` gives them.
+
+    A ``line_id`` is then only unique within its batch; file name and line number identify a line.
+    """
+
+    name = "csv_folder_ingest"
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        super().process(deliveries.number_lines(batch), label)
+
+
+def _line_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Count the parsed lines per file. All ``lines`` take part, so that empty files show too."""
+    output = F.when(F.isnull("reason"), destination()).otherwise("rejects")
+    sent = with_staged_names(parsed).select("file_name", output.alias("output"))
+    counts = (F.count_if(F.col("output") == to).alias(count) for to, count in _LINE_COUNTS.items())
+    return union_all([sent, lines.select("file_name")]).groupBy("file_name").agg(*counts)

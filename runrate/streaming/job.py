@@ -1,14 +1,17 @@
-"""What all streaming jobs share: a checkpoint, and outputs that take each micro-batch once."""
+"""What the streaming jobs share: a checkpoint, and outputs that take each micro-batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runrate.models.staging import with_staged_names
-from runrate.operators.actions import cached, concurrently
+from runrate.operators.actions import concurrently
+from runrate.sources import filesystem
+from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Table, Warehouse
 
 
@@ -20,17 +23,17 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.checkpoint = f"{warehouse.root}/{self.name}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream, with state kept by Spark."""
+        """Reduce the stream to the rows and columns that the job needs."""
         return stream
 
     @abstractmethod
-    def store(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
         """Bring the job's tables up to date with one micro-batch."""
 
     @abstractmethod
@@ -42,40 +45,60 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/{self.name}/checkpoint")
+            .writeStream.option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
             .start()
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
+        spark = self.warehouse.spark
         self.start(stream).awaitTermination()
+        if not filesystem.matching_paths(spark, f"{self.checkpoint}/commits/*"):
+            # Nothing has ever arrived. An empty batch gives the tables their columns.
+            self.process(literal_table(spark, self.transform(stream).schema), "empty")
         return self.result()
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str) -> Table:
         """One of the job's own tables."""
-        return self.warehouse.table(f"{self.name}/{name}", key)
+        return self.warehouse.table(f"{self.name}/{name}")
 
-    def append_each(self, outputs: Mapping[str, DataFrame], label: str) -> list[DataFrame]:
-        """Append to several of the job's tables side by side, and return the stored rows."""
+    def append_each(self, outputs: Mapping[str, DataFrame], label: str) -> None:
+        """Append to several of the job's tables side by side."""
         appends = (partial(self.table(name).append, rows, label) for name, rows in outputs.items())
-        return concurrently(self.warehouse.spark, appends)
+        concurrently(self.warehouse.spark, *appends)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch in full, exactly once, is also what commits Spark's state for it.
-        with cached(self._prepare(batch)) as rows:
-            self.store(rows, f"batch-{batch_id}")
 
-    def _prepare(self, batch: DataFrame) -> DataFrame:
-        return batch
+class ChangeJob(StreamJob):
+    """A job over the change log that sees each change once, however often it is delivered.
 
+    The changes that it has taken in are kept in its table ``seen``.
+    """
 
-def first_deliveries(changes: DataFrame, *columns: str, where: str = "true") -> DataFrame:
-    """The wanted changes, each only once, as ``change_id`` and ``columns`` over the staged names.
+    @abstractmethod
+    def select(self, changes: DataFrame) -> DataFrame:
+        """Pick from changes under their staged names; keep ``change_id`` and ``changed_at``."""
 
-    Rows are filtered and narrowed first, which keeps the shuffle and the state small.
-    """
-    wanted = with_staged_names(changes).where(where)
-    return wanted.selectExpr("change_id", *columns).dropDuplicates(["change_id"])
+    @abstractmethod
+    def update(self, fresh: DataFrame, label: str) -> None:
+        """Take in changes that no earlier batch had. They are already part of ``seen``."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.select(with_staged_names(stream))
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        seen, fresh = self.table("seen"), batch.distinct()
+        if seen.exists():
+            # A redelivery is an exact copy, so its first delivery has the same time.
+            fresh = fresh.join(self.seen_since(earliest(batch)), "change_id", "left_anti")
+        self.update(seen.append(fresh.select(*batch.columns), label), label)
+
+    def seen_since(self, instant: Column) -> DataFrame:
+        """The changes made at or after ``instant``. Parquet statistics skip the older files."""
+        return self.table("seen").read().where(F.col("changed_at") >= instant)
+
+
+def earliest(rows: DataFrame, instant: Column | str = "changed_at") -> Column:
+    """The first of the rows' timestamps, as a scalar subquery."""
+    return rows.select(F.min(instant)).scalar()

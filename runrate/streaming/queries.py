@@ -1,65 +1,98 @@
-"""The streaming jobs, run until they have caught up with a data folder's change log.
+"""The streaming jobs, run until they have caught up with a data folder.
 
 Given the same ``warehouse_dir`` again, a job goes on from its checkpoint with the new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.sources.tables import read_table, stream_table
+from runrate.models.staging import read_raw
+from runrate.sources.tables import stream_table
 from runrate.sources.warehouse import Warehouse
 from runrate.streaming.activity import AccountSessions, ArrDropAlerts, RenewalMatching
-from runrate.streaming.intake import ChangeRouting
+from runrate.streaming.intake import ChangeRouting, CsvIngest
 from runrate.streaming.totals import DailyBookings, PortfolioArr, QualityWindows
 
 
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Parse CSV deliveries as they arrive, and append each line to the output where it belongs.
+
+    The result tells per delivered file how many lines were malformed, clean, quarantined or
+    unaccounted for.
+    """
+    lines = stream_table(spark, data_dir, "subscription_csv_lines")
+    return CsvIngest(Warehouse(spark, warehouse_dir)).catch_up(lines)
+
+
 def stream_validate_route(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Validate changes as they arrive, and route each to staging or quarantine."""
+    """Catch bad changes on arrival, by routing every insert and update as staging would.
+
+    The route is ``clean``, the name of each rule that the change breaks, or ``unaccounted``.
+    """
     return ChangeRouting(Warehouse(spark, warehouse_dir)).catch_up(_changes(spark, data_dir))
 
 
 def stream_portfolio_arr(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep monthly ARR per product line current while subscriptions come, change and go."""
+    """Keep month-end ARR and subscriptions per product line current between full exports."""
     job = PortfolioArr(Warehouse(spark, warehouse_dir))
-    job.start_from(read_table(spark, data_dir, "raw_subscriptions"))
+    job.start_from(read_raw(spark, data_dir))
     return job.catch_up(_changes(spark, data_dir))
 
 
 def stream_quality_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Watch the rate of rule failures in sliding windows, and alert when it climbs."""
+    """Notice a broken source early: faulty and late changes per sliding 24-hour window.
+
+    A window raises ``alert`` if more than 5% of its changes break a source rule.
+    """
     return QualityWindows(Warehouse(spark, warehouse_dir)).catch_up(_changes(spark, data_dir))
 
 
 def stream_daily_bookings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Total newly booked ARR per day and product line, setting late arrivals aside."""
+    """New subscriptions, their accounts and their ARR per day and product line.
+
+    An insert that takes over 24 hours to arrive is set aside, so a reported day soon stops moving.
+    """
     return DailyBookings(Warehouse(spark, warehouse_dir)).catch_up(_changes(spark, data_dir))
 
 
 def stream_account_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Group each account's bursts of changes into sessions."""
+    """Show a deal of many rows as one event, by grouping an account's changes into sessions.
+
+    A session ends after 30 quiet minutes, and has its changes, subscriptions and newly sold ARR.
+    """
     return AccountSessions(Warehouse(spark, warehouse_dir)).catch_up(_changes(spark, data_dir))
 
 
 def stream_arr_drop_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Alert when a change halves a subscription's ARR or deletes a paid subscription."""
+    """Alert on every change that deletes a paid subscription or takes half of its ARR or more.
+
+    A change is judged against the one made just before it. If that one turns up late, the alert
+    is corrected or withdrawn.
+    """
     return ArrDropAlerts(Warehouse(spark, warehouse_dir)).catch_up(_changes(spark, data_dir))
 
 
 def stream_renewal_matching(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Match expiries with renewals booked around the same time, to spot lapses early."""
+    """Spot lapses early: every expiry with the time at which its renewal was booked, if it was.
+
+    A renewal is an insert for the same account and product line, with a later end, made within 30
+    days on either side of the expiry.
+    """
     return RenewalMatching(Warehouse(spark, warehouse_dir)).catch_up(_changes(spark, data_dir))
 
 

@@ -1,29 +1,30 @@
 """Figures that are kept current from the change stream: ARR, bookings and data quality."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
 
-from runrate.functions.dates import month_start, utc_date
-from runrate.functions.money import as_doubles, rounded, without_free_marker
-from runrate.functions.validity import BREAKS_RULE, CLEAN
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from runrate.functions.dates import date_month, interval, utc_date
+from runrate.functions.money import MICROS_PER_DOLLAR, rounded
+from runrate.functions.validity import breaks_rule
 from runrate.models.calendar import month_spans
-from runrate.models.staging import stage
-from runrate.operators.intervals import period_totals
-from runrate.operators.relational import assign, lookup, summarize, union_all
-from runrate.plans.change_merge import SubscriptionStore
+from runrate.models.staging import keep_clean, stage
+from runrate.operators.intervals import each_period
+from runrate.operators.relational import lookup
+from runrate.plans.change_merge import FIRST_STATE, SubscriptionStore
 from runrate.sources.warehouse import Warehouse
-from runrate.streaming.job import StreamJob, first_deliveries
+from runrate.streaming.job import ChangeJob, StreamJob, earliest
 
-LATE_AFTER_HOURS = 24
+LATE_AFTER = timedelta(hours=24)
 ALERT_PERCENT = 5
 
-_IS_LATE = f"unix_micros(received_at) - unix_micros(changed_at) > {LATE_AFTER_HOURS * 3600 * 10**6}"
-
 
 class PortfolioArr(StreamJob):
     """Monthly ARR per product line, on top of a full export.
 
     A micro-batch withdraws the amounts of the rows that it replaces and adds those of the new
-    ones. Amounts are exact decimals, so a replaced row leaves no trace.
+    ones. Totals are stored in whole millionths of a dollar, so a replaced row leaves no trace.
     """
 
     name = "portfolio_arr"
@@ -31,117 +32,116 @@ class PortfolioArr(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._subscriptions = SubscriptionStore(warehouse, f"{self.name}/subscriptions")
-        self._totals = self.table("totals")
 
     def start_from(self, raw: DataFrame) -> None:
         """Load the export that the changes apply to, unless an earlier run has."""
         self._subscriptions.start_from(raw)
-        first_state = self._subscriptions.states()[0]
-        export = assign(self._subscriptions.read(first_state), is_added="true")
-        self._totals.replace(_signed_totals(export).where("subscriptions > 0"), first_state)
+        export = self._subscriptions.read().withColumn("delta", F.lit(1))
+        self.table("totals").replace(_monthly_totals(_contributions(export)), FIRST_STATE)
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
+        totals = self.table("totals")
         self._subscriptions.merge(batch, label)
-        reflected = self._totals.last_label()
-        if reflected == label:
-            return
-        gone, come = self._subscriptions.changed_since(reflected)
-        moved = union_all([assign(gone, is_added="false"), assign(come, is_added="true")])
-        totals = summarize(
-            self._totals.read().unionByName(_signed_totals(moved)),
-            ["date_month", "product_line"],
-            "sum(subscriptions) AS subscriptions",
-            "sum(total_arr) AS total_arr",
-        )
-        self._totals.replace(totals.where("subscriptions > 0"), label)
+        moved = self._subscriptions.compare_with(totals.last_label()).where("delta != 0")
+        totals.replace(_monthly_totals(totals.read().unionByName(_contributions(moved))), label)
 
     def result(self) -> DataFrame:
-        totals = self._totals.read()
-        return totals.selectExpr("date_month", "product_line", "subscriptions", *as_doubles("total_arr"))
+        dollars = F.col("micros").cast("double") / MICROS_PER_DOLLAR
+        return self.table("totals").read().withColumn("total_arr", dollars).drop("micros")
 
 
-class DailyBookings(StreamJob):
+class DailyBookings(ChangeJob):
     """Newly booked ARR per day and product line. Late changes go to ``late`` and never count."""
 
     name = "daily_bookings"
 
-    _DAY = ["booking_date"]
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(
-            stream,
-            "subscription_id",
-            "account_id",
-            "product_line",
+    def select(self, changes: DataFrame) -> DataFrame:
+        return keep_clean(changes.where("op = 'insert'")).select(
+            "change_id",
             "changed_at",
             "received_at",
-            f"{without_free_marker('arr_usd')} AS arr_usd",
-            where=f"op = 'insert' AND {CLEAN}",
+            utc_date("changed_at").alias("booking_date"),
+            "account_id",
+            "subscription_id",
+            "product_line",
+            "arr_usd",
         )
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        on_time = batch.where(f"NOT ({_IS_LATE})").selectExpr(
-            f"{utc_date('changed_at')} AS booking_date", "product_line", "account_id", "arr_usd"
-        )
-        booked, _ = self.append_each({"on_time": on_time, "late": batch.where(_IS_LATE)}, label)
+    def update(self, fresh: DataFrame, label: str) -> None:
+        is_late, day = _is_late(), ["booking_date"]
+        self.table("late").append(fresh.where(is_late), label)
         # Distinct accounts don't add up over batches, so the days that were touched are redone.
-        days = booked.select(*self._DAY).distinct()
-        totals = summarize(
-            lookup(self.table("on_time").read(), days, self._DAY, "left_semi"),
-            [*self._DAY, "product_line"],
-            "count(*) AS subscriptions",
-            "count(DISTINCT account_id) AS accounts",
-            "sum(arr_usd) AS booked_arr",
+        booked = fresh.where(~is_late)
+        day_before = F.col("changed_at") - interval(timedelta(days=1))
+        recent = self.seen_since(earliest(booked, day_before)).where(~is_late)
+        totals = (
+            lookup(recent, booked.select(*day).distinct(), day, "left_semi")
+            .groupBy(*day, "product_line")
+            .agg(
+                F.count("*").alias("subscriptions"),
+                F.count_distinct("account_id").alias("accounts"),
+                F.sum("arr_usd").alias("booked_arr"),
+            )
         )
-        self.table("totals", self._DAY).patch(totals, label)
+        self.table("totals").patch(totals, day, label)
 
     def result(self) -> DataFrame:
-        return self.table("totals", self._DAY).read()
+        return self.table("totals").read()
 
 
-class QualityWindows(StreamJob):
+class QualityWindows(ChangeJob):
     """The rate of rule failures in 24-hour windows that begin every six hours, with an alert."""
 
     name = "quality_windows"
-    # There are four windows a day, so all of them can be written each time.
-    output_mode = "complete"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        changes = first_deliveries(
-            stream,
-            "changed_at",
-            f"op != 'delete' AND {BREAKS_RULE} AS breaks_rule",
-            f"{_IS_LATE} AS is_late",
+    def select(self, changes: DataFrame) -> DataFrame:
+        is_faulty = (F.col("op") != "delete") & breaks_rule()
+        return changes.select(
+            "change_id", "changed_at", is_faulty.alias("is_faulty"), _is_late().alias("is_late")
         )
-        windows = summarize(
-            changes,
-            ["window(changed_at, '24 hours', '6 hours') AS window"],
-            "count(*) AS changes",
-            "count_if(breaks_rule) AS rule_breaks",
-            "count_if(is_late) AS late_changes",
+
+    def update(self, fresh: DataFrame, label: str) -> None:
+        windows = self.table("windows")
+        tallies = fresh.select(
+            F.window("changed_at", "24 hours", "6 hours").start.alias("window_start"),
+            F.lit(1).alias("changes"),
+            F.col("is_faulty").eqNullSafe(True).cast("int").alias("rule_breaks"),
+            F.col("is_late").cast("int").alias("late_changes"),
         )
-        return windows.selectExpr(
-            "window.start AS window_start",
-            "changes",
-            "rule_breaks",
-            "late_changes",
-            f"100 * rule_breaks > {ALERT_PERCENT} * changes AS alert",
+        if windows.exists():
+            tallies = tallies.unionByName(windows.read().drop("alert"))
+        totals = tallies.groupBy("window_start").agg(
+            *(F.sum(count).alias(count) for count in ("changes", "rule_breaks", "late_changes"))
         )
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.table("windows").replace(batch, label)
+        alert = F.col("rule_breaks") * 100 > F.col("changes") * ALERT_PERCENT
+        # There are four windows a day, so all of them can be written each time.
+        windows.replace(totals.withColumn("alert", alert), label)
 
     def result(self) -> DataFrame:
         return self.table("windows").read()
 
 
-def _signed_totals(raw: DataFrame) -> DataFrame:
-    months = period_totals(
-        assign(month_spans(stage(raw)), amount=rounded("arr_usd")),
-        ["product_line"],
-        subscriptions="if(is_added, 1, -1)",
-        total_arr="if(is_added, amount, -amount)",
+def _is_late() -> Column:
+    return F.col("received_at") > F.col("changed_at") + interval(LATE_AFTER)
+
+
+def _contributions(raw: DataFrame) -> DataFrame:
+    """What raw rows add to each month, or take from it where their ``delta`` is negative.
+
+    Rows that are live in the same months are summed before these months are spelt out.
+    """
+    signed_arr = rounded("arr_usd") * F.col("delta")
+    spans = (
+        month_spans(stage(raw))
+        .groupBy("since", "until", "product_line")
+        .agg(F.sum("delta").alias("subscriptions"), signed_arr.sum_in_micros().alias("micros"))
     )
-    return months.selectExpr(
-        f"{month_start('period')} AS date_month", "product_line", "subscriptions", "total_arr"
+    return each_period(spans).select(date_month(), "product_line", "subscriptions", "micros")
+
+
+def _monthly_totals(contributions: DataFrame) -> DataFrame:
+    return (
+        contributions.groupBy("date_month", "product_line")
+        .agg(F.sum("subscriptions").alias("subscriptions"), F.sum("micros").alias("micros"))
+        .where("subscriptions > 0")
     )
