@@ -1,21 +1,28 @@
 """Groups of customers that resemble each other in size, tenure and breadth of products."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import runs_on
 from runrate.functions.money import unrounded
 from runrate.models.staging import paid
+from runrate.operators.actions import concurrently
 from runrate.schemas import ACCOUNT
 from runrate.sources.scratch import materialize
 
 TRAITS = ["log_arr", "product_lines", "tenure_days"]
 
+# Customers are pooled in cells of this width, in standard deviations, before they are clustered.
+CELL_WIDTH = 0.1
+
+# K-means can get stuck with a cluster around one outlier, so the best of several starts is kept.
+STARTS = 3
+
 
 def customer_traits(staged: DataFrame, as_of: date) -> DataFrame:
     """The log of ARR, the number of product lines and the tenure of accounts paying on a day."""
@@ -38,14 +45,32 @@ def customer_traits(staged: DataFrame, as_of: date) -> DataFrame:
 def cluster_customers(
     staged: DataFrame, as_of: date, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Give each paying account a ``cluster_no`` by k-means over its standardised traits."""
+    """Give each paying account a ``cluster_no`` by k-means over its standardised traits.
+
+    The iterations run over cells weighted by their customers, so their cost hardly grows with the
+    number of customers. Each customer is then assigned by its own traits.
+    """
     customers = materialize(customer_traits(staged, as_of))
-    if customers.isEmpty():
+    scaled = _standardised(customers)
+    cells = materialize(
+        customers.groupBy(*(F.floor(trait / CELL_WIDTH) for trait in scaled))
+        .agg(F.array(*map(F.avg, scaled)).alias("features"), F.count("*").alias("weight"))
+        .select("features", "weight")
+    ).withColumn("features", array_to_vector(F.col("features")))
+    if cells.count() < 2:
         return customers.withColumn("cluster_no", F.lit(0))
-    stages = [
-        VectorAssembler(inputCols=TRAITS, outputCol="traits"),
-        StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_no"),
+
+    kmeans = KMeans(k=clusters, initMode="random", maxIter=50, tol=0.02, weightCol="weight")
+    fits = (partial(kmeans.fit, cells, {kmeans.seed: seed + start}) for start in range(STARTS))
+    best = min(concurrently(staged.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
+    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
+    return best.transform(points).drop("features").withColumnRenamed("prediction", "cluster_no")
+
+
+def _standardised(customers: DataFrame) -> list[Column]:
+    """Each trait with a mean of 0 and a variance of 1, or just 0 if it is constant."""
+    moments = customers.select(*(F.array(F.avg(t), F.stddev_pop(t)) for t in TRAITS)).first()
+    return [
+        (F.col(trait) - mean) / spread if spread else F.lit(0.0)
+        for trait, (mean, spread) in zip(TRAITS, moments)
     ]
-    model = Pipeline(stages=stages).fit(customers)
-    return model.transform(customers).select(*customers.columns, "cluster_no")

@@ -14,6 +14,9 @@ from runrate.sources.scratch import materialize
 # A year's ARR counts as at most this multiple of the year before, so typing errors teach little.
 MAX_MULTIPLE = 4
 
+# A price per seat above this multiple of the geometric mean is not expected to be renewed.
+MAX_PRICE_FACTOR = 10
+
 # Every segment's rates lean on the overall ones as if it had this many more examples of them.
 PRIOR_EXAMPLES = 30
 
@@ -40,14 +43,17 @@ def lifetime_value(
 
     In a year, ARR either churns or stays and grows by ``expansion``; of the ARR that churned, the
     share ``return_rate`` is back a year later. The first year uses the account's own churn
-    probability, and all other rates are learned per segment. A year's revenue is the mean of its
-    opening and closing ARR, and in the first year no less than is already under contract.
+    probability, and all other rates are learned per segment. The first year's revenue is what is
+    under contract plus the expected renewals; a later one's is the mean of its opening and closing
+    ARR.
     """
-    snapshots = yearly_snapshots(staged, accounts, as_of)
+    known = _with_plausible_arr(staged.where(F.col("start_date") <= as_of))
+    snapshots = yearly_snapshots(known, accounts, as_of, renews_at="plausible_arr")
     customers = (
         lookup(with_churn_probability(snapshots), _segment_rates(snapshots), ["segment"])
-        .withColumn("expected_arr", F.expr("arr * (1 - churn_probability) * expansion"))
-        .withColumn("revenue", F.expr("greatest(committed_revenue, (arr + expected_arr) / 2)"))
+        .withColumn("retention", F.expr("(1 - churn_probability) * expansion"))
+        .withColumn("expected_arr", F.expr("renewal_arr * retention"))
+        .withColumn("revenue", F.expr("committed_revenue + renewal_revenue * retention"))
     )
     return customers.select(
         "account_id",
@@ -62,6 +68,15 @@ def lifetime_value(
     )
 
 
+def _with_plausible_arr(staged: DataFrame) -> DataFrame:
+    """Add ``plausible_arr``: a row's ARR, or its seats at the usual price if it is far too high."""
+    arr, seats = F.col("arr_usd"), F.col("subscription_quantity")
+    usual_price = staged.select(F.exp(F.avg(F.log(F.try_divide(arr, seats))))).scalar()
+    is_implausible = (seats > 0) & (arr > seats * usual_price * MAX_PRICE_FACTOR)
+    plausible_arr = F.when(is_implausible, seats * usual_price).otherwise(arr)
+    return staged.withColumn("plausible_arr", plausible_arr)
+
+
 def _discounted_revenue(years: int, discount_rate: float) -> Column:
     """Carry the first year's outcome through the later ones, discounting from each mid-year."""
     first, *later = ((1 + discount_rate) ** -(year + 0.5) for year in range(years))
@@ -76,7 +91,7 @@ def _discounted_revenue(years: int, discount_rate: float) -> Column:
         return standing(paying, lapsed, opening.worth + discount * (opening.paying + paying) / 2)
 
     after_first_year = standing(
-        F.col("expected_arr"), F.expr("arr * churn_probability"), F.col("revenue") * first
+        F.col("expected_arr"), F.expr("renewal_arr * churn_probability"), F.col("revenue") * first
     )
     return F.aggregate(F.lit(later).cast("array<double>"), after_first_year, next_year).worth
 

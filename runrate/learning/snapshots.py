@@ -18,13 +18,16 @@ def tidy_segment() -> Column:
 
 
 def yearly_snapshots(
-    staged: DataFrame, accounts: DataFrame, as_of: date, years: int = 4
+    staged: DataFrame, accounts: DataFrame, as_of: date, years: int = 4, renews_at: str = "arr_usd"
 ) -> DataFrame:
     """One row per account that pays on ``as_of``, or on that day ``years_back`` years before.
 
     Only subscriptions that have started by ``as_of`` are read, and never their status, so nothing
     of the future leaks in. A snapshot's traits come from those that had started by its own day.
     ``arr_in_1_year`` and ``arr_in_2_years`` are outcomes where that time has passed by ``as_of``.
+
+    ``committed_revenue`` is what the running terms earn in the next year. Renewed at the ARR in the
+    column ``renews_at``, they would add ``renewal_revenue`` in the rest of it.
     """
     rows = (
         paid(staged)
@@ -35,6 +38,7 @@ def yearly_snapshots(
     )
     runs, arr = runs_on(F.col("day")), F.col("arr_usd")
     age, days_left = F.datediff("day", "start_date"), F.datediff("end_date", "day")
+    year_covered = F.least(days_left / 365, F.lit(1))
     lines_held = (F.bool_or(runs & F.col("product_line").eqNullSafe(p)) for p in PRODUCT_LINES)
 
     def runs_after(months: int) -> Column:
@@ -46,7 +50,9 @@ def yearly_snapshots(
     snapshots = rows.groupBy("account_id", "years_back").agg(
         total(arr, runs).alias("arr"),
         total(arr, runs & runs_after(12)).alias("committed_arr"),
-        total(arr * F.least(days_left / 365, F.lit(1)), runs).alias("committed_revenue"),
+        total(arr * year_covered, runs).alias("committed_revenue"),
+        total(F.col(renews_at), runs).alias("renewal_arr"),
+        total(F.col(renews_at) * (1 - year_covered), runs).alias("renewal_revenue"),
         F.count_if(runs).alias("running_terms"),
         F.count_if(days_left < 0).alias("ended_terms"),
         sum(held.cast("int") for held in lines_held).alias("product_lines"),
