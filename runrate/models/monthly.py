@@ -14,10 +14,11 @@ from runrate.functions.dates import month_start
 from runrate.functions.money import rounded
 from runrate.functions.movements import change_category
 from runrate.models.calendar import horizon_of, live_spans
-from runrate.models.staging import paid
+from runrate.models.staging import paid, read_staged
 from runrate.operators.intervals import clip, each_period, to_steps, with_closing_period
 from runrate.operators.relational import so_far
 from runrate.schemas import ACCOUNT, ACCOUNT_LINE
+from runrate.sources.warehouse import Warehouse
 
 FACT_TABLE = "fct_monthly_arr"
 
@@ -85,6 +86,14 @@ def monthly_fact(staged: DataFrame, horizon: Column | None = None) -> DataFrame:
     return fact_from_steps(account_steps(staged, horizon))
 
 
+def stored_fact(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The warehouse's fact as it is. Only if there is none is it built from ``data_dir``."""
+    fact = warehouse.table(FACT_TABLE)
+    if not fact.exists():
+        fact.replace(monthly_fact(read_staged(warehouse.spark, data_dir)))
+    return fact.read()
+
+
 def fact_with_final_churn(staged: DataFrame) -> DataFrame:
     """The fact with a closing churn month for customers who leave before the calendar ends."""
     horizon = horizon_of(staged)

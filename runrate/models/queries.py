@@ -100,6 +100,4 @@ def dashboard_arr_series(
 
 
 def _stored_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """The warehouse's fact as it is; one is built only if the warehouse has none."""
-    fact = Warehouse(spark, warehouse_dir).table(monthly.FACT_TABLE)
-    return fact.read() if fact.exists() else fact.replace(monthly_arr_fact(spark, data_dir))
+    return monthly.stored_fact(Warehouse(spark, warehouse_dir), data_dir)

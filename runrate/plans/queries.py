@@ -6,12 +6,28 @@ Given the same ``warehouse_dir`` again, a job goes on where it stopped and repea
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.models.staging import read_raw
-from runrate.plans import change_merge, csv_intake, extracts, history, point_in_time
+from runrate.plans import change_merge, csv_intake, extracts, full_build, history, point_in_time
 from runrate.plans.gated_build import build_new_extracts
+from runrate.quality.checks import enforce
 from runrate.sources.tables import read_table
 from runrate.sources.warehouse import Warehouse
 
 
+def warehouse_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Run the whole build on a Parquet export, and list the result of each of its 38 checks.
+
+    Staging, quarantine, audit tables and the fact are replaced. With ``strict``, a failed staging
+    check leaves the fact as it is, and any failed error-level check raises ``ChecksFailed``.
+    """
+    options = full_build.BuildOptions(stop_on_error=strict)
+    built = full_build.build(Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), options)
+    if strict:
+        enforce(built.check_results)
+    return built.check_results
+
+
 def csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load delivered CSV files all or nothing, and return the new raw table.
 

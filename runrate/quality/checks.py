@@ -179,5 +179,5 @@ def enforce(results: DataFrame) -> None:
     """Raise ``ChecksFailed`` if any of the results has the status ``error``; warnings pass."""
     failed = results.where(F.col("status") == ERROR).collect()
     if failed:
-        findings = (f"{row.model_name}.{row.check_name}: {row.failures}" for row in failed)
-        raise ChecksFailed("; ".join(sorted(findings)))
+        findings = (f"{row.model_name}.{row.check_name} ({row.failures})" for row in failed)
+        raise ChecksFailed(f"failed checks: {', '.join(sorted(findings))}")

@@ -41,7 +41,7 @@ ALL_RULES = (*SOURCE_RULES, LATE_CLOSE_RULE)
 
 
 def quarantined(rows: DataFrame, rules: Sequence[Check] = SOURCE_RULES) -> DataFrame:
-    """Rows under their staged names, once for each rule that they break as ``quarantine_reason``."""
+    """Rows under their staged names, once per rule that they break, the ``quarantine_reason``."""
     return failing_rows(rows, rules).withColumnRenamed("check_name", "quarantine_reason")
 
 
@@ -63,6 +63,18 @@ def audit_rules(
     return combine_audits(warehouse, rules)
 
 
+def refresh_quarantine(
+    warehouse: Warehouse, raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES
+) -> DataFrame:
+    """Like ``audit_rules``, but also replace these rules' part of a published quarantine."""
+    failures, published = audit_rules(warehouse, raw, rules), warehouse.table(QUARANTINE_TABLE)
+    if published.exists():
+        names = [(rule.name,) for rule in rules]
+        reasons = literal_table(warehouse.spark, "quarantine_reason string", names)
+        published.patch(failures, reasons.columns, vacate=reasons)
+    return failures
+
+
 def combine_audits(warehouse: Warehouse, rules: Sequence[Check] = ALL_RULES) -> DataFrame:
     """Stack the audit tables of those rules that have one. A row appears once per broken rule."""
     audits = [
@@ -73,6 +85,18 @@ def combine_audits(warehouse: Warehouse, rules: Sequence[Check] = ALL_RULES) ->
     return union_all(audits) if audits else literal_table(warehouse.spark, QUARANTINE_SCHEMA)
 
 
+def has_quarantine(warehouse: Warehouse) -> bool:
+    """Whether a quarantine has been published, or any source rule audited."""
+    audits = (audit_table(warehouse, rule.name) for rule in ALL_RULES)
+    return any(table.exists() for table in (warehouse.table(QUARANTINE_TABLE), *audits))
+
+
+def read_quarantine(warehouse: Warehouse) -> DataFrame:
+    """The quarantine as the last build or remediation published it, or else the audit tables."""
+    published = warehouse.table(QUARANTINE_TABLE)
+    return published.read() if published.exists() else combine_audits(warehouse)
+
+
 def hidden_arr(raw: DataFrame) -> DataFrame:
     """Per month, the ARR that rows with inverted dates would bring if the dates were swapped.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.validity import is_clean
 from runrate.models import reports
+from runrate.models.monthly import stored_fact
 from runrate.models.staging import read_raw, read_staged
 from runrate.quality import duplicates, profiling, quarantine, reconciliation, remediation, suites
 from runrate.quality.checks import enforce
@@ -21,7 +22,7 @@ def quarantine_records(
     warehouse, with the rule as ``quarantine_reason`` and the values as they were delivered.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine.audit_rules(warehouse, read_raw(spark, data_dir))
+    quarantine.refresh_quarantine(warehouse, read_raw(spark, data_dir))
     return quarantine.combine_audits(warehouse)
 
 
@@ -33,7 +34,7 @@ def late_close_quarantine(
     The rule is off by default and takes nothing out of staging. ``days_late`` says how far a deal
     was backdated, and ``still_staged`` whether it counts as revenue all the same.
     """
-    failures = quarantine.audit_rules(
+    failures = quarantine.refresh_quarantine(
         Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), [quarantine.LATE_CLOSE_RULE]
     )
     return failures.withColumns(
@@ -49,13 +50,12 @@ def bi_quarantine_counts(
 ) -> DataFrame:
     """The size of the stored quarantine by reason, largest first.
 
-    The export is audited only if the warehouse has no audit table yet.
+    The export is audited only if the warehouse has no quarantine yet.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    audits = (quarantine.audit_table(warehouse, rule.name) for rule in quarantine.ALL_RULES)
-    if not any(audit.exists() for audit in audits):
+    if not quarantine.has_quarantine(warehouse):
         quarantine.audit_rules(warehouse, read_raw(spark, data_dir))
-    return reports.quarantine_counts(quarantine.combine_audits(warehouse))
+    return reports.quarantine_counts(quarantine.read_quarantine(warehouse))
 
 
 def quarantine_arr_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +182,16 @@ def row_reconciliation(
     return reconciliation.fate_counts(raw)
 
 
+def fact_tie_out(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Prove, month by month, that the stored fact holds exactly the ARR of the export.
+
+    The export's total is worked out without going through accounts. Apart from ARR that has no
+    account, any ``difference`` means that the fact is stale or damaged.
+    """
+    fact = stored_fact(Warehouse(spark, warehouse_dir), data_dir)
+    return reconciliation.tie_out(fact, read_staged(spark, data_dir))
+
+
 def uncounted_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid, valid subscriptions that add nothing to the monthly fact, and why.
 

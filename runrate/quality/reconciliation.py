@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runrate.functions.dates import date_month, month_number
+from runrate.functions.money import rounded
 from runrate.functions.validity import (
     INVERTED_DATES,
     NEGATIVE_ARR,
@@ -10,8 +12,10 @@ from runrate.functions.validity import (
     is_clean,
     is_paid,
 )
-from runrate.models.calendar import horizon_of, month_spans
+from runrate.models.calendar import horizon_of, live_spans, month_spans
 from runrate.models.staging import stage, with_staged_names
+from runrate.operators.intervals import period_totals
+from runrate.operators.relational import union_all
 
 UNACCOUNTED_TABLE = "unaccounted_subscriptions"
 
@@ -45,6 +49,25 @@ def fate_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def tie_out(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """Set each month's ARR in the fact against that of the staged rows, where either has any."""
+    month = month_number("date_month")
+    stated = fact.select(month.alias("since"), (month + 1).alias("until"), "monthly_arr")
+    staged_arr, fact_arr = rounded("arr_usd"), rounded("monthly_arr")
+    unassigned_arr = staged_arr * F.isnull("account_id").cast("int")
+    months = period_totals(
+        union_all([live_spans(staged), stated]).fillna(0, ["arr_usd", "monthly_arr"]),
+        [],
+        staged_arr=staged_arr,
+        unassigned_arr=unassigned_arr,
+        fact_arr=fact_arr,
+        difference=fact_arr - (staged_arr - unassigned_arr),
+    )
+    return months.where("staged_arr != 0 OR fact_arr != 0").select(
+        date_month(), "staged_arr", "unassigned_arr", "fact_arr", "difference"
+    )
+
+
 def uncounted_subscriptions(staged: DataFrame) -> DataFrame:
     """Paid, valid rows whose ARR never reaches the monthly fact, with the reason."""
     since = F.col("since")
