@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from runrate import plain_sql
 from runrate.schemas import TABLE_SCHEMAS
 
 
@@ -22,10 +23,20 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def sql_rows(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the library's common relations."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(plain_sql.with_common_relations(query)).fetchall()
+
+
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """Columns, types and rows are equal; doubles may differ by the order of their summation."""
     with duckdb_over(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+        expected = connection.sql(sql).to_arrow_table()
+    assert len(expected) or may_be_empty, "the data gives the query nothing to find"
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -57,4 +68,5 @@ def _in_fixed_order(table: pa.Table) -> pa.Table:
     exact = {name: c for name, c in columns.items() if not pa.types.is_floating(c.type)}
     coarse = {name: c.cast(pa.float32()) for name, c in columns.items() if name not in exact}
     keys = pa.table({**exact, **coarse})
-    return pa.table(columns).take(pc.sort_indices(keys, [(k, "ascending") for k in keys.column_names]))
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return pa.table(columns).take(order)
