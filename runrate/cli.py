@@ -89,6 +89,14 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Account months", reports.monthly_report(fact), args)
 
 
+def tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the tables of a warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in warehouse.table_names():
+        for line in warehouse.table(name).superseded_folders() if args.superseded else [name]:
+            print(line)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the tables of a warehouse."""
     Warehouse(spark, args.warehouse).register_views()
@@ -149,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(ingest, from_csv).add_argument("--every", help="keep running, for example '5 minutes'")
     add(report, stored)
+    add(tables, stored).add_argument(
+        "--superseded", action="store_true", help="list their folders that are no longer current"
+    )
     add(sql, stored, output).add_argument("query")
     _add_jobs(add(run), [common, output])
     return parser

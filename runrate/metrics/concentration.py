@@ -8,7 +8,7 @@ from runrate.functions.money import MICROS_PER_DOLLAR, rounded
 from runrate.models.monthly import paying_steps
 from runrate.operators.intervals import each_period, period_totals
 from runrate.operators.order_statistics import cutoffs
-from runrate.operators.relational import in_order, lookup, top_rows
+from runrate.operators.relational import in_order, top_rows
 from runrate.schemas import ACCOUNT
 from runrate.sources.scratch import materialize
 
@@ -101,7 +101,8 @@ def _previous_ranks(leaders: DataFrame, paying: DataFrame) -> DataFrame:
         "period - 1 AS period", "account_id AS climber", "arr_before"
     )
     return (
-        lookup(each_period(paying), climbers, ["period"])
+        each_period(paying)
+        .join(climbers, "period")
         .where("arr > arr_before OR (arr = arr_before AND account_id <= climber)")
         .groupBy("climber", "period")
         .count()

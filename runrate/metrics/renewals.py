@@ -55,9 +55,10 @@ def renewal_chains(staged: DataFrame) -> DataFrame:
     on one day, only the longest, that day's *ending*, can be a predecessor. Chains are followed
     among the endings alone, of which an account has no more than the calendar has days.
     """
-    terms = materialize(_with_predecessor(materialize(_terms(staged))))
-    endings = _endings(terms, "predecessor_end").selectExpr(
-        *ACCOUNT_LINE, "end_date AS node", "ending.predecessor_end AS parent", "ending AS value"
+    terms = materialize(_linked_terms(_renewable(staged)))
+    longest = F.min(F.struct("start_date", "end_date", "term_arr", "predecessor_end"))
+    endings = terms.groupBy(*ACCOUNT_LINE, F.col("end_date").alias("node")).agg(
+        longest.alias("value"), longest.predecessor_end.alias("parent")
     )
     chains = trace_roots_per_key(endings, ACCOUNT_LINE).selectExpr(
         *ACCOUNT_LINE, "node AS predecessor_end", "depth + 1 AS renewals", "root_value AS origin"
@@ -105,44 +106,32 @@ def _expiries(rows: DataFrame, is_due: Column) -> DataFrame:
     )
 
 
-def _terms(staged: DataFrame) -> DataFrame:
-    same_term = _renewable(staged).groupBy(*ACCOUNT_LINE, "start_date", "end_date")
-    return same_term.agg(unrounded("arr_usd").sum().alias("term_arr"))
+def _linked_terms(rows: DataFrame) -> DataFrame:
+    """Each term with its ``predecessor_end``: the last end, near its start, of an earlier term.
 
-
-def _endings(terms: DataFrame, *carried: str) -> DataFrame:
-    """The longest term of each end date, as a struct ``ending``."""
-    longest = F.min(F.struct("start_date", "end_date", "term_arr", *carried))
-    return terms.groupBy(*ACCOUNT_LINE, "end_date").agg(longest.alias("ending"))
-
-
-def _with_predecessor(terms: DataFrame) -> DataFrame:
-    """Add ``predecessor_end``: the last end, near a term's start, of a term that lies before it.
-
-    Each ending is filed under the two stretches of days in which its renewal could start. A term
-    then picks from the list of its own stretch, which has at most one entry per nearby day.
+    Time is cut into stretches, and each ending is filed under the two in which its renewal could
+    start. A term only meets the endings of its own stretch, which are at most one per nearby day.
     """
 
     def stretch(day: str, shift: int = 0) -> Column:
         return F.floor((F.unix_date(day) + shift) / (EARLY_DAYS + LATE_DAYS + 1))
 
-    def precedes(old: Column) -> Column:
-        return (
-            (old.start_date < F.col("start_date"))
-            & (old.end_date < F.col("end_date"))
-            & F.datediff("start_date", old.end_date).between(-EARLY_DAYS, LATE_DAYS)
-        )
-
-    reach = F.sequence(stretch("end_date", -EARLY_DAYS), stretch("end_date", LATE_DAYS))
-    shortlists = (
-        terms.groupBy(*ACCOUNT_LINE, "end_date")
-        .agg(F.min("start_date").alias("start_date"))
+    terms = (
+        rows.groupBy(*ACCOUNT_LINE, "start_date", "end_date")
+        .agg(unrounded("arr_usd").sum().alias("term_arr"))
+        .withColumn("stretch", stretch("start_date"))
+    )
+    reach = F.sequence(stretch("old_end", -EARLY_DAYS), stretch("old_end", LATE_DAYS))
+    endings = (
+        rows.groupBy(*ACCOUNT_LINE, F.col("end_date").alias("old_end"))
+        .agg(F.min("start_date").alias("old_start"))
         .withColumn("stretch", F.explode(reach))
-        .groupBy(*ACCOUNT_LINE, "stretch")
-        .agg(F.collect_list(F.struct("start_date", "end_date")).alias("shortlist"))
     )
-    placed = terms.withColumn("stretch", stretch("start_date"))
-    return lookup(placed, shortlists, [*ACCOUNT_LINE, "stretch"], "left").select(
-        *terms.columns,
-        F.array_max(F.filter("shortlist", precedes).end_date).alias("predecessor_end"),
+    lies_before = F.expr("old_start < start_date AND old_end < end_date")
+    is_near = F.datediff("start_date", "old_end").between(-EARLY_DAYS, LATE_DAYS)
+    return (
+        terms.join(endings, [*ACCOUNT_LINE, "stretch"], "left")
+        .groupBy(*terms.columns)
+        .agg(F.max(F.when(lies_before & is_near, F.col("old_end"))).alias("predecessor_end"))
+        .drop("stretch")
     )

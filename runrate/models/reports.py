@@ -17,9 +17,9 @@ def quarantine_counts(quarantine: DataFrame) -> DataFrame:
 def monthly_report(fact: DataFrame) -> DataFrame:
     """The fact's months, amounts and categories in time order.
 
-    Sorting by account within the month lets a month's rows spread over many partitions.
+    Cutting the ranges by account as well lets a large month spread over many partitions.
     """
-    ordered = fact.orderBy("date_month", "account_id")
+    ordered = fact.repartitionByRange("date_month", "account_id").sortWithinPartitions("date_month")
     return ordered.select("date_month", "monthly_arr", "change_category")
 
 

@@ -27,6 +27,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def filter_by_hash(
+    rows: DataFrame, columns: Sequence[str], hashes: DataFrame, keep: bool = True
+) -> DataFrame:
+    """Keep, or else drop, the rows whose ``xxhash64`` of ``columns`` is in ``hashes.hash``.
+
+    Searching by hash shuffles eight bytes in place of a long key. A few rows with other values may
+    match too, so callers group the matches by their real values. ``hashes`` should be stored, so
+    that Spark knows whether it can be broadcast and is free to split a hot hash.
+    """
+    is_listed = F.xxhash64(*columns) == F.col("_listed_hash")
+    listed = hashes.select(F.col("hash").alias("_listed_hash"))
+    return rows.join(listed, is_listed, "left_semi" if keep else "left_anti")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -13,29 +13,26 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import interval, time_slot
 from runrate.operators.relational import before, in_order, lookup, so_far, union_all
 
-SLOT = timedelta(minutes=1)
+_SEARCH_SLOT = timedelta(minutes=1)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], instant: str, tie_breaker: str, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row, null for its first.
 
-    Rows are ordered by the timestamp ``instant`` and then by ``tie_breaker``, which is unique.
+    ``order`` must leave no ties. The slots are equally large ranges of the sorted rows, so a key is
+    split even if all its rows fall on one instant.
     """
-    values = F.struct(*columns)
-    in_slot = in_order([*keys, "slot"], instant, tie_breaker)
-    local = rows.withColumn("slot", time_slot(instant, SLOT)).withColumns(
-        {
-            "previous": F.lag(values).over(in_slot),
-            "ends_slot": F.lead(tie_breaker).over(in_slot).isNull(),
-        }
+    slotted = rows.repartitionByRange(*keys, *order).withColumn("slot", F.spark_partition_id())
+    values, in_slot = F.struct(*columns), in_order([*keys, "slot"], *order)
+    local = slotted.withColumns(
+        {"previous": F.lag(values).over(in_slot), "is_last": F.lead("slot").over(in_slot).isNull()}
     )
     # The first and last rows of all slots meet in one window; the rest stay with their slot.
-    inner_slot = F.expr("if(previous IS NULL OR ends_slot, NULL, slot)")
-    across_slots = in_order([*keys, inner_slot], instant, tie_breaker)
-    previous = F.coalesce("previous", F.lag(values).over(across_slots))
-    return local.withColumn("previous", previous).drop("slot", "ends_slot")
+    inner_slot = F.expr("if(previous IS NULL OR is_last, NULL, slot)")
+    previous = F.coalesce("previous", F.lag(values).over(in_order([*keys, inner_slot], *order)))
+    return local.withColumn("previous", previous).drop("slot", "is_last")
 
 
 def with_session(rows: DataFrame, keys: Sequence[str], instant: str, gap: timedelta) -> DataFrame:
@@ -107,7 +104,7 @@ def _level_ranges(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _next_offer(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The probes among the events, each with the first offer that is no earlier as ``found_at``."""
     slotted = events.withColumns(
-        {"slot": time_slot("at", SLOT), "offered_at": F.expr("if(is_probe, NULL, at)")}
+        {"slot": time_slot("at", _SEARCH_SLOT), "offered_at": F.expr("if(is_probe, NULL, at)")}
     )
     slots = slotted.groupBy(*keys, "slot").agg(
         F.min("offered_at").alias("earliest"), F.bool_or("is_probe").alias("probed")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import first_open_month, month_number, utc_date
 from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
-from runrate.operators.relational import best_row, lookup
+from runrate.operators.relational import best_row, lookup, union_all
 from runrate.schemas import ACCOUNT, RAW_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
@@ -50,27 +50,19 @@ class SubscriptionStore:
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Write those of the changes that are newer than what is stored for their id."""
-        stored = (
-            self._table.read()
-            .where("last_change_id IS NOT NULL")
-            .select(*SUBSCRIPTION, "last_changed_at", "last_change_id")
+        applied = self._table.read_with_superseded().selectExpr(
+            *SUBSCRIPTION, "last_changed_at AS changed_at", "last_change_id AS change_id"
         )
-        winners = (
-            best_row(changes, SUBSCRIPTION, newest_first())
-            .join(stored, "subscription_id", "left")
-            .where(
-                """last_change_id IS NULL
-                OR changed_at > last_changed_at
-                OR (changed_at = last_changed_at AND change_id > last_change_id)"""
-            )
-            .selectExpr(
-                *RAW_COLUMNS,
-                "changed_at AS last_changed_at",
-                "change_id AS last_change_id",
-                "op = 'delete' AS is_deleted",
-            )
+        # Applied changes take part without an ``op``, and so win against their own redelivery.
+        contest = union_all([changes, applied.where("change_id IS NOT NULL")])
+        winners = best_row(contest, SUBSCRIPTION, [*newest_first(), F.asc_nulls_first("op")])
+        rows = winners.where("op IS NOT NULL").selectExpr(
+            *RAW_COLUMNS,
+            "changed_at AS last_changed_at",
+            "change_id AS last_change_id",
+            "op = 'delete' AS is_deleted",
         )
-        self._table.patch(winners, SUBSCRIPTION, label)
+        self._table.patch(rows, SUBSCRIPTION, label)
 
     def states(self) -> list[str]:
         """The labels of all states so far; the last is the current one."""

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runrate.operators.relational import union_all
+from runrate.functions.dates import month_number
+from runrate.operators.relational import filter_by_hash, union_all
+from runrate.sources.scratch import materialize
 from runrate.sources.tables import literal_table
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -72,30 +74,23 @@ class Unique(Check):
         return counts.where("n_records > 1")
 
 
-@dataclass(frozen=True, kw_only=True)
-class UniquePerMonth(Check):
-    """``Unique`` for ``column`` and the calendar month of the date ``month``, made cheaper.
+class UniquePerMonth(Unique):
+    """``Unique`` for an owner and the first day of a month, made cheap for long series.
 
-    A year's twelve months are counted side by side, so one row is shuffled for all of them.
+    A first pass reduces up to 64 months of an owner to one narrow row: a count, and a bit for each
+    month. Only the owners with more rows than bits are then counted month by month.
     """
 
-    column: str
-    month: str
-
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        owner = [*scope, self.column]
-        dated = rows.select(
-            *owner, F.year(self.month).alias("year_no"), F.month(self.month).alias("month_no")
-        )
-        counts = (F.expr(f"count_if(month_no = {number})") for number in range(1, 13))
-        years = dated.groupBy(*owner, "year_no").agg(F.array(*counts).alias("counts"))
-        return (
-            years.where("array_max(counts) > 1")
-            .selectExpr("*", "posexplode(counts) AS (position, n_records)")
-            .where("n_records > 1")
-            .withColumn(self.month, F.expr("make_date(year_no, position + 1, 1)"))
-            .select(*owner, self.month, "n_records")
+        *owner, month = *scope, *self.columns
+        suspects = materialize(
+            rows.withColumn("month_no", month_number(month))
+            .groupBy(F.xxhash64(*owner).alias("hash"), F.shiftright("month_no", 6))
+            .agg(F.expr("count(*) > bit_count(bit_or(1L << (month_no & 63))) AS has_repeats"))
+            .where("has_repeats")
+            .select("hash")
         )
+        return super().failures(filter_by_hash(rows, owner, suspects), scope)
 
 
 def not_null(column: str, severity: str = ERROR) -> RowCheck:
@@ -139,10 +134,10 @@ def unique_combination(*columns: str, severity: str = ERROR) -> Unique:
     return Unique(name=name, kind="unique", severity=severity, columns=columns)
 
 
-def unique_per_month(column: str, month: str = "date_month", severity: str = ERROR) -> Check:
-    """No value of ``column``, null included, occurs twice in a calendar month."""
+def unique_per_month(column: str, month: str = "date_month", severity: str = ERROR) -> Unique:
+    """No value of ``column``, null included, occurs twice with the same ``month``."""
     name = f"unique_{column}_{month}"
-    return UniquePerMonth(name=name, kind="unique", severity=severity, column=column, month=month)
+    return UniquePerMonth(name=name, kind="unique", severity=severity, columns=(column, month))
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from runrate.functions.dates import date_month
 from runrate.functions.money import unrounded
 from runrate.models.calendar import horizon_of, live_spans
 from runrate.operators.intervals import each_period, to_steps
-from runrate.operators.relational import lookup
+from runrate.operators.relational import filter_by_hash, lookup
 from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ _NOT_HEX = "[^0-9a-f]"
 
 def repeated_months(staged: DataFrame) -> DataFrame:
     """Ids, null being one, and months in which more than one of their rows is live."""
-    suspects = lookup(staged, _repeated_ids(staged), SUBSCRIPTION, "left_semi")
+    suspects = filter_by_hash(staged, SUBSCRIPTION, _doubtful_ids(staged))
     spans = live_spans(suspects, horizon_of(staged))
     steps = to_steps(spans, SUBSCRIPTION, n_records=F.lit(1), total_arr=unrounded("arr_usd"))
     return each_period(steps.where("n_records > 1")).select(
@@ -37,8 +37,8 @@ def deduplicate(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     lose, or have no id, are stored for review: identical ones once, with their ``copies``.
     """
     whole_row = F.struct(*STAGED_COLUMNS)
-    repeated = _repeated_ids(staged)
-    contested = materialize(lookup(staged, repeated, SUBSCRIPTION, "left_semi"))
+    doubtful = _doubtful_ids(staged)
+    contested = materialize(filter_by_hash(staged, SUBSCRIPTION, doubtful))
     winners = (
         contested.where("subscription_id IS NOT NULL")
         .groupBy(*SUBSCRIPTION)
@@ -55,8 +55,8 @@ def deduplicate(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     )
     warehouse.table(DISCARDED_TABLE).replace(discarded.where("copies > 0"))
 
-    single = lookup(staged, repeated, SUBSCRIPTION, "left_anti").withColumn("copies", F.lit(1))
-    return single.unionByName(winners.select("kept.*", "copies"))
+    single = filter_by_hash(staged, SUBSCRIPTION, doubtful, keep=False)
+    return single.withColumn("copies", F.lit(1)).unionByName(winners.select("kept.*", "copies"))
 
 
 def masked_id_matches(raw: DataFrame) -> DataFrame:
@@ -95,10 +95,12 @@ def masked_id_matches(raw: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_ids(staged: DataFrame) -> DataFrame:
-    """The ids that don't name exactly one row: those that occur again, and null."""
-    counts = staged.groupBy(*SUBSCRIPTION).count()
-    return materialize(counts.where("count > 1 OR subscription_id IS NULL").drop("count"))
+def _doubtful_ids(staged: DataFrame) -> DataFrame:
+    """The hashes of the ids that don't name exactly one row: those that occur again, and null."""
+    hashes = staged.groupBy(F.xxhash64(*SUBSCRIPTION).alias("hash")).agg(
+        F.expr("count(*) > 1 OR count(subscription_id) = 0 AS is_doubtful")
+    )
+    return materialize(hashes.where("is_doubtful").select("hash"))
 
 
 def _blocks(text: Column) -> Column:

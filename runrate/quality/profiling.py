@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.operators.order_statistics import exact_median
-from runrate.operators.relational import lookup, so_far, top_rows, union_all
+from runrate.operators.relational import filter_by_hash, lookup, so_far, top_rows, union_all
 from runrate.sources.scratch import materialize
 
 _PEERS = ("product_line", "start_year")
@@ -62,23 +62,29 @@ def audit_sample(staged: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     with n copies left, the next one comes n times as fast. This gives each copy the same chance as
     any other row, whatever the order of the input.
     """
-    identity, first_come = [*_PEERS, *_SAMPLED], ["arrival", *_SAMPLED]
+    rows = staged.withColumn("start_year", F.year("start_date"))
+    identity = [*_PEERS, *_SAMPLED]
+    row_hash, copies = F.xxhash64(*identity).alias("hash"), F.count("*").alias("copies")
 
     def wait_for(copy_no: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy_no, *identity), 12)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy_no, "hash"), 12)
         uniform = (bits + 0.5) / 2.0**52
         return -F.log(uniform) / (F.col("copies") - copy_no + 1)
 
-    rows = staged.withColumn("start_year", F.year("start_date"))
-    groups = rows.groupBy(*identity).agg(F.count("*").alias("copies"))
-    leaders = top_rows(groups.withColumn("arrival", wait_for(F.lit(1))), _PEERS, first_come, size)
-
+    # Only the groups whose first copy is among the first to come can supply a draw.
+    groups = rows.groupBy(row_hash, *_PEERS).agg(copies).withColumn("arrival", wait_for(F.lit(1)))
+    leaders = materialize(top_rows(groups, _PEERS, ["arrival", "hash"], size))
     copy_numbers = F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int"))
-    arrivals = leaders.withColumn("copy_no", F.explode(copy_numbers)).withColumn(
-        "arrival", F.sum(wait_for(F.col("copy_no"))).over(so_far(identity, "copy_no"))
+    arrivals = (
+        filter_by_hash(rows, identity, leaders)
+        .groupBy(row_hash, *identity)
+        .agg(copies)
+        .withColumn("copy_no", F.explode(copy_numbers))
+        .withColumn("arrival", F.sum(wait_for(F.col("copy_no"))).over(so_far(identity, "copy_no")))
     )
+    drawn = top_rows(arrivals, _PEERS, ["arrival", *_SAMPLED], size)
     strata = rows.groupBy(*_PEERS).agg(F.count("*").alias("stratum_rows"))
-    return lookup(top_rows(arrivals, _PEERS, first_come, size), strata, _PEERS).select(
+    return lookup(drawn, strata, _PEERS).select(
         *_PEERS,
         F.col("place").alias("draw_no"),
         "stratum_rows",

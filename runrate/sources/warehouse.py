@@ -83,19 +83,23 @@ class Table:
         entries = [rows.select("*", F.lit(True).alias("_present", metadata={"key": list(key)}))]
         if vacate is not None:
             entries.append(vacate.select(*key, F.lit(False).alias("_present")))
-        return _patched_rows(self._write(_PATCH, union_all(entries), label))
+        stored = self._write(_PATCH, union_all(entries), label)
+        return stored.where("_present").drop("_present", "_write_no")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._rows_after(writes)
+        current = self._current_writes()
+        if all(write.kind != _PATCH for write in current):
+            return self._scan(current)
+        return self._compare(current, boundary=current[-1].number).drop("delta")
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The table's current rows, or no rows of ``schema`` if it has never been written."""
-        writes = self._writes()
-        return self._rows_after(writes) if writes else literal_table(self.spark, schema)
+        return self.read() if self.exists() else literal_table(self.spark, schema)
+
+    def read_with_superseded(self) -> DataFrame:
+        """The current rows and some that patches have replaced. Unlike ``read``, it never joins."""
+        return self._entries(self._current_writes()).drop("_write_no")
 
     def compare_with(self, label: str) -> DataFrame:
         """The rows of a patched table as they were after ``label`` and as they are now, together.
@@ -103,14 +107,24 @@ class Table:
         ``delta`` is -1 for a row that has gone since, 1 for one that has come and 0 for the rest.
         """
         writes = self._writes()
-        boundary = [write.label for write in writes].index(label) + 1
-        then = self._rows_after(writes[:boundary])
-        patches = [write for write in writes[boundary:] if write.kind == _PATCH]
-        if not patches:
-            return then.withColumn("delta", F.lit(0))
-        keys, come = self._resolve(patches)
-        marked = lookup(then, keys.withColumn("delta", F.lit(-1)), keys.columns, "left")
-        return marked.fillna({"delta": 0}).unionByName(come.withColumn("delta", F.lit(1)))
+        position = [write.label for write in writes].index(label) + 1
+        then = _since_replacement(writes[:position])
+        later = [write for write in writes[position:] if write.kind == _PATCH]
+        if not later:
+            return self.read().withColumn("delta", F.lit(0))
+        return self._compare([*then, *later], boundary=then[-1].number)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that a later full write has replaced, for a retention policy to expire."""
+        markers = filesystem.matching_paths(self.spark, f"{self.path}/{_FINISHED_WRITES}")
+        first_current = self._current_writes()[0].folder
+        return [marker.rpartition("/")[0] for marker in markers if marker < first_current]
+
+    def _current_writes(self) -> list[_Write]:
+        writes = self._writes()
+        if not writes:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return _since_replacement(writes)
 
     def _writes(self) -> list[_Write]:
         """The finished writes since the table was last started afresh, oldest first."""
@@ -152,31 +166,38 @@ class Table:
         base, *later = (filesystem.size_in_bytes(self.spark, write.folder) for write in current)
         return sum(later) >= base
 
-    def _rows_after(self, writes: list[_Write]) -> DataFrame:
-        current = _since_replacement(writes)
-        plain = [write for write in current if write.kind != _PATCH]
-        patches = [write for write in current if write.kind == _PATCH]
-        if not patches:
-            return self._scan(plain)
-        keys, rows = self._resolve(patches)
-        if not plain:
-            return rows
-        return lookup(self._scan(plain), keys, keys.columns, "left_anti").unionByName(rows)
-
     def _scan(self, writes: list[_Write]) -> DataFrame:
         # Knowing the schema saves Spark a job to read it from the files.
         schema = self._schemas.get(_folder_name(writes[-1].folder))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(write.folder for write in writes))
 
-    def _resolve(self, patches: list[_Write]) -> tuple[DataFrame, DataFrame]:
-        """The keys that the patches name, and each key's rows from its newest patch."""
-        entries = self._scan(patches)
-        key = entries.schema["_present"].metadata["key"]
-        newest = entries.groupBy(*key).agg(F.max("_write_no").alias("_write_no"))
-        if len(patches) > 1:
-            entries = lookup(entries, newest, [*key, "_write_no"], "left_semi")
-        return newest.select(*key), _patched_rows(entries)
+    def _entries(self, writes: list[_Write]) -> DataFrame:
+        """All rows of some writes, each with the number of its patch or 0 as ``_write_no``."""
+        parts = []
+        if plain := [write for write in writes if write.kind != _PATCH]:
+            parts.append(self._scan(plain).withColumn("_write_no", F.lit(0)))
+        if patches := [write for write in writes if write.kind == _PATCH]:
+            parts.append(self._scan(patches).where("_present").drop("_present"))
+        return union_all(parts)
+
+    def _compare(self, writes: list[_Write], boundary: int) -> DataFrame:
+        """The rows that stood after the write numbered ``boundary`` or stand now, with ``delta``.
+
+        A row stands until a later patch names its key.
+        """
+        patches = self._scan([write for write in writes if write.kind == _PATCH])
+        key, number = patches.schema["_present"].metadata["key"], F.col("_write_no")
+        newest = patches.groupBy(*key).agg(
+            F.max(F.when(number <= boundary, number)).alias("_then"), F.max(number).alias("_now")
+        )
+        stood, stands = (number == F.coalesce(patch, F.lit(0)) for patch in ("_then", "_now"))
+        return (
+            lookup(self._entries(writes), newest, key, "left")
+            .where(stood | stands)
+            .withColumn("delta", stands.cast("int") - stood.cast("int"))
+            .drop("_write_no", "_then", "_now")
+        )
 
 
 class Warehouse:
@@ -210,10 +231,6 @@ def _folder_name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
-def _patched_rows(entries: DataFrame) -> DataFrame:
-    return entries.where("_present").drop("_present", "_write_no")
-
-
 def _since_replacement(writes: list[_Write]) -> list[_Write]:
     last = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
     return writes[last:]

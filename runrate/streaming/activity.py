@@ -144,9 +144,9 @@ def _sessions(changes: DataFrame) -> DataFrame:
 
 
 def _drops(changes: DataFrame) -> DataFrame:
-    ordered = with_previous(changes, SUBSCRIPTION, "changed_at", "change_id", ["account_id", "arr"])
     return (
-        ordered.where(F.col("previous.arr") >= FREE_BELOW)
+        with_previous(changes, SUBSCRIPTION, ["changed_at", "change_id"], ["account_id", "arr"])
+        .where(F.col("previous.arr") >= FREE_BELOW)
         .where("is_delete OR arr <= previous.arr / 2")
         .selectExpr(
             "change_id",

@@ -57,6 +57,8 @@ def test_load_and_ingest_show_what_they_turn_away(runrate, folders):
     source, stored = folders(csv_text([SOUND]) + "broken\n")
     assert "|export.csv|1|3|structure|" in runrate("load", *source, *stored)[1]
     assert "Loaded1rows" in runrate("load", *source, *stored, "--by-line")[1]
+    assert runrate("tables", *stored)[1] == "raw_subscriptions\nrefused_files\nrejected_lines\n"
+    assert runrate("tables", *stored, "--superseded")[1].count("/raw_subscriptions/") == 1
     assert "|export.csv|1|1|0|0|" in runrate("ingest", *source, *stored)[1]
 
 

@@ -18,7 +18,7 @@ from runrate.operators.order_statistics import exact_median
 from runrate.operators.relational import lookup
 from runrate.operators.sequences import next_higher, with_previous, with_session
 from runrate.sources.tables import literal_table
-from tests.builders import NEW_YEAR, rows_of
+from tests.builders import NEW_YEAR, rows_of, settings
 
 KEYS = ("hot", "hot", "hot", "a", "b", None)
 
@@ -152,14 +152,15 @@ class TestForest:
 
 class TestSequences:
     def test_previous_row_is_found_within_and_across_slots(self, spark, rng):
-        events = [(rng.choice(KEYS), instant(rng, 900), number) for number in range(300)]
+        events = [(rng.choice(KEYS), instant(rng, 30), number) for number in range(300)]
         expected, last = {}, {}
         for key, _, number in sorted(events, key=lambda event: event[1:]):
             expected[number], last[key] = last.get(key), number
 
         rows = literal_table(spark, "key string, at timestamp, no int", events)
-        linked = with_previous(rows, ["key"], "at", "no", ["no"])
-        assert dict(rows_of(linked, "no", "previous.no")) == expected
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            linked = with_previous(rows, ["key"], ["at", "no"], ["no"])
+            assert dict(rows_of(linked, "no", "previous.no")) == expected
 
     def test_only_a_pause_longer_than_the_gap_starts_a_session(self, spark, rng):
         gap = timedelta(seconds=60)

@@ -31,6 +31,8 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse, pairs):
     table.replace(pairs(("b", 2)))
     assert rows_of(earlier) == [("a", 1)]
     assert rows_of(table.read()) == [("b", 2)]
+    (superseded,) = table.superseded_folders()
+    assert Path(superseded).name == Path(earlier.inputFiles()[0]).parent.name
 
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse):
