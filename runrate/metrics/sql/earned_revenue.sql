@@ -3,4 +3,5 @@ WITH months AS (
     FROM (SELECT *, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS d FROM paid)
     GROUP BY ALL
 )
-SELECT *, sum(revenue) OVER (PARTITION BY account_id ORDER BY date_month) AS cumulative_revenue FROM months
+SELECT *, sum(revenue) OVER (PARTITION BY account_id ORDER BY date_month) AS cumulative_revenue
+FROM months

@@ -1 +1,3 @@
-SELECT date_month, arr::DOUBLE AS monthly_arr, change_category FROM fact ORDER BY date_month
+SELECT date_month, arr::DOUBLE AS monthly_arr, change_category
+FROM fact
+ORDER BY date_month

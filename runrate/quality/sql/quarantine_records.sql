@@ -1,3 +1,7 @@
-SELECT 'assert_valid_subscription_dates' AS quarantine_reason, * FROM renamed WHERE start_date > end_date
+SELECT 'assert_valid_subscription_dates' AS quarantine_reason, *
+FROM renamed
+WHERE start_date > end_date
 UNION ALL
-SELECT 'assert_no_negative_arr', * FROM renamed WHERE arr_usd < 0
+SELECT 'assert_no_negative_arr', *
+FROM renamed
+WHERE arr_usd < 0
