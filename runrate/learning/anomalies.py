@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month
-from runrate.learning.snapshots import tidy_segment
+from runrate.learning.cleaning import tidy_segment
 from runrate.models.monthly import account_steps
 from runrate.operators.relational import lookup
 from runrate.sources.scratch import materialize

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month, month_number, month_number_of
 from runrate.functions.money import unrounded
+from runrate.learning.cleaning import with_plausible_arr
 from runrate.models.calendar import month_spans
 from runrate.models.staging import paid
 from runrate.operators.intervals import clip, each_period, period_totals
@@ -73,15 +74,22 @@ def forecast_arr(staged: DataFrame, as_of: date, months: int = 12) -> DataFrame:
 def _booking_history(known: DataFrame, now: int, months: int) -> DataFrame:
     """Per recent ``origin`` month, the ARR ``booked`` by then for each month ``ahead``.
 
-    Where that month is over, ``outcome`` is its final ARR. The size depends on the calendar alone.
+    Where that month is over, ``outcome`` is its final ARR and ``pickup`` what was added to it, at
+    plausible prices. The size of the result depends on the calendar alone.
     """
     first_origin = F.lit(now - TREND_MONTHS - BACKTEST_MONTHS - 2 * months)
     closed = F.greatest(month_number("deal_close_date"), first_origin)
     vintages = period_totals(
-        known.withColumn("closed", closed), ["product_line", "closed"], arr=unrounded("arr_usd")
+        with_plausible_arr(known).withColumn("closed", closed),
+        ["product_line", "closed"],
+        arr=unrounded("arr_usd"),
+        plausible=unrounded("plausible_arr"),
     ).withColumnRenamed("period", "target")
 
-    target = F.col("target")
+    target, was_booked = F.col("target"), F.expr("int(closed <= period)")
+    final_arr, final_plausible = (
+        unrounded(F.when(target <= now, F.col(amount))) for amount in ("arr", "plausible")
+    )
     origins = {
         "since": F.greatest(target - months, first_origin),
         "until": F.least(target, F.lit(now + 1)),
@@ -90,22 +98,31 @@ def _booking_history(known: DataFrame, now: int, months: int) -> DataFrame:
         each_period(vintages.withColumns(origins))
         .groupBy("product_line", F.expr("period AS origin"), F.expr("target - period AS ahead"))
         .agg(
-            unrounded(F.expr("if(closed <= period, arr, 0)")).sum().alias("booked"),
-            unrounded(F.when(target <= now, F.col("arr"))).sum().alias("outcome"),
+            (unrounded("arr") * was_booked).sum().alias("booked"),
+            (final_plausible * (1 - was_booked)).sum().alias("pickup"),
+            final_arr.sum().alias("outcome"),
+            final_plausible.sum().alias("plausible_outcome"),
         )
     )
 
 
 def _rolling_forecasts(history: DataFrame) -> DataFrame:
-    """The ``forecast`` from every origin, using only pickups that were complete by then."""
+    """The ``forecast`` from every origin, using only pickups that were complete by then.
+
+    Mistyped amounts are rare and huge. They would tilt the trend, so they enter by their long-run
+    share of ARR instead.
+    """
+    markup = F.try_divide(unrounded("outcome").sum(), unrounded("plausible_outcome").sum())
     recent = in_order(_SERIES, "origin").rangeBetween(1 - TREND_MONTHS, Window.currentRow)
-    pickup = F.expr("outcome - booked")
+    pickup = F.col("pickup")
     # A pickup is complete ``ahead`` months after its origin, so that is the origin which it serves.
     served = F.expr("origin + ahead")
     slope = F.coalesce(F.regr_slope(pickup, "origin").over(recent), F.lit(0))
     expected = F.avg(pickup).over(recent) + slope * (served - F.avg("origin").over(recent))
     trends = history.where("outcome IS NOT NULL").select(
-        *_SERIES, served.alias("origin"), expected.alias("expected_pickup")
+        *_SERIES,
+        served.alias("origin"),
+        (expected * history.select(markup).scalar()).alias("expected_pickup"),
     )
     return history.join(trends, [*_SERIES, "origin"], "full").withColumn(
         "forecast", F.expr("coalesce(booked, 0) + greatest(expected_pickup, 0)")

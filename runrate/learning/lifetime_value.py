@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.learning.churn import with_churn_probability
+from runrate.learning.cleaning import with_plausible_arr
 from runrate.learning.snapshots import yearly_snapshots
 from runrate.operators.relational import lookup
 from runrate.sources.scratch import materialize
@@ -14,9 +15,6 @@ from runrate.sources.scratch import materialize
 # A year's ARR counts as at most this multiple of the year before, so typing errors teach little.
 MAX_MULTIPLE = 4
 
-# A price per seat above this multiple of the geometric mean is not expected to be renewed.
-MAX_PRICE_FACTOR = 10
-
 # Every segment's rates lean on the overall ones as if it had this many more examples of them.
 PRIOR_EXAMPLES = 30
 
@@ -45,9 +43,9 @@ def lifetime_value(
     share ``return_rate`` is back a year later. The first year uses the account's own churn
     probability, and all other rates are learned per segment. The first year's revenue is what is
     under contract plus the expected renewals; a later one's is the mean of its opening and closing
-    ARR.
+    ARR. A subscription with an implausible price is expected to renew at the usual one.
     """
-    known = _with_plausible_arr(staged.where(F.col("start_date") <= as_of))
+    known = with_plausible_arr(staged.where(F.col("start_date") <= as_of))
     snapshots = yearly_snapshots(known, accounts, as_of, renews_at="plausible_arr")
     customers = (
         lookup(with_churn_probability(snapshots), _segment_rates(snapshots), ["segment"])
@@ -68,15 +66,6 @@ def lifetime_value(
     )
 
 
-def _with_plausible_arr(staged: DataFrame) -> DataFrame:
-    """Add ``plausible_arr``: a row's ARR, or its seats at the usual price if it is far too high."""
-    arr, seats = F.col("arr_usd"), F.col("subscription_quantity")
-    usual_price = staged.select(F.exp(F.avg(F.log(F.try_divide(arr, seats))))).scalar()
-    is_implausible = (seats > 0) & (arr > seats * usual_price * MAX_PRICE_FACTOR)
-    plausible_arr = F.when(is_implausible, seats * usual_price).otherwise(arr)
-    return staged.withColumn("plausible_arr", plausible_arr)
-
-
 def _discounted_revenue(years: int, discount_rate: float) -> Column:
     """Carry the first year's outcome through the later ones, discounting from each mid-year."""
     first, *later = ((1 + discount_rate) ** -(year + 0.5) for year in range(years))

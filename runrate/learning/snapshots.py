@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import runs_on
+from runrate.learning.cleaning import tidy_segment
 from runrate.models.staging import paid
-from runrate.schemas import PRODUCT_LINES, SEGMENTS
+from runrate.schemas import PRODUCT_LINES
 from runrate.sources.scratch import materialize
 
 
-def tidy_segment() -> Column:
-    """``segment`` without stray case and padding, or ``other`` if it is missing or unknown."""
-    segment = F.lower(F.trim("segment"))
-    return F.when(segment.isin(*SEGMENTS), segment).otherwise("other")
-
-
 def yearly_snapshots(
     staged: DataFrame, accounts: DataFrame, as_of: date, years: int = 4, renews_at: str = "arr_usd"
 ) -> DataFrame:
