@@ -36,9 +36,10 @@ def filter_by_hash(
     match too, so callers group the matches by their real values. ``hashes`` should be stored, so
     that Spark knows whether it can be broadcast and is free to split a hot hash.
     """
-    is_listed = F.xxhash64(*columns) == F.col("_listed_hash")
-    listed = hashes.select(F.col("hash").alias("_listed_hash"))
-    return rows.join(listed, is_listed, "left_semi" if keep else "left_anti")
+    own_hash = F.xxhash64(*(F.col(f"searched.{column}").outer() for column in columns))
+    # Spark moves a subquery below projections and generators before it makes a join of it.
+    is_listed = hashes.where(F.col("hash") == own_hash).exists()
+    return rows.alias("searched").where(is_listed if keep else ~is_listed)
 
 
 def top_rows(

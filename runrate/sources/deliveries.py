@@ -14,7 +14,7 @@ from runrate.operators.relational import lookup, so_far
 from runrate.schemas import RAW_COLUMNS, RAW_SCHEMA
 from runrate.sources import filesystem
 from runrate.sources.scratch import materialize
-from runrate.sources.tables import MICRO_BATCH_BYTES
+from runrate.sources.tables import MICRO_BATCH_BYTES, file_stream
 
 # A field is quoted, with inner quotes doubled, or has neither quotes nor commas. Possessive
 # quantifiers keep matching linear however long the line is.
@@ -55,7 +55,7 @@ def stream_lines(
     spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Follow a folder and give the lines of each new file, for ``number_lines`` to number."""
-    return _text_lines(spark, spark.readStream.option("maxBytesPerTrigger", batch_bytes), folder)
+    return _text_lines(spark, file_stream(spark, batch_bytes), folder)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

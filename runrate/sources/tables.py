@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from runrate.schemas import TABLE_SCHEMAS
@@ -17,11 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file, about ``batch_bytes`` of them per micro-batch."""
+    # By default Spark ignores a new file that is dated a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Follow an input table as a stream of its files, about ``batch_bytes`` of them at a time."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    """Follow an input table as a stream of the files that are added to it."""
+    reader = file_stream(spark, batch_bytes).schema(TABLE_SCHEMAS[name])
     # A stream accepts a table that is a single file only if the path is a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -19,7 +19,8 @@ def stream_csv_ingest(
     """Parse CSV deliveries as they arrive, and append each line to the output where it belongs.
 
     The result tells per delivered file how many lines were malformed, clean, quarantined or
-    unaccounted for.
+    unaccounted for. This job follows the table of delivered lines; ``runrate ingest`` does the
+    same for a folder of the CSV files themselves.
     """
     lines = stream_table(spark, data_dir, "subscription_csv_lines")
     return CsvIngest(Warehouse(spark, warehouse_dir)).catch_up(lines)

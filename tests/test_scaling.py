@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate.catalog import JOBS
-from runrate.operators.relational import lookup, top_rows
+from runrate.operators.relational import filter_by_hash, lookup, top_rows
+from runrate.sources.scratch import materialize
 from tests.builders import physical_plan, settings
 
 # Makes adaptive execution treat a few kilobytes as it would treat gigabytes.
@@ -55,6 +56,16 @@ def test_a_lookup_splits_a_hot_key(spark, skewed, how):
         assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize("keep", [True, False])
+def test_a_hash_filter_runs_before_rows_are_multiplied_and_splits_a_hot_key(spark, skewed, keep):
+    hashes = materialize(spark.range(0, 90_000, 2).selectExpr("id AS key", "xxhash64(id) AS hash"))
+    with settings(spark, AS_IF_LARGE):
+        found = filter_by_hash(skewed.selectExpr("*", "explode(array(1))"), ["key"], hashes, keep)
+        assert {row.key % 2 for row in found.collect()} == {0 if keep else 1}
+    plan = physical_plan(found)
+    assert plan.index("Generate") < plan.index("skew=true")
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = physical_plan(top_rows(skewed, ["key"], ["payload"], 10))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]

@@ -1,6 +1,7 @@
 """The streaming jobs across micro-batches, late and repeated deliveries, and restarts."""
 
-from datetime import timedelta
+import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -21,6 +22,7 @@ STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
 A = subscription(1, "2025-01-01", "2025-12-31", 100, id="a")
 RENEWAL = subscription(1, "2026-01-01", "2026-12-31", 120, id="renewal")
+LONG_AGO = datetime(2001, 1, 1).timestamp()
 
 
 @pytest.fixture
@@ -115,6 +117,7 @@ def test_files_that_land_in_a_folder_are_ingested_once(spark, warehouse, tmp_pat
     assert despite_outages(catch_up, 2) == [("first.csv", 1, 1, 1, 1), ("second.csv", 0, 0, 0, 0)]
 
     (landing / "third.csv").write_text(csv_text([RENEWAL]))
+    os.utime(landing / "third.csv", (LONG_AGO, LONG_AGO))
     assert catch_up()[2:] == [("third.csv", 0, 1, 0, 0)]
     assert values_of(job.table("staged").read(), "subscription_id") == ["a", "renewal"]
     assert values_of(job.table("quarantine").read(), "line_no") == [3, 3]
