@@ -1,7 +1,6 @@
 """Build, check and query monthly ARR tables with Apache Spark.
 
-The exit status is 1 if an error-level check fails or a stored table is missing, and 2 for wrong
-usage.
+The exit status is 1 if an error-level check fails or a table is missing, and 2 for wrong usage.
 """
 
 import argparse
@@ -11,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.catalog import JOBS
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("runrate").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         args.command(get_session(dict(args.conf)), args)
-    except (ChecksFailed, FileNotFoundError) as error:
+    except (AnalysisException, ChecksFailed, FileNotFoundError) as error:
         print(f"runrate: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import first_open_month, month_number, utc_date
 from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
-from runrate.operators.relational import best_row, lookup, union_all
+from runrate.operators.relational import best_row, filter_by_hash, hashes_of, lookup, union_all
 from runrate.schemas import ACCOUNT, RAW_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
@@ -50,12 +50,10 @@ class SubscriptionStore:
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Write those of the changes that are newer than what is stored for their id."""
-        applied = self._table.read_with_superseded().selectExpr(
-            *SUBSCRIPTION, "last_changed_at AS changed_at", "last_change_id AS change_id"
-        )
+        if self.states() != [FIRST_STATE]:
+            changes = union_all([changes, self._applied_to_ids_of(changes)])
         # Applied changes take part without an ``op``, and so win against their own redelivery.
-        contest = union_all([changes, applied.where("change_id IS NOT NULL")])
-        winners = best_row(contest, SUBSCRIPTION, [*newest_first(), F.asc_nulls_first("op")])
+        winners = best_row(changes, SUBSCRIPTION, [*newest_first(), F.asc_nulls_first("op")])
         rows = winners.where("op IS NOT NULL").selectExpr(
             *RAW_COLUMNS,
             "changed_at AS last_changed_at",
@@ -72,9 +70,15 @@ class SubscriptionStore:
         """The current raw rows, with the ``last_change_id`` of each."""
         return _existing(self._table.read())
 
-    def compare_with(self, state: str) -> DataFrame:
+    def compare_with(self, state: str, changed_only: bool = False) -> DataFrame:
         """The rows of an earlier state and of the current one; see ``Table.compare_with``."""
-        return _existing(self._table.compare_with(state))
+        return _existing(self._table.compare_with(state, changed_only))
+
+    def _applied_to_ids_of(self, changes: DataFrame) -> DataFrame:
+        applied = self._table.read_with_superseded().where("last_change_id IS NOT NULL")
+        return filter_by_hash(applied, SUBSCRIPTION, hashes_of(changes, SUBSCRIPTION)).selectExpr(
+            *SUBSCRIPTION, "last_changed_at AS changed_at", "last_change_id AS change_id"
+        )
 
 
 def arrival_batches(changes: DataFrame, period: str = "month") -> Iterator[tuple[str, DataFrame]]:

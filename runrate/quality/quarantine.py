@@ -3,6 +3,7 @@
 Source rules only warn. A new rule is one more ``source_rule`` in the list that a run is given.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -22,6 +23,8 @@ from runrate.schemas import ACCOUNT, STAGED_SCHEMA
 from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_TABLE = "stg_subscriptions_quarantine"
 QUARANTINE_SCHEMA = f"quarantine_reason string, {STAGED_SCHEMA}"
 
@@ -57,7 +60,9 @@ def audit_rules(
     rows = with_staged_names(raw)
 
     def audit(rule: Check) -> None:
-        audit_table(warehouse, rule.name).replace(rule.failures(rows))
+        table = audit_table(warehouse, rule.name)
+        if not table.replace(rule.failures(rows)).isEmpty():
+            log.warning("rows break the rule %s; see %s", rule.name, table.path)
 
     concurrently(warehouse.spark, *(partial(audit, rule) for rule in rules))
     return combine_audits(warehouse, rules)

@@ -11,7 +11,7 @@ was, and nothing is overwritten or deleted::
 A write may carry a *label*, such as a batch number or an extract's date. A label is written only
 once, so repeating a step changes nothing. Replacing a table without a label starts it afresh.
 
-A table has one writer at a time, which extends it either by appends or by patches.
+A table has one writer at a time, which extends it either by appends or by patches on one key.
 """
 
 import logging
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runrate.operators.relational import lookup, union_all
+from runrate.operators.relational import filter_by_hash, hashes_of, lookup, union_all
 from runrate.sources import filesystem
 from runrate.sources.scratch import scratch_folder
 from runrate.sources.tables import literal_table
@@ -91,7 +91,7 @@ class Table:
         current = self._current_writes()
         if all(write.kind != _PATCH for write in current):
             return self._scan(current)
-        return self._compare(current, boundary=current[-1].number).drop("delta")
+        return self._compare(current, later=[]).drop("delta")
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The table's current rows, or no rows of ``schema`` if it has never been written."""
@@ -101,18 +101,21 @@ class Table:
         """The current rows and some that patches have replaced. Unlike ``read``, it never joins."""
         return self._entries(self._current_writes()).drop("_write_no")
 
-    def compare_with(self, label: str) -> DataFrame:
+    def compare_with(self, label: str, changed_only: bool = False) -> DataFrame:
         """The rows of a patched table as they were after ``label`` and as they are now, together.
 
         ``delta`` is -1 for a row that has gone since, 1 for one that has come and 0 for the rest.
+        With ``changed_only``, the rest are dropped as they are read, and never shuffled after a
+        small patch.
         """
         writes = self._writes()
         position = [write.label for write in writes].index(label) + 1
         then = _since_replacement(writes[:position])
         later = [write for write in writes[position:] if write.kind == _PATCH]
         if not later:
-            return self.read().withColumn("delta", F.lit(0))
-        return self._compare([*then, *later], boundary=then[-1].number)
+            return self.read().withColumn("delta", F.lit(0)).where(F.lit(not changed_only))
+        compared = self._compare(then, later, narrow=changed_only and then[-1].kind == _PATCH)
+        return compared.where("delta != 0") if changed_only else compared
 
     def superseded_folders(self) -> list[str]:
         """The folders that a later full write has replaced, for a retention policy to expire."""
@@ -181,19 +184,26 @@ class Table:
             parts.append(self._scan(patches).where("_present").drop("_present"))
         return union_all(parts)
 
-    def _compare(self, writes: list[_Write], boundary: int) -> DataFrame:
-        """The rows that stood after the write numbered ``boundary`` or stand now, with ``delta``.
+    def _compare(self, then: list[_Write], later: list[_Write], narrow: bool = False) -> DataFrame:
+        """The rows that stood after the writes ``then`` or stand after the ``later`` patches.
 
-        A row stands until a later patch names its key.
+        A row stands until another patch names its key. ``narrow`` keeps the keys that only earlier
+        patches name out of the join.
         """
-        patches = self._scan([write for write in writes if write.kind == _PATCH])
-        key, number = patches.schema["_present"].metadata["key"], F.col("_write_no")
+        entries = self._entries([*then, *later])
+        patches = self._scan([write for write in (*then, *later) if write.kind == _PATCH])
+        key = patches.schema["_present"].metadata["key"]
+        if narrow:
+            named = hashes_of(self._scan(later), key)
+            entries, patches = (filter_by_hash(rows, key, named) for rows in (entries, patches))
+
+        number, boundary = F.col("_write_no"), then[-1].number
         newest = patches.groupBy(*key).agg(
             F.max(F.when(number <= boundary, number)).alias("_then"), F.max(number).alias("_now")
         )
         stood, stands = (number == F.coalesce(patch, F.lit(0)) for patch in ("_then", "_now"))
         return (
-            lookup(self._entries(writes), newest, key, "left")
+            lookup(entries, newest, key, "left")
             .where(stood | stands)
             .withColumn("delta", stands.cast("int") - stood.cast("int"))
             .drop("_write_no", "_then", "_now")

@@ -43,9 +43,9 @@ class AccountSessions(ChangeJob):
             return
         # A session is safe if it ended more than a pause before its account's first fresh change.
         touched = fresh.groupBy(*ACCOUNT).agg(F.min("changed_at").alias("redo_from"))
-        reopened = lookup(sessions.read(), touched, ACCOUNT).where(
-            F.col("session_end") + interval(SESSION_GAP) >= F.col("redo_from")
-        )
+        ended, reach = F.col("session_end"), F.col("redo_from") - interval(SESSION_GAP)
+        latest = sessions.read().where(ended >= earliest(touched, reach))
+        reopened = lookup(latest, touched, ACCOUNT).where(ended >= reach)
         starts = (
             union_all([touched, reopened])
             .groupBy(*ACCOUNT)

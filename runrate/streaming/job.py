@@ -19,7 +19,8 @@ class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and tables in the warehouse folder ``name``.
 
     After a stop, Spark hands the unfinished micro-batch over again with the same number. That
-    number labels every write, so the writes that had finished are not made twice.
+    number labels every write, so the writes that had finished are not made twice. Checkpoint and
+    tables therefore belong together: to start a job over, give it a new folder.
     """
 
     name: str

@@ -42,7 +42,7 @@ class PortfolioArr(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         totals = self.table("totals")
         self._subscriptions.merge(batch, label)
-        moved = self._subscriptions.compare_with(totals.last_label()).where("delta != 0")
+        moved = self._subscriptions.compare_with(totals.last_label(), changed_only=True)
         totals.replace(_monthly_totals(totals.read().unionByName(_contributions(moved))), label)
 
     def result(self) -> DataFrame:

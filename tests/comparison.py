@@ -60,13 +60,14 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _in_fixed_order(table: pa.Table) -> pa.Table:
-    """Drop time zones and sort, by doubles last and only by their leading digits."""
-    columns = {
-        name: column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for name, column in zip(table.column_names, table.columns)
-    }
-    exact = {name: c for name, c in columns.items() if not pa.types.is_floating(c.type)}
-    coarse = {name: c.cast(pa.float32()) for name, c in columns.items() if name not in exact}
-    keys = pa.table({**exact, **coarse})
-    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
-    return pa.table(columns).take(order)
+    """Drop time zones and sort. The last digits of doubles, which may differ, only break ties."""
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    exact = [column for column in columns if not pa.types.is_floating(column.type)]
+    doubles = [column for column in columns if pa.types.is_floating(column.type)]
+    keys = [*exact, *(column.cast(pa.float32()) for column in doubles), *doubles]
+    names = [str(position) for position in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return pa.table(columns, table.column_names).take(order)

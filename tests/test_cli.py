@@ -68,6 +68,11 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, runrate, tmp_path)
     assert rows_of(spark.read.parquet(str(output)), "account_id", "days_left") == [(1, 30)]
 
 
+def test_missing_input_is_reported(runrate, tmp_path):
+    status, printed = runrate("run", "arr_bridge", "--data", tmp_path)
+    assert status == 1 and "raw_subscriptions.parquet" in printed
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_explains_itself(capsys, name):
     with pytest.raises(SystemExit, match="0"):

@@ -75,13 +75,10 @@ def test_patches_replace_and_vacate_whole_keys(spark, warehouse, pairs):
 
     reopened = Warehouse(spark, warehouse.root).table("t")
     assert rows_of(reopened.read()) == [("a", 8), ("c", 4)]
-    assert rows_of(reopened.compare_with("first")) == [
-        ("a", 6, -1),
-        ("a", 8, 1),
-        ("b", 3, -1),
-        ("c", 4, 0),
-        ("d", 7, -1),
-    ]
+    changed = [("a", 6, -1), ("a", 8, 1), ("b", 3, -1), ("d", 7, -1)]
+    assert rows_of(reopened.compare_with("first")) == sorted([*changed, ("c", 4, 0)])
+    assert rows_of(reopened.compare_with("first", changed_only=True)) == changed
+    assert reopened.compare_with("second", changed_only=True).isEmpty()
 
 
 def test_many_small_writes_are_folded_into_one(warehouse, pairs, monkeypatch):
