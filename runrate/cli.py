@@ -3,10 +3,10 @@
 The exit status is 1 if an error-level check fails or a table is missing, and 2 for wrong usage.
 """
 
-import argparse
 import inspect
 import logging
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runrate.catalog import JOBS
 from runrate.models import reports
 from runrate.models.monthly import FACT_TABLE
-from runrate.plans import csv_intake
-from runrate.plans.full_build import BuildOptions, build_from_csv
+from runrate.models.staging import RAW_TABLE
+from runrate.plans import csv_intake, full_build
 from runrate.quality.checks import PASS, ChecksFailed, enforce
 from runrate.quality.quarantine import ALL_RULES, SOURCE_RULES, read_quarantine
 from runrate.session import get_session
@@ -46,22 +46,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build staging, quarantine, audit tables and the fact from a folder of CSV files."""
-    options = BuildOptions(
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Build staging, quarantine, audit tables and the fact, and run all checks."""
+    options = full_build.BuildOptions(
         rules=ALL_RULES if args.late_close_rule else SOURCE_RULES,
         include_end_month=args.include_end_month,
         stop_before=args.stop_before,
         stop_on_error=args.stop_on_error,
     )
-    built = build_from_csv(spark, args.input, args.warehouse, options, args.multi_line)
-    results = built.check_results
+    warehouse = Warehouse(spark, args.warehouse)
+    raw = warehouse.table(RAW_TABLE)
+    if args.input:
+        raw.replace(deliveries.read_csv(spark, args.input, args.multi_line))
+    results = full_build.build(warehouse, raw.read(), options).check_results
     _show("Checks by status", results.groupBy("status").count().orderBy("status"), args)
     _show("Checks with failures", results.where(results.status != PASS), args)
     enforce(results)
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV files into the raw table, turning away malformed files or lines."""
     loader = csv_intake.load_good_lines if args.by_line else csv_intake.load_whole_files
     loaded = loader(Warehouse(spark, args.warehouse), deliveries.read_lines(spark, args.input))
@@ -69,7 +72,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Turned away", loaded.turned_away, args)
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def ingest(spark: SparkSession, args: Namespace) -> None:
     """Take in the CSV files that have landed in a folder since the last run."""
     job = CsvFolderIngest(Warehouse(spark, args.warehouse))
     lines = deliveries.stream_lines(spark, args.input)
@@ -79,7 +82,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         _show("Lines per file", job.catch_up(lines).orderBy("file_name"), args)
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> None:
+def report(spark: SparkSession, args: Namespace) -> None:
     """Print the headline figures, the quarantine and the monthly ARR of a built warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
     fact = warehouse.table(FACT_TABLE).read()
@@ -89,7 +92,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Account months", reports.monthly_report(fact), args)
 
 
-def tables(spark: SparkSession, args: argparse.Namespace) -> None:
+def tables(spark: SparkSession, args: Namespace) -> None:
     """List the tables of a warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
     for name in warehouse.table_names():
@@ -97,24 +100,24 @@ def tables(spark: SparkSession, args: argparse.Namespace) -> None:
             print(line)
 
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the tables of a warehouse."""
     Warehouse(spark, args.warehouse).register_views()
     _deliver(spark.sql(args.query), args)
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
+def run(spark: SparkSession, args: Namespace) -> None:
     """Run one job over a folder of Parquet tables; "run --help" lists them."""
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if hasattr(args, name)}
     _deliver(JOBS[args.job](spark, args.data, **options), args)
 
 
-def _show(title: str, rows: DataFrame, args: argparse.Namespace) -> None:
+def _show(title: str, rows: DataFrame, args: Namespace) -> None:
     print(title)
     rows.show(args.rows, truncate=False)
 
 
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.option("header", True).save(args.output, args.format)
     else:
@@ -124,34 +127,34 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    common = ArgumentParser(add_help=False)
     common.add_argument(
         "--conf", action="append", default=[], type=_setting, help="Spark setting, as KEY=VALUE"
     )
     common.add_argument("--rows", type=int, default=50, help="rows to print (%(default)s)")
     common.add_argument("--verbose", action="store_true", help="log every write")
-    stored = argparse.ArgumentParser(add_help=False, parents=[common])
+    stored = ArgumentParser(add_help=False, parents=[common])
     stored.add_argument("--warehouse", required=True, help="folder of stored tables")
-    from_csv = argparse.ArgumentParser(add_help=False, parents=[stored])
+    from_csv = ArgumentParser(add_help=False, parents=[stored])
     from_csv.add_argument("--input", required=True, help="folder of CSV files with a header")
-    output = argparse.ArgumentParser(add_help=False)
+    output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result, instead of printing")
     output.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
-    parser = argparse.ArgumentParser(prog="runrate", description=__doc__)
+    parser = ArgumentParser(prog="runrate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(function: Callable[..., None], *parents: argparse.ArgumentParser):
+    def add(function: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         command = commands.add_parser(function.__name__, parents=parents, **_help(function))
         command.set_defaults(command=function)
         return command
 
-    _add_build_options(add(build, from_csv))
+    _add_build_options(add(build, stored))
     add(load, from_csv).add_argument(
         "--by-line", action="store_true", help="turn away single lines instead of whole files"
     )
@@ -165,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_build_options(command: argparse.ArgumentParser) -> None:
+def _add_build_options(command: ArgumentParser) -> None:
+    command.add_argument("--input", help='folder of CSV files (default: what "load" has stored)')
     switches = {
         "--stop-on-error": "leave the fact as it is if a staging check fails",
         "--late-close-rule": "also quarantine deals that were signed after their start",
@@ -179,7 +183,7 @@ def _add_build_options(command: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_jobs(command: argparse.ArgumentParser, parents: list[argparse.ArgumentParser]) -> None:
+def _add_jobs(command: ArgumentParser, parents: list[ArgumentParser]) -> None:
     jobs = command.add_subparsers(required=True, dest="job", metavar="JOB")
     for name, function in JOBS.items():
         job = jobs.add_parser(name, parents=parents, **_help(function))

@@ -16,7 +16,7 @@ from runrate.sources.scratch import materialize
 MAX_BAND_ROWS = 1_000_000
 
 # Bands per doubling of the value. At the finest, a band holds a few thousand different doubles.
-_RESOLUTIONS = (2.0**6, 2.0**18, 2.0**29, 2.0**40)
+_RESOLUTIONS = (2.0**4, 2.0**16, 2.0**28, 2.0**40)
 
 _POSITION = ("goal", "rows_above", "weight_above", "group_rows", "group_weight")
 

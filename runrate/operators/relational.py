@@ -38,8 +38,8 @@ def filter_by_hash(
     """Keep, or else drop, the rows whose ``xxhash64`` of ``columns`` is in ``hashes.hash``.
 
     Searching by hash shuffles eight bytes in place of a long key. A few rows with other values may
-    match too, so callers group the matches by their real values. ``hashes`` should be stored or come
-    from ``hashes_of``: as with ``lookup``, Spark can't split a hot hash if they were just grouped.
+    match too, so callers group the matches by their real values. ``hashes`` should be stored or
+    come from ``hashes_of``; if they were just grouped, Spark could not split a hot hash.
     """
     own_hash = F.xxhash64(*(F.col(f"searched.{column}").outer() for column in columns))
     # Spark moves a subquery below projections and generators before it makes a join of it.

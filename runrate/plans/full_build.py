@@ -14,6 +14,7 @@ from runrate.operators.relational import union_all
 from runrate.quality.checks import Check, enforce
 from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, combine_audits
 from runrate.quality.suites import audit_models, audit_source, monthly_models
+from runrate.schemas import RAW_COLUMNS
 from runrate.sources.deliveries import read_csv
 from runrate.sources.warehouse import Warehouse
 
@@ -64,6 +65,7 @@ def build(warehouse: Warehouse, raw: DataFrame, options: BuildOptions = BuildOpt
 
     Every table is derived from ``raw`` alone, so a build that was stopped is simply run again.
     """
+    raw = raw.select(*RAW_COLUMNS)
     if options.stop_on_error:
         staging_results = _build_staging(warehouse, raw, options)
         enforce(staging_results)

@@ -1,6 +1,7 @@
 """What is kept of successive extracts: every subscription's versions, and the closed months."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from runrate.models.staging import paid, stage
 from runrate.operators.relational import union_all
 from runrate.plans.extracts import VALUE_COLUMNS, extract_of, pending_extracts, unambiguous_rows
 from runrate.schemas import RAW_COLUMNS, RAW_SCHEMA
+from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "subscription_history"
@@ -42,13 +44,13 @@ def close_months(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     correcting those afterwards changes nothing.
     """
     ledger = warehouse.table(LEDGER_TABLE)
-    running = paid(stage(extracts)).where(runs_on(F.col("extract_date")))
     last_closed = max(map(date.fromisoformat, ledger.labels()), default=None)
-    for day in pending_extracts(extracts, ledger):
-        earlier = ledger.read_or_empty(_LEDGER_SCHEMA)
-        entries = _ledger_entries(extract_of(running, day), earlier, last_closed)
-        ledger.append(entries.select(F.lit(day).alias("extract_date"), "*"), day.isoformat())
-        last_closed = day
+    if pending := pending_extracts(extracts, ledger):
+        closings = materialize(_closing_arr(extract_of(extracts, *pending)), ["extract_date"])
+        for day_before, day in pairwise([last_closed, *pending]):
+            earlier = ledger.read_or_empty(_LEDGER_SCHEMA)
+            entries = _ledger_entries(extract_of(closings, day), earlier, day_before)
+            ledger.append(entries.select(F.lit(day).alias("extract_date"), "*"), day.isoformat())
     return ledger.read_or_empty(_LEDGER_SCHEMA)
 
 
@@ -72,18 +74,24 @@ def _merge(history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
     return history.where("NOT is_latest").unionByName(flat)
 
 
-def _ledger_entries(running: DataFrame, ledger: DataFrame, last_closed: date | None) -> DataFrame:
-    """Set each account's running ARR against the last close. Its first entry shows it isn't new."""
+def _closing_arr(extracts: DataFrame) -> DataFrame:
+    """Each paying account's ``arr`` on the day of each extract."""
+    running = paid(stage(extracts)).where(runs_on(F.col("extract_date")))
+    return running.groupBy("extract_date", "account_id").agg(rounded("arr_usd").sum().alias("arr"))
+
+
+def _ledger_entries(closing: DataFrame, ledger: DataFrame, last_closed: date | None) -> DataFrame:
+    """Set each account's closing ARR against the last close. Its first entry shows it isn't new."""
     in_last_close = F.col("extract_date") == F.lit(last_closed)
     known = ledger.where(in_last_close | F.col("movement").isin("opening", "new"))
     last_arr = F.when(in_last_close, F.col("closed_arr")).alias("last_arr")
     amounts = union_all(
-        [running.select("account_id", "arr_usd"), known.select("account_id", "movement", last_arr)]
+        [closing.select("account_id", "arr"), known.select("account_id", "movement", last_arr)]
     )
     accounts = (
         amounts.groupBy("account_id")
         .agg(
-            rounded("arr_usd").sum().alias("arr"),
+            F.max("arr").alias("arr"),
             F.max("last_arr").alias("previous_arr"),
             F.count("movement").alias("earlier_entries"),
         )

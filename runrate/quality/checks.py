@@ -3,6 +3,7 @@
 Conditions are SQL text, so that suites can be declared as constants or read from configuration.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ class ChecksFailed(Exception):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Check:
+class Check(ABC):
     """Something that should hold for a table. A failed ``error`` check should stop a release."""
 
     name: str
@@ -33,9 +34,9 @@ class Check:
         if self.severity not in (WARN, ERROR):
             raise ValueError(f"severity is {WARN!r} or {ERROR!r}, not {self.severity!r}")
 
+    @abstractmethod
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The failing rows. Rows that differ in ``scope`` are checked apart from each other."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,7 @@
 """Subscriptions that are in an export more than once, openly or behind a damaged id."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,15 +82,17 @@ def masked_id_matches(raw: DataFrame) -> DataFrame:
     )
 
     blanked, places = F.col("blanked"), F.sequence(F.lit(1), F.lit(_ID_LENGTH))
+    surviving = (F.when(~text.contains("?"), block) for text, block in _blocks(blanked))
     patterns = masked.select(
-        "account_id",
-        F.get(F.filter(_blocks(blanked), lambda block: ~block.contains("?")), 0).alias("block"),
+        F.coalesce(*surviving).alias("block"),
         F.filter(places, lambda place: F.substring(blanked, place, 1) == "?").alias("places"),
     ).distinct()
-    intact = ids.where(~own_id.rlike(_NOT_HEX)).withColumn("block", F.explode(_blocks(own_id)))
     same_damage = F.aggregate("places", own_id, lambda text, at: F.overlay(text, F.lit("?"), at))
-    candidates = lookup(intact, patterns, ["account_id", "block"]).select(
-        "account_id", own_id.alias("candidate_id"), same_damage.alias("blanked")
+    candidates = (
+        ids.where(~own_id.rlike(_NOT_HEX))
+        .withColumn("block", F.explode(F.array(*(block for _, block in _blocks(own_id)))))
+        .join(patterns, "block")
+        .select("account_id", own_id.alias("candidate_id"), same_damage.alias("blanked"))
     )
     return lookup(masked, candidates.distinct(), ["account_id", "blanked"], "left").select(
         "account_id", "masked_id", "candidate_id", "masked_chars"
@@ -103,7 +107,8 @@ def _doubtful_ids(staged: DataFrame) -> DataFrame:
     return materialize(hashes.where("is_doubtful").select("hash"))
 
 
-def _blocks(text: Column) -> Column:
-    """An array of an id's blocks, each prefixed with its number."""
-    starts = enumerate(range(1, _ID_LENGTH, _BLOCK_LENGTH))
-    return F.array(*(F.concat(F.lit(str(no)), text.substr(at, _BLOCK_LENGTH)) for no, at in starts))
+def _blocks(subscription_id: Column) -> Iterator[tuple[Column, Column]]:
+    """Each block of an id: its text, and a hash of that with its place and the account."""
+    for start in range(1, _ID_LENGTH, _BLOCK_LENGTH):
+        text = subscription_id.substr(start, _BLOCK_LENGTH)
+        yield text, F.xxhash64("account_id", F.lit(start), text)

@@ -98,14 +98,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(~F.array_size("fields").eqNullSafe(len(RAW_COLUMNS)), "structure")
     for name, value in typed.items():
         reason = reason.when(F.isnotnull(name) & F.isnull(value), name)
-    return values.withColumn("reason", reason).selectExpr(
-        "line_id",
-        "file_name",
-        "line_no",
-        *(f"{typed.get(name, name)} AS {name}" for name in RAW_COLUMNS),
-        "if(reason IS NULL, NULL, line_text) AS line_text",
+    outcome = F.struct(
+        *(F.col(typed.get(name, name)).alias(name) for name in RAW_COLUMNS),
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",
     )
+    # A filter can't be pushed through a generator. Otherwise Spark would copy all of the above into
+    # every condition on a parsed column.
+    return values.withColumn("reason", reason).select(
+        "line_id", "file_name", "line_no", F.inline(F.array(outcome))
+    )
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ A table has one writer at a time, which extends it either by appends or by patch
 """
 
 import logging
+import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,12 @@ class _Write(NamedTuple):
     label: str
     folder: str
 
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Write":
+        folder = posixpath.dirname(marker)
+        number, kind, label, _attempt = posixpath.basename(folder).split("_")
+        return cls(int(number), kind, label, folder)
+
 
 class Table:
     """A stored table, which need not have been written yet."""
@@ -51,6 +58,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._finished: list[_Write] = []
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -119,9 +127,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that a later full write has replaced, for a retention policy to expire."""
-        markers = filesystem.matching_paths(self.spark, f"{self.path}/{_FINISHED_WRITES}")
-        first_current = self._current_writes()[0].folder
-        return [marker.rpartition("/")[0] for marker in markers if marker < first_current]
+        first_current = self._current_writes()[0]
+        return [write.folder for write in self._finished if write.number < first_current.number]
 
     def _current_writes(self) -> list[_Write]:
         writes = self._writes()
@@ -131,14 +138,15 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         """The finished writes since the table was last started afresh, oldest first."""
-        writes: list[_Write] = []
-        for marker in filesystem.matching_paths(self.spark, f"{self.path}/{_FINISHED_WRITES}"):
-            folder = marker.rpartition("/")[0]
-            number, kind, label, _attempt = _folder_name(folder).split("_")
-            if kind == _FULL and not label:
-                writes.clear()
-            writes.append(_Write(int(number), kind, label, folder))
-        return writes
+        while news := self._list_new_writes():
+            self._finished = sorted({*self._finished, *news})
+        return _since_last(self._finished, lambda write: write.kind == _FULL and not write.label)
+
+    def _list_new_writes(self) -> list[_Write]:
+        """Finished writes never change, so after the first listing only the next is looked for."""
+        number = f"{self._finished[-1].number + 1:09d}" if self._finished else ""
+        markers = filesystem.matching_paths(self.spark, f"{self.path}/{number}{_FINISHED_WRITES}")
+        return [_Write.from_marker(marker) for marker in markers]
 
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9.-]*", label):
@@ -159,7 +167,7 @@ class Table:
             rows = rows.withColumn("_write_no", F.lit(number))
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         log.info("wrote %s", folder)
-        self._schemas[_folder_name(folder)] = rows.schema
+        self._schemas[posixpath.basename(folder)] = rows.schema
         return _Write(number, kind, label, folder)
 
     def _needs_compaction(self, current: list[_Write]) -> bool:
@@ -171,7 +179,7 @@ class Table:
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         # Knowing the schema saves Spark a job to read it from the files.
-        schema = self._schemas.get(_folder_name(writes[-1].folder))
+        schema = self._schemas.get(posixpath.basename(writes[-1].folder))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(write.folder for write in writes))
 
@@ -237,10 +245,10 @@ class Warehouse:
             self.table(name).read().createOrReplaceTempView(name.replace("/", "_"))
 
 
-def _folder_name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+def _since_last(writes: list[_Write], is_start: Callable[[_Write], bool]) -> list[_Write]:
+    start = max((position for position, write in enumerate(writes) if is_start(write)), default=0)
+    return writes[start:]
 
 
 def _since_replacement(writes: list[_Write]) -> list[_Write]:
-    last = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
-    return writes[last:]
+    return _since_last(writes, lambda write: write.kind == _FULL)

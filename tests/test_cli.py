@@ -44,9 +44,10 @@ def test_build_then_report_and_query(runrate, folders):
     assert "|3600.0|" in printed
 
 
-def test_a_failed_check_fails_the_command(runrate, folders):
+def test_a_failed_check_on_loaded_rows_fails_the_build(runrate, folders):
     source, stored = folders(csv_text([SOUND, SOUND]))
-    status, printed = runrate("build", *source, *stored, "--stop-on-error")
+    runrate("load", *source, *stored)
+    status, printed = runrate("build", *stored, "--stop-on-error")
     assert status == 1 and "unique_subscription_id" in printed
     status, printed = runrate("report", *stored)
     assert status == 1 and "fct_monthly_arr" in printed

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from runrate.catalog import JOBS
+from runrate.models.staging import stage
 from runrate.operators.relational import filter_by_hash, lookup, top_rows
+from runrate.sources.deliveries import malformed, parse_lines, well_formed
 from runrate.sources.scratch import materialize
+from runrate.sources.tables import read_table
 from tests.builders import physical_plan, settings
 
 # Makes adaptive execution treat a few kilobytes as it would treat gigabytes.
@@ -66,6 +69,12 @@ def test_a_hash_filter_runs_before_rows_are_multiplied_and_splits_a_hot_key(spar
     assert plan.index("Generate") < plan.index("skew=true")
 
 
+def test_filtering_parsed_lines_does_not_repeat_the_parsing(spark, small_dir):
+    parsed = parse_lines(read_table(spark, small_dir, "subscription_csv_lines"))
+    assert physical_plan(malformed(parsed)).count("regexp_extract_all") == 1
+    assert physical_plan(stage(well_formed(parsed))).count("regexp_extract_all") == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = physical_plan(top_rows(skewed, ["key"], ["payload"], 10))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]

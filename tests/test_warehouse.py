@@ -44,6 +44,15 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse):
     assert rows_of(table.replace(spark.range(1), "second")) == [(0,)]
 
 
+def test_an_open_table_sees_what_another_process_has_written(spark, warehouse, pairs):
+    reader, writer = warehouse.table("t"), Warehouse(spark, warehouse.root).table("t")
+    writer.append(pairs(("a", 1)), "first")
+    assert reader.labels() == ["first"]
+    writer.append(pairs(("b", 2)), "second")
+    writer.append(pairs(("c", 3)), "third")
+    assert reader.read().count() == 3
+
+
 def test_a_label_is_written_once(warehouse, pairs):
     table = warehouse.table("t")
     table.append(pairs(("a", 1)), "first")
