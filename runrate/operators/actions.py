@@ -1,4 +1,4 @@
-"""Helpers for jobs that write several outputs."""
+"""Helpers for writing a job's outputs."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +19,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a thin selection from a large table, so that each task doesn't write a tiny file."""
+    return rows.hint("rebalance")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for a block. The lineage stays, so a lost executor only costs time."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.models.staging import RAW_TABLE
-from runrate.operators.actions import cached
+from runrate.operators.actions import cached, in_few_files
 from runrate.operators.relational import lookup
 from runrate.sources.deliveries import malformed, parse_lines, well_formed
 from runrate.sources.warehouse import Warehouse
@@ -45,6 +45,6 @@ def load_whole_files(warehouse: Warehouse, lines: DataFrame) -> Load:
 def load_good_lines(warehouse: Warehouse, lines: DataFrame) -> Load:
     """Replace the raw table with all well-formed lines. The report holds the others."""
     with cached(parse_lines(lines)) as parsed:
-        rejected = warehouse.table(REJECTED_LINES_TABLE).replace(malformed(parsed))
+        rejected = warehouse.table(REJECTED_LINES_TABLE).replace(in_few_files(malformed(parsed)))
         accepted = well_formed(parsed).drop("line_no")
         return Load(warehouse.table(RAW_TABLE).replace(accepted), rejected)

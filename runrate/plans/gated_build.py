@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import month_number
 from runrate.models.monthly import FACT_TABLE, account_steps, fact_from_steps
 from runrate.models.staging import stage, with_staged_names
+from runrate.operators.actions import in_few_files
 from runrate.operators.relational import so_far, union_all
 from runrate.plans.extracts import extract_of, pending_extracts
 from runrate.quality.checks import ERROR, failing_rows
@@ -82,7 +83,8 @@ def _audit(
         ]
     )
     audited = literal_table(warehouse.spark, "extract_date date", zip(days)).coalesce(1)
-    stored = audit_table(warehouse, "extracts").patch(failures, _EXTRACT, vacate=audited)
+    table = audit_table(warehouse, "extracts")
+    stored = table.patch(in_few_files(failures), _EXTRACT, vacate=audited)
 
     blocking = {check.name for check in checks if check.severity == ERROR}
     warn_rows, failed_checks = Counter(), Counter()

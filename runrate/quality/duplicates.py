@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import date_month
 from runrate.functions.money import unrounded
 from runrate.models.calendar import horizon_of, live_spans
+from runrate.operators.actions import in_few_files
 from runrate.operators.intervals import each_period, to_steps
 from runrate.operators.relational import filter_by_hash, lookup
 from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
@@ -40,7 +41,7 @@ def deduplicate(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     whole_row = F.struct(*STAGED_COLUMNS)
     doubtful = _doubtful_ids(staged)
-    contested = materialize(filter_by_hash(staged, SUBSCRIPTION, doubtful))
+    contested = materialize(in_few_files(filter_by_hash(staged, SUBSCRIPTION, doubtful)))
     winners = (
         contested.where("subscription_id IS NOT NULL")
         .groupBy(*SUBSCRIPTION)

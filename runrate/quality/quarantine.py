@@ -15,7 +15,7 @@ from runrate.functions.money import unrounded
 from runrate.functions.validity import CLOSED_LATE, INVERTED_DATES, NEGATIVE_ARR, is_paid
 from runrate.models.calendar import month_spans
 from runrate.models.staging import with_staged_names
-from runrate.operators.actions import concurrently
+from runrate.operators.actions import concurrently, in_few_files
 from runrate.operators.intervals import period_totals, to_steps
 from runrate.operators.relational import union_all
 from runrate.quality.checks import WARN, Check, RowCheck, failing_rows
@@ -61,7 +61,7 @@ def audit_rules(
 
     def audit(rule: Check) -> None:
         table = audit_table(warehouse, rule.name)
-        if not table.replace(rule.failures(rows)).isEmpty():
+        if not table.replace(in_few_files(rule.failures(rows))).isEmpty():
             log.warning("rows break the rule %s; see %s", rule.name, table.path)
 
     concurrently(warehouse.spark, *(partial(audit, rule) for rule in rules))

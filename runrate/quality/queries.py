@@ -7,6 +7,7 @@ from runrate.functions.validity import is_clean
 from runrate.models import reports
 from runrate.models.monthly import stored_fact
 from runrate.models.staging import read_raw, read_staged
+from runrate.operators.actions import in_few_files
 from runrate.quality import duplicates, profiling, quarantine, reconciliation, remediation, suites
 from runrate.quality.checks import enforce
 from runrate.sources.tables import read_table
@@ -178,7 +179,7 @@ def row_reconciliation(
     """
     raw = read_raw(spark, data_dir)
     unaccounted = Warehouse(spark, warehouse_dir).table(reconciliation.UNACCOUNTED_TABLE)
-    unaccounted.replace(reconciliation.unaccounted_rows(raw))
+    unaccounted.replace(in_few_files(reconciliation.unaccounted_rows(raw)))
     return reconciliation.fate_counts(raw)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.validity import INVERTED_DATES, NEGATIVE_ARR, breaks_rule, is_clean
 from runrate.models.staging import STAGED_TABLE, keep_clean, stage, with_staged_names
-from runrate.operators.actions import concurrently
+from runrate.operators.actions import concurrently, in_few_files
 from runrate.operators.relational import best_row, lookup
 from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, quarantined, source_rule
 from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
@@ -50,7 +50,7 @@ def remediate(warehouse: Warehouse, raw: DataFrame, fixes: DataFrame) -> DataFra
     Everything written is derived from the export and the fixes alone, never from what a table held
     before, so running again cannot release a row twice.
     """
-    outcomes = warehouse.table(OUTCOMES_TABLE).replace(apply_fixes(raw, fixes))
+    outcomes = warehouse.table(OUTCOMES_TABLE).replace(in_few_files(apply_fixes(raw, fixes)))
     unresolved = outcomes.where("outcome IN ('open', 'still_invalid')").select(*STAGED_COLUMNS)
     quarantine = quarantined(unresolved, [*SOURCE_RULES, _STILL_INCOMPLETE])
     concurrently(

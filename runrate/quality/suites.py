@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runrate.models import calendar, monthly
 from runrate.models.staging import stage
-from runrate.operators.actions import concurrently
+from runrate.operators.actions import concurrently, in_few_files
 from runrate.operators.relational import union_all
 from runrate.quality.checks import (
     PASS,
@@ -65,7 +65,8 @@ def audit_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataF
     """Run each model's suite, replace its audit table and return one result per check."""
 
     def audit(name: str) -> DataFrame:
-        stored = audit_table(warehouse, name).replace(failing_rows(models[name], SUITES[name]))
+        failing = failing_rows(models[name], SUITES[name])
+        stored = audit_table(warehouse, name).replace(in_few_files(failing))
         return stored.select(F.lit(name).alias("model_name"), "check_name")
 
     failures = concurrently(warehouse.spark, *(partial(audit, name) for name in models))

@@ -48,30 +48,33 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files in a folder as numbered lines, in the layout of ``subscription_csv_lines``."""
-    return number_lines(_text_lines(spark, spark.read, folder))
+    return number_lines(materialize(with_line_ids(_text_lines(spark, spark.read, folder))))
 
 
 def stream_lines(
     spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Follow a folder and give the lines of each new file, for ``number_lines`` to number."""
+    """Follow a folder and give the lines of each new file, as yet without ids or numbers."""
     return _text_lines(spark, file_stream(spark, batch_bytes), folder)
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Give lines that come straight from their files a ``line_id`` that rises by one per line."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that come straight from their files a ``line_id`` and their ``line_no``.
+    """Derive ``line_no`` from the lines' ids, which must be fixed by storing or caching them.
 
-    A large file is read in blocks by many tasks. Ids rise by one within a block, so only each
-    block's count has to be brought together. The ids are stored first, so that no retry moves them.
+    A large file is read in blocks by many tasks. Only each block's count is brought together.
     """
-    stored = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
     block = ["file_name", "block_start"]
-    sizes = stored.groupBy(*block).agg(
+    sizes = lines.groupBy(*block).agg(
         F.max("line_id").alias("last_id"), F.count("*").alias("block_lines")
     )
     last_line_no = F.sum("block_lines").over(so_far(["file_name"], "block_start"))
     shifts = sizes.select(*block, (last_line_no - F.col("last_id")).alias("shift"))
-    return lookup(stored, materialize(shifts), block).selectExpr(
+    return lookup(lines, materialize(shifts), block).selectExpr(
         "line_id", "file_name", "line_id + shift AS line_no", "line_text"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import interval
+from runrate.functions.money import unrounded
 from runrate.functions.validity import FREE_BELOW, is_finite, is_paid
 from runrate.operators.relational import lookup, union_all
 from runrate.operators.sequences import next_higher, with_previous, with_session
@@ -137,7 +138,7 @@ def _sessions(changes: DataFrame) -> DataFrame:
             F.max("changed_at").alias("session_end"),
             F.count("*").alias("changes"),
             F.count_distinct("subscription_id").alias("subscriptions"),
-            F.sum("inserted_arr").alias("inserted_arr"),
+            unrounded("inserted_arr").sum().alias("inserted_arr"),
         )
         .drop("session_no")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.validity import destination
 from runrate.models.staging import keep_clean, with_staged_names
-from runrate.operators.actions import cached
+from runrate.operators.actions import cached, in_few_files
 from runrate.operators.relational import union_all
 from runrate.quality.quarantine import quarantined
 from runrate.sources import deliveries
@@ -24,8 +24,8 @@ def split_by_validity(rows: DataFrame) -> dict[str, DataFrame]:
     """Rows under their staged names by destination; the quarantine has one per broken rule."""
     return {
         "staged": keep_clean(rows),
-        "quarantine": quarantined(rows),
-        "unaccounted": rows.where(destination() == "unaccounted"),
+        "quarantine": in_few_files(quarantined(rows)),
+        "unaccounted": in_few_files(rows.where(destination() == "unaccounted")),
     }
 
 
@@ -64,7 +64,8 @@ class CsvIngest(StreamJob):
         with cached(deliveries.parse_lines(batch)) as parsed:
             self.table("files").append(_line_counts(batch, parsed), label)
             outputs = split_by_validity(with_staged_names(deliveries.well_formed(parsed)))
-            self.append_each({**outputs, "rejects": deliveries.malformed(parsed)}, label)
+            outputs["rejects"] = in_few_files(deliveries.malformed(parsed))
+            self.append_each(outputs, label)
 
     def result(self) -> DataFrame:
         files = self.table("files").read().groupBy("file_name")
@@ -80,7 +81,8 @@ class CsvFolderIngest(CsvIngest):
     name = "csv_folder_ingest"
 
     def process(self, batch: DataFrame, label: str) -> None:
-        super().process(deliveries.number_lines(batch), label)
+        with cached(deliveries.with_line_ids(batch)) as lines:
+            super().process(deliveries.number_lines(lines), label)
 
 
 def _line_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:

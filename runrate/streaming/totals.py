@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month, interval, utc_date
-from runrate.functions.money import MICROS_PER_DOLLAR, rounded
+from runrate.functions.money import MICROS_PER_DOLLAR, rounded, unrounded
 from runrate.functions.validity import breaks_rule
 from runrate.models.calendar import month_spans
 from runrate.models.staging import keep_clean, stage
+from runrate.operators.actions import in_few_files
 from runrate.operators.intervals import each_period
 from runrate.operators.relational import lookup
 from runrate.plans.change_merge import FIRST_STATE, SubscriptionStore
@@ -69,7 +70,7 @@ class DailyBookings(ChangeJob):
 
     def update(self, fresh: DataFrame, label: str) -> None:
         is_late, day = _is_late(), ["booking_date"]
-        self.table("late").append(fresh.where(is_late), label)
+        self.table("late").append(in_few_files(fresh.where(is_late)), label)
         # Distinct accounts don't add up over batches, so the days that were touched are redone.
         booked = fresh.where(~is_late)
         day_before = F.col("changed_at") - interval(timedelta(days=1))
@@ -80,7 +81,7 @@ class DailyBookings(ChangeJob):
             .agg(
                 F.count("*").alias("subscriptions"),
                 F.count_distinct("account_id").alias("accounts"),
-                F.sum("arr_usd").alias("booked_arr"),
+                unrounded("arr_usd").sum().alias("booked_arr"),
             )
         )
         self.table("totals").patch(totals, day, label)

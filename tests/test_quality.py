@@ -119,6 +119,11 @@ class TestQuarantine:
         assert before.isEmpty()
         assert before.dtypes == quarantine.audit_rules(warehouse, raw(spark, BOTH)).dtypes
 
+    def test_failures_from_many_partitions_share_a_file(self, spark, warehouse):
+        export = raw(spark, *[NEGATIVE] * 50).repartition(10)
+        stored = quarantine.audit_rules(warehouse, export, [quarantine.ARR_RULE])
+        assert len(stored.inputFiles()) == 1
+
     def test_an_audit_replaces_only_its_own_rule(self, spark, warehouse):
         quarantine.audit_rules(warehouse, raw(spark, BOTH))
         quarantine.audit_rules(warehouse, raw(spark, SOUND), [quarantine.DATE_RULE])
