@@ -11,6 +11,7 @@ from runrate.session import get_session
 from runrate.sources.warehouse import Warehouse
 from tests.builders import write_tables
 from tests.odd_data import odd_tables
+from tests.outages import interruptible_writes
 
 
 @pytest.fixture(scope="session")
@@ -23,9 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A plan that can't be compiled should fail here instead of running slowly elsewhere.
             "spark.sql.codegen.fallback": "false",
-            # Many small, similar plans: keep their classes, and skip the optimising compiler.
+            # There are many similar plans, so keep their compiled classes.
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             # Every local file costs a process launch, so write few, and no checksum files.
             "spark.sql.leafNodeDefaultParallelism": "2",
@@ -33,7 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with interruptible_writes():
+        yield session
     session.stop()
 
 

@@ -1,6 +1,5 @@
 """Stopping a job between its writes, to see that it can be run again."""
 
-import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import TypeVar
@@ -8,34 +7,47 @@ from unittest import mock
 
 from pyspark.errors import StreamingQueryException
 
-from runrate.sources.warehouse import Table
+from runrate.sources.warehouse import Table, Warehouse
 
 T = TypeVar("T")
 
+_permitted_writes: dict[str, Iterator[int]] = {}
+
 
 class Outage(Exception):
     """A made-up failure of the cluster."""
 
 
 @contextmanager
-def outage_after(writes: int) -> Iterator[None]:
-    """Let that many table writes finish, and fail all later ones."""
-    add_folder, started = Table._add_folder, itertools.count()
+def interruptible_writes() -> Iterator[None]:
+    """Make table writes heed ``outage_after``. It is in force for the whole test session."""
+    add_folder = Table._add_folder
 
-    def add_or_fail(*args):
-        if next(started) >= writes:
-            raise Outage
-        return add_folder(*args)
+    def add_or_fail(table: Table, *args):
+        for root, permits in list(_permitted_writes.items()):
+            if table.path.startswith(f"{root}/") and next(permits, None) is None:
+                raise Outage
+        return add_folder(table, *args)
 
     with mock.patch.object(Table, "_add_folder", add_or_fail):
         yield
 
 
-def despite_outages(job: Callable[[], T], writes_per_attempt: int = 1) -> T:
+@contextmanager
+def outage_after(warehouse: Warehouse, writes: int) -> Iterator[None]:
+    """Let that many writes to a warehouse finish, and fail all later ones."""
+    _permitted_writes[warehouse.root] = iter(range(writes))
+    try:
+        yield
+    finally:
+        del _permitted_writes[warehouse.root]
+
+
+def despite_outages(warehouse: Warehouse, job: Callable[[], T], writes_per_attempt: int = 1) -> T:
     """Run a job again and again, stopping it after a few writes each time, until it finishes."""
     for attempt in range(20):
         try:
-            with outage_after(writes_per_attempt):
+            with outage_after(warehouse, writes_per_attempt):
                 result = job()
         except (Outage, StreamingQueryException) as error:
             assert isinstance(error, Outage) or Outage.__name__ in str(error)

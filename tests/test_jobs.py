@@ -1,7 +1,7 @@
 """Every job on generated, odd and empty tables, held to its plain SQL where it has one."""
 
 import re
-from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -9,6 +9,7 @@ from runrate import plain_sql
 from runrate.catalog import JOBS
 from tests.builders import physical_plan, settings
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import run_selected_cases
 
 SQL = plain_sql.statements()
 
@@ -26,26 +27,18 @@ def check_job(spark, name: str, data_dir: str, may_be_empty: bool = False) -> No
 
 
 @pytest.fixture(scope="module")
-def finished_checks(spark, request) -> dict[tuple[str, str], Future]:
-    """Run the selected cases of ``test_job`` side by side; one alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.function is test_job]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        return {
-            (case["name"], case["folder"]): pool.submit(
-                check_job,
-                spark.newSession(),
-                case["name"],
-                request.getfixturevalue(case["folder"]),
-                may_be_empty=case["folder"] != "odd_dir",
-            )
-            for case in cases
-        }
+def job_checks(spark, request):
+    def prepare(name, folder):
+        data_dir, may_be_empty = request.getfixturevalue(folder), folder != "odd_dir"
+        return partial(check_job, spark.newSession(), name, data_dir, may_be_empty)
+
+    return run_selected_cases(request, test_job, prepare)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job(finished_checks, name, folder):
-    finished_checks[name, folder].result()
+def test_job(job_checks, request, name, folder):
+    job_checks[request.node.nodeid].result()
 
 
 def test_every_statement_belongs_to_a_job():

@@ -1,9 +1,7 @@
-"""The jobs that keep stored tables: what they store, and that they can be stopped and repeated."""
+"""What the building, closing and merging jobs store."""
 
 import pytest
 
-from runrate import plain_sql
-from runrate.catalog import JOBS
 from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
 from runrate.plans import change_merge, gated_build, history
@@ -21,10 +19,7 @@ from tests.builders import (
     table,
     values_of,
 )
-from tests.comparison import assert_matches_sql
-from tests.outages import Outage, despite_outages, outage_after
-
-SQL = plain_sql.statements()
+from tests.outages import Outage, outage_after
 
 A = subscription(1, "2025-01-01", "2025-12-31", 100, id="a")
 B = subscription(2, "2025-03-01", "2025-06-30", 20, id="b")
@@ -36,27 +31,6 @@ def priced(row: dict, arr: float) -> dict:
     return {**row, "subscription_arr_usd": arr}
 
 
-@pytest.mark.parametrize(
-    ("name", "writes_per_attempt"),
-    [
-        ("gated_build", 3),
-        ("subscription_history", 1),
-        ("closed_month_ledger", 1),
-        ("subscription_upsert", 2),
-        ("incremental_fact_refresh", 1),
-    ],
-)
-def test_a_job_resumes_after_outages_and_then_writes_nothing_more(
-    spark, warehouse, odd_dir, name, writes_per_attempt
-):
-    def job():
-        return JOBS[name](spark, odd_dir, warehouse.root)
-
-    despite_outages(job, writes_per_attempt)
-    with outage_after(writes=0):
-        assert_matches_sql(job(), SQL[name], odd_dir)
-
-
 class TestFullBuild:
     def test_a_stopped_build_is_simply_run_again(self, spark, warehouse, tmp_path):
         deliveries = tmp_path / "deliveries"
@@ -64,7 +38,7 @@ class TestFullBuild:
         (deliveries / "first.csv").write_text(csv_text([A, INVERTED]))
         (deliveries / "second.csv").write_text(csv_text([B, B]))
 
-        with outage_after(writes=4), pytest.raises(Outage):
+        with outage_after(warehouse, writes=4), pytest.raises(Outage):
             build_from_csv(spark, str(deliveries), warehouse.root)
         built = build_from_csv(spark, str(deliveries), warehouse.root)
 

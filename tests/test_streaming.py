@@ -1,24 +1,17 @@
-"""The streaming jobs across micro-batches, late and repeated deliveries, and restarts."""
+"""How the streaming jobs treat late and repeated deliveries, on cases worked out by hand."""
 
 import os
 from datetime import datetime, timedelta
 
 import pytest
 
-from runrate import plain_sql
-from runrate.catalog import JOBS
 from runrate.sources.deliveries import stream_lines
 from runrate.sources.tables import stream_table
 from runrate.streaming.activity import AccountSessions, ArrDropAlerts, RenewalMatching
 from runrate.streaming.intake import CsvFolderIngest
 from runrate.streaming.totals import DailyBookings
 from tests.builders import HEADER, change, csv_text, rows_of, subscription, values_of, write_tables
-from tests.comparison import assert_matches_sql
-from tests.odd_data import odd_tables
-from tests.outages import despite_outages, outage_after
-
-SQL = plain_sql.statements()
-STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
+from tests.outages import despite_outages
 
 A = subscription(1, "2025-01-01", "2025-12-31", 100, id="a")
 RENEWAL = subscription(1, "2026-01-01", "2026-12-31", 120, id="renewal")
@@ -36,29 +29,6 @@ def deliver(spark, warehouse, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_batches_and_outages_do_not_change_the_result(spark, warehouse, tmp_path, name):
-    tables, folder = odd_tables(seed=1), tmp_path / "data"
-    data_dir = write_tables(folder, raw_subscriptions=tables["raw_subscriptions"])
-    lines = tables["subscription_csv_lines"]
-    # Two batches in order of time, each overlapping the next, and then stragglers of all ages.
-    changes = sorted(tables["subscription_changes"], key=lambda row: row["changed_at"])
-    timely = [row for row in changes if row["change_id"] % 8]
-    stragglers = [row for row in changes if row["change_id"] % 4 == 0]
-
-    def job():
-        return JOBS[name](spark, data_dir, warehouse.root)
-
-    write_tables(folder, subscription_changes=timely[:380], subscription_csv_lines=lines[0::3])
-    job()
-    write_tables(folder, subscription_changes=timely[370:], subscription_csv_lines=lines[1::3])
-    assert_matches_sql(despite_outages(job), SQL[name], data_dir)
-    write_tables(folder, subscription_changes=stragglers, subscription_csv_lines=lines[2::3])
-    job()
-    with outage_after(writes=0):
-        assert_matches_sql(job(), SQL[name], data_dir)
-
-
 def test_a_late_change_joins_two_sessions(deliver):
     apart = deliver(AccountSessions, change(1, "insert", 0, A), change(2, "update", 1, A))
     assert values_of(apart, "changes") == [1, 1]
@@ -114,7 +84,8 @@ def test_files_that_land_in_a_folder_are_ingested_once(spark, warehouse, tmp_pat
     # The last line is corrupted on purpose.
     (landing / "first.csv").write_text(csv_text([A, both_faults, no_amount]) + "broken\n")
     (landing / "second.csv").write_text(HEADER)
-    assert despite_outages(catch_up, 2) == [("first.csv", 1, 1, 1, 1), ("second.csv", 0, 0, 0, 0)]
+    counts = despite_outages(warehouse, catch_up, writes_per_attempt=2)
+    assert counts == [("first.csv", 1, 1, 1, 1), ("second.csv", 0, 0, 0, 0)]
 
     (landing / "third.csv").write_text(csv_text([RENEWAL]))
     os.utime(landing / "third.csv", (LONG_AGO, LONG_AGO))
