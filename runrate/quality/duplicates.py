@@ -91,6 +91,8 @@ def masked_id_matches(raw: DataFrame) -> DataFrame:
     same_damage = F.aggregate("places", own_id, lambda text, at: F.overlay(text, F.lit("?"), at))
     candidates = (
         ids.where(~own_id.rlike(_NOT_HEX))
+        .select("account_id", own_id)
+        .distinct()
         .withColumn("block", F.explode(F.array(*(block for _, block in _blocks(own_id)))))
         .join(patterns, "block")
         .select("account_id", own_id.alias("candidate_id"), same_damage.alias("blanked"))
