@@ -10,21 +10,25 @@ HOT_KEYS = 2000
 ROWS_PER_SALT = 100
 MAX_SALTS = 1024
 
+_OWN_MARK = ":"
 
-def wrap(rows: DataFrame, **working_columns: Column) -> DataFrame:
-    """Fold the caller's columns into a struct ``row``, where no working column can hit them."""
-    working = (column.alias(name) for name, column in working_columns.items())
-    return rows.select(F.struct("*").alias("row"), *working)
+
+def wrap(rows: DataFrame, **working: Column) -> DataFrame:
+    """Add working columns, and rename the caller's so that none of these or later ones hit them."""
+    own = (f"{place}{_OWN_MARK}{name}" for place, name in enumerate(rows.columns))
+    added = (column.alias(name) for name, column in working.items())
+    return rows.select("*", *added).toDF(*own, *working)
 
 
 def unwrap(wrapped: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The caller's columns again, followed by results, which replace those of the same name."""
     results = {name: F.col(name) for name in names} | computed
-    own = (name for name in wrapped.schema["row"].dataType.names if name.lower() not in results)
-    return wrapped.select(
-        *(F.col("row").getField(name).alias(name) for name in own),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    own = []
+    for marked in wrapped.columns:
+        _, is_own, name = marked.partition(_OWN_MARK)
+        if is_own and name.lower() not in results:
+            own.append(F.col(f"`{marked.replace('`', '``')}`").alias(name))
+    return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
 def salted_lookup(

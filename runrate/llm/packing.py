@@ -76,7 +76,8 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
     same key, such as repeated rows, each get a slot of their own. A piece whose length is null or
     not positive needs no room, and both results are null. One above ``capacity`` is an error.
     """
-    stored = wrap(materialize(pieces), length=F.col("length").cast("long"), key=F.struct(*key))
+    room_needed = F.greatest(F.col("length").cast("long"), F.lit(0))
+    stored = wrap(materialize(pieces), length=room_needed, key=F.struct(*key))
     length = F.least("length", F.lit(capacity + 1))
     histogram = dict(stored.where(F.col("length") > 0).groupBy(length).count().collect())
     layout = ", ".join(f"{name} long" for name in Slots._fields)
@@ -92,7 +93,7 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select(
@@ -131,7 +132,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     stripe = ["length", "stripe"]
-    striped = pieces.fillna({"length": 0}).withColumn("stripe", F.pmod(F.xxhash64("key"), STRIPES))
+    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64("key"), STRIPES))
     earlier = F.coalesce(F.sum("count").over(before(["length"], "stripe")), F.lit(0))
     starts = striped.groupBy(*stripe).count().select(*stripe, earlier.alias("earlier"))
     place = F.row_number().over(in_order(stripe, "key"))

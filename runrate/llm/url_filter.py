@@ -7,6 +7,7 @@ shuffle.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -30,13 +31,13 @@ class UrlModel:
     bias: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        table = constant(list(self.weights), "array<double>")
-
-        def log_odds(buckets: Column) -> Column:
+        def log_odds(table: Column, buckets: Column) -> Column:
             length = F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
             return self.bias + sum_of(buckets, lambda bucket: table[bucket]) / length
 
-        return 1 / (1 + F.exp(-once(_buckets(host, path, len(self.weights)), log_odds)))
+        weights = constant(list(self.weights), "array<double>")
+        buckets = _buckets(host, path, len(self.weights))
+        return 1 / (1 + F.exp(-once(weights, lambda table: once(buckets, partial(log_odds, table)))))
 
 
 def apply_url_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -112,7 +113,7 @@ def _buckets(host: Column, path: Column, n_buckets: int) -> Column:
 
     def of_size(field: str, characters: Column, size: int) -> Column:
         def bucket(_: Column, at: Column) -> Column:
-            ngram = F.xxhash64(F.lit(field), F.slice(characters, at + 1, size))
+            ngram = F.xxhash64(F.lit(field), *(characters[at + k] for k in range(size)))
             return F.pmod(ngram, F.lit(n_buckets)).cast("int")
 
         return F.transform(F.slice(characters, size, F.size(characters)), bucket)
