@@ -24,6 +24,8 @@ TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # A power of two, since window hashes are built by doubling.
 WINDOW_WORDS = 8
 
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 def fit_log_ratios(
     docs: DataFrame, trusted: DataFrame, n_buckets: int = 2**14, smoothing: float = 10.0
@@ -95,12 +97,12 @@ def apply_quality_rules(
 
     # As a generator, the measures are not copied into a later filter and computed again there.
     measured = wrap(docs, text=F.col("text")).select(
-        "row", F.inline(F.array(once(matches(text, WORD), measures)))
+        "*", F.inline(F.array(once(matches(text, WORD), measures)))
     )
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
-    return unwrap(measured, *measured.columns[1:], base_failed=failed, kept=kept)
+    return unwrap(measured, *_COUNTS, "log_ratio", base_failed=failed, kept=kept)
 
 
 def _bucket(ngram: Column, n_buckets: int) -> Column:
