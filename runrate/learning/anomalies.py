@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month
 from runrate.learning.cleaning import tidy_segment
+from runrate.models.calendar import horizon_of
 from runrate.models.monthly import account_steps
 from runrate.operators.relational import lookup
 from runrate.sources.scratch import materialize
@@ -25,7 +26,10 @@ _PEERS = ("segment", "category")
 
 
 def score_movements(staged: DataFrame, accounts: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score every account month in which the fact's ARR changes; steady months need no score.
+    """Score every account month of the calendar in which ARR changes; steady ones need no score.
+
+    That includes the month after an account's last, which the fact leaves out. It is scored as a
+    churn and marked ``is_final_departure``.
 
     A movement's size is the log of the ratio of new to old ARR. ``peer_score`` is its distance, in
     robust standard deviations, from movements of the same category in the same segment.
@@ -47,6 +51,7 @@ def score_movements(staged: DataFrame, accounts: DataFrame, threshold: float = 3
         date_month("since"),
         "segment",
         F.col("category").alias("change_category"),
+        "is_final_departure",
         F.col("previous_arr").alias("previous_month_arr"),
         F.col("arr").alias("monthly_arr"),
         peer_score.alias("peer_score"),
@@ -60,14 +65,16 @@ def _sized_movements(staged: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each movement's ``size``, beside the moments of the account's others of that category."""
     ratio = (F.col("arr") + SOFTENING_USD) / (F.col("previous_arr") + SOFTENING_USD)
     size, own = F.col("size"), Window.partitionBy("account_id", "category")
+    horizon = horizon_of(staged)
     return (
-        account_steps(staged)
-        .where("until IS NOT NULL AND arr_change != 0")
+        account_steps(staged, horizon)
+        .where((F.col("since") < horizon) & (F.col("arr_change") != 0))
         .join(accounts, "account_id", "left")
         .withColumns({"size": F.log(ratio), "segment": tidy_segment()})
         .select(
             "account_id",
             "since",
+            F.isnull("until").alias("is_final_departure"),
             *_PEERS,
             "previous_arr",
             "arr",

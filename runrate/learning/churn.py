@@ -1,75 +1,134 @@
-"""The chance that a paying account has stopped paying a year later."""
+"""The chance that a paying account has stopped paying a year later.
+
+It is learned from every purchase whose cover has run out: was that product line renewed, or did it
+lapse? Short terms give such examples within weeks, so the model needs no full year of history.
+"""
 
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import runs_on
-from runrate.learning.snapshots import yearly_snapshots
+from runrate.functions.money import unrounded
+from runrate.learning.cleaning import listed_line, tidy_segment
 from runrate.models.staging import paid
-from runrate.schemas import SEGMENTS
+from runrate.operators.relational import in_order, so_far
+from runrate.schemas import ACCOUNT, ACCOUNT_LINE, SEGMENTS
+from runrate.sources.scratch import materialize
+from runrate.sources.tables import literal_table
 
-# What the model sees of a snapshot.
+# What the model sees of a purchase.
 FEATURES = (
-    "ln(arr)",
-    "ln(running_terms)",
-    "log1p(ended_terms)",
-    "product_lines",
+    "ln(term_days / 365)",
+    "ln(purchase_no)",
+    "purchase_no = 1",
     "log1p(tenure_days / 365)",
-    "tenure_days < 365",
-    "days_since_purchase / 365",
-    "days_covered / 365",
-    "log1p(longest_term_days)",
-    "longest_term_days < 100",
-    "arr_a_year_ago = 0",
-    "arr < 0.999 * arr_a_year_ago",
-    "is_owned",
     *(f"segment = '{segment}'" for segment in SEGMENTS),
 )
 
-# With fewer examples of either outcome than this, the plain churn rate is the better estimate.
-MIN_EXAMPLES = 20
 
+def churn_probabilities(
+    staged: DataFrame,
+    accounts: DataFrame,
+    as_of: date,
+    grace_days: int = 30,
+    prior_examples: float = 50.0,
+) -> DataFrame:
+    """The ``churn_probability`` of each account that pays on ``as_of``, from rows started by then.
 
-def with_churn_probability(snapshots: DataFrame) -> DataFrame:
-    """Score the latest snapshots with a logistic regression fitted to the earlier ones.
+    A product line lapses if nothing extends it within ``grace_days`` of its end. It is lost if it
+    lapses at any of the renewals due in the next year, so a line that is covered beyond that is
+    safe. An account churns if it loses all its lines. They neither lapse independently nor always
+    together, and the estimate is the geometric mean of those two extremes.
 
-    An account with a term that runs through the whole next year cannot churn. It scores zero and
-    is left out of the fit.
+    Each coefficient is drawn towards zero as if by ``prior_examples`` undecided examples.
     """
-    features = array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in FEATURES)))
-    described = snapshots.withColumns(
-        {"features": features, "label": F.expr("double(arr_in_1_year = 0)")}
-    )
-    scored = _fit_and_predict(
-        examples=described.where("years_back > 0 AND committed_arr = 0"),
-        cases=described.where("years_back = 0"),
+    features = F.array(*(F.expr(f"double({feature})") for feature in FEATURES))
+    days_left = F.datediff("covered_to", F.lit(as_of))
+    year_end = F.add_months(F.lit(as_of), 12)
+    purchases = materialize(
+        _purchases(paid(staged).where(F.col("start_date") <= as_of), grace_days)
+        .join(accounts, "account_id", "left")
+        .withColumn("segment", tidy_segment())
+        .withColumn("features", features)
+        .select(*ACCOUNT, "features", "label", "covered_to", "term_days", "is_latest")
     )
+    model = _fit(purchases.where(days_left <= -grace_days), prior_examples)
+    running = purchases.where(F.col("is_latest") & (days_left >= 0))
+
+    renewals_due = F.ceil(F.datediff(year_end, "covered_to") / F.col("term_days"))
+    loss = 1 - (1 - F.col("prediction")) ** F.greatest(renewals_due, F.lit(0))
     # The last digits depend on the order in which Spark added up the examples.
-    probability = F.when(F.col("committed_arr") > 0, 0).otherwise(F.round("prediction", 6))
-    return scored.select(*snapshots.columns, probability.alias("churn_probability"))
+    probability = F.round(F.sqrt(F.product(loss) * F.min(loss)), 6)
+    lines = model.transform(_with_vectors(running))
+    return lines.groupBy(*ACCOUNT).agg(probability.alias("churn_probability"))
 
 
 def churn_backtest(staged: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Score the accounts that pay on ``as_of``, and set beside that whether they did churn."""
-    scored = with_churn_probability(yearly_snapshots(staged, accounts, as_of))
-    year_later = paid(staged).where(runs_on(F.add_months(F.lit(as_of), 12)))
-    stayers = year_later.groupBy("account_id").agg(F.count("*").alias("later_terms"))
-    return scored.join(stayers, "account_id", "left").select(
-        "account_id",
-        F.col("arr").alias("current_arr"),
-        F.isnull("later_terms").alias("churned"),
-        "churn_probability",
+    outcomes = (
+        paid(staged)
+        .groupBy(*ACCOUNT)
+        .agg(
+            unrounded(F.when(runs_on(as_of), F.col("arr_usd"))).sum().alias("current_arr"),
+            F.every(~runs_on(F.add_months(F.lit(as_of), 12))).alias("churned"),
+        )
     )
+    return outcomes.join(churn_probabilities(staged, accounts, as_of), "account_id")
+
 
+def _purchases(known: DataFrame, grace_days: int) -> DataFrame:
+    """One row per account, product line and day on which a term starts, as things stood that day.
 
-def _fit_and_predict(examples: DataFrame, cases: DataFrame) -> DataFrame:
-    total, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if min(churned, total - churned) < MIN_EXAMPLES:
-        return cases.withColumn("prediction", F.lit((churned + 1) / (total + 2)))
+    ``label`` is 1 if the line then lapsed at ``covered_to``. The calendar bounds every window.
+    """
+    history = so_far(ACCOUNT_LINE, "start_date")
+    term_days = (F.datediff("end_date", "start_date") + 1).alias("term_days")
+    cover = F.max(F.struct("end_date", term_days)).over(history)
+    next_start = F.lead("start_date").over(in_order(ACCOUNT_LINE, "start_date"))
+    days = (
+        known.groupBy(*ACCOUNT, listed_line().alias("product_line"), "start_date")
+        .agg(F.max("end_date").alias("end_date"))
+        .withColumns(
+            {
+                "covered_to": cover["end_date"],
+                "term_days": cover["term_days"],
+                "purchase_no": F.count("*").over(history),
+                "tenure_days": F.datediff("start_date", F.min("start_date").over(history)),
+                "is_latest": F.isnull(next_start),
+            }
+        )
+    )
+    # Each purchase enters the timeline a second time, to review the cover when its grace is over.
+    day = F.when(F.col("is_review"), F.date_add("covered_to", grace_days))
+    timeline = so_far(ACCOUNT_LINE, F.coalesce(day, "start_date"), "is_review")
+    covered_then = F.max(F.when(~F.col("is_review"), F.col("end_date"))).over(timeline)
+    return (
+        days.withColumn("is_review", F.explode(F.lit([False, True])))
+        .withColumn("label", (covered_then == F.col("covered_to")).cast("double"))
+        .where("is_review")
+    )
+
+
+def _fit(examples: DataFrame, prior_examples: float) -> GeneralizedLinearRegressionModel:
+    """A logistic regression. Its prior enters as examples, so it can be fitted to any number."""
+    axes = range(len(FEATURES))
+    points = ([float(axis == own) for axis in axes] for own in (None, *axes))
+    prior = literal_table(
+        examples.sparkSession,
+        "features array<double>, label double, weight double",
+        ((point, label, prior_examples / 2) for point in points for label in (0, 1)),
+    )
+    weighted = examples.select("features", "label", F.lit(1.0).alias("weight"))
     # Reweighted least squares needs a handful of passes over the data where L-BFGS needs dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    return regression.fit(examples).transform(cases)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-6, tol=1e-4
+    )
+    return regression.fit(_with_vectors(weighted.union(prior.coalesce(1))))
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))

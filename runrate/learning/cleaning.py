@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.schemas import SEGMENTS
+from runrate.schemas import PRODUCT_LINES, SEGMENTS
 
-# A price per seat above this multiple of the usual one is taken for a typing error.
-MAX_PRICE_FACTOR = 10
+# By default, a price per seat above this multiple of the usual one is taken for a typing error.
+TYPO_FACTOR = 10.0
 
 
 def tidy_segment() -> Column:
@@ -15,13 +15,23 @@ def tidy_segment() -> Column:
     return F.when(segment.isin(*SEGMENTS), segment).otherwise("other")
 
 
-def with_plausible_arr(staged: DataFrame) -> DataFrame:
+def listed_line() -> Column:
+    """``product_line``, or ``other`` if it is missing or not on the list."""
+    line = F.col("product_line")
+    return F.when(line.isin(*PRODUCT_LINES), line).otherwise("other")
+
+
+def with_plausible_arr(staged: DataFrame, typo_factor: float = TYPO_FACTOR) -> DataFrame:
     """Add ``plausible_arr``: a row's ARR, or its seats at the usual price if it is far too high.
 
-    The usual price is the geometric mean over these rows, to the cent.
+    The usual price is the geometric mean of the row's product line, to the cent. A price is too
+    high above ``typo_factor`` times that, so an infinite factor takes every amount as it is.
     """
     arr, seats = F.col("arr_usd"), F.col("subscription_quantity")
-    usual_price = staged.select(F.round(F.exp(F.avg(F.log(F.try_divide(arr, seats)))), 2)).scalar()
-    is_implausible = (seats > 0) & (arr > seats * usual_price * MAX_PRICE_FACTOR)
-    plausible_arr = F.when(is_implausible, seats * usual_price).otherwise(arr)
-    return staged.withColumn("plausible_arr", plausible_arr)
+    prices = staged.groupBy(listed_line().alias("line")).agg(
+        F.round(F.exp(F.avg(F.log(F.try_divide(arr, seats)))), 2).alias("price")
+    )
+    by_line = prices.select(F.map_from_entries(F.collect_list(F.struct("line", "price")))).scalar()
+    usual_arr = seats * by_line[listed_line()]
+    is_implausible = (seats > 0) & (arr > usual_arr * typo_factor)
+    return staged.withColumn("plausible_arr", F.when(is_implausible, usual_arr).otherwise(arr))

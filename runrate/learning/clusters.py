@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,7 @@ from runrate.sources.scratch import materialize
 
 TRAITS = ["log_arr", "product_lines", "tenure_days"]
 
-# Customers are pooled in cells of this width, in standard deviations, before they are clustered.
-CELL_WIDTH = 0.1
-
-# K-means can get stuck with a cluster around one outlier, so the best of several starts is kept.
+# K-means can get stuck with a cluster around one outlier or none, so the best start is kept.
 STARTS = 3
 
 
@@ -47,24 +44,25 @@ def cluster_customers(
 ) -> DataFrame:
     """Give each paying account a ``cluster_no`` by k-means over its standardised traits.
 
-    The iterations run over cells weighted by their customers, so their cost hardly grows with the
-    number of customers. Each customer is then assigned by its own traits.
+    It is fitted to the distinct points, weighted by their customers. Fewer points than
+    ``clusters`` each get a cluster of their own.
     """
     customers = materialize(customer_traits(staged, as_of))
-    scaled = _standardised(customers)
-    cells = materialize(
-        customers.groupBy(*(F.floor(trait / CELL_WIDTH) for trait in scaled))
-        .agg(F.array(*map(F.avg, scaled)).alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
-    ).withColumn("features", array_to_vector(F.col("features")))
-    if cells.count() < 2:
+    features = array_to_vector(F.array(*_standardised(customers)))
+    points = materialize(customers.groupBy(*TRAITS).count()).withColumn("features", features)
+    if points.count() < 2:
+        # Spark's k-means can't be fitted to a single point.
         return customers.withColumn("cluster_no", F.lit(0))
 
-    kmeans = KMeans(k=clusters, initMode="random", maxIter=50, tol=0.02, weightCol="weight")
-    fits = (partial(kmeans.fit, cells, {kmeans.seed: seed + start}) for start in range(STARTS))
-    best = min(concurrently(staged.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    return best.transform(points).drop("features").withColumnRenamed("prediction", "cluster_no")
+    def shortfall(model: KMeansModel) -> tuple[int, float]:
+        in_use = sum(size > 0 for size in model.summary.clusterSizes)
+        return clusters - in_use, model.summary.trainingCost
+
+    kmeans = KMeans(k=clusters, initSteps=3, maxIter=30, tol=0.0, weightCol="count")
+    fits = (partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(STARTS))
+    best = min(concurrently(staged.sparkSession, *fits), key=shortfall)
+    assigned = best.transform(customers.withColumn("features", features))
+    return assigned.drop("features").withColumnRenamed("prediction", "cluster_no")
 
 
 def _standardised(customers: DataFrame) -> list[Column]:

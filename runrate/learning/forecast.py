@@ -1,5 +1,6 @@
 """Month-end ARR per product line, forecast as what is booked plus what usually gets added."""
 
+from dataclasses import dataclass
 from datetime import date
 from itertools import product
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month, month_number, month_number_of
 from runrate.functions.money import unrounded
-from runrate.learning.cleaning import with_plausible_arr
+from runrate.learning.cleaning import TYPO_FACTOR, with_plausible_arr
 from runrate.models.calendar import month_spans
 from runrate.models.staging import paid
 from runrate.operators.intervals import clip, each_period, period_totals
@@ -17,37 +18,51 @@ from runrate.schemas import PRODUCT_LINES
 from runrate.sources.scratch import materialize
 from runrate.sources.tables import literal_table
 
-TREND_MONTHS = 24
-BACKTEST_MONTHS = 36
-COVERAGE = 0.8
+_SERIES = ("product_line", "ahead")
 
-# The relative error that is assumed while there are no past forecasts to measure it on.
-UNTESTED_ERROR = 0.5
 
-_SERIES = ("product_line", "ahead")
+@dataclass(frozen=True)
+class ForecastOptions:
+    """How a forecast learns from the past.
+
+    Attributes:
+        trend_months: How many recent pickups a trend line goes through.
+        backtest_months: How far back the errors of earlier forecasts are measured.
+        coverage: The share of those errors that the bounds cover.
+        untested_error: The relative error assumed while there is no earlier forecast to measure.
+        typo_factor: The multiple of the usual price above which an amount can't tilt a trend.
+    """
+
+    trend_months: int = 24
+    backtest_months: int = 36
+    coverage: float = 0.8
+    untested_error: float = 0.5
+    typo_factor: float = TYPO_FACTOR
 
 
-def forecast_arr(staged: DataFrame, as_of: date, months: int = 12) -> DataFrame:
+def forecast_arr(
+    staged: DataFrame, as_of: date, months: int = 12, options: ForecastOptions = ForecastOptions()
+) -> DataFrame:
     """Forecast the ``months`` after that of ``as_of`` from the deals closed by that day.
 
     Seen from any month, part of a later month's ARR is booked already; renewals and new business
     add the rest, the *pickup*. For each distance ahead, a straight line through the recent pickups
-    gives the next one. The same is done from each past month, and the bounds are as wide as 80% of
+    gives the next one. The same is done from each past month, and the bounds are as wide as most of
     the errors that this made. ``actual_arr`` comes from all rows, for comparison.
     """
     now, origin, ahead = month_number_of(as_of), F.col("origin"), F.col("ahead")
     listed = paid(staged).where(F.col("product_line").isin(*PRODUCT_LINES))
     spans = clip(month_spans(listed), F.lit(now + months + 1))
-    history = _booking_history(spans.where(F.col("deal_close_date") <= as_of), now, months)
+    history = _booking_history(spans.where(F.col("deal_close_date") <= as_of), now, months, options)
 
     past_error = F.abs(F.try_divide("outcome", "forecast") - 1)
     latest = (
-        _rolling_forecasts(history)
-        .where(origin + ahead > now - BACKTEST_MONTHS)
+        _rolling_forecasts(history, options.trend_months)
+        .where(origin + ahead > now - options.backtest_months)
         .groupBy("product_line", (ahead + now).alias("period"))
         .agg(
             F.max(F.when(origin == now, F.col("forecast"))).alias("forecast_arr"),
-            F.percentile(past_error, COVERAGE).alias("error"),
+            F.percentile(past_error, options.coverage).alias("error"),
         )
     )
     actuals = period_totals(spans, ["product_line"], actual_arr=unrounded("arr_usd"))
@@ -59,7 +74,7 @@ def forecast_arr(staged: DataFrame, as_of: date, months: int = 12) -> DataFrame:
     return (
         cells.join(actuals, cells.columns, "left")
         .join(latest, cells.columns, "left")
-        .fillna({"actual_arr": 0, "forecast_arr": 0, "error": UNTESTED_ERROR})
+        .fillna({"actual_arr": 0, "forecast_arr": 0, "error": options.untested_error})
         .select(
             "product_line",
             date_month(),
@@ -71,16 +86,18 @@ def forecast_arr(staged: DataFrame, as_of: date, months: int = 12) -> DataFrame:
     )
 
 
-def _booking_history(known: DataFrame, now: int, months: int) -> DataFrame:
+def _booking_history(
+    known: DataFrame, now: int, months: int, options: ForecastOptions
+) -> DataFrame:
     """Per recent ``origin`` month, the ARR ``booked`` by then for each month ``ahead``.
 
     Where that month is over, ``outcome`` is its final ARR and ``pickup`` what was added to it, at
     plausible prices. The size of the result depends on the calendar alone.
     """
-    first_origin = F.lit(now - TREND_MONTHS - BACKTEST_MONTHS - 2 * months)
+    first_origin = F.lit(now - options.trend_months - options.backtest_months - 2 * months)
     closed = F.greatest(month_number("deal_close_date"), first_origin)
     vintages = period_totals(
-        with_plausible_arr(known).withColumn("closed", closed),
+        with_plausible_arr(known, options.typo_factor).withColumn("closed", closed),
         ["product_line", "closed"],
         arr=unrounded("arr_usd"),
         plausible=unrounded("plausible_arr"),
@@ -106,14 +123,14 @@ def _booking_history(known: DataFrame, now: int, months: int) -> DataFrame:
     )
 
 
-def _rolling_forecasts(history: DataFrame) -> DataFrame:
+def _rolling_forecasts(history: DataFrame, trend_months: int) -> DataFrame:
     """The ``forecast`` from every origin, using only pickups that were complete by then.
 
     Mistyped amounts are rare and huge. They would tilt the trend, so they enter by their long-run
     share of ARR instead.
     """
     markup = F.try_divide(unrounded("outcome").sum(), unrounded("plausible_outcome").sum())
-    recent = in_order(_SERIES, "origin").rangeBetween(1 - TREND_MONTHS, Window.currentRow)
+    recent = in_order(_SERIES, "origin").rangeBetween(1 - trend_months, Window.currentRow)
     pickup = F.col("pickup")
     # A pickup is complete ``ahead`` months after its origin, so that is the origin which it serves.
     served = F.expr("origin + ahead")

@@ -1,4 +1,4 @@
-"""The revenue that each paying account can still be expected to bring."""
+"""The revenue that each paying account can still be expected to bring, over all years to come."""
 
 from datetime import date
 from typing import NamedTuple
@@ -6,51 +6,62 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runrate.learning.churn import with_churn_probability
-from runrate.learning.cleaning import with_plausible_arr
+from runrate.learning.churn import churn_probabilities
+from runrate.learning.cleaning import TYPO_FACTOR, with_plausible_arr
 from runrate.learning.snapshots import yearly_snapshots
+from runrate.models.staging import paid
 from runrate.operators.relational import lookup
 from runrate.sources.scratch import materialize
 
-# A year's ARR counts as at most this multiple of the year before, so typing errors teach little.
-MAX_MULTIPLE = 4
-
-# Every segment's rates lean on the overall ones as if it had this many more examples of them.
+# A segment's rates lean on the overall ones, and those on their defaults, as if there were this
+# many more examples of them.
 PRIOR_EXAMPLES = 30
 
 
 class _Rate(NamedTuple):
-    """A yearly rate: the snapshots that show it, its value there, and its value without any."""
+    """A yearly rate: the snapshots that show it, as a ratio of two sums over them."""
 
     shown_by: str
-    value: str
+    outcome: str
+    base: str
     default: float
 
 
 _RATES = {
-    "later_churn": _Rate("years_back > 0 AND tenure_days >= 365", "int(arr_in_1_year = 0)", 0.5),
-    "expansion": _Rate("years_back > 0 AND arr_in_1_year > 0", "arr_in_1_year / arr", 1.0),
-    "return_rate": _Rate("years_back > 1 AND arr_in_1_year = 0", "arr_in_2_years / arr", 0.0),
+    "later_churn": _Rate("years_back > 0 AND tenure_days >= 365", "arr_in_1_year = 0", "1", 0.5),
+    "expansion": _Rate("years_back > 0 AND arr_in_1_year > 0", "arr_in_1_year", "renewal_arr", 1.0),
+    "return_rate": _Rate("years_back > 1 AND arr_in_1_year = 0", "arr_in_2_years > 0", "1", 0.0),
 }
 
 
 def lifetime_value(
-    staged: DataFrame, accounts: DataFrame, as_of: date, years: int = 10, discount_rate: float = 0.1
+    staged: DataFrame,
+    accounts: DataFrame,
+    as_of: date,
+    discount_rate: float = 0.1,
+    fade: float = 0.75,
+    typo_factor: float = TYPO_FACTOR,
 ) -> DataFrame:
-    """Project each paying account's ARR year by year, and discount the revenue that it earns.
+    """Project each paying account's ARR without end, and discount the revenue that it earns.
+
+    In a year, an account either churns or stays, and of those that churned the share
+    ``return_rate`` is back a year later. ARR that stays grows by ``expansion`` in the first year;
+    of that growth, about the share ``fade`` is left in each year after. The first year uses the
+    account's own churn probability, and all other rates are learned per segment from the whole
+    history.
 
-    In a year, ARR either churns or stays and grows by ``expansion``; of the ARR that churned, the
-    share ``return_rate`` is back a year later. The first year uses the account's own churn
-    probability, and all other rates are learned per segment. The first year's revenue is what is
-    under contract plus the expected renewals; a later one's is the mean of its opening and closing
-    ARR. A subscription with an implausible price is expected to renew at the usual one.
+    The first year's revenue is what is under contract plus the expected renewals; a later one's is
+    the mean of its opening and closing ARR. A subscription that costs more than ``typo_factor``
+    times the usual price is expected to renew at the usual one.
     """
-    known = with_plausible_arr(staged.where(F.col("start_date") <= as_of))
-    snapshots = yearly_snapshots(known, accounts, as_of, renews_at="plausible_arr")
+    if discount_rate < 0 or not 0 <= fade < 1:
+        raise ValueError("discount_rate must not be negative, and fade must lie from 0 up to 1")
+    known = with_plausible_arr(paid(staged).where(F.col("start_date") <= as_of), typo_factor)
+    snapshots = yearly_snapshots(known, accounts, as_of)
     customers = (
-        lookup(with_churn_probability(snapshots), _segment_rates(snapshots), ["segment"])
+        lookup(snapshots.where("years_back = 0"), _segment_rates(snapshots), ["segment"])
+        .join(churn_probabilities(staged, accounts, as_of), "account_id")
         .withColumn("retention", F.expr("(1 - churn_probability) * expansion"))
-        .withColumn("expected_arr", F.expr("renewal_arr * retention"))
         .withColumn("revenue", F.expr("committed_revenue + renewal_revenue * retention"))
     )
     return customers.select(
@@ -58,43 +69,49 @@ def lifetime_value(
         "segment",
         F.col("arr").alias("current_arr"),
         "churn_probability",
+        "later_churn",
         "expansion",
         "return_rate",
-        F.col("expected_arr").alias("expected_arr_next_year"),
+        F.expr("renewal_arr * retention AS expected_arr_next_year"),
         F.col("revenue").alias("expected_revenue_next_year"),
-        _discounted_revenue(years, discount_rate).alias("lifetime_value"),
+        _discounted_revenue(1 / (1 + discount_rate), fade).alias("lifetime_value"),
     )
 
 
-def _discounted_revenue(years: int, discount_rate: float) -> Column:
-    """Carry the first year's outcome through the later ones, discounting from each mid-year."""
-    first, *later = ((1 + discount_rate) ** -(year + 0.5) for year in range(years))
+def _discounted_revenue(discount: float, fade: float) -> Column:
+    """The revenue of all years, each discounted from its middle."""
+    first_churn, churn, returns = map(F.col, ("churn_probability", "later_churn", "return_rate"))
 
-    def standing(paying: Column, lapsed: Column, worth: Column) -> Column:
-        return F.struct(paying.alias("paying"), lapsed.alias("lapsed"), worth.alias("worth"))
+    def years_paying(weight: float) -> Column:
+        """The sum over all t of weight^t times the chance of paying t years after the first.
 
-    def next_year(opening: Column, discount: Column) -> Column:
-        lapsed = opening.paying * F.col("later_churn")
-        returned = opening.lapsed * F.col("return_rate")
-        paying = (opening.paying - lapsed) * F.col("expansion") + returned
-        return standing(paying, lapsed, opening.worth + discount * (opening.paying + paying) / 2)
+        That chance obeys p(t+1) = (1 - churn) p(t) + returns churn p(t-1), and this is its
+        generating function. The priors keep churn above 0 and returns below 1, so it converges.
+        """
+        start = 1 - first_churn + weight * returns * first_churn
+        return start / (1 - weight * (1 - churn) - weight**2 * returns * churn)
 
-    after_first_year = standing(
-        F.col("expected_arr"), F.expr("renewal_arr * churn_probability"), F.col("revenue") * first
-    )
-    return F.aggregate(F.lit(later).cast("array<double>"), after_first_year, next_year).worth
+    # After t more years, a paying account's ARR has grown by limit - (limit - 1) fade^t.
+    limit = F.col("expansion") ** (fade / (1 - fade))
+    openings = limit * years_paying(discount) - (limit - 1) * years_paying(discount * fade)
+    closings = (openings - (1 - first_churn)) / discount
+    later_years = F.expr("renewal_arr * expansion") * (openings + closings) / 2
+    return discount**0.5 * (F.col("revenue") + discount * later_years)
 
 
 def _segment_rates(snapshots: DataFrame) -> DataFrame:
     """One row per segment, of which there are four, with each of the rates."""
-    evidence, rates, all_segments = [], [], Window.partitionBy()
+
+    def leaning_on(prior: Column, examples: Column, outcome: Column, base: Column) -> Column:
+        observed = F.coalesce(examples * F.try_divide(outcome, base), F.lit(0))
+        return (observed + prior * PRIOR_EXAMPLES) / (examples + PRIOR_EXAMPLES)
+
+    evidence, rates = [], []
     for name, rate in _RATES.items():
-        observed = F.when(F.expr(rate.shown_by), F.least(F.expr(rate.value), F.lit(MAX_MULTIPLE)))
-        evidence.append(F.count(observed).alias(f"{name}_examples"))
-        evidence.append(F.coalesce(F.sum(observed), F.lit(0)).alias(f"{name}_sum"))
-
-        examples, total = F.col(f"{name}_examples"), F.col(f"{name}_sum")
-        overall = F.try_divide(F.sum(total).over(all_segments), F.sum(examples).over(all_segments))
-        prior = F.coalesce(overall, F.lit(rate.default)) * PRIOR_EXAMPLES
-        rates.append(((total + prior) / (examples + PRIOR_EXAMPLES)).alias(name))
+        sums = {f"{name}_examples": "1", f"{name}_outcome": rate.outcome, f"{name}_base": rate.base}
+        for column, term in sums.items():
+            evidence.append(F.expr(f"sum(if({rate.shown_by}, double({term}), 0)) AS {column}"))
+        all_segments = (F.sum(column).over(Window.partitionBy()) for column in sums)
+        overall = leaning_on(F.lit(rate.default), *all_segments)
+        rates.append(leaning_on(overall, *map(F.col, sums)).alias(name))
     return materialize(snapshots.groupBy("segment").agg(*evidence).select("segment", *rates))

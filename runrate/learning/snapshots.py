@@ -1,4 +1,4 @@
-"""Accounts as they stood on a date and on its earlier anniversaries, to learn from."""
+"""Accounts as they stood on a date and on all its earlier anniversaries, to learn from."""
 
 from datetime import date
 
@@ -7,64 +7,40 @@ from pyspark.sql import functions as F
 
 from runrate.functions.dates import runs_on
 from runrate.learning.cleaning import tidy_segment
-from runrate.models.staging import paid
-from runrate.schemas import PRODUCT_LINES
 from runrate.sources.scratch import materialize
 
 
-def yearly_snapshots(
-    staged: DataFrame, accounts: DataFrame, as_of: date, years: int = 4, renews_at: str = "arr_usd"
-) -> DataFrame:
-    """One row per account that pays on ``as_of``, or on that day ``years_back`` years before.
+def yearly_snapshots(known: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
+    """One row per account that pays on ``as_of``, or on that day any ``years_back`` years before.
 
-    Only subscriptions that have started by ``as_of`` are read, and never their status, so nothing
-    of the future leaks in. A snapshot's traits come from those that had started by its own day.
-    ``arr_in_1_year`` and ``arr_in_2_years`` are outcomes where that time has passed by ``as_of``.
-
-    ``committed_revenue`` is what the running terms earn in the next year. Renewed at the ARR in the
-    column ``renews_at``, they would add ``renewal_revenue`` in the rest of it.
+    ``known`` are the paid subscriptions that have started by ``as_of``, with ``plausible_arr``.
+    ``committed_revenue`` is what the running terms earn in the next year. Renewed at their
+    plausible ``renewal_arr``, they would add ``renewal_revenue`` in the rest of it.
+    ``arr_in_1_year`` and ``arr_in_2_years``, at plausible prices too, are outcomes where that time
+    has passed by ``as_of``.
     """
-    rows = (
-        paid(staged)
-        .where(F.col("start_date") <= as_of)
-        .withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(years))))
-        .withColumn("day", F.add_months(F.lit(as_of), F.col("years_back") * -12))
-        .where("start_date <= add_months(day, 24)")
+    # A row matters from two years before its start, when it becomes an outcome.
+    years_back = F.sequence(F.lit(0), as_of.year - F.year("start_date") + 2)
+    rows = known.withColumn("years_back", F.explode(years_back)).withColumn(
+        "day", F.add_months(F.lit(as_of), F.col("years_back") * -12)
     )
-    runs, arr = runs_on(F.col("day")), F.col("arr_usd")
-    age, days_left = F.datediff("day", "start_date"), F.datediff("end_date", "day")
-    year_covered = F.least(days_left / 365, F.lit(1))
-    lines_held = (F.bool_or(runs & F.col("product_line").eqNullSafe(p)) for p in PRODUCT_LINES)
-
-    def runs_after(months: int) -> Column:
-        return runs_on(F.add_months("day", months))
+    arr, plausible = F.col("arr_usd"), F.col("plausible_arr")
+    year_covered = F.least(F.datediff("end_date", "day") / 365, F.lit(1))
 
-    def total(amount: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, amount).otherwise(0))
+    def running(amount: Column, months_later: int = 0) -> Column:
+        return F.sum(F.when(runs_on(F.add_months("day", months_later)), amount).otherwise(0))
 
     snapshots = rows.groupBy("account_id", "years_back").agg(
-        total(arr, runs).alias("arr"),
-        total(arr, runs & runs_after(12)).alias("committed_arr"),
-        total(arr * year_covered, runs).alias("committed_revenue"),
-        total(F.col(renews_at), runs).alias("renewal_arr"),
-        total(F.col(renews_at) * (1 - year_covered), runs).alias("renewal_revenue"),
-        F.count_if(runs).alias("running_terms"),
-        F.count_if(days_left < 0).alias("ended_terms"),
-        sum(held.cast("int") for held in lines_held).alias("product_lines"),
-        F.max(age).alias("tenure_days"),
-        F.min(F.when(runs, age)).alias("days_since_purchase"),
-        F.max(F.when(runs, days_left)).alias("days_covered"),
-        F.max(F.when(runs, age + days_left)).alias("longest_term_days"),
-        total(arr, runs_after(-12)).alias("arr_a_year_ago"),
-        total(arr, runs_after(12)).alias("arr_in_1_year"),
-        total(arr, runs_after(24)).alias("arr_in_2_years"),
+        running(arr).alias("arr"),
+        running(arr * year_covered).alias("committed_revenue"),
+        running(plausible).alias("renewal_arr"),
+        running(plausible * (1 - year_covered)).alias("renewal_revenue"),
+        running(plausible, 12).alias("arr_in_1_year"),
+        running(plausible, 24).alias("arr_in_2_years"),
+        F.max(F.datediff("day", "start_date")).alias("tenure_days"),
     )
     return materialize(
-        snapshots.where("running_terms > 0")
+        snapshots.where("arr > 0")
         .join(accounts, "account_id", "left")
-        .select(
-            *snapshots.columns,
-            tidy_segment().alias("segment"),
-            F.isnotnull("parent_account_id").alias("is_owned"),
-        )
+        .select(*snapshots.columns, tidy_segment().alias("segment"))
     )

@@ -46,6 +46,24 @@ class TestChurn:
         assert area_under_roc(scores.churned, scores.churn_probability) >= 0.7
         assert scores.churn_probability.mean() == pytest.approx(scores.churned.mean(), abs=0.04)
 
+    def test_less_than_a_year_of_history_is_enough(self, history, accounts):
+        young = history.where("start_date >= '2024-01-01'")
+        scores = churn.churn_backtest(young, accounts, BACKTEST_DATE).toPandas()
+        assert area_under_roc(scores.churned, scores.churn_probability) >= 0.65
+        assert scores.churn_probability.mean() == pytest.approx(scores.churned.mean(), abs=0.08)
+
+    def test_without_examples_each_renewal_is_a_coin_toss(self, spark):
+        rows = staged(
+            spark,
+            subscription(1, "2024-07-01", "2025-12-31", 1),
+            subscription(2, "2024-07-01", "2025-12-30", 1),
+            subscription(3, "2024-07-01", "2024-12-31", 1),
+            subscription(4, "2024-07-01", "2025-06-30", 1),
+            subscription(4, "2024-07-01", "2025-06-30", 1, product_line=None),
+        )
+        scores = churn.churn_probabilities(rows, table(spark, "accounts", []), BACKTEST_DATE)
+        assert rows_of(scores) == [(1, 0), (2, 0.5), (3, 0.75), (4, 0.353553)]
+
     def test_later_rows_and_statuses_do_not_move_the_scores(self, scores, history, accounts):
         past = history.where(F.col("start_date") <= BACKTEST_DATE).withColumn("status", F.lit("?"))
         blind = churn.churn_backtest(past, accounts, BACKTEST_DATE).sort("account_id").toPandas()
@@ -98,6 +116,15 @@ class TestClusters:
         assert (distances.argmin(axis=1) == customers.cluster_no).mean() >= 0.98
         assert distances.min(axis=1).sum() <= 0.4 * (points**2).to_numpy().sum()
 
+    def test_three_tight_groups_still_give_five_clusters(self, spark):
+        amounts = ([1200, 12_000, 120_000][n % 3] + n * 0.01 for n in range(300))
+        rows = (subscription(n, "2025-01", "2026-06", arr) for n, arr in enumerate(amounts))
+        customers = clusters.cluster_customers(staged(spark, *rows), REPORT_DATE).toPandas()
+        centres = customers.groupby("cluster_no").log_arr.mean()
+        nearest = np.abs(customers.log_arr.to_numpy()[:, None] - centres.to_numpy()).argmin(axis=1)
+        assert list(centres.index) == [0, 1, 2, 3, 4]
+        assert (nearest == customers.cluster_no).mean() >= 0.98
+
     def test_traits_are_exact(self, spark, odd_dir):
         expected = sql_rows(
             """SELECT account_id, ln(sum(arr_usd) FILTER (runs)),
@@ -134,18 +161,39 @@ class TestLifetimeValue:
     def test_projection_without_history_uses_the_default_rates(self, spark):
         rows = staged(spark, subscription(1, "2025-06-01", "2027-05-31", 100))
         value = lifetime_value.lifetime_value(
-            rows, table(spark, "accounts", []), REPORT_DATE, years=3, discount_rate=0
+            rows, table(spark, "accounts", []), REPORT_DATE, discount_rate=0
         )
-        # A year under contract, and then half of the ARR leaves each year.
-        assert values_of(value, "lifetime_value") == [100 + 75 + 37.5]
-
-
-def test_an_amount_in_cents_stands_out_but_an_accounts_habit_does_not(spark, history, accounts):
-    typo, seasonal = -1, -2
+        # A year under contract, and then half of the ARR leaves each year: 75 + 37.5 + ...
+        assert values_of(value, "lifetime_value") == [100 + 150]
+
+    def test_the_value_is_that_of_a_projection_over_centuries(self, history, accounts):
+        own = lifetime_value.lifetime_value(history, accounts, REPORT_DATE, 0.05, 0.75).toPandas()
+        own = own[own.churn_probability < 0.99]
+        arr = own.expected_arr_next_year / (1 - own.churn_probability)
+        final_arr = arr * own.expansion**3
+        paying, lapsed = 1 - own.churn_probability, own.churn_probability
+        value = own.expected_revenue_next_year / 1.05**0.5
+        for year in range(1, 400):
+            opening, leaving = paying * arr, paying * own.later_churn
+            paying, lapsed = paying - leaving + lapsed * own.return_rate, leaving
+            arr = final_arr - 0.75 * (final_arr - arr)
+            value += (opening + paying * arr) / 2 / 1.05 ** (year + 0.5)
+        assert np.allclose(own.lifetime_value, value, rtol=1e-8)
+
+    def test_the_rates_are_learned_from_the_oldest_years_too(self, spark):
+        rows = staged(spark, subscription(1, "1994-06-01", "2026-05-31", 100))
+        value = lifetime_value.lifetime_value(rows, table(spark, "accounts", []), REPORT_DATE)
+        # Thirty loyal years halve the default for all segments, and that again for this one.
+        assert values_of(value, "later_churn") == [0.125]
+
+
+def test_typos_and_large_departures_stand_out_but_a_habit_does_not(spark, history, accounts):
+    typo, seasonal, leaver = -1, -2, -3
     planted = staged(
         spark,
         subscription(typo, "2023-01-01", "2023-12-31", 5_000),
         subscription(typo, "2024-01-01", "2024-12-31", 500_000),
+        subscription(leaver, "2022-01-01", "2023-12-31", 5_000_000),
         subscription(seasonal, "2018-01-01", "2025-12-31", 5_000),
         *(subscription(seasonal, f"{y}-06", f"{y}-09", 495_000) for y in range(2019, 2026)),
     )
@@ -153,4 +201,6 @@ def test_an_amount_in_cents_stands_out_but_an_accounts_habit_does_not(spark, his
     upgrades = scores[scores.change_category == "upgrade"]
     assert list(upgrades[upgrades.account_id == typo].needs_review) == [True]
     assert list(upgrades[upgrades.account_id == seasonal].needs_review) == [False] * 7
+    (departure,) = scores[(scores.account_id == leaver) & scores.is_final_departure].itertuples()
+    assert (str(departure.date_month), departure.needs_review) == ("2024-01-01", True)
     assert scores.needs_review.mean() < 0.02
