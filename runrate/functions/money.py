@@ -7,7 +7,11 @@ remainder. So amounts are added as whole millionths of a dollar.
 One ``bigint`` of millionths overflows at nine trillion dollars, and Spark aggregates wider
 decimals through byte arrays, which is markedly slower. An amount is therefore cut into ``bigint``
 *parts*, the way a price is cut into dollars and cents. The parts are summed separately and only
-then put together again. Beyond about 9e18 dollars a job fails with an overflow error.
+then put together again.
+
+The first part counts whole trillions and is a double, so that no finite amount overflows. It is
+exact up to 1e28 dollars. A mistyped amount beyond that is rounded, but only along with its like:
+ordinary amounts in the same running total stay exact.
 """
 
 from collections.abc import Sequence
@@ -22,6 +26,7 @@ MICROS_PER_DOLLAR = 10**6
 
 # A unit of one part is this many units of the next. Doubles scale exactly by a power of two.
 _PART_RATIO = 2**20
+_TOP_RATIO = 2**40
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,35 +46,36 @@ class Exact:
         return from_parts([F.sum(part) for part in self.parts])
 
     def sum_in_micros(self) -> Column:
-        """Aggregate ``rounded`` amounts into a decimal count of millionths, which stays exact."""
-        high, low = self.parts
-        return F.sum(high).cast("decimal(19, 0)") * _PART_RATIO + F.sum(low)
+        """Aggregate ``rounded`` amounts into a decimal count of millionths, exact up to 1e37."""
+        top, high, low = (F.sum(part).cast("decimal(19, 0)") for part in self.parts)
+        return (top * _TOP_RATIO + high) * _PART_RATIO + low
 
 
 def rounded(amount: ColumnOrName) -> Exact:
     """Dollars rounded half up to six decimals, the precision at which account ARR is kept."""
-    return _cut(amount, parts=2)
+    return _cut(amount, with_fraction=False)
 
 
 def unrounded(amount: ColumnOrName) -> Exact:
     """Dollars to twelve decimals, for totals of the amounts as they were delivered."""
-    return _cut(amount, parts=3)
+    return _cut(amount, with_fraction=True)
 
 
 def from_parts(parts: Sequence[Column]) -> Column:
     """The dollars, as a double, that the parts of an amount or their sums stand for."""
-    high, low, *fraction = parts
-    micros = high * float(_PART_RATIO) + low
+    top, high, low, *fraction = parts
+    units = top * _TOP_RATIO + high + low / _PART_RATIO
     if fraction:
-        micros += fraction[0] / _PART_RATIO
-    return micros / MICROS_PER_DOLLAR
+        units += fraction[0] / _PART_RATIO**2
+    return units / (MICROS_PER_DOLLAR / _PART_RATIO)
 
 
-def _cut(amount: ColumnOrName, parts: int) -> Exact:
+def _cut(amount: ColumnOrName, with_fraction: bool) -> Exact:
     dollars = F.col(amount) if isinstance(amount, str) else amount
-    rest = dollars * (MICROS_PER_DOLLAR / _PART_RATIO)
-    leading = []
-    for _ in range(parts - 1):
+    units = dollars * (MICROS_PER_DOLLAR / _PART_RATIO)
+    top = F.rint(units * (1 / _TOP_RATIO))
+    leading, rest = [top], units - top * _TOP_RATIO
+    for _ in range(1 + with_fraction):
         leading.append(rest.cast("bigint"))
         rest = (rest - leading[-1]) * _PART_RATIO
     return Exact([*leading, F.floor(rest + 0.5)])

@@ -119,7 +119,7 @@ def _counter_names(name: str, measure: Measure) -> list[str]:
 
 
 def _counters(measures: Mapping[str, Measure]) -> dict[str, Column]:
-    """The integer columns in which the measures are added up, by name."""
+    """The columns of whole numbers in which the measures are added up, by name."""
     zero, counters = F.lit(0), {}
     for name, measure in measures.items():
         values = measure.parts if isinstance(measure, Exact) else [measure.cast("bigint")]

@@ -7,7 +7,6 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from runrate.functions.money import rounded, unrounded
@@ -56,9 +55,12 @@ class TestMoney:
         total = self.total(spark, [4e12] * 1000 + [0.000001], rounded("amount").sum_in_micros())
         assert total == Decimal(4 * 10**21 + 1)
 
-    def test_an_absurd_amount_fails_instead_of_corrupting_totals(self, spark):
-        with pytest.raises(ArithmeticException):
-            self.total(spark, [1e30], rounded("amount").sum())
+    @pytest.mark.parametrize("absurd", [1e19, 1e30, 1.7e308])
+    def test_an_absurd_amount_neither_stops_a_job_nor_corrupts_other_totals(self, spark, absurd):
+        rows = [(1, 4, 0.1), (2, 3, absurd), (2, 4, 0.2)]
+        spans = literal_table(spark, "since int, until int, amount double", rows)
+        totals = rows_of(period_totals(spans, [], arr=rounded("amount")), "period", "arr")
+        assert totals == [(1, 0.1), (2, pytest.approx(absurd, rel=1e-15)), (3, 0.3)]
 
 
 class TestIntervals:
