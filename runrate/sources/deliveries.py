@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from runrate.operators.relational import lookup, so_far
-from runrate.schemas import RAW_COLUMNS, RAW_SCHEMA
+from runrate.schemas import RAW_COLUMNS, ddl
 from runrate.sources import filesystem
 from runrate.sources.scratch import materialize
 from runrate.sources.tables import MICRO_BATCH_BYTES, file_stream
@@ -32,18 +32,21 @@ _SPELLINGS = {
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read raw subscriptions from header CSV files, failing on a wrong header or a bad value.
 
-    ``multi_line`` allows line breaks in quoted values, at the price of reading each file in one
-    piece.
+    Values must be spelt as ``parse_lines`` demands. ``multi_line`` allows line breaks in quoted
+    values, at the price of reading each file in one piece.
     """
-    return spark.read.csv(
+    texts = spark.read.csv(
         path,
-        schema=RAW_SCHEMA,
+        schema=ddl(dict.fromkeys(RAW_COLUMNS, "string")),
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
         escape='"',
         multiLine=multi_line,
+        unescapedQuoteHandling="RAISE_ERROR",
     )
+    typed = (name for name, data_type in RAW_COLUMNS.items() if data_type in _SPELLINGS)
+    return texts.withColumns({name: _typed_or_error(name) for name in typed})
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,3 +164,10 @@ def _unquoted(field: Column) -> Column:
 
 def _typed(text: Column, data_type: str) -> Column:
     return F.when(_matches(text, _SPELLINGS[data_type]), text.try_cast(data_type))
+
+
+def _typed_or_error(name: str) -> Column:
+    data_type = RAW_COLUMNS[name]
+    complaint = F.format_string(f"%s: {name} '%s' is no {data_type}", "_metadata.file_path", name)
+    misfit = F.when(F.isnotnull(name), F.raise_error(complaint))
+    return F.coalesce(_typed(F.col(name), data_type), misfit)

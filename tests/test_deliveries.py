@@ -1,9 +1,12 @@
 """Reading, parsing and loading CSV deliveries. The broken lines are made up for the tests."""
 
+import re
+
 import pytest
 
 from runrate.models.staging import RAW_TABLE
 from runrate.plans import csv_intake
+from runrate.plans.full_build import build_from_csv
 from runrate.schemas import RAW_COLUMNS
 from runrate.sources import deliveries
 from tests.builders import HEADER, csv_file, rows_of, settings, table, values_of
@@ -90,9 +93,31 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "content", [f"{HEADER}\n{with_field(8, 'free')}", f"{HEADER.replace('status', 'x')}\n{GOOD}"]
+    "content",
+    [
+        f"{HEADER.replace('status', 'x')}\n{GOOD}",
+        f"{HEADER}\n{GOOD},",
+        f"{HEADER}\n{GOOD.rpartition(',')[0]}",
+        HEADER + "\n" + with_field(1, '"a"b'),
+    ],
+    ids=["header", "too many fields", "too few fields", "quoting"],
 )
-def test_reading_whole_files_fails_on_a_bad_value_or_header(spark, tmp_path, content):
+def test_reading_whole_files_fails_on_a_wrong_structure(spark, tmp_path, content):
     (tmp_path / "a.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         deliveries.read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    ("position", "text"),
+    [(0, " 7"), (2, "+2"), (6, "2024-01"), (7, "2024-12-31 junk"), (8, "5d"), (8, "free")],
+)
+def test_a_build_refuses_the_values_that_a_load_refuses(spark, warehouse, tmp_path, position, text):
+    line, column = with_field(position, text), list(RAW_COLUMNS)[position]
+    parsed = deliveries.parse_lines(lines(spark, csv_file("a.csv", line)))
+    assert values_of(parsed, "reason") == [column]
+
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD}\n{line}")
+    with pytest.raises(Exception, match=re.escape(f"a.csv: {column} '{text}'")):
+        build_from_csv(spark, str(tmp_path / "a.csv"), warehouse.root)
+    assert warehouse.table_names() == []
