@@ -10,15 +10,15 @@ from runrate.functions.money import unrounded
 from runrate.models.calendar import horizon_of, live_spans
 from runrate.operators.actions import in_few_files
 from runrate.operators.intervals import each_period, to_steps
-from runrate.operators.relational import filter_by_hash, lookup
+from runrate.operators.relational import best_row, filter_by_hash, lookup
 from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.warehouse import Warehouse
 
 DISCARDED_TABLE = "discarded_subscriptions"
 
-# An intact id is 32 hex digits, of which masking replaces at most three. Of its four blocks of
-# eight, one therefore always survives.
+# An intact id is 32 hex digits, of which masking replaces at most three. However it is cut into
+# four blocks of eight, one therefore always survives.
 _ID_LENGTH, _MAX_MASKED, _BLOCK_LENGTH = 32, 3, 8
 _NOT_HEX = "[^0-9a-f]"
 
@@ -65,41 +65,55 @@ def deduplicate(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def masked_id_matches(raw: DataFrame) -> DataFrame:
     """Pair each masked id with the intact ids of its account that it could have been, if any.
 
-    Ids are never compared pairwise. A surviving block tells an intact id which patterns of damage
-    are worth trying; it is blanked in those places and then matched by plain equality.
+    Ids are never compared pairwise. An intact id is blanked by each pattern of damage that is worth
+    trying on it, and then matched by plain equality.
     """
+    masked, intact = split_ids(raw)
+    candidates = patterns_to_try(masked, intact).select(
+        "account_id",
+        "candidate_id",
+        F.aggregate(
+            "places", "candidate_id", lambda text, at: F.overlay(text, F.lit("?"), at)
+        ).alias("blanked"),
+    )
+    return lookup(masked, candidates.distinct(), ["account_id", "blanked"], "left").select(
+        "account_id", "masked_id", "candidate_id", "masked_chars"
+    )
+
+
+def split_ids(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account's distinct masked ids, also ``blanked`` where damaged, and its intact ones."""
     own_id = F.col("subscription_id")
     ids = raw.where(F.isnotnull("account_id") & (F.length(own_id) == _ID_LENGTH))
-    masked = materialize(
-        ids.where(own_id.rlike(_NOT_HEX))
-        .select(
-            "account_id",
-            own_id.alias("masked_id"),
-            F.regexp_replace(own_id, _NOT_HEX, "?").alias("blanked"),
-            F.regexp_count(own_id, F.lit(_NOT_HEX)).alias("masked_chars"),
-        )
-        .where(F.col("masked_chars") <= _MAX_MASKED)
-        .distinct()
+    masked = ids.where(own_id.rlike(_NOT_HEX)).select(
+        "account_id",
+        own_id.alias("masked_id"),
+        F.regexp_replace(own_id, _NOT_HEX, "?").alias("blanked"),
+        F.regexp_count(own_id, F.lit(_NOT_HEX)).alias("masked_chars"),
     )
+    intact = ids.where(~own_id.rlike(_NOT_HEX)).select("account_id", own_id.alias("candidate_id"))
+    slightly_masked = masked.where(F.col("masked_chars") <= _MAX_MASKED)
+    return materialize(slightly_masked.distinct()), intact.distinct()
+
 
+def patterns_to_try(masked: DataFrame, intact: DataFrame) -> DataFrame:
+    """Each intact id with the damaged ``places`` of the masked ids that it may be behind.
+
+    A masked id is sought by that one of its surviving blocks which the fewest intact ids have. So
+    padding or a prefix that all ids of an account share costs nothing.
+    """
     blanked, places = F.col("blanked"), F.sequence(F.lit(1), F.lit(_ID_LENGTH))
-    surviving = (F.when(~text.contains("?"), block) for text, block in _blocks(blanked))
-    patterns = masked.select(
-        F.coalesce(*surviving).alias("block"),
-        F.filter(places, lambda place: F.substring(blanked, place, 1) == "?").alias("places"),
-    ).distinct()
-    same_damage = F.aggregate("places", own_id, lambda text, at: F.overlay(text, F.lit("?"), at))
-    candidates = (
-        ids.where(~own_id.rlike(_NOT_HEX))
-        .select("account_id", own_id)
-        .distinct()
-        .withColumn("block", F.explode(F.array(*(block for _, block in _blocks(own_id)))))
-        .join(patterns, "block")
-        .select("account_id", own_id.alias("candidate_id"), same_damage.alias("blanked"))
-    )
-    return lookup(masked, candidates.distinct(), ["account_id", "blanked"], "left").select(
-        "account_id", "masked_id", "candidate_id", "masked_chars"
+    surviving = F.array(*(F.when(~text.contains("?"), block) for text, block in _blocks(blanked)))
+    options = masked.withColumn("block", F.explode(F.array_compact(surviving)))
+    blocks = F.array(*(block for _, block in _blocks(F.col("candidate_id"))))
+    held = intact.withColumn("block", F.explode(blocks))
+    holders = materialize(lookup(held, options.select("block").distinct(), ["block"], "left_semi"))
+    counted = lookup(options, holders.groupBy("block").count(), ["block"], "left")
+    rarest = best_row(counted, ["account_id", "masked_id"], [F.asc_nulls_first("count"), "block"])
+    patterns = rarest.select(
+        "block", F.filter(places, lambda at: F.substring(blanked, at, 1) == "?").alias("places")
     )
+    return lookup(holders, patterns.distinct(), ["block"])
 
 
 def _doubtful_ids(staged: DataFrame) -> DataFrame:
@@ -111,7 +125,14 @@ def _doubtful_ids(staged: DataFrame) -> DataFrame:
 
 
 def _blocks(subscription_id: Column) -> Iterator[tuple[Column, Column]]:
-    """Each block of an id: its text, and a hash of that with its place and the account."""
-    for start in range(1, _ID_LENGTH, _BLOCK_LENGTH):
-        text = subscription_id.substr(start, _BLOCK_LENGTH)
-        yield text, F.xxhash64("account_id", F.lit(start), text)
+    """Each block of an id: its text, and a hash of that with its number and the account.
+
+    Ids are cut in two ways, into runs and into every fourth character. If they only differ within
+    one run, as counters do, the second way leaves a telling block when that run is damaged.
+    """
+    n_blocks = _ID_LENGTH // _BLOCK_LENGTH
+    runs = (subscription_id.substr(1 + n * _BLOCK_LENGTH, _BLOCK_LENGTH) for n in range(n_blocks))
+    characters = [subscription_id.substr(1 + at, 1) for at in range(_ID_LENGTH)]
+    combs = (F.concat(*characters[n::n_blocks]) for n in range(n_blocks))
+    for number, text in enumerate([*runs, *combs]):
+        yield text, F.xxhash64("account_id", F.lit(number), text)
