@@ -118,9 +118,11 @@ def family_arr(staged: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame
     """
     running = paid(staged).where(runs_on(as_of))
     own_arr = running.groupBy(*ACCOUNT).agg(F.sum("arr_usd").alias("arr"))
-    listed = accounts.selectExpr("account_id AS parent_account_id", "account_id AS owner")
+    # Most accounts have no parent. They look up themselves, so that null is not a hot key.
+    named = accounts.selectExpr("account_id", "coalesce(parent_account_id, account_id) AS named")
+    listed = accounts.selectExpr("account_id AS named", "account_id AS owner")
     members = (
-        lookup(accounts, listed, ["parent_account_id"], "left")
+        lookup(named, listed, ["named"], "left")
         .join(own_arr, "account_id", "left")
         .select(
             F.col("account_id").alias("node"),
