@@ -4,20 +4,28 @@ Per id, the change with the latest ``changed_at`` wins, then the highest ``chang
 all rows of that id, or removes them if it is a delete.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.functions.dates import first_open_month, month_number, utc_date
+from runrate.functions.dates import month_number, month_start, utc_date
 from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
+from runrate.operators.locators import near, with_locators, without_locators
 from runrate.operators.relational import best_row, filter_by_hash, hashes_of, lookup, union_all
 from runrate.schemas import ACCOUNT, RAW_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
-from runrate.sources.warehouse import Warehouse
+from runrate.sources.tables import literal_table
+from runrate.sources.warehouse import Table, Warehouse
 
 CURRENT_TABLE = "current_subscriptions"
+MERGED_DAYS_TABLE = "merged_arrival_days"
+END_MONTHS_TABLE = "subscription_end_months"
 FIRST_STATE = "export"
 
 BATCH_PERIODS = ("week", "month", "quarter", "year")
@@ -33,10 +41,17 @@ class SubscriptionStore:
 
     Every changed id, deleted ones included, remembers its winning change. That is what stops a
     late or repeated change from undoing a newer one.
+    Rows are ``located_by`` their id, and by their account for the sake of ``read_accounts``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = CURRENT_TABLE):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str = CURRENT_TABLE,
+        located_by: Sequence[str] = (*SUBSCRIPTION, *ACCOUNT),
+    ):
         self._table = warehouse.table(name)
+        self._located_by = located_by
 
     def start_from(self, raw: DataFrame) -> None:
         """Load a full export as the first state, unless there is one."""
@@ -46,7 +61,7 @@ class SubscriptionStore:
             "bigint(NULL) AS last_change_id",
             "false AS is_deleted",
         )
-        self._table.replace(unchanged, FIRST_STATE)
+        self._table.replace(with_locators(unchanged, *self._located_by), FIRST_STATE)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Write those of the changes that are newer than what is stored for their id."""
@@ -60,7 +75,7 @@ class SubscriptionStore:
             "change_id AS last_change_id",
             "op = 'delete' AS is_deleted",
         )
-        self._table.patch(rows, SUBSCRIPTION, label)
+        self._table.patch(with_locators(rows, *self._located_by), SUBSCRIPTION, label)
 
     def states(self) -> list[str]:
         """The labels of all states so far; the last is the current one."""
@@ -70,75 +85,123 @@ class SubscriptionStore:
         """The current raw rows, with the ``last_change_id`` of each."""
         return _existing(self._table.read())
 
+    def read_accounts(self, accounts: DataFrame) -> DataFrame:
+        """The current raw rows of some distinct accounts."""
+        nearby = _existing(self._table.read().where(near(accounts, *ACCOUNT)))
+        return lookup(nearby, accounts, ACCOUNT, "left_semi")
+
     def compare_with(self, state: str, changed_only: bool = False) -> DataFrame:
         """The rows of an earlier state and of the current one; see ``Table.compare_with``."""
         return _existing(self._table.compare_with(state, changed_only))
 
     def _applied_to_ids_of(self, changes: DataFrame) -> DataFrame:
-        applied = self._table.read_with_superseded().where("last_change_id IS NOT NULL")
+        nearby = self._table.read_with_superseded().where(near(changes, *SUBSCRIPTION))
+        applied = nearby.where("last_change_id IS NOT NULL")
         return filter_by_hash(applied, SUBSCRIPTION, hashes_of(changes, SUBSCRIPTION)).selectExpr(
             *SUBSCRIPTION, "last_changed_at AS changed_at", "last_change_id AS change_id"
         )
 
 
-def arrival_batches(changes: DataFrame, period: str = "month") -> Iterator[tuple[str, DataFrame]]:
-    """Cut the log into labelled batches by the week, month, quarter or year of ``received_at``.
+class _Arrivals(NamedTuple):
+    """The changes received in one period, between two instants in microseconds.
 
-    A label includes a digest of the batch, so a period that has grown since it was merged is
-    merged again instead of being taken for finished.
+    The label includes a digest of them, so a period that has grown since it was merged is merged
+    again instead of being taken for finished.
     """
-    if period not in BATCH_PERIODS:
-        raise ValueError(f"period is one of {', '.join(BATCH_PERIODS)}, not {period!r}")
-    batches = changes.groupBy(F.trunc(utc_date("received_at"), period)).agg(
-        F.unix_micros(F.min("received_at")),
-        F.unix_micros(F.max("received_at")),
-        F.hex(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("change_id")))),
-    )
-    for first_day, first, last, digest in sorted(batches.collect()):
-        bounds = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        yield f"{first_day}.{digest}", changes.where(F.col("received_at").between(*bounds))
+
+    first_day: date
+    first: int
+    last: int
+    digest: str
+
+    @property
+    def label(self) -> str:
+        return f"{self.first_day}.{self.digest}"
 
 
 def merge_change_log(store: SubscriptionStore, changes: DataFrame, period: str = "month") -> None:
-    """Merge the log's unfinished batches in the order of their arrival."""
+    """Merge the log's unfinished weeks, months, quarters or years of arrival, one by one."""
+    if period not in BATCH_PERIODS:
+        raise ValueError(f"period is one of {', '.join(BATCH_PERIODS)}, not {period!r}")
     finished = set(store.states())
-    for label, batch in arrival_batches(changes, period):
-        if label not in finished:
-            store.merge(batch, label)
+    for batch in _arrivals(changes, F.trunc(utc_date("received_at"), period)):
+        if batch.label not in finished:
+            store.merge(changes.where(_received_between(batch.first, batch.last)), batch.label)
+
+
+def merge_new_days(warehouse: Warehouse, store: SubscriptionStore, changes: DataFrame) -> None:
+    """Merge, as one batch, the days of arrival that are new or have grown since the last call."""
+    table, layout = warehouse.table(MERGED_DAYS_TABLE), "label string"
+    merged = {row.label for row in table.read_or_empty(layout).collect()}
+    days = _arrivals(changes, utc_date("received_at"))
+    if new := [day for day in days if day.label not in merged]:
+        is_new = utc_date("received_at").isin([day.first_day for day in new])
+        batch = changes.where(_received_between(new[0].first, new[-1].last) & is_new)
+        digest = hashlib.sha256(" ".join(day.label for day in new).encode()).hexdigest()
+        store.merge(batch, f"{new[0].first_day}.{digest[:16]}")
+        table.replace(literal_table(warehouse.spark, layout, ([d.label] for d in days)).coalesce(1))
 
 
 def refresh_fact(warehouse: Warehouse, store: SubscriptionStore) -> DataFrame:
     """Bring the stored fact to the store's current state, and return it.
 
-    The first call builds the whole fact. Later ones rebuild only the accounts that gained or lost
-    a row, and those whose months reach into the part of the calendar that was added or cut off.
+    The first call builds the whole fact. Later ones read and rebuild only the accounts that gained
+    or lost a row. The calendar's end is followed in a count of the rows by end month; if it moves,
+    the accounts that reach into the months added or cut off are rebuilt too.
     """
-    fact, states = warehouse.table(FACT_TABLE), store.states()
+    fact, end_months = warehouse.table(FACT_TABLE), warehouse.table(END_MONTHS_TABLE)
+    states = store.states()
     reflected, current = fact.last_label(), states[-1]
+    end_month = month_number("end_date").alias("end_month")
     if reflected not in states:
-        return fact.replace(monthly_fact(stage(store.read())), current)
+        staged = stage(store.read())
+        counts = staged.select(F.lit(current).alias("state"), end_month, F.lit(1).alias("delta"))
+        horizon = _store_end_months(end_months, counts, current)[current]
+        return fact.replace(monthly_fact(staged, F.lit(horizon)), current)
     if reflected != current:
-        accounts, rebuilt = _rebuild_affected(stage(store.compare_with(reflected)))
+        compared = stage(store.compare_with(reflected, changed_only=True))
+        moved = materialize(compared.select(*ACCOUNT, end_month, "delta"))
+        # The counts of the fact's state are kept until it has moved on, in case this job stops.
+        before = end_months.read().where(F.col("state") == reflected)
+        after = union_all([before, moved]).withColumn("state", F.lit(current))
+        horizons = _store_end_months(end_months, union_all([before, after]), current)
+        accounts = _affected_accounts(store, moved, horizons[reflected], horizons[current])
+        rebuilt = monthly_fact(stage(store.read_accounts(accounts)), F.lit(horizons[current]))
         fact.patch(rebuilt, ACCOUNT, current, vacate=accounts)
     return fact.read()
 
 
-def _rebuild_affected(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accounts whose fact differs between two compared states, and their new fact rows."""
-    rows = materialize(compared.select(*ACCOUNT, "start_date", "end_date", "arr_usd", "delta"))
-    was_there, is_there = F.col("delta") <= 0, F.col("delta") >= 0
+def _arrivals(changes: DataFrame, first_day: Column) -> list[_Arrivals]:
+    periods = changes.groupBy(first_day).agg(
+        F.unix_micros(F.min("received_at")),
+        F.unix_micros(F.max("received_at")),
+        F.hex(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("change_id")))),
+    )
+    return sorted(_Arrivals(*row) for row in periods.collect())
+
+
+def _received_between(first: int, last: int) -> Column:
+    return F.col("received_at").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last)))
+
+
+def _store_end_months(table: Table, counts: DataFrame, label: str) -> dict[str, int]:
+    """Store the sum of ``delta`` by ``state`` and ``end_month``; return each state's horizon."""
+    totals = counts.groupBy("state", "end_month").agg(F.sum("delta").alias("delta"))
+    horizons: dict[str, int] = defaultdict(int)
+    for state, end_month, _ in sorted(table.replace(totals.where("delta > 0"), label).collect()):
+        horizons[state] = end_month
+    return horizons
 
-    def horizon_where(present: Column) -> Column:
-        return F.coalesce(month_number(F.max(F.when(present, F.col("end_date")))), F.lit(0))
 
-    old_horizon, horizon = rows.select(horizon_where(was_there), horizon_where(is_there)).first()
-    affects = was_there != is_there
+def _affected_accounts(
+    store: SubscriptionStore, moved: DataFrame, old_horizon: int, horizon: int
+) -> DataFrame:
     if horizon != old_horizon:
-        affects |= first_open_month("end_date") > min(horizon, old_horizon)
-    accounts = materialize(rows.where(affects).select(*ACCOUNT).distinct())
-    theirs = lookup(rows.where(is_there), accounts, ACCOUNT, "left_semi")
-    return accounts, monthly_fact(theirs, F.lit(horizon))
+        first_doubtful_day = F.last_day(month_start(F.lit(min(horizon, old_horizon))))
+        reaching = stage(store.read()).where(F.col("end_date") >= first_doubtful_day)
+        moved = union_all([moved, reaching])
+    return materialize(moved.select(*ACCOUNT).dropna().distinct())
 
 
 def _existing(stored: DataFrame) -> DataFrame:
-    return stored.where("NOT is_deleted").drop("last_changed_at", "is_deleted")
+    return without_locators(stored).where("NOT is_deleted").drop("last_changed_at", "is_deleted")

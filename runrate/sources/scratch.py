@@ -1,18 +1,22 @@
 """Intermediate results that must outlive any one executor.
 
 They go to the cluster's shared folder, ``spark.checkpoint.dir``. The library makes one folder of
-its own there per application. Results read from it lazily, so it stays until the application exits.
+its own there per application. Results read from it lazily, so it stays until the application exits,
+unless a job says that it is done with some.
 """
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runrate.sources import filesystem
 
 _own_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,10 +33,38 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> D
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
     real size of the rows, on which it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
+    return _store(rows, _rows_folder(rows.sparkSession), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and then remove what it materialized on the way."""
+    folder = _rows_folder(spark)
+    with short_lived_scratch(spark):
+        return _store(compute(), folder)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within a block when the block ends."""
+    folders: list[str] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            filesystem.remove_folder(spark, folder)
+
+
+def _rows_folder(spark: SparkSession) -> str:
     folder = scratch_folder(spark, "rows")
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -19,12 +19,14 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runrate.operators.locators import located_columns, near, sorted_by_locators, with_locators
 from runrate.operators.relational import filter_by_hash, hashes_of, lookup, union_all
 from runrate.sources import filesystem
 from runrate.sources.scratch import scratch_folder
@@ -35,6 +37,14 @@ log = logging.getLogger(__name__)
 # After this many appends or patches, a table checks whether to fold them into one write.
 COMPACTION_INTERVAL = 16
 
+# Patches are folded in beyond either limit. Their keys can thus be broadcast, and reading a table
+# never shuffles it.
+MAX_PATCHES = 64
+MAX_PATCH_BYTES = 64 * 2**20
+
+# Tables with locators are written in small pages, since a page is the least that a scan can skip.
+_LOCATED_PAGE_ROWS = 500
+
 _FULL, _APPEND, _PATCH = "full", "append", "patch"
 _FINISHED_WRITES = "*_*_*_*/_SUCCESS"
 
@@ -60,6 +70,7 @@ class Table:
         self.path = path
         self._finished: list[_Write] = []
         self._schemas: dict[str, StructType] = {}
+        self._size_of = cache(partial(filesystem.size_in_bytes, spark))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -90,7 +101,8 @@ class Table:
         """
         entries = [rows.select("*", F.lit(True).alias("_present", metadata={"key": list(key)}))]
         if vacate is not None:
-            entries.append(vacate.select(*key, F.lit(False).alias("_present")))
+            keys = with_locators(vacate.select(*key), *set(key) & set(located_columns(rows)))
+            entries.append(keys.withColumn("_present", F.lit(False)))
         stored = self._write(_PATCH, union_all(entries), label)
         return stored.where("_present").drop("_present", "_write_no")
 
@@ -113,16 +125,17 @@ class Table:
         """The rows of a patched table as they were after ``label`` and as they are now, together.
 
         ``delta`` is -1 for a row that has gone since, 1 for one that has come and 0 for the rest.
-        With ``changed_only``, the rest are dropped as they are read, and never shuffled after a
-        small patch.
+        With ``changed_only``, the rest are never shuffled after a small patch, and hardly read if
+        the key has a locator.
         """
         writes = self._writes()
-        position = [write.label for write in writes].index(label) + 1
+        # The label's last write is its compaction, if it had one. Earlier files may have expired.
+        position = max(at for at, write in enumerate(writes, 1) if write.label == label)
         then = _since_replacement(writes[:position])
         later = [write for write in writes[position:] if write.kind == _PATCH]
         if not later:
             return self.read().withColumn("delta", F.lit(0)).where(F.lit(not changed_only))
-        compared = self._compare(then, later, narrow=changed_only and then[-1].kind == _PATCH)
+        compared = self._compare(then, later, narrow=changed_only)
         return compared.where("delta != 0") if changed_only else compared
 
     def superseded_folders(self) -> list[str]:
@@ -154,7 +167,7 @@ class Table:
         writes = self._writes()
         if repeated := [write for write in writes if label and write.label == label]:
             log.info("%s already holds %s", self.path, label)
-            return self._scan(repeated[:1])
+            return self.spark.read.schema(rows.schema).parquet(repeated[0].folder)
 
         write = self._add_folder(writes[-1].number + 1 if writes else 1, kind, label, rows)
         if self._needs_compaction(_since_replacement([*writes, write])):
@@ -165,18 +178,28 @@ class Table:
         folder = f"{self.path}/{number:09d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         if kind == _PATCH:
             rows = rows.withColumn("_write_no", F.lit(number))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if located_columns(rows):
+            rows = sorted_by_locators(rows)
+            options["parquet.page.row.count.limit"] = _LOCATED_PAGE_ROWS
+        rows.write.options(**options).parquet(folder)
         log.info("wrote %s", folder)
         self._schemas[posixpath.basename(folder)] = rows.schema
         return _Write(number, kind, label, folder)
 
     def _needs_compaction(self, current: list[_Write]) -> bool:
-        """Small writes are folded in once they outweigh the base, so rewriting stays linear."""
+        """Whether the patches are beyond their limits, or the small writes outweigh the base."""
+        n_patches = sum(write.kind == _PATCH for write in current)
+        if n_patches > MAX_PATCHES or self._patch_bytes(current) > MAX_PATCH_BYTES:
+            return True
         if len(current) % COMPACTION_INTERVAL:
             return False
-        base, *later = (filesystem.size_in_bytes(self.spark, write.folder) for write in current)
+        base, *later = (self._size_of(write.folder) for write in current)
         return sum(later) >= base
 
+    def _patch_bytes(self, writes: list[_Write]) -> int:
+        return sum(self._size_of(write.folder) for write in writes if write.kind == _PATCH)
+
     def _scan(self, writes: list[_Write]) -> DataFrame:
         # Knowing the schema saves Spark a job to read it from the files.
         schema = self._schemas.get(posixpath.basename(writes[-1].folder))
@@ -195,13 +218,16 @@ class Table:
     def _compare(self, then: list[_Write], later: list[_Write], narrow: bool = False) -> DataFrame:
         """The rows that stood after the writes ``then`` or stand after the ``later`` patches.
 
-        A row stands until another patch names its key. ``narrow`` keeps the keys that only earlier
-        patches name out of the join.
+        A row stands until another patch names its key. ``narrow`` keeps most keys that the later
+        patches don't name out of the join.
         """
         entries = self._entries([*then, *later])
         patches = self._scan([write for write in (*then, *later) if write.kind == _PATCH])
         key = patches.schema["_present"].metadata["key"]
-        if narrow:
+        if narrow and (located := set(key) & set(located_columns(entries))):
+            nearby = near(self._scan(later), *located)
+            entries, patches = entries.where(nearby), patches.where(nearby)
+        if narrow and then[-1].kind == _PATCH:
             named = hashes_of(self._scan(later), key)
             entries, patches = (filter_by_hash(rows, key, named) for rows in (entries, patches))
 
@@ -209,6 +235,8 @@ class Table:
         newest = patches.groupBy(*key).agg(
             F.max(F.when(number <= boundary, number)).alias("_then"), F.max(number).alias("_now")
         )
+        if self._patch_bytes([*then, *later]) <= MAX_PATCH_BYTES:
+            newest = F.broadcast(newest)
         stood, stands = (number == F.coalesce(patch, F.lit(0)) for patch in ("_then", "_now"))
         return (
             lookup(entries, newest, key, "left")

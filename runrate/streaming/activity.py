@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from runrate.functions.dates import interval
 from runrate.functions.money import unrounded
 from runrate.functions.validity import FREE_BELOW, is_finite, is_paid
+from runrate.operators.locators import near, since, with_locators, without_locators
 from runrate.operators.relational import lookup, union_all
 from runrate.operators.sequences import next_higher, with_previous, with_session
 from runrate.schemas import ACCOUNT, ACCOUNT_LINE, SUBSCRIPTION
+from runrate.sources.scratch import materialize
 from runrate.streaming.job import ChangeJob, earliest
 
 SESSION_GAP = timedelta(minutes=30)
@@ -26,6 +28,7 @@ class AccountSessions(ChangeJob):
     """Each account's bursts of changes, which a pause of more than ``SESSION_GAP`` separates."""
 
     name = "account_sessions"
+    located_by = ("changed_at", *ACCOUNT)
 
     def select(self, changes: DataFrame) -> DataFrame:
         is_sale = (F.col("op") == "insert") & is_paid()
@@ -45,25 +48,27 @@ class AccountSessions(ChangeJob):
         # A session is safe if it ended more than a pause before its account's first fresh change.
         touched = fresh.groupBy(*ACCOUNT).agg(F.min("changed_at").alias("redo_from"))
         ended, reach = F.col("session_end"), F.col("redo_from") - interval(SESSION_GAP)
-        latest = sessions.read().where(ended >= earliest(touched, reach))
-        reopened = lookup(latest, touched, ACCOUNT).where(ended >= reach)
+        nearby = near(fresh, *ACCOUNT)
+        latest = sessions.read().where(nearby & since("session_end", earliest(touched, reach)))
+        reopened = materialize(lookup(latest, touched, ACCOUNT).where(ended >= reach))
         starts = (
             union_all([touched, reopened])
             .groupBy(*ACCOUNT)
             .agg(F.min(F.least("redo_from", "session_start")).alias("redo_from"))
         )
-        recent = lookup(self.seen_since(earliest(starts, "redo_from")), starts, ACCOUNT)
-        redone = _sessions(recent.where("changed_at >= redo_from"))
+        recent = self.seen_since(earliest(starts, "redo_from")).where(nearby)
+        redone = _sessions(lookup(recent, starts, ACCOUNT).where("changed_at >= redo_from"))
         sessions.patch(redone, [*ACCOUNT, "session_start"], label, vacate=reopened)
 
     def result(self) -> DataFrame:
-        return self.table("sessions").read()
+        return without_locators(self.table("sessions").read())
 
 
 class ArrDropAlerts(ChangeJob):
     """Changes that delete a paid subscription or cut its ARR to half or less."""
 
     name = "arr_drop_alerts"
+    located_by = SUBSCRIPTION
 
     def select(self, changes: DataFrame) -> DataFrame:
         is_delete = F.col("op") == "delete"
@@ -82,19 +87,22 @@ class ArrDropAlerts(ChangeJob):
             alerts.replace(_drops(fresh), label)
             return
         # The change before a fresh one may be of any age, so the touched ids are redone in full.
-        touched = fresh.select(*SUBSCRIPTION).distinct()
-        theirs = lookup(self.table("seen").read(), touched, SUBSCRIPTION, "left_semi")
-        in_doubt = lookup(alerts.read(), touched, SUBSCRIPTION, "left_semi")
+        touched, nearby = fresh.select(*SUBSCRIPTION).distinct(), near(fresh, *SUBSCRIPTION)
+        theirs, in_doubt = (
+            lookup(table.read().where(nearby), touched, SUBSCRIPTION, "left_semi")
+            for table in (self.table("seen"), alerts)
+        )
         alerts.patch(_drops(theirs), ["change_id"], label, vacate=in_doubt)
 
     def result(self) -> DataFrame:
-        return self.table("alerts").read()
+        return without_locators(self.table("alerts").read())
 
 
 class RenewalMatching(ChangeJob):
     """Each expiry, with the first insert within ``RENEWAL_REACH`` that extends its product line."""
 
     name = "renewal_matching"
+    located_by = ("changed_at", *ACCOUNT)
 
     def select(self, changes: DataFrame) -> DataFrame:
         is_expiry = F.expr("op = 'update' AND status = 'expired'")
@@ -117,20 +125,21 @@ class RenewalMatching(ChangeJob):
             expiries.replace(_matched_expiries(fresh), label)
             return
         # A fresh insert reaches back to older expiries, and these reach back as far again.
-        changed_at, reach = F.col("changed_at"), interval(RENEWAL_REACH)
-        nearby = self.seen_since(earliest(fresh, changed_at - reach - reach))
-        theirs = lookup(nearby, fresh.select(*ACCOUNT_LINE).distinct(), ACCOUNT_LINE, "left_semi")
-        in_reach = F.col("expired_at") >= earliest(fresh, changed_at - reach)
-        redone, stored = _matched_expiries(theirs).where(in_reach), expiries.read().where(in_reach)
+        reach = interval(RENEWAL_REACH)
+        redo_from, nearby = earliest(fresh) - reach, near(fresh, *ACCOUNT)
+        recent = self.seen_since(redo_from - reach).where(nearby)
+        theirs = lookup(recent, fresh.select(*ACCOUNT_LINE).distinct(), ACCOUNT_LINE, "left_semi")
+        redone = _matched_expiries(theirs).where(F.col("expired_at") >= redo_from)
+        stored = expiries.read().where(nearby & since("expired_at", redo_from))
         news = lookup(redone, stored, ["change_id", "renewed_at"], "left_anti")
         expiries.patch(news, ["change_id"], label)
 
     def result(self) -> DataFrame:
-        return self.table("expiries").read()
+        return without_locators(self.table("expiries").read())
 
 
 def _sessions(changes: DataFrame) -> DataFrame:
-    return (
+    sessions = (
         with_session(changes, ACCOUNT, "changed_at", SESSION_GAP)
         .groupBy(*ACCOUNT, "session_no")
         .agg(
@@ -142,10 +151,11 @@ def _sessions(changes: DataFrame) -> DataFrame:
         )
         .drop("session_no")
     )
+    return with_locators(sessions, "session_end", *ACCOUNT)
 
 
 def _drops(changes: DataFrame) -> DataFrame:
-    return (
+    drops = (
         with_previous(changes, SUBSCRIPTION, ["changed_at", "change_id"], ["account_id", "arr"])
         .where(F.col("previous.arr") >= FREE_BELOW)
         .where("is_delete OR arr <= previous.arr / 2")
@@ -159,6 +169,7 @@ def _drops(changes: DataFrame) -> DataFrame:
             "arr AS new_arr",
         )
     )
+    return with_locators(drops, *SUBSCRIPTION)
 
 
 def _matched_expiries(changes: DataFrame) -> DataFrame:
@@ -167,10 +178,11 @@ def _matched_expiries(changes: DataFrame) -> DataFrame:
     expiries = levelled.where("is_expiry").withColumn("at", changed_at - reach)
     inserts = levelled.where("NOT is_expiry").withColumn("at", changed_at)
     found_at = F.col("found_at")
-    return next_higher(expiries, inserts, ACCOUNT_LINE).select(
+    matched = next_higher(expiries, inserts, ACCOUNT_LINE).select(
         "change_id",
         "subscription_id",
         "account_id",
         changed_at.alias("expired_at"),
         F.when(found_at <= changed_at + reach, found_at).alias("renewed_at"),
     )
+    return with_locators(matched, "expired_at", *ACCOUNT)

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runrate.models.staging import with_staged_names
 from runrate.operators.actions import concurrently
+from runrate.operators.locators import near, since, with_locators, without_locators
 from runrate.sources import filesystem
+from runrate.sources.scratch import short_lived_scratch
 from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Table, Warehouse
 
@@ -43,12 +45,17 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, or without one until the input is used up."""
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch(self.warehouse.spark):
+                self.process(batch, f"batch-{number}")
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
             .writeStream.option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
+            .foreachBatch(take_in)
             .start()
         )
 
@@ -74,9 +81,12 @@ class StreamJob(ABC):
 class ChangeJob(StreamJob):
     """A job over the change log that sees each change once, however often it is delivered.
 
-    The changes that it has taken in are kept in its table ``seen``.
+    The changes that it has taken in are kept in its table ``seen``, where they can be found by the
+    columns ``located_by``. A batch thus reads the part of the history that it touches.
     """
 
+    located_by: tuple[str, ...] = ("changed_at",)
+
     @abstractmethod
     def select(self, changes: DataFrame) -> DataFrame:
         """Pick from changes under their staged names; keep ``change_id`` and ``changed_at``."""
@@ -91,15 +101,18 @@ class ChangeJob(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         seen, fresh = self.table("seen"), batch.distinct()
         if seen.exists():
-            # A redelivery is an exact copy, so its first delivery has the same time.
-            fresh = fresh.join(self.seen_since(earliest(batch)), "change_id", "left_anti")
-        self.update(seen.append(fresh.select(*batch.columns), label), label)
+            # A redelivery is an exact copy, so its first delivery has the same locators.
+            nearby = seen.read().where(near(batch, *self.located_by))
+            fresh = fresh.join(nearby, "change_id", "left_anti")
+        stored = seen.append(with_locators(fresh.select(*batch.columns), *self.located_by), label)
+        self.update(without_locators(stored), label)
 
     def seen_since(self, instant: Column) -> DataFrame:
-        """The changes made at or after ``instant``. Parquet statistics skip the older files."""
-        return self.table("seen").read().where(F.col("changed_at") >= instant)
+        """The changes made at or after a literal ``instant``. Older ones are not read."""
+        return self.table("seen").read().where(since("changed_at", instant))
 
 
 def earliest(rows: DataFrame, instant: Column | str = "changed_at") -> Column:
-    """The first of the rows' timestamps, as a scalar subquery."""
-    return rows.select(F.min(instant)).scalar()
+    """The first of the rows' timestamps as a literal, which is null if there are no rows."""
+    (micros,) = rows.select(F.unix_micros(F.min(instant))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

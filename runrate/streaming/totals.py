@@ -14,6 +14,7 @@ from runrate.operators.actions import in_few_files
 from runrate.operators.intervals import each_period
 from runrate.operators.relational import lookup
 from runrate.plans.change_merge import FIRST_STATE, SubscriptionStore
+from runrate.schemas import SUBSCRIPTION
 from runrate.sources.warehouse import Warehouse
 from runrate.streaming.job import ChangeJob, StreamJob, earliest
 
@@ -32,7 +33,8 @@ class PortfolioArr(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._subscriptions = SubscriptionStore(warehouse, f"{self.name}/subscriptions")
+        name = f"{self.name}/subscriptions"
+        self._subscriptions = SubscriptionStore(warehouse, name, located_by=SUBSCRIPTION)
 
     def start_from(self, raw: DataFrame) -> None:
         """Load the export that the changes apply to, unless an earlier run has."""

@@ -2,13 +2,16 @@
 
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
+from runrate.sources import warehouse as warehouse_module
 from runrate.sources.deliveries import stream_lines
 from runrate.sources.tables import stream_table
 from runrate.streaming.activity import AccountSessions, ArrDropAlerts, RenewalMatching
 from runrate.streaming.intake import CsvFolderIngest
+from runrate.streaming.queries import stream_portfolio_arr
 from runrate.streaming.totals import DailyBookings
 from tests.builders import HEADER, change, csv_text, rows_of, subscription, values_of, write_tables
 from tests.outages import despite_outages
@@ -70,6 +73,25 @@ def test_a_backlog_is_cut_into_micro_batches(spark, warehouse, tmp_path):
     assert values_of(totals, "subscriptions") == [2]
 
 
+def test_a_stream_goes_on_after_superseded_files_have_expired(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 0)
+    first = {"raw_subscriptions": [A], "subscription_changes": [change(1, "insert", 0, RENEWAL)]}
+    data_dir = write_tables(tmp_path / "data", **first)
+    stream_portfolio_arr(spark, data_dir, warehouse.root)
+
+    tables = map(warehouse.table, warehouse.table_names())
+    superseded = [Path(f.removeprefix("file:")) for t in tables for f in t.superseded_folders()]
+    assert len(superseded) == 3
+    for file in [file for folder in superseded for file in folder.glob("*.parquet")]:
+        file.unlink()
+
+    write_tables(tmp_path / "data", subscription_changes=[change(2, "delete", 1, A)])
+    totals = stream_portfolio_arr(spark, data_dir, warehouse.root)
+    assert values_of(totals, "total_arr") == [120] * 12
+
+
 def test_files_that_land_in_a_folder_are_ingested_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -2,14 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from runrate.sources import warehouse as warehouse_module
-from runrate.sources.scratch import materialize, scratch_folder
+from runrate.sources.scratch import materialize, materialize_result, scratch_folder
 from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Warehouse
-from tests.builders import rows_of
+from tests.builders import physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -102,6 +103,28 @@ def test_many_small_writes_are_folded_into_one(warehouse, pairs, monkeypatch):
     assert table.labels() == ["batch-0", "batch-1", "batch-2"]
 
 
+@pytest.mark.parametrize("limit", ["MAX_PATCHES", "MAX_PATCH_BYTES"])
+def test_patches_beyond_a_limit_are_folded_in_however_large_the_base(
+    warehouse, pairs, monkeypatch, limit
+):
+    monkeypatch.setattr(warehouse_module, limit, 1)
+    table = warehouse.table("t")
+    table.replace(pairs(*((str(number), number) for number in range(5000))))
+    for key in "01":
+        table.patch(pairs((key, -1)), ["key"])
+    assert "Join" not in physical_plan(table.read())
+    assert rows_of(table.read().where("n < 3")) == [("0", -1), ("1", -1), ("2", 2)]
+
+
+def test_reading_a_patched_table_shuffles_only_the_patched_keys(spark, warehouse, pairs):
+    table = warehouse.table("t")
+    table.replace(pairs(("a", 1)))
+    table.patch(pairs(("a", 2)), ["key"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(table.read())
+    assert plan.index("BroadcastExchange") < plan.index("Exchange hashpartitioning")
+
+
 def test_stored_tables_become_views(spark, warehouse, pairs):
     warehouse.table("plain").replace(pairs(("a", 1)))
     warehouse.table("audit/nested").replace(pairs(("a", 2)))
@@ -115,6 +138,19 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_intermediate_results_are_removed_and_no_others(spark):
+    earlier, on_the_way = materialize(spark.range(3)), []
+
+    def compute():
+        doubled = materialize(earlier.union(earlier))
+        on_the_way.extend(Path(urlsplit(file).path) for file in doubled.inputFiles())
+        return doubled.where("id > 0")
+
+    assert materialize_result(spark, compute).count() == 4
+    assert on_the_way and not any(file.parent.exists() for file in on_the_way)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
