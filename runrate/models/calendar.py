@@ -24,12 +24,16 @@ def horizon_of(
     ``include_end_month`` keeps the month of the latest end. ``stop_before`` ends the calendar
     before that date's month at the latest, for exports that give open-ended terms a far end date.
     """
-    month = month_number(F.max("end_date"))
-    if include_end_month:
-        month += 1
-    if stop_before:
-        month = F.least(month, F.lit(month_number_of(stop_before)))
-    return staged.select(month).scalar()
+    return staged.select(_horizon(include_end_month, stop_before)).scalar()
+
+
+def calendar_months(
+    staged: DataFrame, include_end_month: bool = False, stop_before: date | None = None
+) -> range:
+    """The numbers of the calendar's months, found in one pass for all the plans that need them."""
+    bounds = month_number(F.min("start_date")), _horizon(include_end_month, stop_before)
+    first, horizon = staged.select(*bounds).first()
+    return range(0) if first is None else range(first, horizon)
 
 
 def month_spans(rows: DataFrame) -> DataFrame:
@@ -67,3 +71,8 @@ def subscription_months(staged: DataFrame, horizon: Column | None = None) -> Dat
     return each_period(live_spans(staged, horizon)).select(
         "account_id", "subscription_id", "product_line", "arr_usd", date_month()
     )
+
+
+def _horizon(include_end_month: bool, stop_before: date | None) -> Column:
+    month = month_number(F.max("end_date")) + int(include_end_month)
+    return F.least(month, F.lit(month_number_of(stop_before))) if stop_before else month

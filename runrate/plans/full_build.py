@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runrate.models.calendar import horizon_of
+from runrate.models.calendar import calendar_months
 from runrate.models.monthly import FACT_TABLE
-from runrate.models.staging import RAW_TABLE, STAGED_TABLE, stage
+from runrate.models.staging import RAW_TABLE, STAGED_TABLE
 from runrate.operators.actions import concurrently
 from runrate.operators.relational import union_all
 from runrate.quality.checks import Check, enforce
 from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, combine_audits
+from runrate.quality.remediation import quarantine_after, settle, staged_after
 from runrate.quality.suites import audit_models, audit_source, monthly_models
 from runrate.schemas import RAW_COLUMNS
 from runrate.sources.deliveries import read_csv
@@ -63,50 +64,51 @@ def build_from_csv(
 def build(warehouse: Warehouse, raw: DataFrame, options: BuildOptions = BuildOptions()) -> Build:
     """Replace the staged subscriptions, the quarantine, the audit tables and the fact.
 
-    Every table is derived from ``raw`` alone, so a build that was stopped is simply run again.
+    Every table is derived from ``raw`` and the fixes that the warehouse has been given, so a build
+    that was stopped is simply run again. The checks run on the tables as they are stored.
     """
-    raw = raw.select(*RAW_COLUMNS)
-    if options.stop_on_error:
-        staging_results = _build_staging(warehouse, raw, options)
-        enforce(staging_results)
-        model_results = _build_models(warehouse, raw, options)
-    else:
-        staging_results, model_results = concurrently(
-            warehouse.spark,
-            lambda: _build_staging(warehouse, raw, options),
-            lambda: _build_models(warehouse, raw, options),
-        )
-    return Build(
-        staged=warehouse.table(STAGED_TABLE).read(),
-        quarantine=warehouse.table(QUARANTINE_TABLE).read(),
-        fact=warehouse.table(FACT_TABLE).read(),
-        check_results=union_all([staging_results, model_results]),
-    )
-
-
-def _build_staging(warehouse: Warehouse, raw: DataFrame, options: BuildOptions) -> DataFrame:
-    """Publish the staged subscriptions and the quarantine, and return their checks' results."""
+    spark, raw = warehouse.spark, raw.select(*RAW_COLUMNS)
+    outcomes = settle(warehouse, raw)
 
     def publish_quarantine() -> DataFrame:
         results = audit_source(warehouse, raw, options.rules)
-        warehouse.table(QUARANTINE_TABLE).replace(combine_audits(warehouse, options.rules))
+        held = quarantine_after(outcomes, combine_audits(warehouse, options.rules), options.rules)
+        warehouse.table(QUARANTINE_TABLE).replace(held)
         return results
 
-    def publish_staged() -> DataFrame:
-        staged = warehouse.table(STAGED_TABLE).replace(stage(raw))
+    def check_staging() -> DataFrame:
         return audit_models(warehouse, {"staging": staged})
 
-    return union_all(concurrently(warehouse.spark, publish_quarantine, publish_staged))
+    def publish_fact() -> DataFrame:
+        return _build_models(warehouse, staged, months)
+
+    valid = staged_after(outcomes, raw)
+    staged, months = concurrently(
+        spark,
+        lambda: warehouse.table(STAGED_TABLE).replace(valid),
+        lambda: calendar_months(valid, options.include_end_month, options.stop_before),
+    )
+    if options.stop_on_error:
+        results = concurrently(spark, publish_quarantine, check_staging)
+        enforce(union_all(results))
+        results.append(publish_fact())
+    else:
+        results = concurrently(spark, publish_quarantine, check_staging, publish_fact)
+    return Build(
+        staged=staged,
+        quarantine=warehouse.table(QUARANTINE_TABLE).read(),
+        fact=warehouse.table(FACT_TABLE).read(),
+        check_results=union_all(results).drop("rows_checked"),
+    )
 
 
-def _build_models(warehouse: Warehouse, raw: DataFrame, options: BuildOptions) -> DataFrame:
+def _build_models(warehouse: Warehouse, staged: DataFrame, months: range) -> DataFrame:
     """Publish the fact, and return the results of the monthly models' checks."""
-    staged = stage(raw)
-    horizon = horizon_of(staged, options.include_end_month, options.stop_before)
-    models = monthly_models(staged, horizon)
-    _fact, results = concurrently(
+    models = monthly_models(staged, months)
+    fact = models.pop("fact")
+    results = concurrently(
         warehouse.spark,
-        lambda: warehouse.table(FACT_TABLE).replace(models["fact"]),
         lambda: audit_models(warehouse, models),
+        lambda: audit_models(warehouse, {"fact": warehouse.table(FACT_TABLE).replace(fact)}),
     )
-    return results
+    return union_all(results)

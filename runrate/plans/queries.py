@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runrate.models.staging import read_raw
 from runrate.plans import change_merge, csv_intake, extracts, full_build, history, point_in_time
+from runrate.plans.corrections import rebuild_with_fixes
 from runrate.plans.gated_build import build_new_extracts
 from runrate.quality.checks import enforce
 from runrate.sources.tables import read_table
@@ -28,6 +29,19 @@ def warehouse_build(
     return built.check_results
 
 
+def remediated_fact_rebuild(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Take the ingestion team's fixes all the way into the fact, and show what they changed.
+
+    The warehouse is built, the corrected rows are released, and it is audited and built again. Each
+    account month whose ARR rose is listed with both amounts and the ``effect``: ``month_added`` to
+    the account's series, ``zero_lifted`` within it, or ``raised``.
+    """
+    fixes = read_table(spark, data_dir, "subscription_fixes")
+    return rebuild_with_fixes(Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), fixes)
+
+
 def csv_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load delivered CSV files all or nothing, and return the new raw table.
 
@@ -120,7 +134,7 @@ def incremental_fact_refresh(
     store = change_merge.SubscriptionStore(warehouse)
     store.start_from(read_raw(spark, data_dir))
     change_merge.refresh_fact(warehouse, store)
-    change_merge.merge_change_log(store, _changes(spark, data_dir), period="year")
+    change_merge.merge_new_days(warehouse, store, _changes(spark, data_dir))
     fact = change_merge.refresh_fact(warehouse, store)
     return fact.select("account_id", "date_month", "monthly_arr", "change_category")
 

@@ -6,11 +6,15 @@ Conditions are SQL text, so that suites can be declared as constants or read fro
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import month_number
+from runrate.operators.actions import in_few_files
 from runrate.operators.relational import filter_by_hash, union_all
 from runrate.sources.scratch import materialize
 from runrate.sources.tables import literal_table
@@ -38,6 +42,10 @@ class Check(ABC):
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """The failing rows. Rows that differ in ``scope`` are checked apart from each other."""
 
+    def offends(self) -> Column | None:
+        """Whether a row leads to a failure, for the checks that can tell from the row alone."""
+        return None
+
 
 @dataclass(frozen=True, kw_only=True)
 class RowCheck(Check):
@@ -46,7 +54,10 @@ class RowCheck(Check):
     fails_when: str
 
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        return rows.where(self.fails_when)
+        return rows.where(self.offends())
+
+    def offends(self) -> Column:
+        return F.expr(self.fails_when)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,9 +68,12 @@ class AcceptedValues(Check):
     values: tuple[str, ...]
 
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        outside = rows.where(~F.col(self.column).isin(*self.values))
+        outside = rows.where(self.offends())
         return outside.groupBy(*scope, self.column).agg(F.count("*").alias("n_records"))
 
+    def offends(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Unique(Check):
@@ -83,15 +97,34 @@ class UniquePerMonth(Unique):
     """
 
     def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        owner = [*scope, *self.columns[:-1]]
+        return super().failures(filter_by_hash(rows, owner, self.suspects(rows, scope)), scope)
+
+    def suspects(
+        self, rows: DataFrame, scope: Sequence[str] = (), also: Column | None = None
+    ) -> DataFrame:
+        """The ``hash`` of each owner with a repeated month, or with a row that meets ``also``.
+
+        A null hash stands for all others, so that ``n_rows`` adds up to the size of the table.
+        """
         *owner, month = *scope, *self.columns
-        suspects = materialize(
+        is_suspect = F.expr("count(*) > bit_count(bit_or(1L << (month_no & 63)))")
+        if also is not None:
+            is_suspect |= F.bool_or(also)
+        return materialize(
             rows.withColumn("month_no", month_number(month))
             .groupBy(F.xxhash64(*owner).alias("hash"), F.shiftright("month_no", 6))
-            .agg(F.expr("count(*) > bit_count(bit_or(1L << (month_no & 63))) AS has_repeats"))
-            .where("has_repeats")
-            .select("hash")
+            .agg(is_suspect.alias("is_suspect"), F.count("*").alias("n_rows"))
+            .groupBy(F.when(F.col("is_suspect"), F.col("hash")).alias("hash"))
+            .agg(F.sum("n_rows").alias("n_rows"))
         )
-        return super().failures(filter_by_hash(rows, owner, suspects), scope)
+
+
+class Screening(NamedTuple):
+    """The size of a table, and its failures as ``failing_rows`` gives them."""
+
+    rows_checked: int
+    failures: DataFrame
 
 
 def not_null(column: str, severity: str = ERROR) -> RowCheck:
@@ -155,6 +188,29 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str]
     return union_all(parts)
 
 
+def screen(rows: DataFrame, checks: Sequence[Check]) -> Screening:
+    """Like ``failing_rows``, for a table that is costly to read and seldom fails.
+
+    One pass counts the rows and finds out whether any can fail. Only then are those fetched, once
+    for all checks. A ``Unique`` that isn't per month needs a pass of its own.
+    """
+    offences = {check: offence for check in checks if (offence := check.offends()) is not None}
+    offends = reduce(or_, offences.values(), F.lit(False))
+    if monthly := next((check for check in checks if isinstance(check, UniquePerMonth)), None):
+        suspects = monthly.suspects(rows, also=offends)
+        size, n_doubtful = suspects.select(F.sum("n_rows"), F.count("hash")).first()
+        doubtful = filter_by_hash(rows, monthly.columns[:-1], suspects)
+    else:
+        size, n_doubtful = rows.select(F.count("*"), F.count_if(offends)).first()
+        doubtful = rows.where(offends)
+    doubtful = materialize(in_few_files(doubtful)) if n_doubtful else rows.limit(0)
+
+    screened = [check for check in checks if check in offences or check is monthly]
+    groups = ((doubtful, screened), (rows, [check for check in checks if check not in screened]))
+    failures = union_all(failing_rows(own, suite) for own, suite in groups if suite)
+    return Screening(size or 0, failures)
+
+
 def check_results(failures: DataFrame, suites: Mapping[str, Sequence[Check]]) -> DataFrame:
     """One row per check with its number of failures and its status: ``pass`` or its severity.
 

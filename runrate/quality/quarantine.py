@@ -68,18 +68,6 @@ def audit_rules(
     return combine_audits(warehouse, rules)
 
 
-def refresh_quarantine(
-    warehouse: Warehouse, raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES
-) -> DataFrame:
-    """Like ``audit_rules``, but also replace these rules' part of a published quarantine."""
-    failures, published = audit_rules(warehouse, raw, rules), warehouse.table(QUARANTINE_TABLE)
-    if published.exists():
-        names = [(rule.name,) for rule in rules]
-        reasons = literal_table(warehouse.spark, "quarantine_reason string", names)
-        published.patch(failures, reasons.columns, vacate=reasons)
-    return failures
-
-
 def combine_audits(warehouse: Warehouse, rules: Sequence[Check] = ALL_RULES) -> DataFrame:
     """Stack the audit tables of those rules that have one. A row appears once per broken rule."""
     audits = [

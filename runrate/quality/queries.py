@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runrate.functions.validity import is_clean
 from runrate.models import reports
+from runrate.models.calendar import calendar_months
 from runrate.models.monthly import stored_fact
 from runrate.models.staging import read_raw, read_staged
 from runrate.operators.actions import in_few_files
@@ -20,10 +21,11 @@ def quarantine_records(
     """The ingestion team's work list: raw rows with inverted dates or negative ARR.
 
     Each rule's failures replace its audit table. The result stacks all audit tables in the
-    warehouse, with the rule as ``quarantine_reason`` and the values as they were delivered.
+    warehouse, with the rule as ``quarantine_reason`` and the values as they were delivered. A
+    published quarantine is brought up to date too, without the rows that fixes have settled.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    quarantine.refresh_quarantine(warehouse, read_raw(spark, data_dir))
+    remediation.refresh_quarantine(warehouse, read_raw(spark, data_dir))
     return quarantine.combine_audits(warehouse)
 
 
@@ -35,7 +37,7 @@ def late_close_quarantine(
     The rule is off by default and takes nothing out of staging. ``days_late`` says how far a deal
     was backdated, and ``still_staged`` whether it counts as revenue all the same.
     """
-    failures = quarantine.refresh_quarantine(
+    failures = remediation.refresh_quarantine(
         Warehouse(spark, warehouse_dir), read_raw(spark, data_dir), [quarantine.LATE_CLOSE_RULE]
     )
     return failures.withColumns(
@@ -83,7 +85,8 @@ def quarantine_remediation(
     """Apply the ingestion team's latest fix to each quarantined row, and list the outcomes.
 
     Rows that are valid afterwards join the warehouse's staged table. Voided ones are dropped, and
-    those without a fix or with an insufficient one stay in its quarantine table.
+    those without a fix or with an insufficient one stay in its quarantine table. Later audits and
+    builds of that warehouse keep to these fixes.
     """
     fixes = read_table(spark, data_dir, "subscription_fixes")
     warehouse = Warehouse(spark, warehouse_dir)
@@ -114,11 +117,12 @@ def model_check_run(
     The checks look for nulls, repeated keys, negative ARR and unknown categories. Their failing
     rows replace the warehouse's audit tables. With ``strict``, any failure raises ``ChecksFailed``.
     """
-    models = suites.monthly_models(read_staged(spark, data_dir))
+    staged = read_staged(spark, data_dir)
+    models = suites.monthly_models(staged, calendar_months(staged))
     results = suites.audit_models(Warehouse(spark, warehouse_dir), models)
     if strict:
         enforce(results)
-    return suites.results_by_kind(results, models)
+    return suites.results_by_kind(results)
 
 
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Applying the ingestion team's fixes to quarantined rows."""
+"""Applying the ingestion team's fixes to quarantined rows.
+
+The export stays as it was delivered. A warehouse remembers the fixes instead, and whatever
+publishes its staged table or its quarantine later applies them again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +13,19 @@ from runrate.functions.validity import INVERTED_DATES, NEGATIVE_ARR, breaks_rule
 from runrate.models.staging import STAGED_TABLE, keep_clean, stage, with_staged_names
 from runrate.operators.actions import concurrently, in_few_files
 from runrate.operators.relational import best_row, lookup
-from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, quarantined, source_rule
+from runrate.quality.checks import Check
+from runrate.quality.quarantine import (
+    QUARANTINE_TABLE,
+    SOURCE_RULES,
+    audit_rules,
+    quarantined,
+    source_rule,
+)
 from runrate.schemas import STAGED_COLUMNS, SUBSCRIPTION
+from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Table, Warehouse
 
+FIXES_TABLE = "remediation_fixes"
 OUTCOMES_TABLE = "remediation_outcomes"
 
 # A fix may mend the broken rule and leave a missing date or ARR. Such a row must not slip away.
@@ -45,28 +60,79 @@ def apply_fixes(raw: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def remediate(warehouse: Warehouse, raw: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Store the outcomes, stage the released rows and keep the unresolved ones in quarantine.
+    """Store fixes and outcomes, stage the released rows and keep the unresolved in quarantine.
 
     Everything written is derived from the export and the fixes alone, never from what a table held
     before, so running again cannot release a row twice.
     """
-    outcomes = warehouse.table(OUTCOMES_TABLE).replace(in_few_files(apply_fixes(raw, fixes)))
-    unresolved = outcomes.where("outcome IN ('open', 'still_invalid')").select(*STAGED_COLUMNS)
-    quarantine = quarantined(unresolved, [*SOURCE_RULES, _STILL_INCOMPLETE])
-    concurrently(
-        warehouse.spark,
-        lambda: _release(warehouse.table(STAGED_TABLE), stage(raw), outcomes),
-        lambda: warehouse.table(QUARANTINE_TABLE).replace(quarantine),
-    )
+    warehouse.table(FIXES_TABLE).replace(fixes)
+    outcomes, published = settle(warehouse, raw), warehouse.table(QUARANTINE_TABLE)
+
+    def publish() -> None:
+        if published.exists():
+            _replace_reasons(published, _unresolved(outcomes, SOURCE_RULES), SOURCE_RULES)
+        else:
+            published.replace(_unresolved(outcomes, SOURCE_RULES))
+
+    concurrently(warehouse.spark, publish, lambda: _release(warehouse, raw, outcomes))
     return outcomes
 
 
-def _release(table: Table, staged: DataFrame, outcomes: DataFrame) -> None:
-    """Add the released rows to the staged table, rewriting only the ids that have a fix."""
-    released = keep_clean(outcomes.where("outcome = 'released'").select(*STAGED_COLUMNS))
+def settle(warehouse: Warehouse, raw: DataFrame) -> DataFrame | None:
+    """Store and return the outcomes of the warehouse's fixes on an export, if it has any."""
+    fixes = warehouse.table(FIXES_TABLE)
+    if not fixes.exists():
+        return None
+    return warehouse.table(OUTCOMES_TABLE).replace(in_few_files(apply_fixes(raw, fixes.read())))
+
+
+def staged_after(outcomes: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """The valid rows of an export, and those that its ``outcomes`` release."""
+    return stage(raw) if outcomes is None else stage(raw).unionByName(_released(outcomes))
+
+
+def quarantine_after(
+    outcomes: DataFrame | None, failures: DataFrame, rules: Sequence[Check]
+) -> DataFrame:
+    """What ``outcomes`` leave of the audited failures of ``rules``. Fixes answer to two of them."""
+    if outcomes is None:
+        return failures
+    others = failures.where(~F.col("quarantine_reason").isin([rule.name for rule in SOURCE_RULES]))
+    return others.unionByName(_unresolved(outcomes, rules))
+
+
+def refresh_quarantine(
+    warehouse: Warehouse, raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES
+) -> DataFrame:
+    """Like ``audit_rules``, but also replace these rules' part of a published quarantine."""
+    failures, published = audit_rules(warehouse, raw, rules), warehouse.table(QUARANTINE_TABLE)
+    if published.exists():
+        held = quarantine_after(settle(warehouse, raw), failures, rules)
+        _replace_reasons(published, held, rules)
+    return failures
+
+
+def _released(outcomes: DataFrame) -> DataFrame:
+    return keep_clean(outcomes.where("outcome = 'released'").select(*STAGED_COLUMNS))
+
+
+def _unresolved(outcomes: DataFrame, rules: Sequence[Check]) -> DataFrame:
+    rows = outcomes.where("outcome IN ('open', 'still_invalid')").select(*STAGED_COLUMNS)
+    return quarantined(rows, [*(rule for rule in rules if rule in SOURCE_RULES), _STILL_INCOMPLETE])
+
+
+def _replace_reasons(published: Table, held: DataFrame, rules: Sequence[Check]) -> None:
+    names = [(rule.name,) for rule in (*rules, _STILL_INCOMPLETE)]
+    reasons = literal_table(published.spark, "quarantine_reason string", names).coalesce(1)
+    published.patch(held, reasons.columns, vacate=reasons)
+
+
+def _release(warehouse: Warehouse, raw: DataFrame, outcomes: DataFrame) -> None:
+    """Add the released rows to the staged table, rewriting only the ids that were quarantined."""
+    table = warehouse.table(STAGED_TABLE)
     if not table.exists():
-        table.replace(staged.unionByName(released))
+        table.replace(staged_after(outcomes, raw))
         return
-    fixed_ids = outcomes.where("fix_id IS NOT NULL").select(*SUBSCRIPTION).distinct()
-    namesakes = lookup(staged, fixed_ids, SUBSCRIPTION, "left_semi")
-    table.patch(namesakes.unionByName(released), SUBSCRIPTION, vacate=fixed_ids)
+    held_ids = outcomes.select(*SUBSCRIPTION).dropna().distinct()
+    namesakes = lookup(stage(raw), held_ids, SUBSCRIPTION, "left_semi")
+    table.patch(namesakes.unionByName(_released(outcomes)), SUBSCRIPTION, vacate=held_ids)

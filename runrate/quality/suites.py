@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runrate.functions.dates import date_month
 from runrate.models import calendar, monthly
 from runrate.models.staging import stage
 from runrate.operators.actions import concurrently, in_few_files
@@ -18,6 +19,7 @@ from runrate.quality.checks import (
     failing_rows,
     non_negative,
     not_null,
+    screen,
     unique,
     unique_per_month,
 )
@@ -50,11 +52,13 @@ SUITES: Mapping[str, Sequence[Check]] = {
 }
 
 
-def monthly_models(staged: DataFrame, horizon: Column | None = None) -> dict[str, DataFrame]:
+def monthly_models(staged: DataFrame, months: range) -> dict[str, DataFrame]:
     """The four models after staging, by suite name. The account steps are computed only once."""
+    horizon = F.lit(months.stop)
     steps = materialize(monthly.account_steps(staged, horizon))
+    numbers = staged.sparkSession.range(months.start, months.stop, numPartitions=1)
     return {
-        "spine": calendar.month_spine(staged, horizon),
+        "spine": numbers.select(date_month(F.col("id").cast("int"))),
         "subscription_months": calendar.subscription_months(staged, horizon),
         "account_months": monthly.series_from_steps(steps),
         "fact": monthly.fact_from_steps(steps),
@@ -62,15 +66,21 @@ def monthly_models(staged: DataFrame, horizon: Column | None = None) -> dict[str
 
 
 def audit_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Run each model's suite, replace its audit table and return one result per check."""
+    """Run each model's suite and replace its audit table.
+
+    Returns one result per check, with the size of its model as ``rows_checked``.
+    """
+    sizes = {}
 
     def audit(name: str) -> DataFrame:
-        failing = failing_rows(models[name], SUITES[name])
+        sizes[name], failing = screen(models[name], SUITES[name])
         stored = audit_table(warehouse, name).replace(in_few_files(failing))
         return stored.select(F.lit(name).alias("model_name"), "check_name")
 
     failures = concurrently(warehouse.spark, *(partial(audit, name) for name in models))
-    return check_results(union_all(failures), {name: SUITES[name] for name in models})
+    results = check_results(union_all(failures), {name: SUITES[name] for name in models})
+    size = (F.when(F.col("model_name") == name, count) for name, count in sizes.items())
+    return results.withColumn("rows_checked", F.coalesce(*size).cast("bigint"))
 
 
 def audit_source(
@@ -90,23 +100,16 @@ def audit_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         lambda: audit_source(warehouse, raw),
         lambda: audit_models(warehouse, {"staging": stage(raw)}),
     )
-    return union_all(results)
+    return union_all(results).drop("rows_checked")
 
 
-def results_by_kind(results: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Condense results to one row per model and kind of check, beside the model's size."""
-    sizes = union_all(
-        rows.select(F.lit(name).alias("model_name"), F.count("*").alias("rows_checked"))
-        for name, rows in models.items()
-    )
+def results_by_kind(results: DataFrame) -> DataFrame:
+    """Condense the results of ``audit_models`` to one row per model and kind of check."""
     # "error" sorts before "warn".
     worst_status = F.coalesce(F.min(F.nullif("status", F.lit(PASS))), F.lit(PASS))
-    kinds = results.groupBy("model_name", "check_kind").agg(
+    return results.groupBy("model_name", "check_kind", "rows_checked").agg(
         F.sum("failures").alias("failures"), worst_status.alias("status")
     )
-    return kinds.join(sizes, "model_name").select(
-        "model_name", "check_kind", "rows_checked", "failures", "status"
-    )
 
 
 def missing_values(staged: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Short ways to write input rows and to look at results. All rows are made up for the tests."""
 
 import itertools
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -115,6 +115,22 @@ def physical_plan(frame: DataFrame) -> str:
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows Spark reads from files and writes to them during an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        job = context.dagScheduler().numTotalJobs()
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().job(job).stageIds().head()
+
+    first = next_stage()
+    action()
+    stages = [context.statusStore().lastStageAttempt(n) for n in range(first + 1, next_stage())]
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change Spark settings for a block."""

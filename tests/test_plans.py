@@ -1,13 +1,16 @@
 """What the building, closing and merging jobs store."""
 
+from functools import partial
+
 import pytest
 
 from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
 from runrate.plans import change_merge, gated_build, history
+from runrate.plans.corrections import rebuild_with_fixes
 from runrate.plans.full_build import BuildOptions, build, build_from_csv
 from runrate.quality.checks import ChecksFailed
-from runrate.quality.quarantine import SOURCE_RULES, audit_table, source_rule
+from runrate.quality.quarantine import SOURCE_RULES, audit_table, read_quarantine, source_rule
 from tests.builders import (
     change,
     csv_text,
@@ -65,6 +68,26 @@ class TestFullBuild:
         assert rows_of(warehouse.table(FACT_TABLE).read()) == rows_of(built.fact)
 
 
+def test_fixes_reach_the_stored_fact_however_often_the_job_is_run(spark, warehouse):
+    free = subscription(3, "2025-04-01", "2025-04-30", 0)
+    negative = subscription(3, "2025-02-01", "2025-05-31", -5, id="negative")
+    export = raw(spark, A, C, free, negative, INVERTED)
+    fix = {"fix_id": 1, "subscription_id": "negative", "decision": "correct", "new_arr_usd": 5}
+    job = partial(rebuild_with_fixes, warehouse, export, table(spark, "subscription_fixes", [fix]))
+
+    with outage_after(warehouse, writes=12), pytest.raises(Outage):
+        job()
+    assert rows_of(job()) == [
+        (3, "2025-02-01", 3, 8, "raised"),
+        (3, "2025-03-01", 0, 5, "zero_lifted"),
+        (3, "2025-04-01", 0, 5, "zero_lifted"),
+        (3, "2025-05-01", 0, 5, "month_added"),
+    ]
+    fact = warehouse.table(FACT_TABLE).read()
+    assert values_of(fact.where("account_id = 3"), "monthly_arr") == [3, 5, 5, 5, 8]
+    assert values_of(read_quarantine(warehouse), "subscription_id") == ["inverted"]
+
+
 class TestExtracts:
     @staticmethod
     def extracts(spark, *days):
@@ -134,6 +157,14 @@ class TestChangeMerge:
         change_merge.merge_change_log(store, self.changes(spark, *log))
         assert values_of(store.read(), "subscription_id") == ["c"]
 
+    def test_only_the_days_that_are_new_are_merged(self, spark, warehouse, store, monkeypatch):
+        log = [change(1, "delete", 1, A), change(2, "delete", 30, B), change(3, "delete", 31, C)]
+        batches = []
+        monkeypatch.setattr(store, "merge", lambda rows, _: batches.append(rows))
+        for known in (log[:2], log, log):
+            change_merge.merge_new_days(warehouse, store, self.changes(spark, *known))
+        assert [values_of(batch, "change_id") for batch in batches] == [[1, 2], [2, 3]]
+
     @pytest.mark.parametrize(
         ("op", "row", "rewritten"),
         [

@@ -1,6 +1,7 @@
 """Checks, the quarantine, and the tables that the quality jobs store."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -72,6 +73,15 @@ class TestChecks:
     def test_a_scope_keeps_groups_apart(self, rows):
         assert checks.unique("code").failures(rows, scope=["n"]).isEmpty()
 
+    @pytest.mark.parametrize("key", [checks.unique("code"), checks.unique_per_month("code")])
+    @pytest.mark.parametrize("condition", ["true", "code = 'A'"])
+    def test_screening_finds_the_same_failures_and_the_size(self, rows, key, condition):
+        suite = [checks.not_null("n"), checks.accepted_values("code", ["A"]), key]
+        rows = rows.where(condition)
+        size, failures = checks.screen(rows, suite)
+        assert size == rows.count()
+        assert rows_of(failures) == rows_of(checks.failing_rows(rows, suite))
+
     def test_only_errors_are_enforced(self, rows):
         suite = [checks.not_null("code", checks.WARN), checks.unique("code"), checks.unique("n")]
         failures = checks.failing_rows(rows, suite).selectExpr("*", "'codes' AS model_name")
@@ -148,6 +158,10 @@ class TestRemediation:
     def remediate(self, spark, warehouse, *fixes):
         export = raw(spark, SOUND, INVERTED, NEGATIVE, BOTH)
         remediation.remediate(warehouse, export, table(spark, "subscription_fixes", fixes))
+        return self.published(warehouse)
+
+    @staticmethod
+    def published(warehouse):
         return (
             rows_of(warehouse.table(STAGED_TABLE).read(), "subscription_id", "arr_usd"),
             rows_of(quarantine.read_quarantine(warehouse), "subscription_id", "quarantine_reason"),
@@ -162,6 +176,18 @@ class TestRemediation:
         assert self.remediate(spark, warehouse, *fixes) == expected
         assert self.remediate(spark, warehouse, *fixes) == expected
 
+    def test_audits_and_builds_keep_to_the_fixes(self, spark, warehouse):
+        export = raw(spark, SOUND, INVERTED, NEGATIVE, BOTH)
+        build(warehouse, export)
+        fixes = self.fix(1, "negative", new_arr_usd=5), self.fix(2, "inverted", "void")
+        expected = [("negative", 5), ("sound", 100)], [("both", AMOUNT), ("both", DATES)]
+        assert self.remediate(spark, warehouse, *fixes) == expected
+        assert remediation.refresh_quarantine(warehouse, export).count() == 4
+        assert self.published(warehouse) == expected
+        rebuilt = build(warehouse, export)
+        assert self.published(warehouse) == expected
+        assert values_of(rebuilt.fact, "monthly_arr") == [105] * 11
+
     def test_a_later_void_takes_a_release_back(self, spark, warehouse):
         release = self.fix(1, "negative", new_arr_usd=5)
         assert self.remediate(spark, warehouse, release)[0] == [("negative", 5), ("sound", 100)]
@@ -211,3 +237,16 @@ def test_a_masked_id_matches_every_candidate_of_its_own_account(spark):
         ("x1", "b1"),
         ("x9", None),
     ]
+
+
+@pytest.mark.parametrize("random_digits", [32, 24, 8])
+def test_padded_ids_do_not_multiply_the_patterns_to_try(spark, random_digits):
+    luck = random.Random(0)
+    intact = [f"{luck.getrandbits(4 * random_digits):032x}" for _ in range(2000)]
+    masked = [
+        "".join("x" if at in damaged else digit for at, digit in enumerate(own))
+        for own in intact[:200]
+        for damaged in [luck.sample(range(32), 3)]
+    ]
+    export = raw(spark, *(subscription(1, None, None, 1, id=own) for own in intact + masked))
+    assert duplicates.patterns_to_try(*duplicates.split_ids(export)).count() <= 10 * len(masked)
