@@ -109,7 +109,7 @@ def _tree(sums: np.ndarray, depth: int = _TREE_DEPTH) -> np.ndarray:
 
 
 def _quadrants(sums: np.ndarray) -> tuple[float, np.ndarray]:
-    """The gain, and the value in each cell, of the best tree with one cut in each of two features."""
+    """The gain, and the value in each cell, of the best tree with a cut in both features."""
     low_low = sums.cumsum(axis=1).cumsum(axis=2)
     low_high, high_low = low_low[:, :, -1:] - low_low, low_low[:, -1:, :] - low_low
     leaves = (low_low, low_high, high_low, low_low[:, -1:, -1:] - low_low - low_high - high_low)

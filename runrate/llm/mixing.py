@@ -93,7 +93,7 @@ def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def source_targets(
     sizes: DataFrame, weights: DataFrame, total_share: float, max_copies: int
 ) -> DataFrame:
-    """Add each source's ``target`` to its ``source_size``. Of repeated weights, the largest holds."""
+    """Add each source's ``target`` to its ``source_size``. Of two weights, the larger holds."""
     positive = weights.where(F.col("weight") > 0).groupBy("source")
     largest = positive.agg(F.max("weight").cast("decimal(28,12)").alias("weight"))
     sources = materialize(lookup(sizes, largest, ["source"], "left").fillna({"weight": 0}))

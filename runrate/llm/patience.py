@@ -26,7 +26,8 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]
         if anchors := _longest_chain([(at, in_b[x]) for x, at in in_a.items() if x in in_b]):
             matched += anchors
             fences = [(a_start - 1, b_start - 1), *anchors, (a_end, b_end)]
-            gaps += [(i + 1, next_i, j + 1, next_j) for (i, j), (next_i, next_j) in pairwise(fences)]
+            for (i, j), (next_i, next_j) in pairwise(fences):
+                gaps.append((i + 1, next_i, j + 1, next_j))
     return sorted(matched)
 
 

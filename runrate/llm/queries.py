@@ -75,9 +75,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of a third are held out, to test the model on."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
-    scored = score_quality(docs, model)
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(~_held_out())))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 

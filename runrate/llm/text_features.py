@@ -17,7 +17,7 @@ _BYTE_CLASSES = {
     "symbol_share": b"#$%&*+/<=>@[\\]^_`{|}~",
     "non_ascii_share": bytes(range(128, 256)),
 }
-_IN_CLASS = np.array([[byte in own for byte in range(256)] for own in _BYTE_CLASSES.values()], float)
+_IN_CLASS = np.array([np.isin(range(256), list(own)) for own in _BYTE_CLASSES.values()], float)
 
 FEATURES = (
     *_BYTE_CLASSES,
@@ -42,7 +42,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         words, lengths, word_bounds = hashed_words(texts[part])
         for in_data, in_words in zip(pairwise(text_bounds), pairwise(word_bounds), strict=True):
             content, own = data[slice(*in_data)], slice(*in_words)
-            rows.append(_of_bytes(content) + _of_words(words[own], lengths[own]) + _of_lines(content))
+            of_words = _of_words(words[own], lengths[own])
+            rows.append(_of_bytes(content) + of_words + _of_lines(content))
     return np.array(rows, float).reshape(len(texts), len(FEATURES))
 
 

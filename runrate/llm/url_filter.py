@@ -37,7 +37,8 @@ class UrlModel:
 
         weights = constant(list(self.weights), "array<double>")
         buckets = _buckets(host, path, len(self.weights))
-        return 1 / (1 + F.exp(-once(weights, lambda table: once(buckets, partial(log_odds, table)))))
+        odds = F.exp(once(weights, lambda table: once(buckets, partial(log_odds, table))))
+        return 1 - 1 / (1 + odds)
 
 
 def apply_url_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:

@@ -71,7 +71,8 @@ def tangled_corpus():
 @pytest.mark.parametrize("width, threshold, texts_per_part", [(5, 0.8, 256), (2, 0.6, 16)])
 def test_groups_and_links_match_brute_force(spark, width, threshold, texts_per_part):
     rows = tangled_corpus()
-    grouped = jaccard_groups(documents(spark, rows).repartition(7), width, threshold, texts_per_part)
+    docs = documents(spark, rows).repartition(7)
+    grouped = jaccard_groups(docs, width, threshold, texts_per_part)
     found = rows_of(grouped, "doc_id", "n_shingles", "component_id", "n_links")
     assert found == groups_by_brute_force(rows, width, threshold)
 
@@ -81,7 +82,8 @@ def test_groups_and_links_match_brute_force(spark, width, threshold, texts_per_p
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     hashed = [set(own.tolist()) for own in shingle_sets(pa.array(["cut off", *texts])[1:], width)]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @settings(deadline=None, database=None)
@@ -110,7 +112,7 @@ def test_an_entry_too_far_back_in_its_set_is_skipped():
 def test_a_near_copy_looks_up_only_the_tokens_in_which_it_differs(monkeypatch):
     overlaps = Overlaps([np.arange(100), np.arange(1, 101), np.arange(50, 150)])
     assert overlaps.of(0).tolist() == [100, 99, 50]
-    looked_up, count_holders = [], overlaps._count_holders
-    monkeypatch.setattr(overlaps, "_count_holders", lambda x: looked_up.extend(x) or count_holders(x))
+    looked_up, count = [], overlaps._count_holders
+    monkeypatch.setattr(overlaps, "_count_holders", lambda own: looked_up.extend(own) or count(own))
     assert overlaps.of(1).tolist() == [99, 100, 51]
     assert looked_up == [100, 0]

@@ -40,7 +40,8 @@ def test_without_repeats_an_alignment_is_a_longest_common_subsequence(a, b):
     longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
         for j, y in enumerate(b):
-            longest[i + 1][j + 1] = max(longest[i][j] + (x == y), longest[i][j + 1], longest[i + 1][j])
+            skipping = max(longest[i][j + 1], longest[i + 1][j])
+            longest[i + 1][j + 1] = max(longest[i][j] + (x == y), skipping)
     assert len(align(a, b)) == longest[-1][-1]
 
 

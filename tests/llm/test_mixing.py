@@ -58,7 +58,8 @@ def test_weights_rotate_by_code_point_with_null_last(spark):
     [(0.1, [60, 20, 20, 0, 0]), (1.0, [200, 300, 500, 0, 0]), (5.0, [200, 300, 1400, 0, 0])],
 )
 def test_what_full_sources_cannot_give_is_shared_again(spark, total_share, expected):
-    sizes = literal_table(spark, "source string, source_size long", zip("abcde", (100, 150, 700, 0, 50)))
+    words = {"a": 100, "b": 150, "c": 700, "d": 0, "e": 50}
+    sizes = literal_table(spark, "source string, source_size long", words.items())
     targets = source_targets(sizes, weights(spark, a=3, b=1, c=1, d=9), total_share, max_copies=2)
     assert [target for _, target in rows_of(targets, "source", "target")] == pytest.approx(expected)
 

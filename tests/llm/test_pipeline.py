@@ -40,8 +40,9 @@ def without(*ids):
 
 
 def data_folder(spark, folder, rows):
-    labels = [(doc_id, 1) for doc_id in CLEAN] + [(3, 0), (None, 1), (4, None)]
-    literal_table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
+    marks = [(doc_id, 1) for doc_id in CLEAN] + [(3, 0), (None, 1), (4, None)]
+    labels = literal_table(spark, "doc_id long, quality int", marks)
+    labels.write.parquet(f"{folder}/labels.parquet")
     literal_table(spark, LAYOUT, rows).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 

@@ -38,7 +38,8 @@ def test_only_a_pair_of_features_can_learn_an_interaction():
     def held_out_accuracy(model):
         return np.mean((model.probabilities(features[3000:]) >= 0.5) == truth[3000:])
 
-    with_pair, without = (fit_additive_model(features[:3000], truth[:3000], n_pairs=n) for n in (1, 0))
+    examples = features[:3000], truth[:3000]
+    with_pair, without = (fit_additive_model(*examples, n_pairs=count) for count in (1, 0))
     assert list(with_pair.tables) == [(0,), (1,), (2,), (3,), (1, 3)]
     assert held_out_accuracy(with_pair) > 0.95
     assert held_out_accuracy(without) < 0.6

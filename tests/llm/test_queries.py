@@ -24,10 +24,12 @@ LAYOUTS = {
     "quality_classifier": "documents: doc_id bigint, held_out boolean, score double, predicted int",
     "best_fit_packing": "documents: doc_id bigint, piece int, start bigint, length bigint, "
     "ids_crc32 bigint, sequence_id bigint, offset bigint",
-    "quality_rules": "documents: doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
-    "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean",
+    "quality_rules": "documents: doc_id bigint, n_words bigint, word_chars bigint, "
+    "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, "
+    "kept boolean",
     "url_filter": "pages: page_id bigint, host string, path string, rule string, verdict string",
-    "embedding_dedup": "embeddings: vec_id bigint, n_links bigint, component_id bigint, kept boolean",
+    "embedding_dedup": "embeddings: vec_id bigint, n_links bigint, component_id bigint, "
+    "kept boolean",
     "token_counts": "documents: doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
     "source_mixing": "documents: doc_id bigint, size bigint, source_size bigint, target double, "
     "taken bigint",
