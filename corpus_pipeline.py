@@ -14,15 +14,15 @@ from runrate.llm.expressions import WORD
 from runrate.llm.jaccard_join import jaccard_groups
 from runrate.llm.line_dedup import dedup_lines
 from runrate.llm.mixing import repeat_copies
-from runrate.sources.scratch import materialize
+from runrate.sources.scratch import materialize_result
 
 _READ_BY_OPERATORS = ("doc_id", "text", "source")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that pass the quality rules, repeated ones too. Null and empty texts fail."""
-    judged = recipe.judge_quality(_shielded(docs), recipe.read_corpus_table(spark, sf_dir, "labels"))
-    return _restored(judged.where("kept"), docs)
+    labels = recipe.read_corpus_table(spark, sf_dir, "labels")
+    return _restored(recipe.judge_quality(_shielded(docs), labels).where("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +67,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = recipe.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet and read again, and is removed once the next one is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return recipe.read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
