@@ -33,7 +33,12 @@ def update_history(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     table = warehouse.table(HISTORY_TABLE)
     history = table.read_or_empty(_HISTORY_SCHEMA)
     for day in pending_extracts(extracts, table):
-        history = table.replace(_merge(history, extract_of(extracts, day), day), day.isoformat())
+        versions = _changed_versions(history, extract_of(extracts, day), day)
+        if table.exists():
+            table.patch(versions, ["subscription_id", "version_no"], day.isoformat())
+        else:
+            table.replace(versions, day.isoformat())
+        history = table.read()
     return history.select(*RAW_COLUMNS, "version_no", "valid_from", "valid_to")
 
 
@@ -54,24 +59,19 @@ def close_months(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     return ledger.read_or_empty(_LEDGER_SCHEMA)
 
 
-def _merge(history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
-    """Compare each id's latest version with the extract; older versions pass through unshuffled."""
+def _changed_versions(history: DataFrame, extract: DataFrame, day: date) -> DataFrame:
+    """The versions that an extract closes or opens. Only each id's latest one is compared."""
     latest = history.where("is_latest").withColumn("known", F.struct(*VALUE_COLUMNS))
-    compared = latest.join(unambiguous_rows(extract), "subscription_id", "full").withColumns(
-        {"today": F.lit(day), "goes_on": F.expr("valid_to IS NULL AND known <=> content")}
-    )
-    # The known version, closed unless it goes on; and the version that succeeds it, if any.
-    versions = compared.selectExpr(
+    compared = latest.join(unambiguous_rows(extract), "subscription_id", "full")
+    changed = compared.where("NOT if(valid_to IS NULL, known, NULL) <=> content")
+    versions = changed.withColumn("today", F.lit(day)).selectExpr(
         "subscription_id",
         """stack(2,
-            known, version_no, valid_from,
-                if(goes_on, NULL, coalesce(valid_to, today)), goes_on OR content IS NULL,
-            if(goes_on, NULL, content), coalesce(version_no, 0) + 1, today,
-                NULL, true
+            known, version_no, valid_from, coalesce(valid_to, today), content IS NULL,
+            content, coalesce(version_no, 0) + 1, today, NULL, true
         ) AS (content, version_no, valid_from, valid_to, is_latest)""",
-    ).where("content IS NOT NULL")
-    flat = versions.select("*", "content.*").drop("content")
-    return history.where("NOT is_latest").unionByName(flat)
+    )
+    return versions.where("content IS NOT NULL").select("*", "content.*").drop("content")
 
 
 def _closing_arr(extracts: DataFrame) -> DataFrame:
