@@ -1,5 +1,6 @@
 """How many rows the incremental jobs and the checks read and write."""
 
+import json
 from functools import partial
 
 import pytest
@@ -10,7 +11,7 @@ from runrate.operators.actions import concurrently
 from runrate.operators.locators import MAX_RANGES, near, with_locators
 from runrate.plans import change_merge
 from runrate.sources.warehouse import Warehouse
-from tests.builders import change, rows_moved, subscription, table, values_of, write_tables
+from tests.builders import change, subscription, table, values_of, write_tables
 
 HISTORY = 40_000
 CHANGE_STREAMS = [name for name in JOBS if name.startswith("stream_") and "csv" not in name]
@@ -26,6 +27,36 @@ def logged(number: int) -> dict:
     return change(number, "update" if number % 2 else "insert", number / 5, sale(number))
 
 
+@pytest.fixture
+def rows_moved(spark, tmp_path_factory):
+    """Count, in an event log of its own, the rows that an action reads from files and writes."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+
+    def measure(action):
+        folder, conf = tmp_path_factory.mktemp("events"), context.getConf()
+        conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return (
+            sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        )
+
+    return measure
+
+
 @pytest.fixture(scope="module")
 def caught_up(spark, tmp_path_factory):
     """A data folder with one new change, and a warehouse whose streams have seen all before it."""
@@ -41,27 +72,27 @@ def caught_up(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", CHANGE_STREAMS)
-def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, caught_up, name):
-    read, written = rows_moved(spark, lambda: JOBS[name](spark, *caught_up))
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, caught_up, rows_moved, name):
+    read, written = rows_moved(lambda: JOBS[name](spark, *caught_up))
     assert 0 < read < HISTORY / 8
     assert 0 < written < HISTORY / 20
 
 
-def test_a_refresh_for_one_change_copies_no_table(spark, warehouse, caught_up):
+def test_a_refresh_for_one_change_copies_no_table(spark, warehouse, caught_up, rows_moved):
     store = change_merge.SubscriptionStore(warehouse)
     store.start_from(read_raw(spark, caught_up[0]))
     change_merge.refresh_fact(warehouse, store)
     store.merge(table(spark, "subscription_changes", [change(1, "delete", 0, sale(7))]), "one")
-    read, written = rows_moved(spark, lambda: change_merge.refresh_fact(warehouse, store))
+    read, written = rows_moved(lambda: change_merge.refresh_fact(warehouse, store))
     assert 0 < read < HISTORY / 2
     assert 0 < written < 50
 
 
-def test_the_model_checks_scan_the_export_at_most_four_times(spark, tmp_path):
+def test_the_model_checks_scan_the_export_at_most_four_times(spark, tmp_path, rows_moved):
     rows = [subscription(n % 10, "2025-01-01", "2025-12-31", 9) for n in range(10_000)]
     faulty = [rows[0], {**rows[1], "account_id": None}]
     data_dir = write_tables(tmp_path, raw_subscriptions=rows + faulty)
-    read, _ = rows_moved(spark, lambda: JOBS["model_check_run"](spark, data_dir).collect())
+    read, _ = rows_moved(lambda: JOBS["model_check_run"](spark, data_dir).collect())
     assert len(rows) < read < 4.1 * len(rows)
 
 
