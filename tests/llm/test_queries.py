@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from runrate.llm import queries, recipe
+from runrate.llm import cli, queries, recipe
 from tests.builders import physical_plan
 from tests.comparison import assert_same_table
 
@@ -76,6 +76,13 @@ def test_the_jobs_without_python_stay_in_the_jvm(results, name):
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", physical_plan(results[name][0]))
 
 
+def test_the_command_line_offers_every_job_and_keeps_a_named_cache(spark, data_root, tmp_path):
+    assert set(cli.JOBS) == set(LAYOUTS)
+    folders = {"data": data_root / "sf0.001", "output": tmp_path / "o", "cache-dir": tmp_path / "c"}
+    cli.main(["token_counts", *(f"--{option}={folder}" for option, folder in folders.items())])
+    assert 0 < len(pq.read_table(tmp_path / "c")) < len(pq.read_table(tmp_path / "o"))
+
+
 def test_near_duplicates_match_their_sql(results, data_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
