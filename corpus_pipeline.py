@@ -9,7 +9,7 @@ in give no rows out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runrate.llm import recipe
+from runrate.llm import cli, recipe
 from runrate.llm.expressions import WORD
 from runrate.llm.jaccard_join import jaccard_groups
 from runrate.llm.line_dedup import dedup_lines
@@ -95,3 +95,7 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
             for name in docs.columns
         )
     )
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
