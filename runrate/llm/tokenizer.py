@@ -6,9 +6,12 @@ encoded once. That gives the ids of the whole text for the two splitting rules n
 any other tokenizer, texts are encoded whole.
 """
 
+import codecs
 import hashlib
 import json
+import re
 import string
+import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib.metadata import version
@@ -19,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from runrate.llm.batches import binary_array, text_bytes
 
@@ -27,6 +31,17 @@ TOKEN_ID = np.dtype("<u4")
 MAX_REMEMBERED_FRAGMENTS = 600_000
 MAX_REMEMBERED_BYTES = 32
 
+# The letters of Latin-1 that UTF-8 writes as the byte C3 and one more.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ENDS_LATIN_LETTER = np.isin(np.arange(256), list(_LATIN_LETTERS.encode()[1::2]))
+_PLAIN_WORD = re.compile(f" ?[A-Za-z{_LATIN_LETTERS}]+")
+
+# Byte-level models spell a visible byte as itself, and the others in turn from U+0100 on.
+_INVISIBLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_BYTE_CHARACTERS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 # The normalizer and pre-tokenizer of the usual byte-level BPE, as its file states them.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _BYTE_SPLITTING = (None, {**_BYTE_LEVEL, "use_regex": True})
@@ -90,21 +105,22 @@ class _Encoder:
         self._known: dict[bytes, bytes] = {}
         self._may_cut = np.zeros((256, 256), bool)
         if vocabulary.library == "sentencepiece":
-            pieces = SentencePieceProcessor(model_proto=vocabulary.content)
-            self._ids_of = lambda texts: pieces.encode(texts, num_threads=1)
+            self._ids_of = SentencePieceProcessor(model_proto=vocabulary.content).encode
             return
-        tokenizer = Tokenizer.from_buffer(vocabulary.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._ids_of = lambda texts: (
-            tokenizer.encode(text, add_special_tokens=False).ids for text in texts
-        )
-        self._may_cut = _safe_cuts(json.loads(vocabulary.content))
+        self._tokenizer = Tokenizer.from_buffer(vocabulary.content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._ids_of = self._ids_of_text
+        config = json.loads(vocabulary.content)
+        splitting, added = (config["normalizer"], config["pre_tokenizer"]), config["added_tokens"]
+        if splitting in (_BYTE_SPLITTING, _WORD_SPLITTING) and all(map(_is_plain_marker, added)):
+            self._model, self._folds_words = self._tokenizer.model, splitting == _WORD_SPLITTING
+            self._ids_of, self._may_cut = self._ids_of_fragment, _safe_cuts(added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self._may_cut.take(_byte_pairs(data))
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_array(data, cuts).dictionary_encode()
@@ -117,14 +133,24 @@ class _Encoder:
             # The frequent fragments are among those that were met first.
             self._known = dict(islice(self._known.items(), MAX_REMEMBERED_FRAGMENTS // 2))
         encoded = list(map(self._known.get, fragments))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        texts = [fragments[at].decode(errors="replace") for at in new]
-        for at, ids in zip(new, self._ids_of(texts), strict=True):
-            encoded[at] = np.array(ids, TOKEN_ID).tobytes()
+        for at in [at for at, known in enumerate(encoded) if known is None]:
+            ids = self._ids_of(fragments[at].decode(errors="replace"))
+            encoded[at] = struct.pack(f"<{len(ids)}I", *ids)
             if len(fragments[at]) <= MAX_REMEMBERED_BYTES:
                 self._known[fragments[at]] = encoded[at]
         return encoded
 
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of_fragment(self, fragment: str) -> list[int]:
+        """A plain word needs no splitting, which is most of the work. It goes to the model."""
+        if not _PLAIN_WORD.fullmatch(fragment):
+            return self._ids_of_text(fragment)
+        word = fragment.lstrip().lower() if self._folds_words else fragment
+        spelt, _ = codecs.charmap_decode(word.encode(), "strict", _BYTE_CHARACTERS)
+        return [token.id for token in self._model.tokenize(spelt)]
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> _Encoder:
@@ -132,20 +158,28 @@ def _encoder(vocabulary: Vocabulary) -> _Encoder:
     return _Encoder(vocabulary)
 
 
-def _safe_cuts(config: dict) -> np.ndarray:
+def _is_plain_marker(token: dict) -> bool:
+    """Whether an added token is found whatever surrounds it, and never within a plain word."""
+    has_options = any(token[name] for name in ("lstrip", "rstrip", "single_word", "normalized"))
+    content = token["content"]
+    return not has_options and content.isascii() and not _PLAIN_WORD.fullmatch(f"{content}a")
+
+
+def _safe_cuts(added_tokens: list[dict]) -> np.ndarray:
     """For each pair of bytes, whether a text may be cut between them without changing its ids."""
     may_cut = np.zeros((256, 256), bool)
-    added = config["added_tokens"]
-    splitting = (config["normalizer"], config["pre_tokenizer"])
-    context_options = ("lstrip", "rstrip", "single_word", "normalized")
-    if splitting not in (_BYTE_SPLITTING, _WORD_SPLITTING) or any(
-        token[option] for token in added for option in context_options
-    ):
-        return may_cut
     visible = string.ascii_letters + string.digits + string.punctuation
     for before, after in ((visible, " \n"), (string.ascii_letters, string.punctuation)):
         may_cut[np.ix_(list(before.encode()), list(after.encode()))] = True
-    for token in added:
+    for token in added_tokens:
         inside = list(token["content"].encode())
         may_cut[inside[:-1], inside[1:]] = False
     return may_cut
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte and the next as one number. The end of a Latin-1 letter counts as an "a"."""
+    before = data[:-1].astype(np.uint16)
+    ends = np.flatnonzero(data[:-2] == 0xC3) + 1
+    before[ends[_ENDS_LATIN_LETTER[data[ends]]]] = ord("a")
+    return before << 8 | data[1:]

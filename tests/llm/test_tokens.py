@@ -48,6 +48,12 @@ def test_fragments_give_the_ids_of_the_whole_text(name, texts):
     assert_same_ids(tokenizer_path(name), texts)
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+def test_every_latin_character_is_encoded_right_in_and_around_words(name):
+    texts = [f"{c} {c}{c}. a{c}'s  {c}B\n{c}, {c}\u0301" for c in map(chr, range(0x180))]
+    assert_same_ids(tokenizer_path(name), texts)
+
+
 def test_forgetting_fragments_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_FRAGMENTS", 10)
     for seed in range(3):
