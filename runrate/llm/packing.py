@@ -22,8 +22,10 @@ from runrate.operators.relational import before, in_order
 from runrate.sources.scratch import materialize
 from runrate.sources.tables import literal_table
 
-# The pieces of one length are ranked in this many stripes, since one length may be most of them.
-STRIPES = 4096
+# One length may be most of the pieces, so it is ranked in stripes: its share of this many, as long
+# as they don't get too thin.
+STRIPES = 2**16
+MIN_STRIPE_PIECES = 64
 
 
 class Slots(NamedTuple):
@@ -79,11 +81,11 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
     room_needed = F.greatest(F.col("length").cast("long"), F.lit(0))
     stored = wrap(materialize(pieces), length=room_needed, key=F.struct(*key))
     length = F.least("length", F.lit(capacity + 1))
-    histogram = dict(stored.where(F.col("length") > 0).groupBy(length).count().collect())
+    histogram = dict(stored.groupBy(length).count().collect())
     layout = ", ".join(f"{name} long" for name in Slots._fields)
     plan = literal_table(pieces.sparkSession, layout, plan_slots(histogram, capacity))
 
-    ranked, rank = _rank_within_length(stored), F.col("rank")
+    ranked, rank = _rank_within_length(stored, histogram), F.col("rank")
     own_slots = [ranked.length == plan.length, rank >= plan.first_rank, rank < plan.end_rank]
     return unwrap(
         ranked.join(F.broadcast(plan), own_slots, "left").drop(plan.length),
@@ -117,7 +119,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     runs = [(capacity, 0, sum(histogram.values()))]
     for length, count in sorted(histogram.items(), reverse=True):
         rank = 0
-        while rank < count:
+        while length and rank < count:
             room, first, n_sequences = runs.pop(bisect_left(runs, (length,)))
             per_sequence = min(room // length, count - rank)
             n_filled = min(n_sequences, (count - rank) // per_sequence)
@@ -130,10 +132,16 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _rank_within_length(pieces: DataFrame) -> DataFrame:
+def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add each piece's ``rank``. What is broadcast has a row per length and one per stripe."""
+    per_stripe = max(sum(histogram.values()) // STRIPES, MIN_STRIPE_PIECES)
+    shares = ((length, 1 + count // per_stripe) for length, count in histogram.items())
+    n_stripes = literal_table(pieces.sparkSession, "length long, n_stripes long", shares)
+    striped = pieces.join(F.broadcast(n_stripes), "length").withColumn(
+        "stripe", F.pmod(F.xxhash64("key"), "n_stripes")
+    )
     stripe = ["length", "stripe"]
-    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64("key"), STRIPES))
     earlier = F.coalesce(F.sum("count").over(before(["length"], "stripe")), F.lit(0))
     starts = striped.groupBy(*stripe).count().select(*stripe, earlier.alias("earlier"))
-    place = F.row_number().over(in_order(stripe, "key"))
-    return striped.join(starts, stripe).withColumn("rank", F.col("earlier") + place - 1)
+    rank = F.col("earlier") + F.row_number().over(in_order(stripe, "key")) - 1
+    return striped.join(F.broadcast(starts), stripe).withColumn("rank", rank)
