@@ -69,8 +69,8 @@ def test_odd_ids_and_texts_have_defined_results(spark):
     assert sorted(len(text) for _, text in cleaned(spark, [(1, "ab"), (1, "ac")])) == [1, 2]
 
 
-@pytest.mark.parametrize("max_rare_holders", [10, 10_000])
-def test_every_passage_survives_once_however_many_documents_share_it(spark, max_rare_holders):
+@pytest.mark.parametrize("max_rare_count", [10, 10_000])
+def test_every_passage_survives_once_however_many_documents_share_it(spark, max_rare_count):
     luck = random.Random(0)
     passages = [[f"passage number {p}, line {n}" for n in range(1 + p % 4)] for p in range(150)]
     chosen = [sorted({0, *luck.sample(range(150), 3)}) for _ in range(200)]
@@ -81,7 +81,7 @@ def test_every_passage_survives_once_however_many_documents_share_it(spark, max_
         new = [line for line in own if line not in seen]
         expected.append((doc_id, "\n".join(new), len(own) - len(new)))
         seen.update(own)
-    result = dedup_lines(numbered(spark, map("\n".join, contents)), max_rare_holders)
+    result = dedup_lines(numbered(spark, map("\n".join, contents)), max_rare_count)
     assert rows_of(result, "doc_id", "text", "n_removed_lines") == expected
 
 
@@ -91,3 +91,10 @@ def test_very_long_documents_are_aligned_to_their_end(spark):
     result = dedup_lines(numbered(spark, map("\n".join, (original, copy)))).where("doc_id = 1")
     blocks = [(0, 40_000), (40_001, 20_000)]
     assert rows_of(result, "text", "removed_blocks") == [("something new", blocks)]
+
+
+def test_a_very_long_document_may_have_a_partner_for_every_line(spark):
+    singles = [f"this is line number {number}" for number in range(40_000)]
+    texts = [*singles[::2], "\n".join(singles), *singles[1::2]]
+    left = [*singles[::2], "\n".join(singles[1::2]), *[""] * 20_000]
+    assert rows_of(dedup_lines(numbered(spark, texts)), "doc_id", "text") == list(enumerate(left))
