@@ -40,11 +40,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group, with its smallest id. A text without words is its own group."""
-    firsts = jaccard_groups(_shielded(docs)).where("is_first")
+    grouped = jaccard_groups(_shielded(docs))
     # Rows that agree in id and text are all first, and their other columns break the tie.
     rest = F.struct("source", "others")
-    single = firsts.groupBy("doc_id", "text").agg(F.min_by(rest, F.to_json(rest)).alias("rest"))
-    return _restored(single.select("doc_id", "text", "rest.*"), docs)
+    firsts = (
+        grouped.where("n_links > 0 AND is_first")
+        .groupBy("doc_id", "text")
+        .agg(F.min_by(rest, F.to_json(rest)).alias("rest"))
+        .select("doc_id", "text", "rest.*")
+    )
+    return _restored(grouped.where("n_links = 0"), docs).union(_restored(firsts, docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
