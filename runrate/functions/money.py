@@ -46,7 +46,7 @@ class Exact:
         return from_parts([F.sum(part) for part in self.parts])
 
     def sum_in_micros(self) -> Column:
-        """Aggregate ``rounded`` amounts into a decimal count of millionths, exact up to 1e37."""
+        """Aggregate ``rounded`` amounts into a decimal count of millionths, of at most 1e37."""
         top, high, low = (F.sum(part).cast("decimal(19, 0)") for part in self.parts)
         return (top * _TOP_RATIO + high) * _PART_RATIO + low
 
