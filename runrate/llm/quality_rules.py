@@ -21,6 +21,9 @@ SYMBOL = r"[#*$%&|<>]"
 # Runs of punctuation are tokens of their own, so that decorated words share a feature.
 TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
+# Up to this many trusted ids go to the texts. Beyond it, the texts are shuffled to meet them.
+MAX_BROADCAST_IDS = 4_000_000
+
 # A power of two, since window hashes are built by doubling.
 WINDOW_WORDS = 8
 
@@ -37,6 +40,8 @@ def fit_log_ratios(
     repeated trusted ids have no effect; a repeated document counts each time.
     """
     marks = trusted.select("doc_id", F.lit(1).alias("is_trusted")).dropna().distinct()
+    if marks.count() <= MAX_BROADCAST_IDS:
+        marks = F.broadcast(marks)
     marked = lookup(docs.select("doc_id", "text"), marks, ["doc_id"], "left")
     counts = (
         marked.select("is_trusted", F.explode(_ngram_hashes(document_text())).alias("ngram"))

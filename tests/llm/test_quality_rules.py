@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
+from runrate.llm import quality_rules
 from runrate.llm.quality_rules import apply_quality_rules, fit_log_ratios
-from tests.builders import rows_of, values_of
+from tests.builders import rows_of, settings, values_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, words_of
 
 NO_OPINION = [0.0]
@@ -33,9 +34,9 @@ def test_the_measures_match_brute_force(spark):
     passage = prose(2, 3000)
     texts = [*ODD_TEXTS, *stutters, "x " * 8, "x " * 9, f"{passage} {prose(3, 80_000)} {passage}"]
     judged = apply_quality_rules(numbered(spark, texts), NO_OPINION)
-    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     expected = [(doc_id, *measures_by_brute_force(text)) for doc_id, text in enumerate(texts)]
-    assert rows_of(judged, "doc_id", *measures) == expected
+    assert rows_of(judged, "doc_id", *measures, "base_failed") == expected
 
 
 def test_a_document_right_at_a_limit_is_kept(spark):
@@ -67,6 +68,14 @@ def test_junk_goes_and_prose_stays_though_neither_was_trusted(spark, n_junk):
     assert values_of(judged.where("kept"), "doc_id") == list(range(400))
 
 
+def test_too_many_trusted_ids_to_broadcast_give_the_same_ratios(spark, monkeypatch):
+    docs = numbered(spark, map(prose, range(20)))
+    expected = fit_log_ratios(docs, docs.where("doc_id < 5"))
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_IDS", 4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert fit_log_ratios(docs, docs.where("doc_id < 5")) == expected
+
+
 def test_without_trusted_documents_only_the_base_rules_reject(spark):
     docs = numbered(spark, [prose(1), "too short"])
     judged = apply_quality_rules(docs, fit_log_ratios(docs, docs.limit(0)))
