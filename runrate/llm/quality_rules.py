@@ -7,19 +7,22 @@ for the counts and one for the verdicts.
 """
 
 import math
+import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.expressions import WORD, constant, document_text, matches, once, sum_of
+from runrate.llm.expressions import WORD, constant, document_text, matches, sum_of
 from runrate.llm.joins import unwrap, wrap
 from runrate.operators.relational import lookup
 
 SYMBOL = r"[#*$%&|<>]"
 
 # Runs of punctuation are tokens of their own, so that decorated words share a feature.
-TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_PUNCTUATION = re.escape(string.punctuation)
+TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 # Up to this many trusted ids go to the texts. Beyond it, the texts are shuffled to meet them.
 MAX_BROADCAST_IDS = 4_000_000
@@ -39,12 +42,15 @@ def fit_log_ratios(
     the raw ones. Little trusted text thus gives ratios near 0, and none gives exactly 0. Null and
     repeated trusted ids have no effect; a repeated document counts each time.
     """
+    if n_buckets.bit_count() != 1:
+        raise ValueError("n_buckets must be a power of two")
     marks = trusted.select("doc_id", F.lit(1).alias("is_trusted")).dropna().distinct()
     if marks.count() <= MAX_BROADCAST_IDS:
         marks = F.broadcast(marks)
     marked = lookup(docs.select("doc_id", "text"), marks, ["doc_id"], "left")
     counts = (
-        marked.select("is_trusted", F.explode(_ngram_hashes(document_text())).alias("ngram"))
+        marked.select("is_trusted", _token_hashes().alias("tokens"))
+        .select("is_trusted", F.explode(_ngrams(F.col("tokens"))).alias("ngram"))
         .groupBy(_bucket(F.col("ngram"), n_buckets))
         .agg(F.count("is_trusted"), F.count("*"))
         .collect()
@@ -80,30 +86,31 @@ def apply_quality_rules(
     Only the text is read, so repeated rows get the same verdict.
     """
     text = document_text()
-    table = constant(list(log_ratios), "array<double>")
-
-    def mean_log_ratio(ngrams: Column) -> Column:
-        total = sum_of(ngrams, lambda ngram: table[_bucket(ngram, len(log_ratios))])
-        return total / F.greatest(F.size(ngrams), F.lit(1))
-
-    def measures(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": once(lines, _n_repeats),
-            "n_repeat_words": once(_window_hashes(words), _n_words_in_repeats),
+    split = wrap(
+        docs,
+        words=matches(text, WORD),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        n_symbols=F.regexp_count(text, F.lit(SYMBOL)),
+        tokens=_token_hashes(),
+    )
+    counted = split.withColumns(
+        {
+            "n_words": F.size("words"),
+            "word_chars": F.length(F.concat_ws("", "words")),
+            "n_dup_lines": _n_repeats(F.col("lines")),
+            "words": F.transform("words", lambda word: F.xxhash64(word)),
+            "ngrams": _ngrams(F.col("tokens")),
         }
-        return F.struct(
-            *(count.cast("long").alias(name) for name, count in counts.items()),
-            once(_ngram_hashes(text), mean_log_ratio).alias("log_ratio"),
-        )
-
-    # As a generator, the measures are not copied into a later filter and computed again there.
-    measured = wrap(docs, text=F.col("text")).select(
-        "*", F.inline(F.array(once(matches(text, WORD), measures)))
     )
+    table = constant(list(log_ratios), "array<double>")
+    total = sum_of(F.col("ngrams"), lambda ngram: table[_bucket(ngram, len(log_ratios))])
+    measures = F.struct(
+        *(F.col(name).cast("long").alias(name) for name in _COUNTS),
+        (total / F.greatest(F.size("ngrams"), F.lit(1))).alias("log_ratio"),
+    )
+    # As a generator, the measures are not copied into a later filter and computed again there.
+    generated = _with_repeat_words(counted).withColumn("measures", F.explode(F.array(measures)))
+    measured = generated.drop(*_COUNTS).select("*", "measures.*")
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
@@ -111,49 +118,54 @@ def apply_quality_rules(
 
 
 def _bucket(ngram: Column, n_buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(n_buckets)).cast("int")
-
+    return ngram.bitwiseAND(n_buckets - 1)
 
-def _hashes(items: Column) -> Column:
-    return F.transform(items, lambda item: F.xxhash64(item))
 
+def _token_hashes() -> Column:
+    return F.transform(matches(document_text(), TOKEN), lambda token: F.hash(token))
 
-def _paired(hashes: Column, distance: int) -> Column:
-    """The hash of each item together with the one that follows at a distance."""
-    following = F.slice(hashes, distance + 1, F.size(hashes))
-    return F.transform(following, lambda later, at: F.xxhash64(hashes[at], later))
 
+def _ngrams(tokens: Column) -> Column:
+    return F.concat(tokens, _doubled(tokens, 1))
 
-def _ngram_hashes(text: Column) -> Column:
-    return once(_hashes(matches(text, TOKEN)), lambda tokens: F.concat(tokens, _paired(tokens, 1)))
 
+def _doubled(hashes: Column, width: int) -> Column:
+    """From the hashes of all runs of ``width`` items, those of all runs that are twice as long.
 
-def _window_hashes(words: Column, width: int = WINDOW_WORDS) -> Column:
-    if width == 1:
-        return _hashes(words)
-    return once(_window_hashes(words, width // 2), lambda halves: _paired(halves, width // 2))
+    Each item's hash ends up shifted by its place in the run. Spark interprets the body of a lambda,
+    so this is several times faster than hashing again.
+    """
+    count = F.greatest(F.size(hashes) - width, F.lit(0))
+    heads, tails = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
+    return F.zip_with(heads, tails, lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, width)))
 
 
 def _n_repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _n_words_in_repeats(windows: Column) -> Column:
-    """Sort the windows to bring equal ones together, then measure the union of their spans."""
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``, given the hashes of the ``words``.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (before["hash"] == window["hash"]) | (after["hash"] == window["hash"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    Sorting brings equal windows together, and the union of their spans is measured. Every step is
+    a column that the next one uses more than once, which keeps Spark from folding it into a lambda.
+    """
+    windows, ordered, starts = F.col("windows"), F.col("ordered"), F.col("starts")
+    rows = rows.withColumnRenamed("words", "windows")
+    for doubling in range(WINDOW_WORDS.bit_length() - 1):
+        rows = rows.withColumn("windows", _doubled(windows, 2**doubling))
 
-    def covered(starts: Column) -> Column:
-        def own_words(start: Column, at: Column) -> Column:
-            return F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
+    def has_twin(window: Column, at: Column) -> Column:
+        before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+        return (before["hash"] == window["hash"]) | (after["hash"] == window["hash"])
 
-        return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda a, b: a + b)
+    def own_words(start: Column, at: Column) -> Column:
+        return F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))
 
     placed = F.transform(windows, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
-    in_repeats = once(once(F.sort_array(placed), repeated_starts), covered)
-    return F.when(_n_repeats(windows) > 0, in_repeats).otherwise(0)
+    covered = F.aggregate(F.transform(starts, own_words), F.lit(0), lambda a, b: a + b)
+    return (
+        rows.withColumn("ordered", F.when(_n_repeats(windows) > 0, F.sort_array(placed)))
+        .withColumn("starts", F.sort_array(F.filter(ordered, has_twin)["start"]))
+        .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)))
+    )
