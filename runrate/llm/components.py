@@ -4,22 +4,35 @@ A content is a distinct text or vector, named by its ``digest``. Its copies are
 the links that a task finds leave it only as counts and as a forest that spans them.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.batches import map_groups
-from runrate.llm.joins import salted_lookup
+from runrate.llm.joins import salted_lookup, shuffle_partitions
 from runrate.sources.scratch import materialize
 
 TASK_EDGES = 500_000
 
-LINK_SUMMARY = "digest binary, anchor binary, n_links long"
+
+def link_tiles(tiles: DataFrame, group: str, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Apply ``link``, which ends in ``summarize_links``, to each tile of each group.
+
+    A group's tiles are dealt to the tasks in turn. Hashing would give some tasks several of them.
+    """
+    n_tasks = shuffle_partitions(tiles)
+    turn = F.hash(group) + F.expr("tile.high * (tile.high + 1) DIV 2 + tile.low")
+    task = F.pmod(turn, n_tasks).cast("int")
+    dealt = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
+    summary = "digest binary, anchor binary, n_links long"
+    return map_groups(dealt, ["task", group, "tile"], link, summary)
 
 
 def summarize_links(contents: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
-    """Reduce links between rows of ``contents`` (``digest``, ``n_rows``) to a ``LINK_SUMMARY``.
+    """Reduce links between rows of ``contents`` (``digest``, ``n_rows``) to one row for each.
 
     Each linked content gets the number of rows it links to, and an anchor that it is connected to.
     """
@@ -99,7 +112,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lots = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
-    return ends.groupBy("node").agg(F.min("lot")["name"].alias("name"), F.count("*").alias("n_rows"))
+    lowest = F.min("lot")["name"]
+    return ends.groupBy("node").agg(lowest.alias("name"), F.count("*").alias("n_rows"))
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.batches import map_batches, map_groups
-from runrate.llm.components import LINK_SUMMARY, duplicate_groups, sides_of, summarize_links
+from runrate.llm.batches import map_batches
+from runrate.llm.components import duplicate_groups, link_tiles, sides_of, summarize_links
 from runrate.llm.expressions import digest
 from runrate.llm.joins import in_tiles, salted_lookup, unwrap, wrap
 from runrate.sources.scratch import materialize
@@ -73,8 +73,7 @@ def embedding_groups(
         .join(hashed, "digest")
         .withColumn("codes", F.slice("codes", 1, F.col("bucket.table")))
     )
-    compare = partial(_compare_tile, threshold=threshold)
-    summaries = map_groups(tiles, ["bucket", "tile"], compare, LINK_SUMMARY)
+    summaries = link_tiles(tiles, "bucket", partial(_compare_tile, threshold=threshold))
     groups = duplicate_groups(
         contents.withColumn("usable", embedding.isNotNull()).drop("embedding"), summaries
     )
@@ -118,7 +117,7 @@ def _hash_vectors(
     for batch in batches:
         widths = pc.list_value_length(batch["embedding"])
         for width in pc.unique(widths).to_pylist():
-            planes = np.random.RandomState([seed, width]).standard_normal((width, n_tables * n_bits))
+            planes = np.random.RandomState([seed, width]).randn(width, n_tables * n_bits)
             alike = batch.filter(pc.equal(widths, width))
             for start in range(0, len(alike), _VECTORS_PER_PRODUCT):
                 rows = alike.slice(start, _VECTORS_PER_PRODUCT)

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.batches import map_groups, map_texts, offsets_of, run_starts
-from runrate.llm.components import LINK_SUMMARY, duplicate_groups, sides_of, summarize_links
+from runrate.llm.components import duplicate_groups, link_tiles, sides_of, summarize_links
 from runrate.llm.expressions import digest, document_text
-from runrate.llm.joins import in_tiles, salted_lookup, unwrap, wrap
+from runrate.llm.joins import in_tiles, salted_lookup, shuffle_partitions, unwrap, wrap
 from runrate.llm.shingles import SHINGLE_BITS, shingle_sets
 from runrate.llm.skip_join import least_overlap, similar_pairs
 from runrate.sources.scratch import materialize
@@ -85,7 +85,7 @@ def jaccard_groups(
     named = seats.join(guests, ["handle", "size"])
     tiles = named.join(keyed.groupBy("digest").agg(F.first("text").alias("text")), "digest")
     join_tile = partial(_join_tile, sets_of=sets_of, threshold=share)
-    groups = duplicate_groups(contents, map_groups(tiles, ["home", "tile"], join_tile, LINK_SUMMARY))
+    groups = duplicate_groups(contents, link_tiles(tiles, "home", join_tile))
 
     has_words = F.col("n_shingles") > 0
     return unwrap(
@@ -103,7 +103,7 @@ def _handle() -> Column:
 
 
 def _profile(texts: DataFrame, width: int) -> DataFrame:
-    """Each row's ``n_shingles``. The first of every slice lists the ``repeats`` within the slice."""
+    """Each row's ``n_shingles``. The first row of a slice lists the slice's ``repeats``."""
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], width)
@@ -152,8 +152,7 @@ def _ordered_sets(texts: pa.Array, width: int, classes: Broadcast) -> list[np.nd
 
 def _n_shards(contents: DataFrame) -> int:
     n_shingles = contents.agg(F.sum(F.col("n_shingles") * F.col("n_rows"))).first()[0] or 0
-    n_partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * n_partitions, n_shingles // SHINGLES_PER_SHARD)
+    return max(4 * shuffle_partitions(contents), n_shingles // SHINGLES_PER_SHARD)
 
 
 def _shared_prefixes(
@@ -162,17 +161,18 @@ def _shared_prefixes(
     """The ``tokens`` of a text's prefix that others may have too, if they are enough for a link."""
 
     def post(batch: pa.RecordBatch) -> pa.RecordBatch:
-        handles, distinct = np.unique(batch["handle"].to_numpy(), return_index=True)
-        sets = sets_of(batch["text"].take(distinct))
+        rows = batch.take(np.unique(batch["lot"].to_numpy(), return_index=True)[1])
+        handles, lots = rows["handle"].to_numpy(), rows["lot"].to_numpy()
+        sets = sets_of(rows["text"])
         sizes = np.array([len(own) for own in sets])
         lengths = sizes - least_overlap(sizes, threshold) + 1 + sizes // SHINGLES_PER_EXTRA
         lengths = np.minimum(lengths, sizes)
         tokens = np.concatenate([own[:length] for own, length in zip(sets, lengths, strict=True)])
-        # Frequent tokens are taken to be shared. They need not meet, so each slice scatters them.
-        scatter = np.where(tokens >> SHINGLE_BITS, np.bitwise_xor.reduce(handles), 0)
-        shards = (tokens ^ scatter) % n_shards
+        owners = np.repeat(np.arange(len(sets)), lengths)
+        # Frequent tokens are taken to be shared. They need not meet, so they are scattered.
+        shards = (tokens ^ np.where(tokens >> SHINGLE_BITS, lots[owners], 0)) % n_shards
         order = np.argsort(shards, kind="stable")
-        owners = np.repeat(np.arange(len(sets)), lengths)[order]
+        owners = owners[order]
         starts = np.flatnonzero(run_starts(shards[order]))
         bounds = pa.array(np.append(starts, len(order)), pa.int32())
         postings = {"token": tokens[order], "handle": handles[owners], "size": sizes[owners]}
@@ -180,7 +180,8 @@ def _shared_prefixes(
         return pa.record_batch({"shard": shards[order[starts]], **lists})
 
     schema = "shard long, token array<long>, handle array<long>, size array<long>"
-    parcels = map_texts(texts.select(_handle(), "text"), post, schema)
+    lot = F.xxhash64("doc_id", "digest").alias("lot")
+    parcels = map_texts(texts.select(_handle(), lot, "text"), post, schema)
     shared = map_groups(parcels, ["shard"], _keep_shared, "token long, handle long, size long")
     smallest_partner = f"size * {threshold.numerator} DIV {threshold.denominator}"
     return (
@@ -204,10 +205,14 @@ def _keep_shared(parcels: pa.Table) -> pa.Table:
 
 def _homes(prefixes: DataFrame) -> DataFrame:
     """Each ``home`` that a text must go to, with those of its ``tokens`` that belong there."""
-    postings = prefixes.select("handle", "size", F.explode("tokens").alias("token"))
+    # A list goes to its text that is in the most lists, so that these meet in one home.
+    appeal = F.shiftleft(F.size("tokens").cast("long"), 40) + F.shiftrightunsigned("handle", 24)
+    postings = prefixes.withColumn("appeal", appeal).select(
+        "handle", "size", "appeal", F.explode("tokens").alias("token")
+    )
     lists = (
         postings.groupBy("token")
-        .agg(F.min("handle").alias("home"), F.count("*").alias("n_rows"))
+        .agg(F.max("appeal").alias("home"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
     housed = salted_lookup(postings, lists, "token", "handle")

@@ -31,6 +31,11 @@ def unwrap(wrapped: DataFrame, *names: str, **computed: Column) -> DataFrame:
     return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
