@@ -109,17 +109,14 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. Name a ``cache_dir`` to keep the counts for later runs."""
+    docs = read_corpus_table(spark, data_dir, "documents")
     counted = count_tokens(
-        read_corpus_table(spark, data_dir, "documents"),
+        docs.withColumn("n_bytes", F.octet_length(document_text()).cast("long")),
         recipe.tokenizer_path(recipe.COUNTING_TOKENIZER),
         cache_dir or scratch_folder(spark, "token-counts"),
     )
-    return counted.select(
-        "doc_id",
-        F.octet_length(document_text()).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > recipe.TOKEN_LIMIT).alias("over_limit"),
-    )
+    over_limit = (F.col("n_tokens") > recipe.TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
