@@ -9,6 +9,7 @@ from runrate.llm.mixing import mix_sources, rotating_weights
 from runrate.llm.packing import cut_into_pieces, pack
 from runrate.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from runrate.llm.url_filter import ALLOW, BLOCK
+from runrate.sources import filesystem
 
 URL_RULES = {
     "org/": ALLOW,
@@ -29,10 +30,17 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``, with all of its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    # Spark can't split a single row group, which would leave all cores but one idle.
+    if len(rows.inputFiles()) == 1 and filesystem.size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
