@@ -9,6 +9,7 @@ session settings, which it doesn't do for timestamps.
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from heapq import nlargest
 from itertools import pairwise
 from operator import and_
 
@@ -88,10 +89,15 @@ def _locator(rows: DataFrame, column: str) -> Column:
 
 
 def _among(locator: str, values: Sequence[int]) -> Column:
-    """Cover sorted values with at most ``MAX_RANGES`` ranges, leaving out the widest gaps."""
+    """Cover sorted values with at most ``MAX_RANGES`` ranges, leaving out the widest gaps.
+
+    A large batch leaves only gaps too narrow to skip anything, and gets a single range.
+    """
     if not values:
         return F.lit(False)
-    gaps = sorted(((a, b) for a, b in pairwise(values) if b > a + 1), key=lambda g: g[0] - g[1])
-    ends = sorted([values[0], *(end for gap in gaps[: MAX_RANGES - 1] for end in gap), values[-1]])
+    narrow = 1 + (values[-1] - values[0]) // (8 * MAX_RANGES)
+    wide = [(a, b) for a, b in pairwise(values) if b - a > narrow]
+    gaps = nlargest(MAX_RANGES - 1, wide, key=lambda gap: gap[1] - gap[0])
+    ends = sorted([values[0], *(end for gap in gaps for end in gap), values[-1]])
     ranges = (f"{locator} >= {a} AND {locator} <= {b}" for a, b in zip(ends[::2], ends[1::2]))
     return F.expr(" OR ".join(ranges))
