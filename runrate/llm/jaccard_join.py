@@ -33,7 +33,7 @@ from runrate.sources.scratch import materialize
 
 # The order looks a shingle's frequency class up by its top bits, in a table that stays sparse.
 ORDER_BITS = 23
-FREQUENT_SHINGLES = 250_000
+FREQUENT_SHINGLES = 500_000
 
 # A prefix is lengthened by one shingle for every so many in its set.
 SHINGLES_PER_EXTRA = 20
@@ -125,17 +125,22 @@ def _profile(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _frequency_classes(profile: DataFrame) -> np.ndarray:
-    """By a shingle's top bits: 0 if it isn't known to be frequent, else up to 15."""
-    frequent = (
+    """By a shingle's top bits: 0 if it isn't known to be frequent, else up to 15.
+
+    Shingles are counted by the magnitude of their repeats, and as many of the highest magnitudes
+    are fetched as hold no more than ``FREQUENT_SHINGLES``.
+    """
+    repeated = (
         profile.select(F.inline("repeats"))
         .groupBy("shingle")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "shingle")
-        .limit(FREQUENT_SHINGLES)
-        .toArrow()
+        .agg(F.floor(F.log2(F.sum("times"))).alias("magnitude"))
     )
+    counts = dict(repeated.groupBy("magnitude").count().collect())
+    while sum(counts.values()) > FREQUENT_SHINGLES:
+        del counts[min(counts)]
+    frequent = repeated.where(F.col("magnitude").isin(list(counts))).toArrow()
     slots = frequent["shingle"].to_numpy() >> (SHINGLE_BITS - ORDER_BITS)
-    levels = np.minimum(1 + np.log2(frequent["times"].to_numpy()) / 2, 15)
+    levels = np.minimum(1 + frequent["magnitude"].to_numpy() // 2, 15)
     classes = np.zeros(2**ORDER_BITS, np.uint8)
     np.maximum.at(classes, slots, levels.astype(np.uint8))
     return classes
@@ -183,6 +188,7 @@ def _shared_prefixes(
     lot = F.xxhash64("doc_id", "digest").alias("lot")
     parcels = map_texts(texts.select(_handle(), lot, "text"), post, schema)
     shared = map_groups(parcels, ["shard"], _keep_shared, "token long, handle long, size long")
+    # Each extra shingle in the shorter of two prefixes is one more that they must share.
     smallest_partner = f"size * {threshold.numerator} DIV {threshold.denominator}"
     return (
         shared.groupBy("handle", "size")
