@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from runrate.llm.additive_model import AdditiveModel, fit_additive_model
 from runrate.llm.batches import column_function, map_texts
 from runrate.llm.expressions import document_text
+from runrate.llm.sampling import sample_by_hash
 from runrate.llm.text_features import FEATURES, text_features
 
 
@@ -23,15 +24,14 @@ def fit_quality_model(
     At most ``max_examples`` labelled documents are used, chosen by hash. Labels without an id or
     with another value are ignored, as are ids that have both labels. Repeated rows count once.
     """
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = sample_by_hash(usable, "doc_id", max_examples)
     texts = docs.select("doc_id", document_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     lots = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
     measured = map_texts(lots, _measure, "lot long, label double, features array<double>")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runrate.llm.expressions import constant, lower_ascii, once, sum_of
 from runrate.llm.joins import unwrap, wrap
+from runrate.llm.sampling import sample_by_hash
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
@@ -69,15 +70,9 @@ def fit_url_model(
     Of its distinct rows without nulls, at most ``max_examples`` are used, chosen by hash. Without
     any, the model gives every URL a probability of one half.
     """
-    examples = (
-        labelled.select("url", "verdict")
-        .dropna()
-        .distinct()
-        .orderBy(F.xxhash64("url"), "url", "verdict")
-        .limit(max_examples)
-        .select(_buckets(*_host_and_path(), n_buckets).alias("buckets"), "verdict")
-        .collect()
-    )
+    usable = labelled.select("url", "verdict").dropna().distinct()
+    buckets = _buckets(*_host_and_path(), n_buckets).alias("buckets")
+    examples = sample_by_hash(usable, "url", max_examples).select(buckets, "verdict").collect()
     *weights, bias = _fit_logistic(examples, n_buckets, penalty).round(6).tolist()
     return UrlModel(weights, bias)
 

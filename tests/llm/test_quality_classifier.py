@@ -4,6 +4,7 @@ import pytest
 
 from runrate.llm.additive_model import fit_additive_model
 from runrate.llm.quality_classifier import fit_quality_model, score_quality
+from runrate.llm.sampling import sample_by_hash
 from runrate.llm.text_features import FEATURES, text_features
 from runrate.sources.tables import literal_table
 from tests.builders import rows_of
@@ -66,3 +67,13 @@ def test_one_class_and_repeated_rows_give_the_same_scores_as_single_ones(spark):
     model = fit_quality_model(docs.union(docs), marks.union(marks))
     assert rows_of(score_quality(docs, model), "doc_id", "score") == single
     assert all(0 < score < 0.5 for _, score in single)
+
+
+@pytest.mark.parametrize("n_rows", [0, 30, 20_000])
+def test_a_sample_is_full_and_does_not_depend_on_the_partitions(spark, n_rows):
+    one, several = (
+        rows_of(sample_by_hash(spark.range(n_rows, numPartitions=count), "id", 50))
+        for count in (1, 5)
+    )
+    assert one == several
+    assert len(one) == min(n_rows, 50)
