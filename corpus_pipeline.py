@@ -40,16 +40,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group, with its smallest id. A text without words is its own group."""
-    grouped = jaccard_groups(_shielded(docs))
+    firsts = jaccard_groups(_shielded(docs)).where("is_first")
+    # Both parts ask for the same columns, so that they share one shuffle of the texts.
+    alone, linked = (_restored(firsts.where(part), docs) for part in ("n_links = 0", "n_links > 0"))
     # Rows that agree in id and text are all first, and their other columns break the tie.
-    rest = F.struct("source", "others")
-    firsts = (
-        grouped.where("n_links > 0 AND is_first")
-        .groupBy("doc_id", "text")
-        .agg(F.min_by(rest, F.to_json(rest)).alias("rest"))
-        .select("doc_id", "text", "rest.*")
-    )
-    return _restored(grouped.where("n_links = 0"), docs).union(_restored(firsts, docs))
+    whole = F.min_by(F.struct("*"), F.to_json(F.struct("*")))
+    return alone.union(linked.groupBy("doc_id", "text").agg(whole.alias("row")).select("row.*"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
