@@ -12,23 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.batches import map_groups
-from runrate.llm.joins import salted_lookup, shuffle_partitions
+from runrate.llm.joins import map_tiles, salted_lookup
 from runrate.sources.scratch import materialize
 
 TASK_EDGES = 500_000
 
 
 def link_tiles(tiles: DataFrame, group: str, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Apply ``link``, which ends in ``summarize_links``, to each tile of each group.
-
-    A group's tiles are dealt to the tasks in turn. Hashing would give some tasks several of them.
-    """
-    n_tasks = shuffle_partitions(tiles)
-    turn = F.hash(group) + F.expr("tile.high * (tile.high + 1) DIV 2 + tile.low")
-    task = F.pmod(turn, n_tasks).cast("int")
-    dealt = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
-    summary = "digest binary, anchor binary, n_links long"
-    return map_groups(dealt, ["task", group, "tile"], link, summary)
+    """Apply ``link``, which ends in ``summarize_links``, to each tile of each group."""
+    return map_tiles(tiles, group, link, "digest binary, anchor binary, n_links long")
 
 
 def summarize_links(contents: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:

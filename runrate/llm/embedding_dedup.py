@@ -1,8 +1,9 @@
 """Grouping vectors that point in nearly the same direction.
 
 In each of several hash tables, a vector's bucket is the side it takes of some random hyperplanes.
-The vectors of a bucket are compared exactly, by a matrix product, in tiles if they are many. A pair
-counts only in the first table in which it meets.
+Only its sketch of 32 bytes goes to all its buckets, which are cut into tiles if they are large. The
+vector follows to the few tiles where its sketch has a close partner, and is compared exactly there.
+A pair counts only in the first table in which it meets.
 """
 
 import math
@@ -15,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runrate.llm.batches import map_batches
+from runrate.llm.batches import map_batches, text_bytes
 from runrate.llm.components import duplicate_groups, link_tiles, sides_of, summarize_links
 from runrate.llm.expressions import digest
-from runrate.llm.joins import in_tiles, salted_lookup, unwrap, wrap
+from runrate.llm.joins import in_tiles, map_tiles, salted_lookup, unwrap, wrap
+from runrate.llm.sign_hashing import SignTables
 from runrate.sources.scratch import materialize
 
-VECTORS_PER_BUCKET = 64
 _VECTORS_PER_PRODUCT = 2048
 
 
@@ -52,30 +53,23 @@ def embedding_groups(
         digest=digest(F.when(_has_direction(embedding), F.to_json(embedding)).otherwise("")),
         embedding=F.when(_has_direction(embedding), embedding),
     )
-    contents = materialize(
-        keyed.groupBy("digest").agg(
-            F.first("embedding").alias("embedding"),
-            F.count("*").alias("n_rows"),
-            F.min("vec_id").alias("first_id"),
-        )
+    distinct = keyed.groupBy("digest").agg(
+        F.first("embedding").alias("embedding"),
+        F.count("*").alias("n_rows"),
+        F.min("vec_id").alias("first_id"),
     )
-    usable = contents.where(embedding.isNotNull()).select("digest", "n_rows", "embedding")
-    n_bits, n_tables = table_shape(usable.count(), threshold, recall)
-    hash_vectors = partial(_hash_vectors, n_bits=n_bits, n_tables=n_tables, seed=seed)
-    layout = f"{usable.schema.toDDL()}, codes array<long>"
-    hashed = materialize(map_batches(usable, hash_vectors, layout))
-
-    placed = hashed.select(
-        "digest", F.size(embedding).alias("width"), F.posexplode("codes").alias("table", "code")
-    ).select("digest", F.struct("width", "table", "code").alias("bucket"))
-    tiles = (
-        in_tiles(placed, "bucket", "digest", F.lit(1 / vectors_per_part))
-        .join(hashed, "digest")
-        .withColumn("codes", F.slice("codes", 1, F.col("bucket.table")))
-    )
-    summaries = link_tiles(tiles, "bucket", partial(_compare_tile, threshold=threshold))
+    # A handle is shorter than a digest. It is stored before it is used, so retries agree on it.
+    contents = materialize(distinct.withColumn("handle", F.monotonically_increasing_id()))
+    usable = contents.where(embedding.isNotNull()).drop("first_id")
+    tables = SignTables(usable.count(), threshold, recall, seed)
+
+    seats = in_tiles(_placed(usable, tables), "bucket", "handle", F.lit(1 / vectors_per_part))
+    screen = partial(_screen_tile, tables=tables)
+    taken = materialize(map_tiles(seats, "bucket", screen, seats.schema.toDDL()))
+    compare = partial(_compare_tile, tables=tables, threshold=threshold)
+    summaries = link_tiles(taken.join(usable, "handle"), "bucket", compare)
     groups = duplicate_groups(
-        contents.withColumn("usable", embedding.isNotNull()).drop("embedding"), summaries
+        contents.withColumn("usable", embedding.isNotNull()).drop("embedding", "handle"), summaries
     )
 
     component_id = F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id"))
@@ -87,51 +81,61 @@ def embedding_groups(
     )
 
 
-def table_shape(n_vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Hyperplanes per table, to keep buckets small, and the tables that ``recall`` then needs."""
-    if not (0 < threshold < 1 and 0 < recall < 1):
-        raise ValueError("threshold and recall must lie between 0 and 1")
-    n_bits = max((n_vectors // VECTORS_PER_BUCKET).bit_length(), 1)
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** n_bits
-    return n_bits, math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
-
-
 def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors as doubles, each scaled by a power of two so that its squares can't overflow."""
-    matrix = _matrix(vectors).astype(np.float64)
+    matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(np.float64)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
 
 
+def _placed(vectors: DataFrame, tables: SignTables) -> DataFrame:
+    """Each vector's ``handle`` and ``sketch``, with its ``bucket`` in each of the tables."""
+    layout = "handle long, width int, sketch binary, codes array<long>"
+    hash_vectors = partial(_hash_vectors, tables=tables)
+    hashed = materialize(map_batches(vectors.select("handle", "embedding"), hash_vectors, layout))
+    per_table = hashed.select("*", F.posexplode("codes").alias("table", "code"))
+    return per_table.select("handle", "sketch", F.struct("width", "table", "code").alias("bucket"))
+
+
 def _hash_vectors(
-    batches: Iterator[pa.RecordBatch], n_bits: int, n_tables: int, seed: int
+    batches: Iterator[pa.RecordBatch], tables: SignTables
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = pc.list_value_length(batch["embedding"])
         for width in pc.unique(widths).to_pylist():
-            planes = np.random.RandomState([seed, width]).randn(width, n_tables * n_bits)
-            alike = batch.filter(pc.equal(widths, width))
+            planes, alike = tables.hyperplanes(width), batch.filter(pc.equal(widths, width))
             for start in range(0, len(alike), _VECTORS_PER_PRODUCT):
                 rows = alike.slice(start, _VECTORS_PER_PRODUCT)
-                sides = (_scaled(rows["embedding"]) @ planes > 0).reshape(-1, n_bits)
-                codes = pa.FixedSizeListArray.from_arrays(sides @ 2 ** np.arange(n_bits), n_tables)
-                yield rows.append_column("codes", codes.cast(pa.list_(pa.int64())))
+                sides = _scaled(rows["embedding"]) @ planes > 0
+                yield pa.record_batch(
+                    {
+                        "handle": rows["handle"],
+                        "width": np.full(len(rows), width, np.int32),
+                        "sketch": [sketch.tobytes() for sketch in np.packbits(sides, axis=1)],
+                        "codes": list(tables.codes(sides)),
+                    }
+                )
+
+
+def _candidates(tile: pa.Table, tables: SignTables) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that have close sketches and meet in this tile for the first time."""
+    data, _ = text_bytes(tile["sketch"].combine_chunks())
+    sketches, sides = data.reshape(len(tile), -1), sides_of(tile)
+    a, b = np.nonzero(tables.are_close(sketches) & (sides[:, None] < sides))
+    return tables.unmet_before(tile["bucket"][0]["table"].as_py(), sketches, a, b)
+
+
+def _screen_tile(tile: pa.Table, tables: SignTables) -> pa.Table:
+    n_partners = np.bincount(np.concatenate(_candidates(tile, tables)))
+    return tile.take(np.flatnonzero(n_partners))
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    vectors, sides = _scaled(tile["embedding"]), sides_of(tile)
+def _compare_tile(tile: pa.Table, tables: SignTables, threshold: float) -> pa.Table:
+    vectors, (a, b) = _scaled(tile["embedding"]), _candidates(tile, tables)
     lengths = np.linalg.norm(vectors, axis=1)
-    cosines = vectors @ vectors.T / np.outer(lengths, lengths)
-    a, b = np.nonzero((cosines >= threshold) & (sides[:, None] < sides))
-    for earlier in _matrix(tile["codes"]).T:
-        is_new = earlier[a] != earlier[b]
-        a, b = a[is_new], b[is_new]
-    return summarize_links(tile, a, b)
+    is_link = (vectors @ vectors.T)[a, b] / (lengths[a] * lengths[b]) >= threshold
+    return summarize_links(tile, a[is_link], b[is_link])

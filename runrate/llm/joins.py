@@ -1,10 +1,15 @@
 """Joining results to documents, when one key may hold a third of the rows."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions import ColumnOrName
+from runrate.llm.batches import map_groups
 from runrate.operators.relational import lookup
+from runrate.sources.scratch import materialize
 
 HOT_KEYS = 2000
 ROWS_PER_SALT = 100
@@ -69,7 +74,8 @@ def in_tiles(members: DataFrame, group: str, member: str, load: Column) -> DataF
     it fills, and a ``tile`` is a pair of parts ``low`` and ``high``. Each member is returned once
     for every tile of its ``part``. Where the two parts differ, only pairs across them are meant.
     """
-    large = (
+    # Once Spark knows that the large groups are few, it doesn't shuffle the members to meet them.
+    large = materialize(
         members.groupBy(group)
         .agg(
             F.count("*").alias("n_rows"),
@@ -86,3 +92,17 @@ def in_tiles(members: DataFrame, group: str, member: str, load: Column) -> DataF
         .withColumn("tile", F.struct(low.alias("low"), high.alias("high")))
         .select(*members.columns, "part", "tile")
     )
+
+
+def map_tiles(
+    tiles: DataFrame, group: str, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each ``tile`` of each group.
+
+    A group's tiles are dealt to the tasks in turn. Hashing would give some tasks several of them.
+    """
+    n_tasks = shuffle_partitions(tiles)
+    turn = F.hash(group) + F.expr("tile.high * (tile.high + 1) DIV 2 + tile.low")
+    task = F.pmod(turn, n_tasks).cast("int")
+    dealt = tiles.withColumn("task", task).repartitionById(n_tasks, "task")
+    return map_groups(dealt, ["task", group, "tile"], lambda rows: work(rows.drop("task")), schema)

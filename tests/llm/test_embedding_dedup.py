@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from runrate.llm.embedding_dedup import embedding_groups, table_shape
+from runrate.llm.embedding_dedup import embedding_groups
+from runrate.llm.sign_hashing import SignTables, table_shape
 from runrate.sources.tables import literal_table
 from tests.builders import rows_of
 from tests.llm.corpus import groups_of, in_any_order
@@ -77,3 +78,20 @@ def test_recall_and_bucket_size_hold_at_any_size(n_vectors):
     n_bits, n_tables = table_shape(n_vectors, 0.95, 0.999)
     assert 1 - (1 - (1 - math.acos(0.95) / math.pi) ** n_bits) ** n_tables >= 0.999
     assert n_vectors / 2**n_bits <= 64
+
+
+@pytest.mark.parametrize("n_vectors", [1000, 10**6, 10**10])
+def test_tables_of_any_size_find_pairs_at_the_threshold_and_pass_over_distant_ones(n_vectors):
+    luck, found = np.random.default_rng(2), {0.95: [], 0.5: []}
+    for seed in range(40):
+        tables, bases = SignTables(n_vectors, 0.95, 0.999, seed), unit(luck.normal(size=(250, 64)))
+        for cosine, outcomes in found.items():
+            sides = np.vstack([bases, turned(bases, cosine, luck)]) @ tables.hyperplanes(64) > 0
+            codes, sketches = tables.codes(sides), np.packbits(sides, axis=1)
+            a, b = np.arange(500).reshape(2, -1)
+            meet = (codes[a] == codes[b]).any(axis=1)
+            unmet, _ = tables.unmet_before(codes.shape[1], sketches, a, b)
+            assert unmet.tolist() == a[~meet].tolist()
+            outcomes.extend(meet & tables.are_close(sketches)[a, b])
+    assert np.mean(found[0.95]) >= 0.998
+    assert not any(found[0.5])
