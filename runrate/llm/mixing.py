@@ -15,13 +15,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.llm.batches import map_groups
 from runrate.llm.expressions import WORD, document_text
-from runrate.llm.joins import salted_lookup, unwrap, wrap
-from runrate.operators.relational import lookup, union_all
+from runrate.llm.joins import salted_lookup, shuffle_partitions, unwrap, wrap
+from runrate.operators.relational import before, in_order, lookup, union_all
 from runrate.sources.scratch import materialize
 
 BLOCK_UNITS = 2048
@@ -84,10 +84,18 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by name with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by name with null last.
+
+    The names are numbered in sorted ranges, one per task. What is broadcast has a row per range.
+    """
+    by_name = F.asc_nulls_last("source")
+    ranges = docs.select("source").distinct().repartitionByRange(shuffle_partitions(docs), by_name)
+    names = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    earlier = F.coalesce(F.sum("count").over(before([], "range")), F.lit(0))
+    starts = names.groupBy("range").count().select("range", earlier.alias("earlier"))
+    place = F.col("earlier") + F.row_number().over(in_order(["range"], by_name)) - 1
     weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return names.join(F.broadcast(starts), "range").select("source", weight.alias("weight"))
 
 
 def source_targets(

@@ -53,6 +53,13 @@ def test_weights_rotate_by_code_point_with_null_last(spark):
     assert rows_of(rotating_weights(docs, (3, 1, 2))) == expected
 
 
+def test_weights_keep_rotating_across_the_tasks_that_number_many_sources(spark):
+    names = [*sorted(f"site {number}" for number in range(5000)), None]
+    docs = sourced(spark, [(0, name, "") for name in names[::-1] + names[:1] * 2500])
+    expected = {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}
+    assert dict(rows_of(rotating_weights(docs, (3, 1, 2)))) == expected
+
+
 @pytest.mark.parametrize(
     "total_share, expected",
     [(0.1, [60, 20, 20, 0, 0]), (1.0, [200, 300, 500, 0, 0]), (5.0, [200, 300, 1400, 0, 0])],
