@@ -31,6 +31,29 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]
     return sorted(matched)
 
 
+def align_moves(
+    a: Sequence[Hashable], b: Sequence[Hashable], matched: Sequence[tuple[int, int]]
+) -> list[tuple[int, int]]:
+    """Pairs of places with equal items that ``matched`` had to leave out, as they changed order.
+
+    An item that is unique among those left on both sides anchors a block, which grows over the
+    equal items left around it. No place is used twice.
+    """
+    left_a, left_b = dict(enumerate(a)), dict(enumerate(b))
+    for i, j in matched:
+        del left_a[i], left_b[j]
+    in_a = _unique_places([left_a.get(at) for at in range(len(a))], 0, len(a))
+    in_b = _unique_places([left_b.get(at) for at in range(len(b))], 0, len(b))
+    moved, growing = [], [(at, in_b[item]) for item, at in in_a.items() if item in in_b]
+    while growing:
+        i, j = growing.pop()
+        if i in left_a and j in left_b and a[i] == b[j]:
+            del left_a[i], left_b[j]
+            moved.append((i, j))
+            growing += [(i - 1, j - 1), (i + 1, j + 1)]
+    return sorted(moved)
+
+
 def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
     places: dict[Hashable, int | None] = {None: None}
     for at in range(start, end):

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runrate.llm.line_dedup import dedup_lines
-from runrate.llm.patience import align
+from runrate.llm.patience import align, align_moves
 from tests.builders import rows_of
 from tests.llm.corpus import documents, in_any_order, numbered
 
@@ -45,6 +45,25 @@ def test_without_repeats_an_alignment_is_a_longest_common_subsequence(a, b):
     assert len(align(a, b)) == longest[-1][-1]
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.sampled_from([None, *"abcdefgh"]), max_size=20)] * 2)
+def test_moves_match_every_unique_item_left_and_no_place_twice(a, b):
+    pairs = align(a, b) + align_moves(a, b, align(a, b))
+    assert all(a[i] == b[j] for i, j in pairs)
+    assert len({i for i, _ in pairs}) == len({j for _, j in pairs}) == len(pairs)
+    assert {x for x in a if x and a.count(x) == b.count(x) == 1} <= {a[i] for i, _ in pairs}
+
+
+def test_a_long_passage_goes_though_it_was_moved(spark):
+    cases = [
+        (1, "abcdefghhi", "abcdefghhi"),
+        (2, "ghhixabcdef", "x"),
+        (3, "hhiyabcdef", "hhiy"),
+        (4, "zfedcba", "z"),
+    ]
+    assert cleaned(spark, [case[:2] for case in cases]) == [case[::2] for case in cases]
+
+
 def test_aligned_blocks_go_from_the_later_document(spark):
     cases = [
         (1, "abc d1e", "abc d1e"),
