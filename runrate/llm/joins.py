@@ -15,6 +15,9 @@ HOT_KEYS = 2000
 ROWS_PER_SALT = 100
 MAX_SALTS = 1024
 
+# Up to this many large groups go to their members. Beyond it, the members are shuffled to them.
+MAX_BROADCAST_GROUPS = 500_000
+
 _OWN_MARK = ":"
 
 
@@ -74,7 +77,6 @@ def in_tiles(members: DataFrame, group: str, member: str, load: Column) -> DataF
     it fills, and a ``tile`` is a pair of parts ``low`` and ``high``. Each member is returned once
     for every tile of its ``part``. Where the two parts differ, only pairs across them are meant.
     """
-    # Once Spark knows that the large groups are few, it doesn't shuffle the members to meet them.
     large = materialize(
         members.groupBy(group)
         .agg(
@@ -83,11 +85,14 @@ def in_tiles(members: DataFrame, group: str, member: str, load: Column) -> DataF
         )
         .where(F.col("n_parts") > 1)
     )
+    if large.count() <= MAX_BROADCAST_GROUPS:
+        sized = lookup(members, F.broadcast(large), [group], "left")
+    else:
+        sized = salted_lookup(members, large, group, member, "left")
     n_parts = F.coalesce(F.col("n_parts").cast("long"), F.lit(1))
     low, high = F.least("part", "other"), F.greatest("part", "other")
     return (
-        salted_lookup(members, large, group, member, "left")
-        .withColumn("part", F.pmod(F.xxhash64(member, group), n_parts))
+        sized.withColumn("part", F.pmod(F.xxhash64(member, group), n_parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         .withColumn("tile", F.struct(low.alias("low"), high.alias("high")))
         .select(*members.columns, "part", "tile")

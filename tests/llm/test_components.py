@@ -47,7 +47,9 @@ def test_a_hot_key_is_spread_without_adaptive_execution(spark):
     assert max(per_task.values()) < 2 * 30_000 / 20
 
 
-def test_any_two_members_of_a_group_meet_in_exactly_one_small_tile(spark):
+@pytest.mark.parametrize("max_groups", [0, 10])
+def test_any_two_members_of_a_group_meet_in_exactly_one_small_tile(spark, monkeypatch, max_groups):
+    monkeypatch.setattr("runrate.llm.joins.MAX_BROADCAST_GROUPS", max_groups)
     members = spark.range(203).selectExpr("id", "int(id < 200) AS group")
     tiles = defaultdict(list)
     for row in in_tiles(members, "group", "id", F.lit(1 / 20)).collect():
