@@ -117,3 +117,11 @@ def test_a_very_long_document_may_have_a_partner_for_every_line(spark):
     texts = [*singles[::2], "\n".join(singles), *singles[1::2]]
     left = [*singles[::2], "\n".join(singles[1::2]), *[""] * 20_000]
     assert rows_of(dedup_lines(numbered(spark, texts)), "doc_id", "text") == list(enumerate(left))
+
+
+@pytest.mark.parametrize("n_repeated", [100, 900])
+def test_a_copy_of_a_long_document_with_a_repeated_tail_is_emptied(spark, n_repeated):
+    distinct = [f"this is line number {number}" for number in range(900)]
+    text = "\n".join(distinct + distinct[:n_repeated])
+    found = rows_of(dedup_lines(numbered(spark, [text, text])), "doc_id", "n_removed_lines", "text")
+    assert found == [(0, 0, text), (1, 900 + n_repeated, "")]
