@@ -125,3 +125,18 @@ def test_a_copy_of_a_long_document_with_a_repeated_tail_is_emptied(spark, n_repe
     text = "\n".join(distinct + distinct[:n_repeated])
     found = rows_of(dedup_lines(numbered(spark, [text, text])), "doc_id", "n_removed_lines", "text")
     assert found == [(0, 0, text), (1, 900 + n_repeated, "")]
+
+
+def test_a_passage_goes_though_its_earliest_holder_has_it_twice(spark):
+    cases = [(1, "xabcdyabcdz", "xabcdyabcdz"), (2, "eabcdf", "ef"), (3, "gabcdh", "gh")]
+    assert cleaned(spark, [case[:2] for case in cases]) == [case[::2] for case in cases]
+
+
+def test_a_passage_goes_each_time_that_a_later_document_has_it(spark):
+    cases = [
+        (1, "xabcdy", "xabcdy"),
+        (2, "eabcdfabcdg", "efg"),
+        (3, "hmnopimnopj", "hmnopimnopj"),
+        (4, "qmnoprmnops", "qrs"),
+    ]
+    assert cleaned(spark, [case[:2] for case in cases]) == [case[::2] for case in cases]
