@@ -58,7 +58,7 @@ def test_a_long_passage_goes_though_it_was_moved(spark):
     cases = [
         (1, "abcdefghhi", "abcdefghhi"),
         (2, "ghhixabcdef", "x"),
-        (3, "hhiyabcdef", "hhiy"),
+        (3, "hhiyabcdef", "y"),
         (4, "zfedcba", "z"),
     ]
     assert cleaned(spark, [case[:2] for case in cases]) == [case[::2] for case in cases]
@@ -73,7 +73,7 @@ def test_aligned_blocks_go_from_the_later_document(spark):
         (5, "k1k", "k1k"),
         (6, "1", ""),
         (7, "mnop", "mnop"),
-        (8, "pmno", "p"),
+        (8, "pmno", ""),
         (9, "qrrs", "qrrs"),
         (10, "tqrrsu", "tu"),
     ]
@@ -140,3 +140,12 @@ def test_a_passage_goes_each_time_that_a_later_document_has_it(spark):
         (4, "qmnoprmnops", "qrs"),
     ]
     assert cleaned(spark, [case[:2] for case in cases]) == [case[::2] for case in cases]
+
+
+@pytest.mark.parametrize("max_rare_count", [10, 10_000])
+@pytest.mark.parametrize("n_copies", [0, 150])
+def test_repeated_and_moved_lines_go_whether_rare_or_frequent(spark, max_rare_count, n_copies):
+    cases = [(1, "abcd1", "abcd1"), (2, "eafag", "efg"), (3, "dhabc", "h"), (4, "i1j1", "i1j1")]
+    cases += [(5 + number, "abcd1", "") for number in range(n_copies)]
+    found = cleaned(spark, [case[:2] for case in cases], max_rare_count=max_rare_count)
+    assert found == in_any_order(case[::2] for case in cases)
