@@ -58,6 +58,7 @@ def scan_licenses(
     templates: Mapping[str, str] = TEMPLATES,
     threshold: float = 0.85,
     block_separator: str = "\n",
+    wrapped: bool = False,
 ) -> DataFrame:
     """Add to each document (``doc_id``, ``text``) the licenses that it names.
 
@@ -68,10 +69,12 @@ def scan_licenses(
     - ``notices``: the ``block``, ``label`` and ``containment`` of each template met.
     - ``score``: the highest containment, where a phrase counts as 1.
 
+    ``wrapped`` also finds notices that span line breaks; see ``template_matches``.
+
     A text without findings, such as a null or empty one, has null places, no labels and a score of
     0. Templates that tie are all reported. Each row is judged by its own text, whatever its id.
     """
-    found = template_matches(docs, templates, threshold, block_separator)
+    found = template_matches(docs, templates, threshold, block_separator, wrapped)
     notice = F.struct("block", "label", "containment")
     notices = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     scanned = wrap(
@@ -96,16 +99,26 @@ def scan_licenses(
 
 
 def template_matches(
-    docs: DataFrame, templates: Mapping[str, str], threshold: float, block_separator: str = "\n"
+    docs: DataFrame,
+    templates: Mapping[str, str],
+    threshold: float,
+    block_separator: str = "\n",
+    wrapped: bool = False,
 ) -> DataFrame:
     """Every block and template with a ``containment`` of at least ``threshold``.
 
     Blocks are what the pattern ``block_separator`` leaves of a text, and are numbered from 0.
+
+    With ``wrapped``, each block takes in the following ones until they have enough words for the
+    longest template, or one has no words. A notice is thus met at any width, while words scattered
+    over a long text don't add up to one. Such blocks overlap, so several may report one notice.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     vocabulary = sorted({word for template in templates for word in _words(template)})
-    blocks = materialize(_template_words_by_block(docs, vocabulary, block_separator))
+    longest = max((len(_words(template)) for template in templates), default=0)
+    reach = math.ceil(longest / threshold) if wrapped else 0
+    blocks = materialize(_template_words_by_block(docs, vocabulary, block_separator, reach))
     counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: counts.get(word, 0))
     rank = {word: place for place, word in enumerate(rarest_first)}
@@ -133,14 +146,42 @@ def template_matches(
     )
 
 
-def _template_words_by_block(docs: DataFrame, vocabulary: list[str], separator: str) -> DataFrame:
+def _template_words_by_block(
+    docs: DataFrame, vocabulary: list[str], separator: str, reach: int
+) -> DataFrame:
     """Each block's distinct words that occur in any template. No other can add to an overlap."""
-    blocks = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(
-        *_DOCUMENT, F.posexplode(F.split("text", separator)).alias("block", "content")
+
+    def summary(words: Column) -> Column:
+        known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        return F.struct(F.size(words).alias("n_words"), known.alias("words"))
+
+    blocks = F.transform(
+        F.split("text", separator),
+        lambda content: once(matches(lower_ascii(content), LICENSE_WORD), summary),
     )
-    words = matches(lower_ascii(F.col("content")), LICENSE_WORD)
-    known = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
-    return blocks.select(*_DOCUMENT, "block", known.alias("words"))
+    words = once(blocks, lambda own: _continued(own, reach)) if reach else blocks["words"]
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(
+        *_DOCUMENT, F.posexplode(words).alias("block", "words")
+    )
+
+
+def _continued(blocks: Column, reach: int) -> Column:
+    """The ``words`` of each block and of those that hold its paragraph's next ``reach`` words."""
+
+    def state(words: Column, wanted: Column, last: Column) -> Column:
+        wanted = F.when(last["n_words"] > 0, wanted).otherwise(0)
+        return F.struct(words.alias("words"), wanted.alias("wanted"))
+
+    def take_in(so_far: Column, block: Column) -> Column:
+        words = F.array_union(so_far["words"], block["words"])
+        taken = state(words, so_far["wanted"] - block["n_words"], block)
+        return F.when(so_far["wanted"] > 0, taken).otherwise(so_far)
+
+    def continued(block: Column, at: Column) -> Column:
+        alone = state(block["words"], F.lit(reach), block)
+        return F.aggregate(F.slice(blocks, at + 2, reach), alone, take_in)["words"]
+
+    return F.transform(blocks, continued)
 
 
 def _prefix_index(

@@ -55,7 +55,7 @@ FROM sets
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, by exact phrases and by templates."""
-    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"), wrapped=True)
     return scanned.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
     )
