@@ -1,11 +1,12 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Every line is looked up by its hash, and is marked wherever it stands in a document other than its
-earliest holder. Runs of marked lines are the blocks that go. Any alignment of two documents could
-match only such lines, and would miss some of those that are repeated or moved, so none is needed.
+A rare line pairs each document that has it with the earliest that does. Every pair is aligned by
+patience diff on its line hashes, moved and repeated passages included, and the aligned blocks go
+from the later document.
 
-The rule is the same for a line that two documents have as for boilerplate and large groups of
-copies. The earliest holder of a line always keeps it.
+A line that very many documents have says nothing about which of them overlap, and pairing by it
+would make one document everyone's partner. It is marked without a diff, so boilerplate and large
+groups of copies go as well. The earliest holder of a line, rare or not, always keeps it.
 """
 
 import string
@@ -18,9 +19,14 @@ from pyspark.sql import functions as F
 from runrate.llm.batches import column_function
 from runrate.llm.expressions import WORD
 from runrate.llm.joins import salted_lookup, unwrap, wrap
-from runrate.operators.relational import lookup
+from runrate.llm.patience import common_blocks
+from runrate.operators.relational import lookup, union_all
 from runrate.sources.scratch import materialize
 
+_MATCH = pa.struct(
+    {"start": pa.int32(), "size": pa.int32(), "their_start": pa.int32(), "in_order": pa.bool_()}
+)
+_MATCHES_TYPE = "array<struct<start int, size int, their_start int, in_order boolean>>"
 _BLOCK = pa.struct({"first_line": pa.int32(), "n_lines": pa.int32()})
 _EDIT = pa.struct({"text": pa.string(), "blocks": pa.list_(_BLOCK)})
 _EDIT_TYPE = "struct<text string, blocks array<struct<first_line int, n_lines int>>>"
@@ -31,11 +37,13 @@ def dedup_lines(docs: DataFrame, max_rare_count: int = 100, min_block_chars: int
 
     Lines end at line feeds and must be exactly equal, but may be moved or repeated. A block goes if
     it has ``min_block_chars`` characters or is the whole document, so short lines that are equal by
-    chance stay. So do lines that repeat only within their document. A line that the corpus has more
-    than ``max_rare_count`` times may be dealt over several tasks, which never changes the result.
+    chance stay. So do lines that repeat only within their document. A line is rare if the corpus
+    has it at most ``max_rare_count`` times. That decides which pairs are aligned, not what goes.
 
     ``text`` is replaced by what is left. ``removed_blocks`` lists the ``first_line``, from 0, and
-    the ``n_lines`` of each deleted block, and ``n_removed_lines`` is their sum.
+    the ``n_lines`` of each deleted block, and ``n_removed_lines`` is their sum. ``aligned_blocks``
+    lists what the diffs matched, of any size: ``first_line`` and ``n_lines``, the ``source_id`` and
+    ``source_line`` in the earlier document, and ``in_order``, which is false if moved or repeated.
 
     Earlier means a smaller id. Null ids come last, and a hash of the text orders equal ids.
     Repeated rows are one document and get the same result. Null and blank texts stay as they are.
@@ -43,8 +51,19 @@ def dedup_lines(docs: DataFrame, max_rare_count: int = 100, min_block_chars: int
     spark = docs.sparkSession
     hashes = F.transform(F.split("text", "\n"), _line_hash)
     outlines = materialize(docs.select(_seniority().alias("doc"), hashes.alias("lines")).distinct())
-    borrowed = _borrowed_lines(outlines, max_rare_count)
-    marks = borrowed.groupBy("doc").agg(F.collect_set("at").alias("marked"))
+    borrowed = materialize(_borrowed_lines(outlines))
+
+    is_rare = F.col("n_rows") <= max_rare_count
+    aligned = _aligned_blocks(_candidate_pairs(borrowed.where(is_rare)), outlines)
+    frequent = borrowed.where(~is_rare).select("doc", F.array("at").alias("places"))
+    marks = (
+        union_all([aligned, frequent])
+        .groupBy("doc")
+        .agg(
+            F.flatten(F.collect_list("places")).alias("marked"),
+            F.sort_array(F.collect_list("block")).alias("aligned"),
+        )
+    )
 
     def delete(texts: pa.Array, marked: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), marked.to_pylist(), strict=True)
@@ -62,6 +81,7 @@ def dedup_lines(docs: DataFrame, max_rare_count: int = 100, min_block_chars: int
         text=F.coalesce("edit.text", "text"),
         removed_blocks=blocks,
         n_removed_lines=F.aggregate(blocks["n_lines"], F.lit(0), lambda a, b: a + b).cast("long"),
+        aligned_blocks=F.coalesce("aligned", F.array()),
     )
 
 
@@ -76,15 +96,55 @@ def _line_hash(line: Column) -> Column:
     return F.when(line.rlike(WORD), F.xxhash64(line))
 
 
-def _borrowed_lines(outlines: DataFrame, max_rare_count: int) -> DataFrame:
-    """Each line, by ``doc`` and place ``at``, that an earlier document has too."""
+def _borrowed_lines(outlines: DataFrame) -> DataFrame:
+    """Each line, by ``doc`` and place ``at``, that has its ``origin`` in an earlier document."""
     lines = outlines.select("doc", F.posexplode("lines").alias("at", "line")).dropna(subset="line")
-    place, n_rows = F.struct("doc", "at"), F.col("n_rows")
-    origins = lines.groupBy("line").agg(F.min("doc").alias("origin"), F.count("*").alias("n_rows"))
-    shared = materialize(origins.where(n_rows > 1))
-    # A rare line is given no count, so that the lookup doesn't salt it.
-    sized = shared.withColumn("n_rows", F.when(n_rows > max_rare_count, n_rows))
-    return salted_lookup(lines, sized, "line", place).where("doc != origin").select("doc", "at")
+    place = F.struct("doc", "at")
+    origins = lines.groupBy("line").agg(F.min(place).alias("origin"), F.count("*").alias("n_rows"))
+    shared = materialize(origins.where("n_rows > 1"))
+    return salted_lookup(lines, shared, "line", place).where("doc != origin.doc").drop("line")
+
+
+def _candidate_pairs(rare: DataFrame) -> DataFrame:
+    """Each ``doc`` with every ``partner`` that it has rare lines from, and the stretches to align.
+
+    They run from the first of these lines to the last. Whatever is shared outside them is frequent
+    or belongs to another pair, so a long document isn't gone through in full for each partner.
+    """
+
+    def stretch(at: str) -> Column:
+        return F.struct(F.min(at).alias("start"), (F.max(at) - F.min(at) + 1).alias("size"))
+
+    return rare.groupBy("doc", F.col("origin.doc").alias("partner")).agg(
+        stretch("at").alias("own"), stretch("origin.at").alias("their")
+    )
+
+
+def _aligned_blocks(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each ``block`` that the diff of a pair finds, with its ``places`` in ``doc``."""
+
+    def with_lines(rows: DataFrame, doc: str, side: str) -> DataFrame:
+        whole = lookup(rows, outlines.withColumnRenamed("doc", doc), [doc])
+        lines = F.slice("lines", F.col(side)["start"] + 1, F.col(side)["size"])
+        return whole.withColumn(f"{side}_lines", lines).drop("lines")
+
+    def diff(own: pa.Array, theirs: pa.Array) -> pa.Array:
+        sides = zip(own, theirs, strict=True)
+        return pa.array([common_blocks(a.as_py(), b.as_py()) for a, b in sides], pa.list_(_MATCH))
+
+    both = with_lines(with_lines(pairs, "partner", "their"), "doc", "own")
+    matches = column_function(pairs.sparkSession, diff, _MATCHES_TYPE)("own_lines", "their_lines")
+    first = F.col("own.start") + F.col("start")
+    block = F.struct(
+        first.alias("first_line"),
+        F.col("size").alias("n_lines"),
+        F.col("partner.doc_id").alias("source_id"),
+        (F.col("their.start") + F.col("their_start")).alias("source_line"),
+        "in_order",
+    )
+    places = F.sequence(first, first + F.col("size") - 1)
+    matched = both.select("doc", "partner", "own", "their", F.inline(matches))
+    return matched.select("doc", block.alias("block"), places.alias("places"))
 
 
 def _delete_blocks(text: str, marked: list[int], min_block_chars: int) -> dict:

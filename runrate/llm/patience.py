@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections.abc import Hashable, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -54,6 +55,47 @@ def align_moves(
     return sorted(moved)
 
 
+def align_repeats(
+    a: Sequence[Hashable], b: Sequence[Hashable], matched: Sequence[tuple[int, int]]
+) -> list[tuple[int, int]]:
+    """Pairs for the places of ``a`` that ``matched`` leaves out, though ``b`` has their items.
+
+    These items repeat on one side, so they anchored nothing. Each goes on with the block before it,
+    or else begins one at its first place in ``b``. A place of ``b`` may be used again.
+    """
+    first_in_b = {item: at for at, item in reversed(list(enumerate(b))) if item is not None}
+    partners, repeats = dict(matched), []
+    for i, item in enumerate(a):
+        if i not in partners:
+            onward = partners.get(i - 1, len(b)) + 1
+            j = onward if onward < len(b) and b[onward] == item else first_in_b.get(item)
+            if j is not None:
+                partners[i] = j
+                repeats.append((i, j))
+    return repeats
+
+
+def common_blocks(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int, int, bool]]:
+    """Blocks that cover each item of ``a`` that ``b`` has too. None begins or ends with ``None``.
+
+    A block is its start in ``a``, its size, its start in ``b``, and whether it belongs to the
+    alignment in order, as opposed to being moved or repeated.
+    """
+    in_order = align(a, b)
+    others = []
+    if len(in_order) < len(a):
+        others = align_moves(a, b, in_order)
+        others += align_repeats(a, b, in_order + others)
+    blocks = []
+    for pairs, is_in_order in ((in_order, True), (sorted(others), False)):
+        shifted = ((i, (i - rank, j - i)) for rank, (i, j) in enumerate(pairs))
+        for (_, shift), run in groupby(shifted, itemgetter(1)):
+            if places := [i for i, _ in run if a[i] is not None]:
+                start = places[0]
+                blocks.append((start, places[-1] - start + 1, start + shift, is_in_order))
+    return sorted(blocks)
+
+
 def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
     places: dict[Hashable, int | None] = {None: None}
     for at in range(start, end):

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from runrate.llm.line_dedup import dedup_lines
-from runrate.llm.patience import align, align_moves
+from runrate.llm.patience import align, align_moves, common_blocks
 from tests.builders import rows_of
 from tests.llm.corpus import documents, in_any_order, numbered
 
@@ -54,6 +54,25 @@ def test_moves_match_every_unique_item_left_and_no_place_twice(a, b):
     assert {x for x in a if x and a.count(x) == b.count(x) == 1} <= {a[i] for i, _ in pairs}
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.sampled_from([None, *"abcdefgh"]), max_size=20)] * 2)
+def test_blocks_are_equal_on_both_sides_and_cover_each_common_item_once(a, b):
+    blocks = common_blocks(a, b)
+    assert all(a[i : i + size] == b[j : j + size] for i, size, j, _ in blocks)
+    covered = [at for i, size, _, _ in blocks for at in range(i, i + size) if a[at]]
+    assert covered == [at for at, item in enumerate(a) if item and item in b]
+
+
+def test_the_diff_tells_the_source_of_each_block_and_whether_it_kept_its_order(spark):
+    texts = ["xabc dey", "deqabcr", "sqtabuabv"]
+    found = dedup_lines(numbered(spark, map(lines, texts)))
+    assert rows_of(found, "doc_id", "text", "aligned_blocks") == [
+        (0, lines("xabc dey"), []),
+        (1, lines("qr"), [(0, 2, 0, 5, False), (3, 3, 0, 1, True)]),
+        (2, lines("stuv"), [(1, 1, 1, 2, True), (3, 2, 0, 1, True), (6, 2, 0, 1, False)]),
+    ]
+
+
 def test_a_long_passage_goes_though_it_was_moved(spark):
     cases = [
         (1, "abcdefghhi", "abcdefghhi"),
