@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from runrate.functions import ColumnOrName
 
+# The most rows that ``split_by_keys`` broadcasts, each of two integers.
+KEY_MASKS = 2**21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null there."""
@@ -47,6 +50,27 @@ def filter_by_hash(
     return rows.alias("searched").where(is_listed if keep else ~is_listed)
 
 
+def split_by_keys(
+    rows: DataFrame, keys: Sequence[str], wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those whose key may be ``wanted`` and the rest.
+
+    Each wanted key sets four bits in one of ``KEY_MASKS`` masks, which are broadcast as a Bloom
+    filter. No wanted row is missed. Other rows pass too, more of them beyond some ten million keys,
+    so callers join or group the first part by its real keys. Null keys match each other.
+    """
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    slot = F.pmod(digest, F.lit(KEY_MASKS))
+    places = (F.shiftright(digest, at).bitwiseAND(63).cast("int") for at in range(40, 64, 6))
+    flags = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), flags)
+
+    masks = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_mask"))
+    probed = rows.join(F.broadcast(masks), slot == F.col("_slot"), "left")
+    passes = F.coalesce("_mask", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(passes).drop(*masks.columns), probed.where(~passes).drop(*masks.columns)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

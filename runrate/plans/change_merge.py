@@ -17,7 +17,7 @@ from runrate.functions.dates import month_number, month_start, utc_date
 from runrate.models.monthly import FACT_TABLE, monthly_fact
 from runrate.models.staging import stage
 from runrate.operators.locators import near, with_locators, without_locators
-from runrate.operators.relational import best_row, filter_by_hash, hashes_of, lookup, union_all
+from runrate.operators.relational import best_row, lookup, split_by_keys, union_all
 from runrate.schemas import ACCOUNT, RAW_COLUMNS, SUBSCRIPTION
 from runrate.sources.scratch import materialize
 from runrate.sources.tables import literal_table
@@ -96,8 +96,9 @@ class SubscriptionStore:
 
     def _applied_to_ids_of(self, changes: DataFrame) -> DataFrame:
         nearby = self._table.read_with_superseded().where(near(changes, *SUBSCRIPTION))
-        applied = nearby.where("last_change_id IS NOT NULL")
-        return filter_by_hash(applied, SUBSCRIPTION, hashes_of(changes, SUBSCRIPTION)).selectExpr(
+        changed = nearby.where("last_change_id IS NOT NULL")
+        applied, _ = split_by_keys(changed, SUBSCRIPTION, changes)
+        return applied.selectExpr(
             *SUBSCRIPTION, "last_changed_at AS changed_at", "last_change_id AS change_id"
         )
 

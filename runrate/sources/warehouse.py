@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runrate.operators.locators import located_columns, near, sorted_by_locators, with_locators
-from runrate.operators.relational import filter_by_hash, hashes_of, lookup, union_all
+from runrate.operators.relational import filter_by_hash, hashes_of, lookup, split_by_keys, union_all
 from runrate.sources import filesystem
 from runrate.sources.scratch import scratch_folder
 from runrate.sources.tables import literal_table
@@ -37,10 +37,11 @@ log = logging.getLogger(__name__)
 # After this many appends or patches, a table checks whether to fold them into one write.
 COMPACTION_INTERVAL = 16
 
-# Patches are folded in beyond either limit. Their keys can thus be broadcast, and reading a table
-# never shuffles it.
+# Patches are folded in beyond either limit. The bytes are allowed once for every ``BASE_UNIT_BYTES``
+# of the base, or else the cost of rewriting would grow with the square of a table's size.
 MAX_PATCHES = 64
 MAX_PATCH_BYTES = 64 * 2**20
+BASE_UNIT_BYTES = 64 * 2**20
 
 # Tables with locators are written in small pages, since a page is the least that a scan can skip.
 _LOCATED_PAGE_ROWS = 500
@@ -190,7 +191,8 @@ class Table:
     def _needs_compaction(self, current: list[_Write]) -> bool:
         """Whether the patches are beyond their limits, or the small writes outweigh the base."""
         n_patches = sum(write.kind == _PATCH for write in current)
-        if n_patches > MAX_PATCHES or self._patch_bytes(current) > MAX_PATCH_BYTES:
+        n_units = max(1, self._size_of(current[0].folder) / BASE_UNIT_BYTES) if n_patches else 1
+        if n_patches > MAX_PATCHES or self._patch_bytes(current) > MAX_PATCH_BYTES * n_units:
             return True
         if len(current) % COMPACTION_INTERVAL:
             return False
@@ -236,11 +238,14 @@ class Table:
             F.max(F.when(number <= boundary, number)).alias("_then"), F.max(number).alias("_now")
         )
         if self._patch_bytes([*then, *later]) <= MAX_PATCH_BYTES:
-            newest = F.broadcast(newest)
+            dated = lookup(entries, F.broadcast(newest), key, "left")
+        else:
+            # The keys may be too many to broadcast, so the rows that they may name are shuffled.
+            doubtful, untouched = split_by_keys(entries, key, patches)
+            dated = union_all([lookup(doubtful, newest, key, "left"), untouched])
         stood, stands = (number == F.coalesce(patch, F.lit(0)) for patch in ("_then", "_now"))
         return (
-            lookup(entries, newest, key, "left")
-            .where(stood | stands)
+            dated.where(stood | stands)
             .withColumn("delta", stands.cast("int") - stood.cast("int"))
             .drop("_write_no", "_then", "_now")
         )

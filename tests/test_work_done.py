@@ -5,13 +5,17 @@ from functools import partial
 
 import pytest
 
+from runrate import plain_sql
 from runrate.catalog import JOBS
 from runrate.models.staging import read_raw
 from runrate.operators.actions import concurrently
 from runrate.operators.locators import MAX_RANGES, near, with_locators
+from runrate.operators.relational import split_by_keys
 from runrate.plans import change_merge
+from runrate.sources import filesystem
 from runrate.sources.warehouse import Warehouse
-from tests.builders import change, subscription, table, values_of, write_tables
+from tests.builders import change, settings, subscription, table, values_of, write_tables
+from tests.comparison import assert_matches_sql
 
 HISTORY = 40_000
 CHANGE_STREAMS = [name for name in JOBS if name.startswith("stream_") and "csv" not in name]
@@ -27,9 +31,17 @@ def logged(number: int) -> dict:
     return change(number, "update" if number % 2 else "insert", number / 5, sale(number))
 
 
+def repriced(number: int, hour: float, change_id: int) -> dict:
+    return change(change_id, "update", hour, {**sale(number), "subscription_arr_usd": 10.0 + hour})
+
+
+def run_and_check(spark, name: str, data_dir: str, root: str) -> None:
+    assert_matches_sql(JOBS[name](spark, data_dir, root), plain_sql.statements()[name], data_dir)
+
+
 @pytest.fixture
-def rows_moved(spark, tmp_path_factory):
-    """Count, in an event log of its own, the rows that an action reads from files and writes."""
+def task_metrics(spark, tmp_path_factory):
+    """Gather, in an event log of its own, the metrics of an action's tasks."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
 
     def measure(action):
@@ -48,7 +60,17 @@ def rows_moved(spark, tmp_path_factory):
             context.removeSparkListener(listener)
             listener.stop()
         events = map(json.loads, (folder / "log").read_text().splitlines())
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return measure
+
+
+@pytest.fixture
+def rows_moved(task_metrics):
+    """Count the rows that an action reads from files and writes."""
+
+    def measure(action):
+        tasks = task_metrics(action)
         return (
             sum(task["Input Metrics"]["Records Read"] for task in tasks),
             sum(task["Output Metrics"]["Records Written"] for task in tasks),
@@ -57,6 +79,23 @@ def rows_moved(spark, tmp_path_factory):
     return measure
 
 
+@pytest.fixture
+def cost_at_size(spark, task_metrics, monkeypatch):
+    """Count the rows that an action shuffles and writes, with kilobytes treated as gigabytes."""
+    size_in_bytes = filesystem.size_in_bytes
+    monkeypatch.setattr(filesystem, "size_in_bytes", lambda *args: size_in_bytes(*args) * 2**20)
+
+    def measure(action):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            tasks = task_metrics(action)
+        return (
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        )
+
+    return measure
+
+
 @pytest.fixture(scope="module")
 def caught_up(spark, tmp_path_factory):
     """A data folder with one new change, and a warehouse whose streams have seen all before it."""
@@ -102,3 +141,27 @@ def test_locators_miss_no_wanted_row(spark, warehouse, count):
     found = values_of(stored.where(near(spark.range(count), "id")), "id")
     assert found[:count] == list(range(count))
     assert len(found) <= 12 * count
+
+
+@pytest.mark.parametrize(("n_masks", "most_passing"), [(1, 5000), (2**21, 1010)])
+def test_a_split_by_keys_misses_no_wanted_row(spark, monkeypatch, n_masks, most_passing):
+    monkeypatch.setattr("runrate.operators.relational.KEY_MASKS", n_masks)
+    rows = spark.range(5000).selectExpr("id", "nullif(id DIV 2, 0) AS key")
+    wanted = spark.range(500).selectExpr("int(nullif(id, 0)) AS key")
+    passing, others = (values_of(part, "id") for part in split_by_keys(rows, ["key"], wanted))
+    assert passing[:1000] == list(range(1000))
+    assert len(passing) <= most_passing
+    assert sorted(passing + others) == list(range(5000))
+
+
+def test_large_batches_neither_shuffle_nor_rewrite_a_larger_table(
+    spark, warehouse, tmp_path, cost_at_size
+):
+    changes = [repriced(n % 150, 4 * n, n) for n in range(300)]
+    data_dir = write_tables(
+        tmp_path, raw_subscriptions=map(sale, range(HISTORY)), subscription_changes=changes
+    )
+    job = partial(run_and_check, spark, "subscription_upsert", data_dir, warehouse.root)
+    shuffled, written = cost_at_size(job)
+    assert 0 < shuffled < HISTORY / 8
+    assert HISTORY < written <= HISTORY + len(changes)
