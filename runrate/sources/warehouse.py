@@ -241,8 +241,11 @@ class Table:
             dated = lookup(entries, F.broadcast(newest), key, "left")
         else:
             # The keys may be too many to broadcast, so the rows that they may name are shuffled.
-            doubtful, untouched = split_by_keys(entries, key, patches)
-            dated = union_all([lookup(doubtful, newest, key, "left"), untouched])
+            # Nothing can have replaced those of the last patch.
+            is_last = number == (later or then)[-1].number
+            last = entries.where(is_last).withColumns({"_then": F.lit(boundary), "_now": number})
+            doubtful, untouched = split_by_keys(entries.where(~is_last), key, patches)
+            dated = union_all([lookup(doubtful, newest, key, "left"), untouched, last])
         stood, stands = (number == F.coalesce(patch, F.lit(0)) for patch in ("_then", "_now"))
         return (
             dated.where(stood | stands)

@@ -165,3 +165,20 @@ def test_large_batches_neither_shuffle_nor_rewrite_a_larger_table(
     shuffled, written = cost_at_size(job)
     assert 0 < shuffled < HISTORY / 8
     assert HISTORY < written <= HISTORY + len(changes)
+
+
+def test_a_large_refresh_does_not_shuffle_the_months_that_it_has_rebuilt(
+    spark, warehouse, tmp_path, cost_at_size
+):
+    def decade(account):
+        return subscription(account, "2016-01-01", "2026-01-31", 1 + account, id=f"id{account}")
+
+    deals = [change(n, "insert", n, decade(2000 + n)) for n in range(200)]
+    changes = [*deals, change(200, "delete", 0, decade(7))]
+    data_dir = write_tables(
+        tmp_path, raw_subscriptions=map(decade, range(2000)), subscription_changes=changes
+    )
+    job = partial(run_and_check, spark, "incremental_fact_refresh", data_dir, warehouse.root)
+    shuffled, written = cost_at_size(job)
+    assert 0 < shuffled < 120 * len(deals)
+    assert 120 * 2200 < written < 120 * 2300
