@@ -30,19 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def hashes_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``hash`` of each distinct value of ``columns``, for ``filter_by_hash``."""
-    return rows.select(*columns).distinct().select(F.xxhash64(*columns).alias("hash"))
-
-
 def filter_by_hash(
     rows: DataFrame, columns: Sequence[str], hashes: DataFrame, keep: bool = True
 ) -> DataFrame:
     """Keep, or else drop, the rows whose ``xxhash64`` of ``columns`` is in ``hashes.hash``.
 
     Searching by hash shuffles eight bytes in place of a long key. A few rows with other values may
-    match too, so callers group the matches by their real values. ``hashes`` should be stored or
-    come from ``hashes_of``; if they were just grouped, Spark could not split a hot hash.
+    match too, so callers group the matches by their real values. ``hashes`` should be stored; if
+    they were just grouped, Spark could not split a hot hash.
     """
     own_hash = F.xxhash64(*(F.col(f"searched.{column}").outer() for column in columns))
     # Spark moves a subquery below projections and generators before it makes a join of it.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runrate.operators.locators import located_columns, near, sorted_by_locators, with_locators
-from runrate.operators.relational import filter_by_hash, hashes_of, lookup, split_by_keys, union_all
+from runrate.operators.relational import lookup, split_by_keys, union_all
 from runrate.sources import filesystem
 from runrate.sources.scratch import scratch_folder
 from runrate.sources.tables import literal_table
@@ -37,8 +37,8 @@ log = logging.getLogger(__name__)
 # After this many appends or patches, a table checks whether to fold them into one write.
 COMPACTION_INTERVAL = 16
 
-# Patches are folded in beyond either limit. The bytes are allowed once for every ``BASE_UNIT_BYTES``
-# of the base, or else the cost of rewriting would grow with the square of a table's size.
+# Patches are folded in beyond either limit. The bytes are allowed for every ``BASE_UNIT_BYTES`` of
+# the base, or else the cost of rewriting would grow with the square of a table's size.
 MAX_PATCHES = 64
 MAX_PATCH_BYTES = 64 * 2**20
 BASE_UNIT_BYTES = 64 * 2**20
@@ -126,8 +126,8 @@ class Table:
         """The rows of a patched table as they were after ``label`` and as they are now, together.
 
         ``delta`` is -1 for a row that has gone since, 1 for one that has come and 0 for the rest.
-        With ``changed_only``, the rest are never shuffled after a small patch, and hardly read if
-        the key has a locator.
+        With ``changed_only``, the rest are hardly shuffled. After a small patch they are hardly
+        read either, if the key has a locator.
         """
         writes = self._writes()
         # The label's last write is its compaction, if it had one. Earlier files may have expired.
@@ -229,9 +229,9 @@ class Table:
         if narrow and (located := set(key) & set(located_columns(entries))):
             nearby = near(self._scan(later), *located)
             entries, patches = entries.where(nearby), patches.where(nearby)
+        named = self._scan(later) if narrow else patches
         if narrow and then[-1].kind == _PATCH:
-            named = hashes_of(self._scan(later), key)
-            entries, patches = (filter_by_hash(rows, key, named) for rows in (entries, patches))
+            patches, _ = split_by_keys(patches, key, named)
 
         number, boundary = F.col("_write_no"), then[-1].number
         newest = patches.groupBy(*key).agg(
@@ -244,8 +244,9 @@ class Table:
             # Nothing can have replaced those of the last patch.
             is_last = number == (later or then)[-1].number
             last = entries.where(is_last).withColumns({"_then": F.lit(boundary), "_now": number})
-            doubtful, untouched = split_by_keys(entries.where(~is_last), key, patches)
-            dated = union_all([lookup(doubtful, newest, key, "left"), untouched, last])
+            doubtful, untouched = split_by_keys(entries.where(~is_last), key, named)
+            settled = [last] if narrow else [last, untouched]
+            dated = union_all([lookup(doubtful, newest, key, "left"), *settled])
         stood, stands = (number == F.coalesce(patch, F.lit(0)) for patch in ("_then", "_now"))
         return (
             dated.where(stood | stands)

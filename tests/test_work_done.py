@@ -182,3 +182,17 @@ def test_a_large_refresh_does_not_shuffle_the_months_that_it_has_rebuilt(
     shuffled, written = cost_at_size(job)
     assert 0 < shuffled < 120 * len(deals)
     assert 120 * 2200 < written < 120 * 2300
+
+
+def test_later_large_micro_batches_shuffle_only_the_subscriptions_that_they_change(
+    spark, warehouse, tmp_path, cost_at_size
+):
+    data_dir = write_tables(tmp_path, raw_subscriptions=map(sale, range(HISTORY)))
+    job = partial(run_and_check, spark, "stream_portfolio_arr", data_dir, warehouse.root)
+    for batch in range(2):
+        changes = [repriced(50 * batch + n, batch, 100 * batch + n) for n in range(100)]
+        deletion = change(1000 + batch, "delete", 5, sale(batch))
+        write_tables(tmp_path, subscription_changes=[*changes, deletion])
+        shuffled, written = cost_at_size(job)
+        assert 0 < shuffled < HISTORY / 8
+    assert 0 < written < HISTORY / 20
