remediated_fact_rebuild: reuse what earlier steps of the run found

Symptom: The job scanned the export 13 times, because each audit, the release, the second build and the final comparison started from it afresh.
Evidence: On 1.61M raw rows it read 58.1M rows. It applied the fixes twice, shuffled 96 MB for a staging patch that the next build replaced unread, and took four scans to compare the months.
Fix: Each step hands its results on. Rule-breaking rows are fetched once for both audits and the fixes, the release writes the staged table that the second build goes on from, and the comparison sums every row once and takes the former calendar from the first build.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 943 s, shuffle 3.89 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 8.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4468 -> 4108 s, shuffle 29.71 -> 22.11 GB, spill 0.00 -> 0.00 GB, read 75.80 -> 49.05 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1233 -> 1012 s, shuffle 3.81 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 12.41 -> 8.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,16 +1,16 @@
 """Building again once quarantined rows have been fixed, and what that does to the fact."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month
 from runrate.functions.money import rounded
-from runrate.models.calendar import live_spans
-from runrate.models.staging import stage
+from runrate.models.calendar import horizon_of, live_spans
 from runrate.operators.intervals import each_period, to_steps
 from runrate.operators.relational import union_all
 from runrate.plans.full_build import build
-from runrate.quality.remediation import FIXES_TABLE, remediate
+from runrate.quality.quarantine import rule_breakers
+from runrate.quality.remediation import FIXES_TABLE, remediate, staged_parts
 from runrate.schemas import ACCOUNT
 from runrate.sources.warehouse import Warehouse
 
@@ -21,34 +21,50 @@ def rebuild_with_fixes(warehouse: Warehouse, raw: DataFrame, fixes: DataFrame) -
     A warehouse that already has fixes skips the first build, so a rerun never puts the uncorrected
     tables back.
     """
+    broken, horizon = rule_breakers(raw), None
     if not warehouse.table(FIXES_TABLE).exists():
-        build(warehouse, raw)
-    remediate(warehouse, raw, fixes)
-    return corrected_months(stage(raw), build(warehouse, raw).staged)
+        months = build(warehouse, raw, broken=broken).months
+        horizon = F.lit(months.stop) if months else None
+    outcomes = remediate(warehouse, raw, fixes, broken=broken, restage=True)
+    build(warehouse, raw, broken=broken, outcomes=outcomes)
+    return corrected_months(*staged_parts(outcomes, raw), horizon)
 
 
-def corrected_months(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The account months whose ARR differs between two staged tables, each on its own calendar.
+def corrected_months(
+    before: DataFrame, released: DataFrame, horizon: Column | None = None
+) -> DataFrame:
+    """The account months whose ARR differs once ``released`` rows join those staged ``before``.
 
-    Both go through one running total, so only the months that differ are ever spelt out.
+    Every row goes once through one running total for both amounts, and only the steps that can
+    differ are spelt out. Released rows may extend the calendar; from the former ``horizon`` on,
+    which is by default that of ``before``, no account had any ARR.
     """
+    horizon = horizon_of(before) if horizon is None else horizon
     is_before, arr = F.col("is_before"), F.col("arr_usd")
-    spans = union_all(
-        live_spans(staged).withColumn("is_before", F.lit(side))
-        for staged, side in ((before, True), (after, False))
+    after = union_all(
+        staged.withColumn("is_before", F.lit(side))
+        for staged, side in ((before, True), (released, False))
     )
+    spans = live_spans(after, F.greatest(horizon, horizon_of(released)))
     steps = to_steps(
         spans.where("account_id IS NOT NULL"),
         ACCOUNT,
         arr_before=rounded(F.when(is_before, arr)),
-        arr_after=rounded(F.when(~is_before, arr)),
+        arr_after=rounded(arr),
         live_before=is_before,
     )
     since, account = F.col("since"), Window.partitionBy(*ACCOUNT)
-    live_since = F.when(F.col("live_before") > 0, since)
+    live_since = F.when((F.col("live_before") > 0) & (since < horizon), since)
     was_in_series = since.between(F.min(live_since).over(account), F.max(live_since).over(account))
+    differs = F.expr("arr_before != arr_after")
+    judged = steps.withColumn("was_in_series", was_in_series)
+
+    was_in_calendar = F.col("period") < horizon
+    months = each_period(judged.where(differs | (F.col("until") > horizon))).withColumn(
+        "arr_before", F.when(was_in_calendar, F.col("arr_before")).otherwise(0)
+    )
     in_series = F.when(F.col("arr_before") == 0, "zero_lifted").otherwise("raised")
-    judged = steps.withColumn("effect", F.when(was_in_series, in_series).otherwise("month_added"))
-    return each_period(judged.where("arr_before != arr_after")).select(
-        "account_id", date_month(), "arr_before", "arr_after", "effect"
+    effect = F.when(was_in_calendar & F.col("was_in_series"), in_series).otherwise("month_added")
+    return months.where(differs).select(
+        "account_id", date_month(), "arr_before", "arr_after", effect.alias("effect")
     )

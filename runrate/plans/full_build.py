@@ -40,12 +40,13 @@ class BuildOptions:
 
 @dataclass(frozen=True)
 class Build:
-    """The stored tables of a finished build, and one result per check."""
+    """The stored tables of a finished build, one result per check, and its calendar's months."""
 
     staged: DataFrame
     quarantine: DataFrame
     fact: DataFrame
     check_results: DataFrame
+    months: range
 
 
 def build_from_csv(
@@ -61,17 +62,33 @@ def build_from_csv(
     return build(warehouse, raw, options)
 
 
-def build(warehouse: Warehouse, raw: DataFrame, options: BuildOptions = BuildOptions()) -> Build:
+def build(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    options: BuildOptions = BuildOptions(),
+    *,
+    broken: DataFrame | None = None,
+    outcomes: DataFrame | None = None,
+) -> Build:
     """Replace the staged subscriptions, the quarantine, the audit tables and the fact.
 
     Every table is derived from ``raw`` and the fixes that the warehouse has been given, so a build
     that was stopped is simply run again. The checks run on the tables as they are stored.
+
+    A job can hand in what it already has: the export's ``rule_breakers`` as ``broken``, and the
+    ``outcomes`` with which ``remediate`` has just restaged it.
     """
     spark, raw = warehouse.spark, raw.select(*RAW_COLUMNS)
-    outcomes = settle(warehouse, raw)
+    broken = raw if broken is None else broken
+    if outcomes is None:
+        outcomes = settle(warehouse, broken)
+        staged = warehouse.table(STAGED_TABLE).replace(staged_after(outcomes, raw))
+    else:
+        staged = warehouse.table(STAGED_TABLE).read()
+    months = calendar_months(staged, options.include_end_month, options.stop_before)
 
     def publish_quarantine() -> DataFrame:
-        results = audit_source(warehouse, raw, options.rules)
+        results = audit_source(warehouse, broken, options.rules)
         held = quarantine_after(outcomes, combine_audits(warehouse, options.rules), options.rules)
         warehouse.table(QUARANTINE_TABLE).replace(held)
         return results
@@ -82,12 +99,6 @@ def build(warehouse: Warehouse, raw: DataFrame, options: BuildOptions = BuildOpt
     def publish_fact() -> DataFrame:
         return _build_models(warehouse, staged, months)
 
-    valid = staged_after(outcomes, raw)
-    staged, months = concurrently(
-        spark,
-        lambda: warehouse.table(STAGED_TABLE).replace(valid),
-        lambda: calendar_months(valid, options.include_end_month, options.stop_before),
-    )
     if options.stop_on_error:
         results = concurrently(spark, publish_quarantine, check_staging)
         enforce(union_all(results))
@@ -99,6 +110,7 @@ def build(warehouse: Warehouse, raw: DataFrame, options: BuildOptions = BuildOpt
         quarantine=warehouse.table(QUARANTINE_TABLE).read(),
         fact=warehouse.table(FACT_TABLE).read(),
         check_results=union_all(results).drop("rows_checked"),
+        months=months,
     )
 
 

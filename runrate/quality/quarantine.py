@@ -5,21 +5,29 @@ Source rules only warn. A new rule is one more ``source_rule`` in the list that
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runrate.functions.dates import date_month
 from runrate.functions.money import unrounded
-from runrate.functions.validity import CLOSED_LATE, INVERTED_DATES, NEGATIVE_ARR, is_paid
+from runrate.functions.validity import (
+    CLOSED_LATE,
+    INVERTED_DATES,
+    NEGATIVE_ARR,
+    breaks_rule,
+    is_paid,
+)
 from runrate.models.calendar import month_spans
 from runrate.models.staging import with_staged_names
 from runrate.operators.actions import concurrently, in_few_files
 from runrate.operators.intervals import period_totals, to_steps
 from runrate.operators.relational import union_all
 from runrate.quality.checks import WARN, Check, RowCheck, failing_rows
-from runrate.schemas import ACCOUNT, STAGED_SCHEMA
+from runrate.schemas import ACCOUNT, RAW_COLUMNS, STAGED_FROM_RAW, STAGED_SCHEMA
+from runrate.sources.scratch import materialize
 from runrate.sources.tables import literal_table
 from runrate.sources.warehouse import Table, Warehouse
 
@@ -48,6 +56,19 @@ def quarantined(rows: DataFrame, rules: Sequence[Check] = SOURCE_RULES) -> DataF
     return failing_rows(rows, rules).withColumnRenamed("check_name", "quarantine_reason")
 
 
+def rule_breakers(raw: DataFrame, rules: Sequence[Check] = SOURCE_RULES) -> DataFrame:
+    """The raw rows that audits of ``rules`` and fixes have to see, fetched in one scan.
+
+    That is every row if one of the rules can't judge a row by itself.
+    """
+    raw = raw.select(*RAW_COLUMNS)
+    offences = [rule.offends() for rule in rules]
+    if any(offence is None for offence in offences):
+        return raw
+    broken = with_staged_names(raw).where(reduce(or_, offences, breaks_rule()))
+    return materialize(in_few_files(broken.withColumnsRenamed(STAGED_FROM_RAW)))
+
+
 def audit_table(warehouse: Warehouse, name: str) -> Table:
     """Where the failing rows of a rule, or of a model's checks, are stored."""
     return warehouse.table(f"audit/{name}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runrate.functions.validity import INVERTED_DATES, NEGATIVE_ARR, breaks_rule, is_clean
 from runrate.models.staging import STAGED_TABLE, keep_clean, stage, with_staged_names
 from runrate.operators.actions import concurrently, in_few_files
-from runrate.operators.relational import best_row, lookup
+from runrate.operators.relational import best_row, lookup, union_all
 from runrate.quality.checks import Check
 from runrate.quality.quarantine import (
     QUARANTINE_TABLE,
@@ -59,14 +59,25 @@ def apply_fixes(raw: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def remediate(warehouse: Warehouse, raw: DataFrame, fixes: DataFrame) -> DataFrame:
+def remediate(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    fixes: DataFrame,
+    *,
+    broken: DataFrame | None = None,
+    restage: bool = False,
+) -> DataFrame:
     """Store fixes and outcomes, stage the released rows and keep the unresolved in quarantine.
 
     Everything written is derived from the export and the fixes alone, never from what a table held
     before, so running again cannot release a row twice.
+
+    ``broken`` are the export's ``rule_breakers``, if they are at hand. ``restage`` writes the whole
+    staged table instead of patching it, for a build that goes on from there.
     """
     warehouse.table(FIXES_TABLE).replace(fixes)
-    outcomes, published = settle(warehouse, raw), warehouse.table(QUARANTINE_TABLE)
+    outcomes = settle(warehouse, raw if broken is None else broken)
+    published = warehouse.table(QUARANTINE_TABLE)
 
     def publish() -> None:
         if published.exists():
@@ -74,7 +85,7 @@ def remediate(warehouse: Warehouse, raw: DataFrame, fixes: DataFrame) -> DataFra
         else:
             published.replace(_unresolved(outcomes, SOURCE_RULES))
 
-    concurrently(warehouse.spark, publish, lambda: _release(warehouse, raw, outcomes))
+    concurrently(warehouse.spark, publish, lambda: _release(warehouse, raw, outcomes, restage))
     return outcomes
 
 
@@ -88,7 +99,12 @@ def settle(warehouse: Warehouse, raw: DataFrame) -> DataFrame | None:
 
 def staged_after(outcomes: DataFrame | None, raw: DataFrame) -> DataFrame:
     """The valid rows of an export, and those that its ``outcomes`` release."""
-    return stage(raw) if outcomes is None else stage(raw).unionByName(_released(outcomes))
+    return stage(raw) if outcomes is None else union_all(staged_parts(outcomes, raw))
+
+
+def staged_parts(outcomes: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``staged_after`` in two parts: the rows that were valid as delivered, and the released."""
+    return stage(raw), _released(outcomes)
 
 
 def quarantine_after(
@@ -127,10 +143,10 @@ def _replace_reasons(published: Table, held: DataFrame, rules: Sequence[Check])
     published.patch(held, reasons.columns, vacate=reasons)
 
 
-def _release(warehouse: Warehouse, raw: DataFrame, outcomes: DataFrame) -> None:
-    """Add the released rows to the staged table, rewriting only the ids that were quarantined."""
+def _release(warehouse: Warehouse, raw: DataFrame, outcomes: DataFrame, restage: bool) -> None:
+    """Add the released rows to the staged table, rewriting all of it or the quarantined ids."""
     table = warehouse.table(STAGED_TABLE)
-    if not table.exists():
+    if restage or not table.exists():
         table.replace(staged_after(outcomes, raw))
         return
     held_ids = outcomes.select(*SUBSCRIPTION).dropna().distinct()

@@ -4,11 +4,13 @@ from functools import partial
 
 import pytest
 
+from runrate import plain_sql
 from runrate.models.monthly import FACT_TABLE, monthly_fact
-from runrate.models.staging import stage
+from runrate.models.staging import STAGED_TABLE, stage
 from runrate.plans import change_merge, gated_build, history
 from runrate.plans.corrections import rebuild_with_fixes
 from runrate.plans.full_build import BuildOptions, build, build_from_csv
+from runrate.plans.queries import remediated_fact_rebuild
 from runrate.quality.checks import ChecksFailed
 from runrate.quality.quarantine import SOURCE_RULES, audit_table, read_quarantine, source_rule
 from tests.builders import (
@@ -21,7 +23,9 @@ from tests.builders import (
     subscription,
     table,
     values_of,
+    write_tables,
 )
+from tests.comparison import assert_matches_sql
 from tests.outages import Outage, outage_after
 
 A = subscription(1, "2025-01-01", "2025-12-31", 100, id="a")
@@ -88,6 +92,44 @@ def test_fixes_reach_the_stored_fact_however_often_the_job_is_run(spark, warehou
     assert values_of(read_quarantine(warehouse), "subscription_id") == ["inverted"]
 
 
+@pytest.mark.parametrize(
+    ("valid", "start", "end"),
+    [
+        (
+            [
+                A,
+                B,
+                B,
+                subscription(2, "2025-12-01", "2025-12-31", 4, id=None),
+                subscription(3, "2025-01-01", "2025-12-31", 0, id="held"),
+                subscription(None, "2025-01-01", "2025-12-31", 6),
+            ],
+            "2025-10-01",
+            "2026-03-15",
+        ),
+        ([], "1969-01-01", "1969-03-31"),
+    ],
+    ids=["a fix extends the calendar", "nothing was staged before"],
+)
+def test_fixes_cope_with_nulls_repeats_and_a_moving_calendar(
+    spark, warehouse, tmp_path, valid, start, end
+):
+    held = [subscription(account, start, end, -5, id="held") for account in (2, 2, None)]
+    nameless = subscription(1, start, end, -1, id=None)
+    fix = {"fix_id": 1, "subscription_id": "held", "decision": "correct", "new_arr_usd": 5}
+    data_dir = write_tables(
+        tmp_path, raw_subscriptions=[*valid, *held, nameless], subscription_fixes=[fix]
+    )
+    corrected = staged(spark, *valid, *(priced(row, 5) for row in held))
+
+    for _ in range(2):
+        months = remediated_fact_rebuild(spark, data_dir, warehouse.root)
+        assert_matches_sql(months, plain_sql.statements()["remediated_fact_rebuild"], data_dir)
+        assert rows_of(warehouse.table(STAGED_TABLE).read()) == rows_of(corrected)
+        assert rows_of(warehouse.table(FACT_TABLE).read()) == rows_of(monthly_fact(corrected))
+        assert values_of(read_quarantine(warehouse), "subscription_id") == [None]
+
+
 class TestExtracts:
     @staticmethod
     def extracts(spark, *days):

@@ -135,6 +135,24 @@ def test_the_model_checks_scan_the_export_at_most_four_times(spark, tmp_path, ro
     assert len(rows) < read < 4.1 * len(rows)
 
 
+def export_with_faults() -> list[dict]:
+    rows = [subscription(n % 10, "2025-01-01", "2025-12-31", 9) for n in range(10_000)]
+    negative = subscription(1, "2025-01-01", "2025-06-30", -5, id="negative")
+    inverted = subscription(2, "2025-06-30", "2025-01-01", 5)
+    return [*rows, rows[0], {**rows[1], "account_id": None}, negative, inverted]
+
+
+def test_a_rebuild_with_fixes_reuses_what_its_earlier_steps_found(
+    spark, warehouse, tmp_path, rows_moved
+):
+    rows = export_with_faults()
+    fix = {"fix_id": 1, "subscription_id": "negative", "decision": "correct", "new_arr_usd": 5}
+    data_dir = write_tables(tmp_path, raw_subscriptions=rows, subscription_fixes=[fix])
+    job = partial(run_and_check, spark, "remediated_fact_rebuild", data_dir, warehouse.root)
+    read, _ = rows_moved(job)
+    assert len(rows) < read < 18.5 * len(rows)
+
+
 @pytest.mark.parametrize("count", [0, 3, 5 * MAX_RANGES])
 def test_locators_miss_no_wanted_row(spark, warehouse, count):
     stored = warehouse.table("t").replace(with_locators(spark.range(5000), "id"))
