@@ -12,7 +12,7 @@ from runrate.models.staging import RAW_TABLE, STAGED_TABLE
 from runrate.operators.actions import concurrently
 from runrate.operators.relational import union_all
 from runrate.quality.checks import Check, enforce
-from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, combine_audits
+from runrate.quality.quarantine import QUARANTINE_TABLE, SOURCE_RULES, combine_audits, rule_breakers
 from runrate.quality.remediation import quarantine_after, settle, staged_after
 from runrate.quality.suites import audit_models, audit_source, monthly_models
 from runrate.schemas import RAW_COLUMNS
@@ -79,7 +79,7 @@ def build(
     ``outcomes`` with which ``remediate`` has just restaged it.
     """
     spark, raw = warehouse.spark, raw.select(*RAW_COLUMNS)
-    broken = raw if broken is None else broken
+    broken = rule_breakers(raw, options.rules) if broken is None else broken
     if outcomes is None:
         outcomes = settle(warehouse, broken)
         staged = warehouse.table(STAGED_TABLE).replace(staged_after(outcomes, raw))
@@ -94,7 +94,7 @@ def build(
         return results
 
     def check_staging() -> DataFrame:
-        return audit_models(warehouse, {"staging": staged})
+        return audit_models(warehouse, {"staging": staged}, count_rows=False)
 
     def publish_fact() -> DataFrame:
         return _build_models(warehouse, staged, months)

@@ -96,34 +96,42 @@ class UniquePerMonth(Unique):
     month. Only the owners with more rows than bits are then counted month by month.
     """
 
-    def failures(self, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    def failures(
+        self, rows: DataFrame, scope: Sequence[str] = (), suspects: DataFrame | None = None
+    ) -> DataFrame:
+        """The repeated months. ``suspects`` that are already known save the first pass."""
         owner = [*scope, *self.columns[:-1]]
-        return super().failures(filter_by_hash(rows, owner, self.suspects(rows, scope)), scope)
+        suspects = self.suspects(rows, scope) if suspects is None else suspects
+        return super().failures(filter_by_hash(rows, owner, suspects), scope)
 
     def suspects(
         self, rows: DataFrame, scope: Sequence[str] = (), also: Column | None = None
     ) -> DataFrame:
         """The ``hash`` of each owner with a repeated month, or with a row that meets ``also``.
 
-        A null hash stands for all others, so that ``n_rows`` adds up to the size of the table.
+        ``repeats`` marks the former. A null hash stands for all other owners, so that ``n_rows``
+        adds up to the size of the table.
         """
         *owner, month = *scope, *self.columns
-        is_suspect = F.expr("count(*) > bit_count(bit_or(1L << (month_no & 63)))")
-        if also is not None:
-            is_suspect |= F.bool_or(also)
+        repeats = F.expr("count(*) > bit_count(bit_or(1L << (month_no & 63)))")
+        is_suspect = repeats if also is None else repeats | F.bool_or(also)
         return materialize(
             rows.withColumn("month_no", month_number(month))
             .groupBy(F.xxhash64(*owner).alias("hash"), F.shiftright("month_no", 6))
-            .agg(is_suspect.alias("is_suspect"), F.count("*").alias("n_rows"))
+            .agg(
+                is_suspect.alias("is_suspect"),
+                repeats.alias("repeats"),
+                F.count("*").alias("n_rows"),
+            )
             .groupBy(F.when(F.col("is_suspect"), F.col("hash")).alias("hash"))
-            .agg(F.sum("n_rows").alias("n_rows"))
+            .agg(F.bool_or("repeats").alias("repeats"), F.sum("n_rows").alias("n_rows"))
         )
 
 
 class Screening(NamedTuple):
-    """The size of a table, and its failures as ``failing_rows`` gives them."""
+    """The size of a table if it was counted, and its failures as ``failing_rows`` gives them."""
 
-    rows_checked: int
+    rows_checked: int | None
     failures: DataFrame
 
 
@@ -183,32 +191,39 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check], scope: Sequence[str]
         parts.append(failed.select(F.explode(F.array_compact(names)).alias("check_name"), "*"))
     for check in checks:
         if not isinstance(check, RowCheck):
-            name = F.lit(check.name).alias("check_name")
-            parts.append(check.failures(rows, scope).select(name, "*"))
+            parts.append(_under_name(check, check.failures(rows, scope)))
     return union_all(parts)
 
 
-def screen(rows: DataFrame, checks: Sequence[Check]) -> Screening:
+def screen(rows: DataFrame, checks: Sequence[Check], count_rows: bool = True) -> Screening:
     """Like ``failing_rows``, for a table that is costly to read and seldom fails.
 
     One pass counts the rows and finds out whether any can fail. Only then are those fetched, once
-    for all checks. A ``Unique`` that isn't per month needs a pass of its own.
+    for all checks. Without ``count_rows`` they are fetched straight away, unless a check per month
+    needs the first pass. A ``Unique`` that isn't per month needs a pass of its own.
     """
     offences = {check: offence for check in checks if (offence := check.offends()) is not None}
     offends = reduce(or_, offences.values(), F.lit(False))
+    size, n_doubtful, doubtful = None, None, rows.where(offends)
     if monthly := next((check for check in checks if isinstance(check, UniquePerMonth)), None):
         suspects = monthly.suspects(rows, also=offends)
-        size, n_doubtful = suspects.select(F.sum("n_rows"), F.count("hash")).first()
+        counts = F.zeroifnull(F.sum("n_rows")), F.count("hash"), F.count_if("repeats")
+        size, n_doubtful, n_repeating = suspects.select(*counts).first()
         doubtful = filter_by_hash(rows, monthly.columns[:-1], suspects)
-    else:
+        if n_repeating < n_doubtful:
+            suspects = materialize(suspects.where("repeats"))
+    elif count_rows:
         size, n_doubtful = rows.select(F.count("*"), F.count_if(offends)).first()
-        doubtful = rows.where(offends)
-    doubtful = materialize(in_few_files(doubtful)) if n_doubtful else rows.limit(0)
+    doubtful = rows.limit(0) if n_doubtful == 0 else materialize(in_few_files(doubtful))
 
-    screened = [check for check in checks if check in offences or check is monthly]
-    groups = ((doubtful, screened), (rows, [check for check in checks if check not in screened]))
-    failures = union_all(failing_rows(own, suite) for own, suite in groups if suite)
-    return Screening(size or 0, failures)
+    failures = []
+    if offences:
+        failures.append(failing_rows(doubtful, [check for check in checks if check in offences]))
+    if monthly:
+        failures.append(_under_name(monthly, monthly.failures(doubtful, suspects=suspects)))
+    if others := [check for check in checks if check not in offences and check is not monthly]:
+        failures.append(failing_rows(rows, others))
+    return Screening(size, union_all(failures))
 
 
 def check_results(failures: DataFrame, suites: Mapping[str, Sequence[Check]]) -> DataFrame:
@@ -233,3 +248,7 @@ def enforce(results: DataFrame) -> None:
     if failed:
         findings = (f"{row.model_name}.{row.check_name} ({row.failures})" for row in failed)
         raise ChecksFailed(f"failed checks: {', '.join(sorted(findings))}")
+
+
+def _under_name(check: Check, failures: DataFrame) -> DataFrame:
+    return failures.select(F.lit(check.name).alias("check_name"), "*")

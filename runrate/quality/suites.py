@@ -65,15 +65,18 @@ def monthly_models(staged: DataFrame, months: range) -> dict[str, DataFrame]:
     }
 
 
-def audit_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
+def audit_models(
+    warehouse: Warehouse, models: Mapping[str, DataFrame], count_rows: bool = True
+) -> DataFrame:
     """Run each model's suite and replace its audit table.
 
-    Returns one result per check, with the size of its model as ``rows_checked``.
+    Returns one result per check, with the size of its model as ``rows_checked``. Without
+    ``count_rows``, that is null where counting would take a scan of its own.
     """
     sizes = {}
 
     def audit(name: str) -> DataFrame:
-        sizes[name], failing = screen(models[name], SUITES[name])
+        sizes[name], failing = screen(models[name], SUITES[name], count_rows)
         stored = audit_table(warehouse, name).replace(in_few_files(failing))
         return stored.select(F.lit(name).alias("model_name"), "check_name")
 

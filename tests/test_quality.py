@@ -82,6 +82,14 @@ class TestChecks:
         assert size == rows.count()
         assert rows_of(failures) == rows_of(checks.failing_rows(rows, suite))
 
+    @pytest.mark.parametrize("key", [checks.unique("code"), checks.unique_per_month("code")])
+    @pytest.mark.parametrize("condition", ["true", "code = 'A'", "false"])
+    def test_screening_without_a_count_finds_the_same_failures(self, rows, key, condition):
+        suite = [checks.not_null("n"), checks.accepted_values("code", ["a"]), key]
+        rows = rows.where(condition)
+        failures = checks.screen(rows, suite, count_rows=False).failures
+        assert rows_of(failures) == rows_of(checks.failing_rows(rows, suite))
+
     def test_only_errors_are_enforced(self, rows):
         suite = [checks.not_null("code", checks.WARN), checks.unique("code"), checks.unique("n")]
         failures = checks.failing_rows(rows, suite).selectExpr("*", "'codes' AS model_name")
@@ -124,6 +132,22 @@ class TestQuarantine:
             (DATES, "inverted", 1e-9),
         ]
 
+    @pytest.mark.parametrize(
+        ("rules", "ids"),
+        [
+            ([], [None, "both", "both"]),
+            (quarantine.ALL_RULES, [None, "both", "both", "late"]),
+            ([checks.unique("subscription_id")], [None, "blank", "both", "both", "late", "sound"]),
+        ],
+        ids=["for fixes alone", "for a further rule", "for a rule across rows"],
+    )
+    def test_rule_breakers_are_all_that_audits_and_fixes_need(self, spark, rules, ids):
+        blank = subscription(None, None, None, None, id="blank")
+        export = raw(spark, SOUND, BOTH, BOTH, LATE, blank, {**NEGATIVE, "subscription_id": None})
+        broken = quarantine.rule_breakers(export, rules)
+        assert values_of(broken, "subscription_id") == ids
+        assert set(rows_of(broken, *export.columns)) <= set(rows_of(export))
+
     def test_has_its_columns_before_any_audit(self, spark, warehouse):
         before = quarantine.read_quarantine(warehouse)
         assert before.isEmpty()

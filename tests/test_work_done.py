@@ -12,9 +12,10 @@ from runrate.operators.actions import concurrently
 from runrate.operators.locators import MAX_RANGES, near, with_locators
 from runrate.operators.relational import split_by_keys
 from runrate.plans import change_merge
+from runrate.plans.full_build import build_from_csv
 from runrate.sources import filesystem
 from runrate.sources.warehouse import Warehouse
-from tests.builders import change, settings, subscription, table, values_of, write_tables
+from tests.builders import change, csv_text, settings, subscription, table, values_of, write_tables
 from tests.comparison import assert_matches_sql
 
 HISTORY = 40_000
@@ -142,6 +143,14 @@ def export_with_faults() -> list[dict]:
     return [*rows, rows[0], {**rows[1], "account_id": None}, negative, inverted]
 
 
+def test_the_checks_of_a_build_share_their_scans(spark, warehouse, tmp_path, rows_moved):
+    rows, deliveries = export_with_faults(), tmp_path / "deliveries"
+    deliveries.mkdir()
+    (deliveries / "export.csv").write_text(csv_text(rows))
+    read, _ = rows_moved(lambda: build_from_csv(spark, str(deliveries), warehouse.root))
+    assert len(rows) < read < 9.5 * len(rows)
+
+
 def test_a_rebuild_with_fixes_reuses_what_its_earlier_steps_found(
     spark, warehouse, tmp_path, rows_moved
 ):
@@ -150,7 +159,7 @@ def test_a_rebuild_with_fixes_reuses_what_its_earlier_steps_found(
     data_dir = write_tables(tmp_path, raw_subscriptions=rows, subscription_fixes=[fix])
     job = partial(run_and_check, spark, "remediated_fact_rebuild", data_dir, warehouse.root)
     read, _ = rows_moved(job)
-    assert len(rows) < read < 18.5 * len(rows)
+    assert len(rows) < read < 16.5 * len(rows)
 
 
 @pytest.mark.parametrize("count", [0, 3, 5 * MAX_RANGES])
