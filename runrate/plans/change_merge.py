@@ -168,7 +168,7 @@ def refresh_fact(warehouse: Warehouse, store: SubscriptionStore) -> DataFrame:
         horizons = _store_end_months(end_months, union_all([before, after]), current)
         accounts = _affected_accounts(store, moved, horizons[reflected], horizons[current])
         rebuilt = monthly_fact(stage(store.read_accounts(accounts)), F.lit(horizons[current]))
-        fact.patch(rebuilt, ACCOUNT, current, vacate=accounts)
+        fact.patch(rebuilt, ACCOUNT, current, vacate=accounts, all_vacated=True)
     return fact.read()
 
 

@@ -94,18 +94,27 @@ class Table:
         return self._write(_APPEND, rows, label)
 
     def patch(
-        self, rows: DataFrame, key: Sequence[str], label: str = "", vacate: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        label: str = "",
+        vacate: DataFrame | None = None,
+        all_vacated: bool = False,
     ) -> DataFrame:
         """Replace all stored rows whose ``key`` occurs in ``rows`` or in ``vacate``.
 
         Only the new rows are written, and returned; reading hides the ones that they supersede.
+        ``all_vacated`` promises that ``vacate`` holds every key of ``rows``. Readers then take the
+        patched keys from that list, instead of going through the rows a second time.
         """
         entries = [rows.select("*", F.lit(True).alias("_present", metadata={"key": list(key)}))]
         if vacate is not None:
+            if all_vacated:
+                entries[0] = entries[0].withColumn("_key_listed", F.lit(True))
             keys = with_locators(vacate.select(*key), *set(key) & set(located_columns(rows)))
             entries.append(keys.withColumn("_present", F.lit(False)))
         stored = self._write(_PATCH, union_all(entries), label)
-        return stored.where("_present").drop("_present", "_write_no")
+        return stored.where("_present").drop("_present", "_key_listed", "_write_no")
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -214,9 +223,17 @@ class Table:
         if plain := [write for write in writes if write.kind != _PATCH]:
             parts.append(self._scan(plain).withColumn("_write_no", F.lit(0)))
         if patches := [write for write in writes if write.kind == _PATCH]:
-            parts.append(self._scan(patches).where("_present").drop("_present"))
+            parts.append(self._scan(patches).where("_present").drop("_present", "_key_listed"))
         return union_all(parts)
 
+    def _key_entries(self, writes: list[_Write]) -> DataFrame:
+        """Enough entries of the patches among some writes to name every key of each."""
+        entries = self._scan([write for write in writes if write.kind == _PATCH])
+        if "_key_listed" not in entries.columns:
+            return entries
+        # Parquet's statistics skip the marked rows. In patches without the column it reads as null.
+        return entries.where("_key_listed IS NULL")
+
     def _compare(self, then: list[_Write], later: list[_Write], narrow: bool = False) -> DataFrame:
         """The rows that stood after the writes ``then`` or stand after the ``later`` patches.
 
@@ -224,12 +241,12 @@ class Table:
         patches don't name out of the join.
         """
         entries = self._entries([*then, *later])
-        patches = self._scan([write for write in (*then, *later) if write.kind == _PATCH])
+        patches = self._key_entries([*then, *later])
         key = patches.schema["_present"].metadata["key"]
         if narrow and (located := set(key) & set(located_columns(entries))):
-            nearby = near(self._scan(later), *located)
+            nearby = near(self._key_entries(later), *located)
             entries, patches = entries.where(nearby), patches.where(nearby)
-        named = self._scan(later) if narrow else patches
+        named = self._key_entries(later) if narrow else patches
         if narrow and then[-1].kind == _PATCH:
             patches, _ = split_by_keys(patches, key, named)
 

@@ -91,6 +91,30 @@ def test_patches_replace_and_vacate_whole_keys(spark, warehouse, pairs):
     assert reopened.compare_with("second", changed_only=True).isEmpty()
 
 
+@pytest.mark.parametrize("listing", [(True, True), (True, False), (False, True)])
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_patches_read_the_same_whether_or_not_they_list_their_keys(
+    spark, warehouse, pairs, monkeypatch, listing, broadcast
+):
+    if not broadcast:
+        monkeypatch.setattr(warehouse_module, "MAX_PATCH_BYTES", 100)
+        monkeypatch.setattr(warehouse_module, "BASE_UNIT_BYTES", 1)
+    table = warehouse.table("t")
+    table.replace(pairs(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)), "base")
+    batches = {
+        "first": (pairs(("a", 5), (None, 6), (None, 6)), pairs()),
+        "second": (pairs(("a", 7), ("a", 8)), pairs(("b", 0))),
+    }
+    for (label, (rows, gone)), lists_keys in zip(batches.items(), listing):
+        vacate = gone.union(rows) if lists_keys else gone
+        assert rows_of(table.patch(rows, ["key"], label, vacate, lists_keys)) == rows_of(rows)
+
+    changed = [("a", 5, -1), ("a", 7, 1), ("a", 8, 1), ("b", 2, -1)]
+    for reader in (table, Warehouse(spark, warehouse.root).table("t")):
+        assert rows_of(reader.read()) == [(None, 6), (None, 6), ("a", 7), ("a", 8), ("c", 3)]
+        assert rows_of(reader.compare_with("first", changed_only=True)) == changed
+
+
 def test_many_small_writes_are_folded_into_one(warehouse, pairs, monkeypatch):
     monkeypatch.setattr(warehouse_module, "COMPACTION_INTERVAL", 3)
     table = warehouse.table("t")

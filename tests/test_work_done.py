@@ -7,6 +7,7 @@ import pytest
 
 from runrate import plain_sql
 from runrate.catalog import JOBS
+from runrate.models.monthly import FACT_TABLE
 from runrate.models.staging import read_raw
 from runrate.operators.actions import concurrently
 from runrate.operators.locators import MAX_RANGES, near, with_locators
@@ -128,6 +129,24 @@ def test_a_refresh_for_one_change_copies_no_table(spark, warehouse, caught_up, r
     assert 0 < written < 50
 
 
+def test_a_refreshed_fact_is_read_in_one_pass_over_its_months(
+    spark, warehouse, tmp_path, rows_moved
+):
+    def decade(account, arr):
+        return subscription(account, "2016-01-01", "2026-01-31", arr, id=f"id{account}")
+
+    rows = [decade(account, 1) for account in (*range(100), 7, None)]
+    changes = [change(n, "update", n, decade(n, 2)) for n in range(98)]
+    disowned = change(98, "update", 0, {**decade(98, 2), "account_id": None})
+    changes += [changes[0], disowned, change(99, "delete", 0, decade(99, 1))]
+    data_dir = write_tables(tmp_path, raw_subscriptions=rows, subscription_changes=changes)
+    run_and_check(spark, "incremental_fact_refresh", data_dir, warehouse.root)
+
+    read, _ = rows_moved(Warehouse(spark, warehouse.root).table(FACT_TABLE).read().collect)
+    stored_months = 120 * (100 + 98)
+    assert stored_months <= read < 1.05 * stored_months
+
+
 def test_the_model_checks_scan_the_export_at_most_four_times(spark, tmp_path, rows_moved):
     rows = [subscription(n % 10, "2025-01-01", "2025-12-31", 9) for n in range(10_000)]
     faulty = [rows[0], {**rows[1], "account_id": None}]
